@@ -1,0 +1,49 @@
+"""Conversions between Arrow columns and NumPy matrices, for work inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from linernotes.functions.vectors import DECIMALS
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """A column of complete vectors as a matrix with one row each, in the column's precision."""
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(-1, dimensions)
+
+
+def to_unit_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Like ``to_matrix``, in double precision and with every row scaled to length 1."""
+    return unit_rows(to_matrix(vectors, dimensions).astype(np.float64, copy=False))
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column with one list per row."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * np.int32(matrix.shape[1])
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Every row scaled to length 1; zero rows stay zero."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    return matrix / np.where(lengths > 0, lengths, 1)[:, None]
+
+
+def rounded_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One minus the dot product of every left row with every right row, at reporting precision."""
+    return np.round(1 - left @ right.T, DECIMALS) + 0.0
+
+
+def split_words(normalized: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of some normalized texts, then every token's word number and text number."""
+    pieces = pc.split_pattern(normalized, " ")
+    flat = pc.list_flatten(pieces)
+    is_word = pc.not_equal(flat, "")
+    tokens = flat.filter(is_word).dictionary_encode()
+    owners = pc.list_parent_indices(pieces).filter(is_word)
+    return tokens.dictionary.to_pylist(), tokens.indices.to_numpy(), owners.to_numpy()
+
+
+def first_of_each(ids: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The position of one row for each distinct id, by ascending id."""
+    return np.unique(pc.rank(ids, tiebreaker="dense").to_numpy(), return_index=True)[1]

@@ -1,0 +1,39 @@
+"""Spherical k-means steps on one block of unit vectors."""
+
+import numpy as np
+
+from linernotes.functions.arrow import unit_rows
+
+# Directions that are closer than this, in cosine distance, count as the same.
+SAME_DIRECTION = 1e-9
+
+
+def spread_seeds(units: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Up to ``k`` rows with different directions, by greedy k-means++ (Arthur and Vassilvitskii)."""
+    seeds = [rng.integers(len(units))]
+    gaps = 1 - units @ units[seeds[0]]
+    while len(seeds) < k and gaps.max() > SAME_DIRECTION:
+        odds = np.where(gaps > SAME_DIRECTION, gaps, 0)
+        trials = rng.choice(len(units), size=2 + k.bit_length(), p=odds / odds.sum())
+        outcomes = np.minimum(gaps, 1 - units[trials] @ units.T)
+        best = outcomes.sum(axis=1).argmin()
+        seeds.append(trials[best])
+        gaps = outcomes[best]
+    return units[seeds]
+
+
+def sums_by_label(units: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:
+    """The sum of the rows with each label."""
+    return (labels == np.arange(n_labels)[:, None]).astype(units.dtype) @ units
+
+
+def refine(units: np.ndarray, centroids: np.ndarray, max_steps: int) -> np.ndarray:
+    """Move every centroid to the direction of its nearest rows, until none changes sides."""
+    labels = None
+    for _ in range(max_steps):
+        previous, labels = labels, (units @ centroids.T).argmax(axis=1)
+        if np.array_equal(previous, labels):
+            break
+        moved = unit_rows(sums_by_label(units, labels, len(centroids)))
+        centroids = np.where(moved.any(axis=1, keepdims=True), moved, centroids)
+    return centroids

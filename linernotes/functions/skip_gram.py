@@ -1,0 +1,94 @@
+"""One pass of skip-gram with hierarchical softmax (Mikolov et al., 2013) over one task's text."""
+
+import heapq
+from dataclasses import dataclass
+
+import numpy as np
+
+# Updates are summed over a step of many pairs. A short text still gets several steps, because the
+# word vectors only start to move once the tree's vectors have.
+_MAX_PAIRS_PER_STEP = 512
+_MIN_STEPS = 8
+
+# How far a vector may move in one step. Without it, very repetitive text can diverge.
+_MAX_MOVE = 0.1
+
+
+@dataclass(frozen=True)
+class SkipGram:
+    """Training settings. Every word is kept, and the rate falls linearly over the single pass."""
+
+    dimensions: int = 10
+    window: int = 5
+    rate: float = 0.025
+    seed: int = 0
+
+
+def train(start: np.ndarray, text: np.ndarray, sentence_of: np.ndarray, how: SkipGram) -> np.ndarray:
+    """The word vectors after one pass from ``start``.
+
+    ``text`` lists the tokens as row numbers of ``start``, and ``sentence_of`` each one's sentence.
+    """
+    paths, turns = huffman_paths(np.bincount(text))
+    word_vectors, node_vectors = start.copy(), np.zeros_like(start)
+    contexts, targets = context_pairs(sentence_of, how)
+    step_size = min(_MAX_PAIRS_PER_STEP, len(targets) // _MIN_STEPS + 1)
+    for first in range(0, len(targets), step_size):
+        step = slice(first, first + step_size)
+        target = text[targets[step]]
+        turn = turns[target]
+        words, word_of = _renumber(text[contexts[step]])
+        nodes, node_of = _renumber(paths[target])
+        inputs, outputs = word_vectors[words], node_vectors[nodes]
+
+        cells = word_of[:, None] * len(nodes) + node_of
+        errors = (turn - abs(turn) * np.tanh((inputs @ outputs.T).take(cells) / 2)) / 2
+        errors *= how.rate * (1 - first / len(targets))
+        gradient = np.bincount(cells.ravel(), errors.ravel(), len(words) * len(nodes))
+        gradient = gradient.reshape(len(words), len(nodes))
+        word_vectors[words] = inputs + _limited(gradient @ outputs)
+        node_vectors[nodes] = outputs + _limited(gradient.T @ inputs)
+    return word_vectors
+
+
+def context_pairs(sentence_of: np.ndarray, how: SkipGram) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of every context and its target: in one sentence, within a random reach."""
+    offsets = np.arange(-how.window, how.window + 1)
+    reach = np.random.default_rng(how.seed).integers(1, how.window + 1, (len(sentence_of), 1))
+    padded = np.pad(sentence_of, how.window, constant_values=-1)
+    around = np.lib.stride_tricks.sliding_window_view(padded, len(offsets))
+    paired = (around == sentence_of[:, None]) & (abs(offsets) <= reach) & (offsets != 0)
+    targets, slots = np.nonzero(paired)
+    return targets + offsets[slots], targets
+
+
+def huffman_paths(uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's inner nodes in a Huffman tree, and its turn at each: 1, -1, or 0 for padding."""
+    n_words = len(uses)
+    above_root = 2 * n_words - 1
+    parent, turn = np.full(above_root + 1, above_root), np.zeros(above_root + 1)
+    heap = sorted(zip(uses.tolist(), range(n_words)))
+    for node in range(n_words, above_root):
+        (left_uses, left), (right_uses, right) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[left] = parent[right] = node
+        turn[left], turn[right] = 1, -1
+        heapq.heappush(heap, (left_uses + right_uses, node))
+    climb = [np.arange(n_words)]
+    while (parent[parent[climb[-1]]] < above_root).any():
+        climb.append(parent[climb[-1]])
+    below = np.column_stack(climb)
+    return parent[below] - n_words, turn[below]
+
+
+def _renumber(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with the inverse, but without its sort."""
+    index = np.zeros(numbers.max() + 1, np.intp)
+    index[numbers] = 1
+    distinct = np.flatnonzero(index > 0)
+    index[distinct] = np.arange(len(distinct))
+    return distinct, index[numbers]
+
+
+def _limited(moves: np.ndarray) -> np.ndarray:
+    lengths = np.sqrt(np.einsum("ij,ij->i", moves, moves))
+    return moves * (_MAX_MOVE / np.maximum(lengths, _MAX_MOVE))[:, None]

@@ -1,0 +1,33 @@
+"""Running NumPy code on blocks of rows whose size the caller has bounded."""
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+def apply_to_blocks(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``compute`` on the rows of each key. Its results, of ``schema``, get the key in front."""
+    names = list(keys)
+
+    def with_key(block: pa.Table) -> pa.Table:
+        result = compute(block)
+        for position, name in enumerate(names):
+            result = result.add_column(position, name, pa.repeat(block[name][0], result.num_rows))
+        return result
+
+    fields = [*rows.select(*names).schema.toNullable(), *StructType.fromDDL(schema)]
+    return by_block(rows, names).applyInArrow(with_key, StructType(fields))
+
+
+def by_block(rows: DataFrame, keys: Sequence[str]):
+    """The rows grouped over a fixed number of tasks.
+
+    Spark would otherwise merge tasks by their bytes, which says little about work on matrices.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys).groupBy(*keys)

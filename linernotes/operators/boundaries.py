@@ -1,0 +1,117 @@
+"""A statistical sentence splitter, trained without labels (after Kiss and Strunk, 2006).
+
+It learns which words are abbreviations, and which are ordinary words that only take a capital at
+the start of a sentence. With these it undoes the standard rule's cuts after abbreviations,
+initials, ordinal numbers and ellipses, unless the next word clearly starts a new sentence.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linernotes.functions.text import clean_spaces, sentence_array
+from linernotes.operators.materialize import checkpointed
+from linernotes.operators.sentences import explode_sentences
+
+# From the paper: an abbreviation is all but always followed by a period, and needs this score.
+_ABBREVIATION_PERIOD_RATE = 0.99
+_MIN_ABBREVIATION_SCORE = 0.3
+
+# A word, perhaps with inner periods as in "e.g", and whether a single period follows it.
+_WORD = r"(?<![\p{L}\p{N}'’])\p{L}++(?:\.\p{L}(?!\p{L})){0,5}+(?:\.(?!\.))?"
+
+_MODEL_SCHEMA = "abbreviations array<string>, ordinary_words array<string>"
+
+
+@dataclass(frozen=True)
+class BoundaryModel:
+    """Two lists of lowercase words, without final periods."""
+
+    abbreviations: Collection[str]
+    ordinary_words: Collection[str]
+
+    @classmethod
+    def fit(cls, reviews: DataFrame, capacity: int = 2000) -> "BoundaryModel":
+        """Learn from all review bodies. Each list keeps its ``capacity`` best-attested words."""
+        written = F.explode(F.regexp_extract_all("review_body", F.lit(_WORD), 0)).alias("written")
+        forms = reviews.select(written).groupBy("written").count()
+
+        def uses(condition: Column) -> Column:
+            return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+        words = checkpointed(
+            forms.groupBy(F.lower(F.rtrim("written", F.lit("."))).alias("word")).agg(
+                F.sum("count").alias("n_uses"),
+                uses(F.col("written").endswith(".")).alias("n_dotted"),
+                uses(_starts_lowercase(F.col("written"))).alias("n_lowercase"),
+            )
+        )
+        period_rate = words.agg(F.try_divide(F.sum("n_dotted"), F.sum("n_uses"))).first()[0]
+        scored = words.withColumn("score", _abbreviation_score(F.lit(period_rate)))
+        abbreviations = scored.where(F.col("score") >= _MIN_ABBREVIATION_SCORE)
+        # Names are seldom written in lowercase, and only by writers who use no capitals at all.
+        ordinary = words.where(4 * F.col("n_lowercase") > F.col("n_uses"))
+
+        def best_attested(candidates: DataFrame) -> list[str]:
+            return [row.word for row in candidates.orderBy(F.desc("n_uses"), "word").take(capacity)]
+
+        return cls(best_attested(abbreviations), best_attested(ordinary))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as JSON."""
+        lists = (_word_array(words).alias(name) for name, words in vars(self).items())
+        spark.range(1, numPartitions=1).select(*lists).write.json(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoundaryModel":
+        """Read a model that was saved earlier, or written by hand."""
+        return cls(*spark.read.schema(_MODEL_SCHEMA).json(path, mode="FAILFAST").first())
+
+    def split(self, reviews: DataFrame) -> DataFrame:
+        """Replace ``review_body`` by one row per sentence, with ``sentence_pos`` counted from 1."""
+
+        def with_separator(piece: Column, index: Column) -> Column:
+            runs_on = self._runs_on(piece, F.get("_pieces", index + 1))
+            return F.concat(piece, F.when(runs_on, " ").otherwise("\n"))
+
+        marked = F.array_join(F.transform("_pieces", with_separator), "")
+        pieces = reviews.withColumn("_pieces", sentence_array("review_body"))
+        return explode_sentences(pieces, F.array_remove(F.split(marked, "\n"), "")).drop("_pieces")
+
+    def _runs_on(self, piece: Column, following: Column) -> Column:
+        """Whether a sentence continues across the standard rule's cut after ``piece``."""
+        last = F.ltrim(F.substring_index(piece, " ", -1), F.lit("\"'(["))
+        stem = F.lower(F.regexp_extract(last, r"^(.*[^.])\.\z", 1))
+        shortened = F.array_contains(_word_array(self.abbreviations), stem) | last.rlike(r"^\p{Lu}\.\z")
+        capitalized = F.lower(F.regexp_extract(following, r"^(\p{Lu}\p{Ll}*+)(?![\p{L}.])", 1))
+        fresh_start = F.array_contains(_word_array(self.ordinary_words), capitalized)
+        ordinal_or_ellipsis = last.rlike(r"^[0-9]++\.\z") | last.endswith("...")
+        return (
+            following.isNotNull()
+            & piece.endswith(".")
+            & ((shortened & ~fresh_start) | (ordinal_or_ellipsis & _starts_lowercase(following)))
+        )
+
+
+def _abbreviation_score(period_rate: Column) -> Column:
+    """Evidence that a word always takes a period, weighted to short words and inner periods."""
+    dotted, plain = F.col("n_dotted"), F.col("n_uses") - F.col("n_dotted")
+
+    def log_likelihood(rate: Column) -> Column:
+        return dotted * F.log(rate) + plain * F.log(1 - rate)
+
+    evidence = 2 * (log_likelihood(F.lit(_ABBREVIATION_PERIOD_RATE)) - log_likelihood(period_rate))
+    letters = F.length(F.replace("word", F.lit("."), F.lit("")))
+    periods = F.length("word") - letters + 1
+    return evidence * F.exp(-letters) * periods * F.pow(letters, -plain)
+
+
+def _starts_lowercase(text: Column) -> Column:
+    return text.rlike(r"^\p{Ll}")
+
+
+def _word_array(words: Collection[str]) -> Column:
+    """A constant array, built from one literal instead of thousands."""
+    return F.array_remove(F.split(F.lit(" ".join(words)), " "), "")

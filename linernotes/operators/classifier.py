@@ -1,0 +1,95 @@
+"""Telling positive from negative reviews by their words."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linernotes.functions.ratings import NEGATIVE, POSITIVE, sentiment
+from linernotes.functions.text import clean_spaces, has_tokens, tokens
+from linernotes.operators.materialize import checkpointed
+from linernotes.operators.word_table import WordTable
+
+HOLDOUT, UNCLASSED = "holdout", "unclassed"
+
+# Not a possible token. Every review is given it once, so the word counts also count the reviews.
+_REVIEW_MARK = "."
+
+
+def _distinct_words():
+    return F.array_distinct(tokens(clean_spaces("review_body")))
+
+
+@dataclass(frozen=True)
+class SentimentModel:
+    """Naive Bayes over the distinct words of a review. Training it is a single aggregation."""
+
+    word_log_odds: DataFrame
+    prior_log_odds: float
+
+    @classmethod
+    def fit(cls, reviews: DataFrame, smoothing: float = 1.0) -> "SentimentModel":
+        """Learn from the ``review_body`` of reviews that have a ``sentiment``."""
+        sides = (POSITIVE, NEGATIVE)
+        word = F.explode(F.array_append(_distinct_words(), _REVIEW_MARK)).alias("word")
+        counts = checkpointed(
+            reviews.select("sentiment", word)
+            .groupBy("word")
+            .agg(*(F.count_if(F.col("sentiment") == side).alias(side) for side in sides))
+        )
+        is_word = F.col("word") != _REVIEW_MARK
+        totals = counts.groupBy(is_word).agg(*(F.sum(F.col(side) + smoothing) for side in sides))
+        log_ratio = {of_words: math.log(pro / con) for of_words, pro, con in totals.collect()}
+        log_odds = F.log((F.col(POSITIVE) + smoothing) / (F.col(NEGATIVE) + smoothing))
+        weight = F.array(log_odds - log_ratio.get(True, 0.0)).alias("vector")
+        return cls(counts.where(is_word).select("word", weight), log_ratio.get(False, 0.0))
+
+    def score(self, reviews: DataFrame) -> DataFrame:
+        """Add ``p_positive``. Words that training never saw are no evidence either way."""
+        table = WordTable(self.word_log_odds, dimensions=1)
+        evidence = table.with_sums(reviews, F.array_join(_distinct_words(), " "))
+        p_positive = 1 / (1 + F.exp(-self.prior_log_odds - F.get("vector", 0)))
+        return evidence.select(*reviews.columns, p_positive.alias("p_positive"))
+
+
+@dataclass(frozen=True)
+class HoldoutQuality:
+    """How well scores match ratings. A figure is None if the holdout is too poor to give it."""
+
+    n_reviews: int
+    accuracy: float | None
+    area_under_roc: float | None
+
+
+def classify_unclassed(reviews: DataFrame) -> tuple[DataFrame, HoldoutQuality]:
+    """Score the reviews whose rating puts them in no class, with a model of those that it does.
+
+    Classed reviews of the latest year are kept out of training and scored too, to measure the
+    model on newer text than it saw. ``role`` tells the two kinds apart. Wordless bodies are left out.
+    """
+    year = F.year("review_date")
+    latest_year = reviews.agg(F.max(year)).first()[0]
+    role = F.when(F.isnull("sentiment"), UNCLASSED).when(year == latest_year, HOLDOUT)
+    worded = (
+        reviews.where(has_tokens("review_body"))
+        .withColumn("sentiment", sentiment(F.col("star_rating")))
+        .withColumn("role", role)
+    )
+    model = SentimentModel.fit(worded.where(F.isnull("role")))
+    scored = checkpointed(model.score(worded.where(F.isnotnull("role"))).drop("review_body"))
+    return scored.drop("sentiment"), _quality(scored.where(F.col("role") == HOLDOUT))
+
+
+def _quality(holdout: DataFrame) -> HoldoutQuality:
+    positive = F.col("sentiment") == POSITIVE
+    right = (F.col("p_positive") > 0.5) == positive
+    n_reviews, n_positive, accuracy = holdout.agg(
+        F.count("*"), F.count_if(positive), F.avg(right.cast("double"))
+    ).first()
+    area = None
+    if 0 < n_positive < n_reviews:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_positive")
+        area = evaluator.evaluate(holdout.withColumn("label", positive.cast("double")))
+    return HoldoutQuality(n_reviews, accuracy, area)

@@ -1,0 +1,124 @@
+"""Themes that recur across a whole corpus, by spherical k-means."""
+
+import logging
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linernotes.functions.arrow import to_lists, to_matrix, to_unit_matrix, unit_rows
+from linernotes.functions.keys import uniform_hash
+from linernotes.functions.kmeans import SAME_DIRECTION, refine, spread_seeds, sums_by_label
+from linernotes.functions.vectors import rounded, vector_sum
+from linernotes.operators.materialize import cached, checkpointed
+
+logger = logging.getLogger(__name__)
+
+# The starting directions are worked out on about this many vectors, which saves most full passes.
+SEEDING_VECTORS = 4096
+_SEEDING_STEPS = 20
+
+# Training ends when at most this share of the rows has another theme nearer by the margin.
+_MAX_UNSETTLED_SHARE = 0.01
+_UNSETTLED_MARGIN = 0.001
+
+
+def cluster(
+    vectors: DataFrame,
+    id_column: str,
+    dimensions: int,
+    k: int,
+    max_passes: int = 100,
+    seeding_vectors: int = SEEDING_VECTORS,
+) -> DataFrame:
+    """Every row's ``theme_no`` from 1, and its cosine ``distance`` to that theme's direction.
+
+    There are ``k`` non-empty themes, or as many as there are different directions. Every ``vector``
+    must have one. A pass reads all rows where they lie and shuffles only ``k`` sums per task.
+    """
+    with cached(vectors.select(id_column, "vector")) as points:
+        centroids = _seed(points, id_column, dimensions, k, seeding_vectors)
+        directions = centroids
+        if len(centroids):
+            centroids, directions = _settle(points, centroids, k, max_passes)
+
+        @F.arrow_udf("theme_no int, distance double")
+        def label(column: pa.Array) -> pa.Array:
+            units = to_unit_matrix(column, dimensions)
+            theme = (units @ centroids.T).argmax(axis=1).astype(np.int32)
+            distance = 1 - np.einsum("ij,ij->i", units, directions[theme])
+            return pa.StructArray.from_arrays([theme + 1, distance], ["theme_no", "distance"])
+
+        labelled = points.select(id_column, label("vector").alias("label")).select(id_column, "label.*")
+        return checkpointed(labelled.withColumn("distance", rounded(F.col("distance"))))
+
+
+def _seed(points: DataFrame, id_column: str, dimensions: int, k: int, n_drawn: int) -> np.ndarray:
+    def fit(drawn: pa.Table) -> pa.Table:
+        units = to_unit_matrix(drawn.sort_by(id_column)["vector"], dimensions)
+        seeds = spread_seeds(units, k, np.random.default_rng(0))
+        return pa.table({"vector": to_lists(refine(units, seeds, _SEEDING_STEPS))})
+
+    drawn = points.where(uniform_hash(id_column) <= n_drawn / max(points.count(), 1))
+    seeds = drawn.groupBy().applyInArrow(fit, "vector array<double>")
+    return to_matrix(seeds.toArrow()["vector"], dimensions)
+
+
+def _settle(
+    points: DataFrame, centroids: np.ndarray, k: int, max_passes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The centroids that define the final themes, and the directions of those themes."""
+    previous, passes = None, 0
+    while True:
+        themes = _tally(points, centroids, previous).collect()
+        if previous is not None:
+            passes += 1
+            unsettled = sum(t.n_unsettled for t in themes) / sum(t.n_rows for t in themes)
+            logger.info("Pass %d leaves %.2f%% of the rows unsettled", passes, 100 * unsettled)
+            if unsettled <= _MAX_UNSETTLED_SHARE or passes >= max_passes:
+                return previous, centroids
+        outlier = max(t.outlier for t in themes)
+        if len(themes) < k and outlier.distance > SAME_DIRECTION:
+            previous, centroids = None, np.vstack([centroids[[t.theme for t in themes]], outlier.unit])
+        else:
+            previous = centroids[[t.theme for t in themes]]
+            centroids = unit_rows(np.array([t.direction for t in themes]))
+
+
+def _tally(points: DataFrame, centroids: np.ndarray, previous: np.ndarray | None) -> DataFrame:
+    """Per non-empty theme: its rows, their sum, its farthest row, and its clear gains from others."""
+    dimensions = centroids.shape[1]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = to_unit_matrix(batch["vector"], dimensions)
+            scores = units @ centroids.T
+            theme, best = scores.argmax(axis=1), scores.max(axis=1)
+            former = theme if previous is None else (units @ previous.T).argmax(axis=1)
+            unsettled = best - scores[np.arange(len(units)), former] > _UNSETTLED_MARGIN
+            farthest_first = best.argsort()
+            present, first = np.unique(theme[farthest_first], return_index=True)
+            yield pa.record_batch(
+                {
+                    "theme": present,
+                    "n_rows": np.bincount(theme)[present],
+                    "n_unsettled": np.bincount(theme, unsettled)[present],
+                    "direction": to_lists(sums_by_label(units, theme, len(centroids))[present]),
+                    "distance": 1 - best[farthest_first[first]],
+                    "unit": to_lists(units[farthest_first[first]]),
+                }
+            )
+
+    partial = points.select("vector").mapInArrow(
+        tally,
+        "theme bigint, n_rows bigint, n_unsettled double, direction array<double>, "
+        "distance double, unit array<double>",
+    )
+    return partial.groupBy("theme").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_unsettled").alias("n_unsettled"),
+        vector_sum("direction", dimensions).alias("direction"),
+        F.max(F.struct("distance", "unit")).alias("outlier"),
+    )

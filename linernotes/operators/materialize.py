@@ -1,0 +1,59 @@
+"""Ways to compute a DataFrame once for several readers. All survive the loss of an executor."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from linernotes.sources.folders import shared_folder
+
+_FIELD_BYTES = 8
+_ROW_OVERHEAD_BYTES = 32
+_VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.StructType)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows computed now and saved in the shared folder, with their lineage cut."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors, partitioned and sorted as they are, for a block of code.
+
+    Whatever leaves the block should be written or checkpointed, or it is computed afresh.
+    """
+    if rows.is_cached:
+        yield rows
+        return
+    rows.persist()
+    try:
+        rows.select().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about how much memory the rows would take in a broadcast, from their values."""
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.coalesce(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))), F.lit(0))
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _VARIABLE_WIDTH):
+        content = F.aggregate(
+            value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType)
+        )
+    elif isinstance(kind, T.ArrayType):
+        content = F.array_size(value) * _FIELD_BYTES
+    else:
+        return F.lit(_FIELD_BYTES)
+    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES

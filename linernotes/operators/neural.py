@@ -1,0 +1,83 @@
+"""A pretrained neural sentence encoder in ONNX format, run on the executors.
+
+It needs the optional ``onnxruntime`` and ``tokenizers`` packages there.
+"""
+
+from collections.abc import Callable
+from pathlib import PurePosixPath
+
+import numpy as np
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
+
+from linernotes.operators.encoders import ModelEncoder
+
+MODEL_FILE, TOKENIZER_FILE = "model.onnx", "tokenizer.json"
+
+_WINDOWS_PER_CALL = 64
+
+
+def onnx_encoder(
+    spark: SparkSession, folder: str, dimensions: int = 512, max_tokens: int = 256
+) -> ModelEncoder:
+    """The encoder in a shared folder that holds ``model.onnx`` and ``tokenizer.json``.
+
+    The model takes ``input_ids`` and ``attention_mask``, and may take ``token_type_ids``. Its first
+    output has a vector per text, or one per token, which are then averaged. A sentence of more than
+    ``max_tokens`` is encoded in consecutive windows that are averaged too, so none of it is lost.
+    """
+    spark.sparkContext.addFile(folder, recursive=True)
+    name = PurePosixPath(folder).name
+    return ModelEncoder(lambda: _load(SparkFiles.get(name), dimensions, max_tokens), dimensions)
+
+
+def _load(folder: str, dimensions: int, max_tokens: int) -> Callable[[list[str]], np.ndarray]:
+    try:
+        import onnxruntime
+        from tokenizers import Tokenizer
+    except ImportError as error:
+        raise ImportError("The neural encoder needs onnxruntime and tokenizers.") from error
+
+    tokenizer = Tokenizer.from_file(f"{folder}/{TOKENIZER_FILE}")
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    room = max_tokens - tokenizer.num_special_tokens_to_add(is_pair=False)
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    session = onnxruntime.InferenceSession(f"{folder}/{MODEL_FILE}", options)
+
+    def encode(sentences: list[str]) -> np.ndarray:
+        windows = []
+        for owner, sentence in enumerate(sentences):
+            whole = tokenizer.encode(sentence, add_special_tokens=False)
+            whole.truncate(room)
+            parts = (tokenizer.post_process(part).ids for part in (whole, *whole.overflowing))
+            windows += [(owner, ids) for ids in parts if ids]
+        # Windows of like length share a call, so that little of it is padding.
+        windows.sort(key=lambda window: len(window[1]))
+        sums, n_tokens = np.zeros((len(sentences), dimensions)), np.zeros(len(sentences))
+        for first in range(0, len(windows), _WINDOWS_PER_CALL):
+            owners, texts = zip(*windows[first : first + _WINDOWS_PER_CALL])
+            for owner, ids, vector in zip(owners, texts, _run(session, texts)):
+                sums[owner] += len(ids) * vector.astype(np.float64)
+                n_tokens[owner] += len(ids)
+        return sums / np.maximum(n_tokens, 1)[:, None]
+
+    return encode
+
+
+def _run(session, texts: tuple[list[int], ...]) -> np.ndarray:
+    """One vector for each list of token ids."""
+    lengths = np.array([len(ids) for ids in texts])
+    mask = np.arange(lengths.max()) < lengths[:, None]
+    padded = np.zeros(mask.shape, np.int64)
+    padded[mask] = np.concatenate(texts)
+    offered = {
+        "input_ids": padded,
+        "attention_mask": mask.astype(np.int64),
+        "token_type_ids": np.zeros_like(padded),
+    }
+    output = session.run(None, {port.name: offered[port.name] for port in session.get_inputs()})[0]
+    if output.ndim == 3:
+        return (output * mask[:, :, None]).sum(axis=1) / lengths[:, None]
+    return output

@@ -1,0 +1,57 @@
+"""Ranking inside groups without ever sorting a whole group in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linernotes.operators.materialize import checkpointed
+
+
+def ascending(*columns: str) -> list[Column]:
+    """Sort order for breaking ties: ascending, with null last."""
+    return [F.asc_nulls_last(column) for column in columns]
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in ``place``.
+
+    Spark applies the limit before the shuffle too, so a group sends at most ``k`` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each group that comes first by the ``order`` columns, ascending with null last."""
+    rank = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    return rows.groupBy(*keys).agg(F.min_by(others, rank).alias("first")).select(*keys, "first.*")
+
+
+def number_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], partitions: int
+) -> DataFrame:
+    """Number all rows of each group from 1 in ``place``.
+
+    The rows are cut into equal ranges and numbered inside each. A group that continues from
+    earlier ranges is then shifted by its rows there. ``rows`` is read twice, to find the ranges.
+    """
+    ranges = rows.repartitionByRange(partitions, *keys, *order)
+    ranged = checkpointed(ranges.withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first group of a range can continue, so there is at most one shift per range.
+    shifts = (
+        ranged.groupBy(*keys, "_range")
+        .count()
+        .select(*keys, "_range", F.sum("count").over(earlier).alias("_shift"))
+        .where(F.col("_shift").isNotNull())
+    )
+    inside_range = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    return (
+        ranged.join(F.broadcast(shifts), [*keys, "_range"], "left")
+        .withColumn("place", inside_range + F.coalesce("_shift", F.lit(0)))
+        .drop("_range", "_shift")
+    )

@@ -1,0 +1,147 @@
+"""Partitioning and joins that stay balanced when one key holds a large share of the rows."""
+
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linernotes.operators.materialize import checkpointed, total_bytes
+from linernotes.settings import BROADCAST_BYTES, MIN_SHARD_ROWS
+
+SHARD = "_shard"
+
+# Keys beyond the heaviest 10,000 hold under 0.01% of the rows each, and stay in one piece.
+_MAX_SPLIT_KEYS = 10_000
+
+# Shards are placed by hash, so they must be much smaller than a partition to even out.
+_SHARDS_PER_PARTITION = 16
+
+
+@dataclass(frozen=True)
+class ShardLayout:
+    """A partitioning by key in which each heavy key is cut into shards, in proportion to its size.
+
+    Ordinary keys have one shard, so their rows stay together and aggregate on the map side.
+    """
+
+    keys: tuple[str, ...]
+    partitions: int
+    n_shards: Column
+    shard_rows: float
+    max_key_rows: int
+
+    @classmethod
+    def measure(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        rows_per_task: int = 500_000,
+        weight: str | None = None,
+    ) -> "ShardLayout":
+        """Find the heavy keys in one pass over the key columns.
+
+        ``weight`` names a column of row counts, for input that is already aggregated.
+        """
+        spark = rows.sparkSession
+        min_rows = MIN_SHARD_ROWS.get(spark)
+        key_hash = F.xxhash64(*keys)
+        weighted = rows.select(
+            key_hash.alias("key_hash"), (F.col(weight) if weight else F.lit(1)).alias("weight")
+        )
+        heaviest = (
+            weighted.rollup("key_hash")
+            .agg(F.sum("weight").alias("n_rows"))
+            .where(F.col("n_rows") > min_rows)
+            .orderBy(F.desc("n_rows"), F.asc_nulls_first("key_hash"))
+            .limit(_MAX_SPLIT_KEYS + 1)
+        )
+        sizes = dict(heaviest.collect())
+        total = sizes.pop(None, 0)
+        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
+        shard_rows = max(min_rows, total / (partitions * _SHARDS_PER_PARTITION))
+        n_shards = _shard_counts(key_hash, sizes, shard_rows)
+        max_key_rows = max(sizes.values(), default=min_rows)
+        return cls(tuple(keys), partitions, n_shards, shard_rows, max_key_rows)
+
+    @property
+    def splits_keys(self) -> bool:
+        """Whether any key has more than one shard."""
+        return self.max_key_rows > self.shard_rows
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that scattered rows are partitioned by."""
+        return [*self.keys, SHARD]
+
+    def scatter(self, rows: DataFrame, *salt: Column | str) -> DataFrame:
+        """Shuffle the rows into this layout. Rows that agree in key and ``salt`` stay together."""
+        sharded = rows.withColumn(SHARD, F.pmod(F.hash(*salt), self.n_shards))
+        return sharded.repartition(self.partitions, *self.columns)
+
+    def join(self, scattered: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a few rows per key onto scattered rows, which stay where they are."""
+        per_shard = per_key.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self.n_shards - 1)))
+        return scattered.join(per_shard.hint("merge"), self.columns, how)
+
+
+def _shard_counts(key_hash: Column, sizes: dict[int, int], shard_rows: float) -> Column:
+    """Each key's number of shards, as a power of two so that few branches cover all keys."""
+    tiers = defaultdict(list)
+    for hashed, n_rows in sizes.items():
+        if n_rows > shard_rows:
+            tiers[2 ** math.ceil(math.log2(n_rows / shard_rows))].append(hashed)
+    branches = (F.when(key_hash.isin(hashes), n_shards) for n_shards, hashes in tiers.items())
+    return F.coalesce(*branches, F.lit(1))
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table with a few rows per key and a known size, to be joined onto a large, skewed one.
+
+    It is broadcast if it is small enough, and otherwise joined by a shuffle that splits the large
+    side's heavy keys. If that side's ``n_rows`` per key are already known, passing them as
+    ``key_counts`` saves counting them again.
+    """
+
+    rows: DataFrame
+    n_bytes: int
+    key_counts: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Compute the rows once and measure them."""
+        return cls.of_stored(checkpointed(rows))
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> "Lookup":
+        """Measure rows that are cheap to read again."""
+        return cls(rows, rows.agg(total_bytes(rows)).first()[0])
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether every executor can be given a copy."""
+        return self.n_bytes <= BROADCAST_BYTES.get(self.rows.sparkSession)
+
+    def join_onto(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join with ``rows`` on the left."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        if self.key_counts is None:
+            layout = ShardLayout.measure(rows, keys)
+        else:
+            layout = ShardLayout.measure(self.key_counts, keys, weight="n_rows")
+        # Salting by source partition also separates identical rows, and is stable under retries.
+        scattered = layout.scatter(rows, F.spark_partition_id())
+        return layout.join(scattered, self.rows, how).drop(SHARD)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan with too few splits, ahead of heavy work on each row.
+
+    A scan that has enough splits, as any large input does, is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
