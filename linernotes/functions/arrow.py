@@ -17,16 +17,38 @@ def to_unit_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.n
     return unit_rows(to_matrix(vectors, dimensions).astype(np.float64, copy=False))
 
 
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    """A matrix as a column with one list per row."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * np.int32(matrix.shape[1])
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def usable_units(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the vectors that have a direction, and those vectors scaled to length 1."""
+    complete = np.flatnonzero(np.asarray(pc.list_value_length(vectors)) == dimensions)
+    if len(complete) < len(vectors):
+        vectors = vectors.take(complete)
+    usable, units = _directions(to_matrix(vectors, dimensions).astype(np.float64, copy=False))
+    return complete[usable], units if usable.all() else units[usable]
+
+
+def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+    """A matrix as a column with one list per row, and null in the ``missing`` rows."""
+    present = np.ones(len(matrix), bool) if missing is None else ~missing
+    offsets = np.r_[0, present.cumsum() * matrix.shape[1]].astype(np.int32)
+    values = matrix if present.all() else matrix[present]
+    return pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(~present))
+
+
+def to_unit_lists(matrix: np.ndarray) -> pa.Array:
+    """Like ``to_lists``, with every row scaled to length 1, or null if it has no direction."""
+    usable, units = _directions(matrix)
+    return to_lists(units, missing=~usable)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Every row scaled to length 1; zero rows stay zero."""
+    return _directions(matrix)[1]
+
+
+def _directions(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return matrix / np.where(lengths > 0, lengths, 1)[:, None]
+    usable = np.isfinite(lengths) & (lengths > 0)
+    return usable, matrix / np.where(usable, lengths, 1)[:, None]
 
 
 def rounded_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,8 +1,4 @@
-"""Arithmetic on array columns, in double precision and without leaving the JVM.
-
-The functions take column names. Short vectors are written out term by term, which Spark compiles;
-long ones use array lambdas, because their written-out code would be too large to optimize.
-"""
+"""Arithmetic on named array columns, in double precision and without leaving the JVM."""
 
 import math
 
@@ -14,7 +10,7 @@ from pyspark.sql import functions as F
 # Distances are compared and reported at this precision, so that float noise cannot break a tie.
 DECIMALS = 9
 
-_MAX_WRITTEN_OUT_PRODUCTS = 32
+# Up to this length a vector is summed as separate columns, which is the faster way.
 _MAX_WRITTEN_OUT_SUMS = 64
 
 
@@ -39,18 +35,26 @@ def is_usable(vector: str, dimensions: int) -> Column:
     return is_finite(vector, dimensions) & ((F.array_max(vector) > 0) | (F.array_min(vector) < 0))
 
 
-def dot(left: str, right: str, dimensions: int) -> Column:
-    """The dot product; null if either vector is null."""
-    if dimensions <= _MAX_WRITTEN_OUT_PRODUCTS:
-        terms = (f"double(get({left}, {i})) * get({right}, {i})" for i in range(dimensions))
-        return F.expr(" + ".join(terms))
+def dot(left: str, right: str) -> Column:
+    """The dot product; null if either vector is null or their lengths differ."""
     products = f"zip_with({left}, {right}, (x, y) -> double(x) * y)"
     return F.expr(f"aggregate({products}, 0d, (total, term) -> total + term)")
 
 
-def norm(vector: str, dimensions: int) -> Column:
+def norm(vector: str) -> Column:
     """The Euclidean length."""
-    return F.sqrt(dot(vector, vector, dimensions))
+    return F.sqrt(dot(vector, vector))
+
+
+def unit_vector(vector: str, dimensions: int) -> Column:
+    """The vector scaled to length 1; null unless it is usable."""
+    # The finishing lambda binds the squared length once. Were that a column of its own, the
+    # optimizer could inline it into the loop and compute it again for every value.
+    return F.expr(
+        f"""aggregate({vector}, 0d, (total, x) -> total + double(x) * x, square -> CASE
+                WHEN array_size({vector}) = {dimensions} AND square > 0 AND square < double('inf')
+                THEN transform({vector}, x -> x / sqrt(square)) END)"""
+    )
 
 
 def rounded(distance: Column) -> Column:
@@ -59,15 +63,15 @@ def rounded(distance: Column) -> Column:
     return F.rint(distance * scale) / scale + 0.0
 
 
-def unit_distance(left: str, right: str, dimensions: int) -> Column:
+def unit_distance(left: str, right: str) -> Column:
     """One minus the dot product: the cosine distance of vectors that have length 1."""
-    return rounded(1 - dot(left, right, dimensions))
+    return rounded(1 - dot(left, right))
 
 
 def cosine_distance(left: str, right: str, dimensions: int) -> Column:
     """One minus the cosine of vectors of any length; 0 where the cosine is undefined."""
-    lengths = norm(left, dimensions) * norm(right, dimensions)
-    cosine = F.try_divide(dot(left, right, dimensions), lengths)
+    lengths = norm(left) * norm(right)
+    cosine = F.try_divide(dot(left, right), lengths)
     defined = is_usable(left, dimensions) & is_usable(right, dimensions)
     return F.when(defined, rounded(1 - cosine)).otherwise(0.0)
 

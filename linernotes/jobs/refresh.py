@@ -10,7 +10,7 @@ from linernotes.jobs.review_store import ReviewStore
 from linernotes.operators.activity import Activity, Thresholds, per_entity
 from linernotes.operators.classes import in_classes
 from linernotes.operators.curation import curate
-from linernotes.operators.encoders import SentenceEncoder, encoded_classes, sentence_units
+from linernotes.operators.encoders import SentenceEncoder, sentence_units
 from linernotes.operators.similarity import average_distances
 from linernotes.operators.vector_groups import CLASS_SUMS_SCHEMA, add_to_sums, group_sums
 from linernotes.schema import CLASS_KEYS, REVIEW_COLUMNS, REVIEW_SCHEMA
@@ -100,15 +100,13 @@ class ClassDistances(DerivedTable):
     def read(self) -> DataFrame:
         """``n_sentences`` and ``avg_distance`` of every class that has sentences."""
         sums = self.table.read().where(F.col("n_sentences") > 0)
-        return average_distances(sums, self.encoder.dimensions).drop("n_usable")
+        return average_distances(sums).drop("n_usable")
 
     def _build(self, reviews: DataFrame) -> DataFrame:
-        return encoded_classes(reviews, self.encoder).sums()
+        return self._sums(reviews)
 
     def _changed_rows(self, transition: DataFrame) -> DataFrame:
-        moved = in_classes(transition.where(F.col("before") != F.col("after")))
-        dimensions = self.encoder.dimensions
-        sums = group_sums(sentence_units(moved, self.encoder), [*CLASS_KEYS, "after"], dimensions)
+        sums = self._sums(transition.where(F.col("before") != F.col("after")), "after")
         sign = F.when(F.col("after"), 1).otherwise(-1)
         signed = sums.select(
             *CLASS_KEYS,
@@ -116,4 +114,8 @@ class ClassDistances(DerivedTable):
             (sign * F.col("n_usable")).alias("n_usable"),
             F.transform("direction", lambda value: sign * value).alias("direction"),
         )
-        return add_to_sums(self.table.read(), signed, CLASS_KEYS, dimensions)
+        return add_to_sums(self.table.read(), signed, CLASS_KEYS, self.encoder.dimensions)
+
+    def _sums(self, reviews: DataFrame, *subgroup: str) -> DataFrame:
+        units = sentence_units(in_classes(reviews), self.encoder)
+        return group_sums(units, [*CLASS_KEYS, *subgroup], self.encoder.dimensions)

@@ -70,7 +70,7 @@ def audit_curated_lines(parsed: DataFrame) -> DataFrame:
 def audit_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Per sentence key: its copies, its vector's length, and the first check that it fails."""
     measured = vectors.withColumn(
-        "norm", F.when(is_finite("vector", dimensions), norm("vector", dimensions))
+        "norm", F.when(is_finite("vector", dimensions), norm("vector"))
     )
     status = (
         F.when(F.isnull("vector"), "missing")

@@ -3,31 +3,41 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def apply_to_blocks(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table], pa.Table],
+    schema: str,
+    part: str | None = None,
 ) -> DataFrame:
-    """Call ``compute`` on the rows of each key. Its results, of ``schema``, get the key in front."""
+    """Call ``compute`` on each of ``by_block``. Its results, of ``schema``, get the keys in front."""
     names = list(keys)
 
-    def with_key(block: pa.Table) -> pa.Table:
+    def with_keys(block: pa.Table) -> pa.Table:
         result = compute(block)
         for position, name in enumerate(names):
             result = result.add_column(position, name, pa.repeat(block[name][0], result.num_rows))
         return result
 
-    fields = [*rows.select(*names).schema.toNullable(), *StructType.fromDDL(schema)]
-    return by_block(rows, names).applyInArrow(with_key, StructType(fields))
+    fields = [*(rows.schema[name] for name in names), *StructType.fromDDL(schema)]
+    return by_block(rows, names, part).applyInArrow(with_keys, StructType(fields))
 
 
-def by_block(rows: DataFrame, keys: Sequence[str]):
-    """The rows grouped over a fixed number of tasks.
+def by_block(rows: DataFrame, keys: Sequence[str], part: str | None = None) -> GroupedData:
+    """The rows grouped by key and, for keys that were cut up, by a ``part`` numbered from 0.
 
-    Spark would otherwise merge tasks by their bytes, which says little about work on matrices.
+    A key's parts are dealt to consecutive tasks. The number of tasks is fixed, since Spark would
+    otherwise merge them by their bytes, which says little about the work on a matrix.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys).groupBy(*keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(configured, spark.sparkContext.defaultParallelism)
+    parts = [part] if part else []
+    turn = sum(map(F.col, parts), F.hash(F.lit(0), *keys).cast("bigint"))
+    dealt = rows.withColumn("_task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
+    return dealt.repartitionById(n_tasks, "_task").groupBy("_task", *keys, *parts)

@@ -1,8 +1,8 @@
 """A statistical sentence splitter, trained without labels (after Kiss and Strunk, 2006).
 
-It learns which words are abbreviations, and which are ordinary words that only take a capital at
-the start of a sentence. With these it undoes the standard rule's cuts after abbreviations,
-initials, ordinal numbers and ellipses, unless the next word clearly starts a new sentence.
+It learns which words are abbreviations, and which start a sentence when they have a capital. With
+these it undoes the standard rule's cuts after abbreviations, initials, ordinal numbers and
+ellipses, unless the next word clearly starts a new sentence.
 """
 
 from collections.abc import Collection
@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 from linernotes.functions.text import clean_spaces, sentence_array
 from linernotes.operators.materialize import checkpointed
 from linernotes.operators.sentences import explode_sentences
+from linernotes.operators.skew import spread
 
 # From the paper: an abbreviation is all but always followed by a period, and needs this score.
 _ABBREVIATION_PERIOD_RATE = 0.99
 _MIN_ABBREVIATION_SCORE = 0.3
 
-# A word, perhaps with inner periods as in "e.g", and whether a single period follows it.
-_WORD = r"(?<![\p{L}\p{N}'’])\p{L}++(?:\.\p{L}(?!\p{L})){0,5}+(?:\.(?!\.))?"
+_MIN_OPENINGS_OF_A_STARTER = 10
 
-_MODEL_SCHEMA = "abbreviations array<string>, ordinary_words array<string>"
+# Cleaned text has no line breaks, so they are free to mark where a text or sentence ends.
+_EDGE = "\n"
+
+# A word, perhaps with inner periods as in "e.g", with the period and the edges that touch it.
+_WORD = r"\n?(?<![\p{L}\p{N}'’])\p{L}++(?:\.\p{L}(?!\p{L})){0,5}+(?:\.(?!\.)\n?)?"
+
+_MODEL_SCHEMA = "abbreviations array<string>, starters array<string>"
 
 
 @dataclass(frozen=True)
@@ -30,34 +36,33 @@ class BoundaryModel:
     """Two lists of lowercase words, without final periods."""
 
     abbreviations: Collection[str]
-    ordinary_words: Collection[str]
+    starters: Collection[str]
 
     @classmethod
     def fit(cls, reviews: DataFrame, capacity: int = 2000) -> "BoundaryModel":
         """Learn from all review bodies. Each list keeps its ``capacity`` best-attested words."""
-        written = F.explode(F.regexp_extract_all("review_body", F.lit(_WORD), 0)).alias("written")
-        forms = reviews.select(written).groupBy("written").count()
-
-        def uses(condition: Column) -> Column:
-            return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-        words = checkpointed(
-            forms.groupBy(F.lower(F.rtrim("written", F.lit("."))).alias("word")).agg(
-                F.sum("count").alias("n_uses"),
-                uses(F.col("written").endswith(".")).alias("n_dotted"),
-                uses(_starts_lowercase(F.col("written"))).alias("n_lowercase"),
-            )
+        words = checkpointed(_word_habits(reviews))
+        period_rate, edge_rate = words.agg(
+            F.try_divide(F.sum("n_dotted"), F.sum("n_uses")),
+            F.try_divide(F.sum("n_last"), F.sum("n_dotted")),
+        ).first()
+        # A word that merely tends to end sentences always has a period too, but also ends reviews.
+        seldom_last = F.col("n_last") <= F.col("n_dotted") * edge_rate / 2
+        always_dotted = _abbreviation_score(F.lit(period_rate)) >= _MIN_ABBREVIATION_SCORE
+        # Unlike a name, a starter is often lowercase, or else is mostly seen opening sentences.
+        often_lowercase = F.col("n_lowercase") > F.col("n_uses") / 4
+        often_first = F.col("n_first") >= F.greatest(
+            F.col("n_uses") * edge_rate / 2, F.lit(_MIN_OPENINGS_OF_A_STARTER)
         )
-        period_rate = words.agg(F.try_divide(F.sum("n_dotted"), F.sum("n_uses"))).first()[0]
-        scored = words.withColumn("score", _abbreviation_score(F.lit(period_rate)))
-        abbreviations = scored.where(F.col("score") >= _MIN_ABBREVIATION_SCORE)
-        # Names are seldom written in lowercase, and only by writers who use no capitals at all.
-        ordinary = words.where(4 * F.col("n_lowercase") > F.col("n_uses"))
 
-        def best_attested(candidates: DataFrame) -> list[str]:
-            return [row.word for row in candidates.orderBy(F.desc("n_uses"), "word").take(capacity)]
+        def best_attested(condition: Column) -> list[str]:
+            ranked = words.where(condition).orderBy(F.desc("n_uses"), "word")
+            return [row.word for row in ranked.take(capacity)]
 
-        return cls(best_attested(abbreviations), best_attested(ordinary))
+        return cls(
+            abbreviations=best_attested(always_dotted & seldom_last),
+            starters=best_attested(often_lowercase | often_first),
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, as JSON."""
@@ -73,26 +78,44 @@ class BoundaryModel:
         """Replace ``review_body`` by one row per sentence, with ``sentence_pos`` counted from 1."""
 
         def with_separator(piece: Column, index: Column) -> Column:
-            runs_on = self._runs_on(piece, F.get("_pieces", index + 1))
-            return F.concat(piece, F.when(runs_on, " ").otherwise("\n"))
+            runs_on = self._runs_on(piece, F.get("_pieces", index + 1), F.get("_pieces", 0))
+            return F.concat(piece, F.when(runs_on, " ").otherwise(_EDGE))
 
         marked = F.array_join(F.transform("_pieces", with_separator), "")
-        pieces = reviews.withColumn("_pieces", sentence_array("review_body"))
-        return explode_sentences(pieces, F.array_remove(F.split(marked, "\n"), "")).drop("_pieces")
+        pieces = spread(reviews).withColumn("_pieces", sentence_array("review_body"))
+        return explode_sentences(pieces, F.array_remove(F.split(marked, _EDGE), "")).drop("_pieces")
 
-    def _runs_on(self, piece: Column, following: Column) -> Column:
+    def _runs_on(self, piece: Column, following: Column, opening: Column) -> Column:
         """Whether a sentence continues across the standard rule's cut after ``piece``."""
         last = F.ltrim(F.substring_index(piece, " ", -1), F.lit("\"'(["))
-        stem = F.lower(F.regexp_extract(last, r"^(.*[^.])\.\z", 1))
-        shortened = F.array_contains(_word_array(self.abbreviations), stem) | last.rlike(r"^\p{Lu}\.\z")
-        capitalized = F.lower(F.regexp_extract(following, r"^(\p{Lu}\p{Ll}*+)(?![\p{L}.])", 1))
-        fresh_start = F.array_contains(_word_array(self.ordinary_words), capitalized)
-        ordinal_or_ellipsis = last.rlike(r"^[0-9]++\.\z") | last.endswith("...")
-        return (
-            following.isNotNull()
-            & piece.endswith(".")
-            & ((shortened & ~fresh_start) | (ordinal_or_ellipsis & _starts_lowercase(following)))
-        )
+        dotted_abbreviations = _word_array([f"{word}." for word in self.abbreviations])
+        shortened = F.array_contains(dotted_abbreviations, F.lower(last)) | last.rlike(r"^\p{Lu}.$")
+        capitalized = F.lower(F.regexp_extract(following, r"^\p{Lu}\p{Ll}*+(?![\p{L}.])", 0))
+        fresh_start = F.array_contains(_word_array(self.starters), capitalized)
+        # A lowercase word only shows that a sentence goes on if the writer uses capitals at all.
+        goes_on = _starts_lowercase(following) & ~_starts_lowercase(opening)
+        ordinal_or_ellipsis = last.rlike(r"^[0-9]++.$") | piece.endswith("...")
+        ambiguous = following.isNotNull() & piece.endswith(".")
+        return ambiguous & ((shortened & ~fresh_start) | (goes_on & ordinal_or_ellipsis))
+
+
+def _word_habits(reviews: DataFrame) -> DataFrame:
+    """How often each word occurs: in all, dotted, in lowercase, and first or last in a review."""
+    text = F.concat(F.lit(_EDGE), clean_spaces("review_body"), F.lit(_EDGE))
+    forms = spread(reviews).select(F.explode(F.regexp_extract_all(text, F.lit(_WORD), 0)))
+    form = F.col("col")
+    bare = F.trim(form, F.lit(_EDGE))
+    habits = {
+        "n_uses": F.lit(True),
+        "n_dotted": bare.endswith("."),
+        "n_lowercase": _starts_lowercase(bare),
+        "n_first": form.startswith(_EDGE),
+        "n_last": form.endswith(_EDGE),
+    }
+    by_word = forms.groupBy(form).count().groupBy(F.lower(F.rtrim(bare, F.lit("."))).alias("word"))
+    return by_word.agg(
+        *(F.sum(F.col("count") * habit.cast("int")).alias(name) for name, habit in habits.items())
+    )
 
 
 def _abbreviation_score(period_rate: Column) -> Column:

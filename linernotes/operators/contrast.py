@@ -12,18 +12,16 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.ratings import NEGATIVE, POSITIVE, is_valid_rating
 from linernotes.functions.vectors import dot, rounded, vector_sum
-from linernotes.operators.encoders import SentenceEncoder, class_layout, scatter_classes
+from linernotes.operators.encoders import SentenceEncoder, class_layout, class_sentences
 from linernotes.operators.materialize import cached, checkpointed
-from linernotes.operators.sentences import explode_sentences
 from linernotes.operators.similarity import average_distance, centers
-from linernotes.operators.skew import ShardLayout
 from linernotes.operators.vector_groups import VectorGroups, group_sums, with_unit
 from linernotes.schema import CLASS_KEYS, SENTENCE_IDS, STAR_RATINGS
 
 
-def _summary(dimensions: int) -> Column:
+def _summary() -> Column:
     """A row of group sums as one value."""
-    within = average_distance(dimensions).alias("avg_distance")
+    within = average_distance().alias("avg_distance")
     return F.struct("n_sentences", "n_usable", "direction", within)
 
 
@@ -31,17 +29,17 @@ def _size(summary: str) -> Column:
     return F.coalesce(F.col(f"{summary}.n_sentences"), F.lit(0))
 
 
-def _distance_between(a: str, b: str, dimensions: int) -> Column:
+def _distance_between(a: str, b: str) -> Column:
     def pairs(count: str) -> Column:
         return F.col(f"{a}.{count}").cast("double") * F.col(f"{b}.{count}")
 
-    total = pairs("n_usable") - dot(f"{a}.direction", f"{b}.direction", dimensions)
+    total = pairs("n_usable") - dot(f"{a}.direction", f"{b}.direction")
     return rounded(F.try_divide(total, pairs("n_sentences")))
 
 
 def class_contrast(units: DataFrame, dimensions: int) -> DataFrame:
     """Per product: the mean distance within each of its two classes, and between them."""
-    summaries = group_sums(units, CLASS_KEYS, dimensions).withColumn("summary", _summary(dimensions))
+    summaries = group_sums(units, CLASS_KEYS, dimensions).withColumn("summary", _summary())
     sides = summaries.groupBy("product_id").pivot("sentiment", [POSITIVE, NEGATIVE])
     return sides.agg(F.first("summary")).select(
         "product_id",
@@ -49,7 +47,7 @@ def class_contrast(units: DataFrame, dimensions: int) -> DataFrame:
         _size(NEGATIVE).alias("n_negative"),
         F.col(f"{POSITIVE}.avg_distance").alias("positive_distance"),
         F.col(f"{NEGATIVE}.avg_distance").alias("negative_distance"),
-        _distance_between(POSITIVE, NEGATIVE, dimensions).alias("between_distance"),
+        _distance_between(POSITIVE, NEGATIVE).alias("between_distance"),
     )
 
 
@@ -58,7 +56,7 @@ def rating_distances(vectors: DataFrame, dimensions: int) -> DataFrame:
     rated = vectors.where(is_valid_rating(F.col("star_rating")))
     sums = group_sums(with_unit(rated, dimensions), ["star_rating"], dimensions)
     usable_only = sums.withColumn("n_sentences", F.col("n_usable"))
-    by_rating = F.map_from_entries(F.collect_list(F.struct("star_rating", _summary(dimensions))))
+    by_rating = F.map_from_entries(F.collect_list(F.struct("star_rating", _summary())))
     cells = (
         F.struct(F.lit(a).alias("rating_a"), F.lit(b).alias("rating_b"))
         for a, b in combinations_with_replacement(STAR_RATINGS, 2)
@@ -69,7 +67,7 @@ def rating_distances(vectors: DataFrame, dimensions: int) -> DataFrame:
         .withColumns({side: F.try_element_at("by_rating", f"rating_{side}") for side in "ab"})
     )
     same = F.col("rating_a") == F.col("rating_b")
-    distance = F.when(same, F.col("a.avg_distance")).otherwise(_distance_between("a", "b", dimensions))
+    distance = F.when(same, F.col("a.avg_distance")).otherwise(_distance_between("a", "b"))
     return matrix.select(
         "rating_a",
         "rating_b",
@@ -90,8 +88,8 @@ def silhouettes(classes: VectorGroups) -> DataFrame:
         return F.coalesce(F.lag(column).over(both_classes), F.lead(column).over(both_classes))
 
     own, other = F.col("own_distance"), F.col("other_distance")
-    own_total = F.col("n_usable") - dot("unit", "direction", classes.dimensions)
-    other_total = F.col("n_other") - dot("unit", "other_direction", classes.dimensions)
+    own_total = F.col("n_usable") - dot("unit", "direction")
+    other_total = F.col("n_other") - dot("unit", "other_direction")
     with classes.cached():
         sums = classes.sums().withColumns(
             {"n_other": opposite("n_usable"), "other_direction": opposite("direction")}
@@ -114,7 +112,7 @@ def distance_across_reviews(units: DataFrame, key: str, dimensions: int) -> Data
     Pairs inside one review are taken out of the sum over all pairs, review by review.
     """
     per_review = group_sums(units, [key, "review_id"], dimensions).where(F.col("n_usable") > 0)
-    squared_length = dot("direction", "direction", dimensions)
+    squared_length = dot("direction", "direction")
     totals = per_review.groupBy(key).agg(
         F.count("*").alias("n_reviews"),
         F.sum("n_usable").alias("n_sentences"),
@@ -134,14 +132,15 @@ def compare_encoders(reviews: DataFrame, encoders: Mapping[str, SentenceEncoder]
 
     The centre is a sentence's text, or null if the encoder gives none of them a direction.
     """
-    layout, keys = class_layout(reviews), list(CLASS_KEYS)
-    with cached(explode_sentences(scatter_classes(reviews, layout))) as sentences:
-        sizes = sentences.groupBy(*keys).agg(F.count("*").alias("n_sentences"))
+    layout = class_layout(reviews, max(encoder.dimensions for encoder in encoders.values()))
+    with cached(class_sentences(reviews)) as sentences:
+        sizes = sentences.groupBy(*CLASS_KEYS).agg(F.count("*").alias("n_sentences"))
         compared = checkpointed(sizes.where(F.col("n_sentences") >= 2))
         for name, encoder in encoders.items():
-            units = with_unit(encoder.encode(sentences), encoder.dimensions).drop("vector")
-            found = centers(VectorGroups(units, layout, SENTENCE_IDS, encoder.dimensions))
-            compared = compared.join(found.drop("n_sentences").hint("merge"), keys, "left").select(
+            units = encoder.encode(sentences)
+            classes = VectorGroups.of_units(units, layout, SENTENCE_IDS, encoder.dimensions)
+            found = centers(classes).drop("n_sentences")
+            compared = compared.join(found, list(CLASS_KEYS), "left").select(
                 *compared.columns,
                 F.coalesce("avg_distance", F.lit(0.0)).alias(f"{name}_distance"),
                 F.col("sentence").alias(f"{name}_center"),

@@ -18,6 +18,7 @@ from linernotes.operators.activity import (
 )
 from linernotes.operators.materialize import checkpointed
 from linernotes.operators.profile import TOP_K, top_entities
+from linernotes.operators.skew import spread
 
 
 def curate(
@@ -48,7 +49,7 @@ def keep_curated(
 def median_lengths(reviews: DataFrame, key: str) -> DataFrame:
     """The number of reviews and their exact median length in sentences, for each value of ``key``."""
     length = sentence_count("review_body").alias("n_sentences")
-    return _median_of_histogram(reviews.groupBy(key, length).count(), [key])
+    return _median_of_histogram(spread(reviews).groupBy(key, length).count(), [key])
 
 
 def longest_reviews(reviews: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sentence encoders: interchangeable ways to turn the ``sentence`` column into a ``vector``."""
+"""Sentence encoders: interchangeable ways to turn the ``sentence`` column into a unit vector."""
 
 import hashlib
 from collections.abc import Callable, Iterator
@@ -7,21 +7,20 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrow import split_words, to_lists
+from linernotes.functions.arrow import split_words, to_lists, to_unit_lists
 from linernotes.functions.text import normalize
 from linernotes.functions.vectors import zeros
 from linernotes.operators.classes import in_classes
 from linernotes.operators.sentences import explode_sentences
 from linernotes.operators.skew import ShardLayout
-from linernotes.operators.vector_groups import VectorGroups, with_unit
+from linernotes.operators.vector_groups import VALUES_PER_TASK, VectorGroups
 from linernotes.operators.word_table import WordTable
 from linernotes.schema import CLASS_KEYS, SENTENCE_IDS
 
-# Reviews swell into several vectors each, so a task takes fewer of them than of other rows.
-_REVIEWS_PER_TASK = 200_000
+_TYPICAL_SENTENCES_PER_REVIEW = 5
 
 
 class SentenceEncoder(Protocol):
@@ -30,13 +29,13 @@ class SentenceEncoder(Protocol):
     dimensions: int
 
     def encode(self, sentences: DataFrame) -> DataFrame:
-        """Add ``vector`` to every row, computed from its raw ``sentence`` alone."""
+        """Add ``unit``: a vector of length 1 for the raw ``sentence``, or null if it has none."""
 
 
 class WordTableEncoder:
-    """The sum of a sentence's pretrained word vectors.
+    """The sum of a sentence's pretrained word vectors, scaled to length 1.
 
-    Unknown words are skipped, and ``n_known`` counts the others. A sentence with none gets zeros.
+    Unknown words are skipped, and ``n_known`` counts the others.
     """
 
     def __init__(self, words: DataFrame, dimensions: int | None = None):
@@ -45,8 +44,8 @@ class WordTableEncoder:
         self.dimensions = self._table.dimensions
 
     def encode(self, sentences: DataFrame) -> DataFrame:
-        """Add ``n_known`` and ``vector``."""
-        return self._table.with_sums(sentences, normalize("sentence"))
+        """Add ``n_known`` and ``unit``."""
+        return self._table.with_units(sentences, normalize("sentence"))
 
 
 @dataclass(frozen=True)
@@ -56,7 +55,14 @@ class HashedEncoder:
     dimensions: int = 64
 
     def encode(self, sentences: DataFrame) -> DataFrame:
-        """Add ``vector``, whose values sum to the number of words."""
+        """Add ``unit``."""
+        return sentences.withColumn("unit", self._counts(to_unit_lists))
+
+    def count(self, sentences: DataFrame) -> DataFrame:
+        """Add the unscaled ``vector``, whose values sum to the number of words."""
+        return sentences.withColumn("vector", self._counts(to_lists))
+
+    def _counts(self, to_column: Callable[[np.ndarray], pa.Array]) -> Column:
         size = self.dimensions
 
         def bucket(word: str) -> int:
@@ -68,9 +74,9 @@ class HashedEncoder:
             words, tokens, owners = split_words(normalized)
             buckets = np.fromiter(map(bucket, words), np.int64)[tokens]
             counts = np.bincount(owners * size + buckets, minlength=len(normalized) * size)
-            return to_lists(counts.reshape(-1, size).astype(np.float64))
+            return to_column(counts.reshape(-1, size).astype(np.float64))
 
-        return sentences.withColumn("vector", count_buckets(normalize("sentence")))
+        return count_buckets(normalize("sentence"))
 
 
 @dataclass(frozen=True)
@@ -86,7 +92,7 @@ class ModelEncoder:
     batch_size: int = 1024
 
     def encode(self, sentences: DataFrame) -> DataFrame:
-        """Add ``vector``, as the model gives it."""
+        """Add ``unit``. It is null where the model's vector is zero or not finite."""
         load, dimensions, batch_size = self.load, self.dimensions, self.batch_size
 
         @F.arrow_udf("array<double>")
@@ -102,42 +108,37 @@ class ModelEncoder:
                             f"Expected {len(texts)} vectors of {dimensions}, got {output.shape}."
                         )
                     vectors[start : start + batch_size] = output
-                yield to_lists(vectors)
-
-        return sentences.withColumn("vector", run_model("sentence"))
+                yield to_unit_lists(vectors)
 
-
-def embed(reviews: DataFrame, encoder: SentenceEncoder) -> DataFrame:
-    """One row per sentence, with its ``vector`` scaled to length 1, or zeros if it has no direction."""
-    units = with_unit(encoder.encode(explode_sentences(reviews)), encoder.dimensions)
-    return units.withColumn("vector", F.coalesce("unit", zeros(encoder.dimensions))).drop("unit")
+        return sentences.withColumn("unit", run_model("sentence"))
 
 
 def sentence_units(reviews: DataFrame, encoder: SentenceEncoder) -> DataFrame:
     """One row per sentence, with its ``unit`` vector; null where the encoder gives no direction."""
-    sentences = explode_sentences(reviews)
-    return with_unit(encoder.encode(sentences), encoder.dimensions).select(*sentences.columns, "unit")
+    return encoder.encode(explode_sentences(reviews))
 
 
-def class_layout(reviews: DataFrame) -> ShardLayout:
-    """The shards for encoding the classes of these reviews, or of any part of them."""
-    return ShardLayout.measure(in_classes(reviews), CLASS_KEYS, _REVIEWS_PER_TASK)
+def embed(reviews: DataFrame, encoder: SentenceEncoder) -> DataFrame:
+    """One row per sentence, with its ``vector`` of length 1, or zeros if it has no direction."""
+    units = sentence_units(reviews, encoder)
+    return units.withColumn("vector", F.coalesce("unit", zeros(encoder.dimensions))).drop("unit")
+
 
+def class_layout(reviews: DataFrame, dimensions: int) -> ShardLayout:
+    """Shards for the sentence vectors of these reviews or any part of them, found without encoding."""
+    reviews_per_task = VALUES_PER_TASK // (dimensions * _TYPICAL_SENTENCES_PER_REVIEW)
+    return ShardLayout.measure(in_classes(reviews), CLASS_KEYS, reviews_per_task)
 
-def scatter_classes(reviews: DataFrame, layout: ShardLayout) -> DataFrame:
-    """The ids and bodies of the reviews that are in a class, partitioned and sorted by shard."""
-    bodies = in_classes(reviews).select(*layout.keys, "review_id", "review_body")
-    scattered = layout.scatter(bodies, "review_id", F.spark_partition_id())
-    return scattered.sortWithinPartitions(*layout.columns)
+
+def class_sentences(reviews: DataFrame) -> DataFrame:
+    """The class and ids of each sentence of the reviews that are in a class."""
+    return explode_sentences(in_classes(reviews).select(*CLASS_KEYS, "review_id", "review_body"))
 
 
 def encoded_classes(
     reviews: DataFrame, encoder: SentenceEncoder, layout: ShardLayout | None = None
 ) -> VectorGroups:
-    """The sentence vectors of every class among the reviews.
-
-    The text is shuffled before it is encoded, since it is several times smaller than its vectors.
-    """
-    layout = layout or class_layout(reviews)
-    units = sentence_units(scatter_classes(reviews, layout), encoder)
-    return VectorGroups(units, layout, SENTENCE_IDS, encoder.dimensions)
+    """The sentence vectors of every class among the reviews."""
+    layout = layout or class_layout(reviews, encoder.dimensions)
+    units = encoder.encode(class_sentences(reviews)).select(*CLASS_KEYS, *SENTENCE_IDS, "unit")
+    return VectorGroups.of_units(units, layout, SENTENCE_IDS, encoder.dimensions)

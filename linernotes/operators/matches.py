@@ -8,8 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrow import first_of_each, rounded_distances, to_matrix, to_unit_matrix
-from linernotes.functions.vectors import is_usable
+from linernotes.functions.arrow import first_of_each, rounded_distances, to_matrix, usable_units
 from linernotes.operators.classes import largest_products
 from linernotes.operators.ranking import top_per_group
 from linernotes.operators.similarity import N_NEIGHBOURS, centers
@@ -39,7 +38,7 @@ def center_matches(
         for batch in batches:
             yield from _best_of_batch(batch, wanted, dimensions, k).to_batches()
 
-    corpus = vectors.where(F.col("product_id").isNotNull() & is_usable("vector", dimensions))
+    corpus = vectors.where(F.col("product_id").isNotNull())
     matches = corpus.select("sentence_key", "product_id", "vector").mapInArrow(shortlist, _MATCH_SCHEMA)
     return top_per_group(matches.distinct(), CLASS_KEYS, ["distance", "match_key"], k).select(
         *CLASS_KEYS, "place", "center_key", "match_key", "match_product_id", "distance"
@@ -47,9 +46,9 @@ def center_matches(
 
 
 def _best_of_batch(batch: pa.RecordBatch, wanted: pa.Table, dimensions: int, k: int) -> pa.Table:
-    by_key = first_of_each(batch["sentence_key"])
-    keys, products = batch["sentence_key"].take(by_key), batch["product_id"].take(by_key)
-    units = to_unit_matrix(batch["vector"], dimensions)
+    usable, units = usable_units(batch["vector"], dimensions)
+    by_key = first_of_each(batch["sentence_key"].take(usable))
+    keys, products = batch.select(["sentence_key", "product_id"]).take(usable[by_key]).columns
     distances = rounded_distances(to_matrix(wanted["unit"], dimensions), units)[:, by_key]
     for row, product in zip(distances, wanted["product_id"]):
         row[pc.equal(products, product).to_numpy(zero_copy_only=False)] = np.inf

@@ -134,7 +134,9 @@ class _CellTree:
         truth = self._best(home, self._visit(pilots)).join(pilots.select("root", "id", "reach"), ["root", "id"])
         needed = F.percentile(F.col("gap") / F.col("reach"), recall).alias("fraction")
         calibrated = Lookup.of(truth.groupBy("root").agg(needed)).join_onto(travellers, ["root"])
-        return calibrated.withColumn("reach", F.col("reach") * F.col("fraction")).drop("fraction")
+        # A vector that found fewer than k at home keeps its unlimited reach.
+        reach = F.nanvl(F.col("reach") * F.col("fraction"), "reach")
+        return calibrated.withColumn("reach", reach).drop("fraction")
 
     def _visit(self, travellers: DataFrame) -> DataFrame:
         """What travellers find in the cells within their reach, other than at home."""
@@ -167,7 +169,7 @@ def _descend(rows: DataFrame, level: _Level, dimensions: int) -> DataFrame:
         salted,
         level.centroids,
         lambda chunk, children: _choose_children(chunk, children, dimensions),
-        rows.schema.toNullable(),
+        rows.schema,
     )
 
 
@@ -183,12 +185,13 @@ def _meet(
 
     def chunked(side: DataFrame, chunk):
         side = cells.join_onto(side, ["cell"]).withColumn("chunk", chunk).select(*side.columns, "chunk")
-        return by_block(side.toDF(*side.columns), ["cell", "chunk"])
+        return by_block(side.toDF(*side.columns), ["cell"], part="chunk")
 
+    names = rows.columns
     left = chunked(rows, F.pmod(F.xxhash64("id"), "n_chunks"))
     right = chunked(residents, F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
     return left.cogroup(right).applyInArrow(
-        lambda chunk, others: compute(chunk.drop_columns("chunk"), others), schema
+        lambda chunk, others: compute(chunk.select(names), others), schema
     )
 
 

@@ -13,7 +13,7 @@ from linernotes.functions.text import (
     normalize,
     sentence_array,
 )
-from linernotes.operators.skew import Lookup
+from linernotes.operators.skew import Lookup, spread
 
 
 def explode_sentences(reviews: DataFrame, sentences: Column | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def explode_sentences(reviews: DataFrame, sentences: Column | None = None) -> Da
     """
     if sentences is None:
         sentences = sentence_array("review_body")
-    exploded = reviews.select("*", F.posexplode(sentences).alias("sentence_pos", "sentence"))
+    exploded = spread(reviews).select("*", F.posexplode(sentences).alias("sentence_pos", "sentence"))
     return exploded.withColumn("sentence_pos", F.col("sentence_pos") + 1).drop("review_body")
 
 
@@ -40,7 +40,7 @@ def training_sentences(reviews: DataFrame) -> DataFrame:
 
 def sentence_totals(reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: its reviews with a body, their sentences, and their training sentences."""
-    cut = reviews.where(F.col("review_body").isNotNull()).select(
+    cut = spread(reviews.where(F.col("review_body").isNotNull())).select(
         *keys, sentence_array("review_body").alias("sentences")
     )
     length = F.array_size("sentences")

@@ -27,16 +27,16 @@ from linernotes.operators.vector_groups import VectorGroups
 N_NEIGHBOURS = 10
 
 
-def average_distance(dimensions: int) -> Column:
+def average_distance() -> Column:
     """The mean distance over all pairs, from a row of group sums; null for fewer than two rows."""
     n, usable = F.col("n_sentences").cast("double"), F.col("n_usable").cast("double")
-    total = usable * usable - dot("direction", "direction", dimensions)
+    total = usable * usable - dot("direction", "direction")
     return rounded(F.try_divide(total, n * (n - 1)))
 
 
-def average_distances(sums: DataFrame, dimensions: int) -> DataFrame:
+def average_distances(sums: DataFrame) -> DataFrame:
     """Group sums with ``avg_distance`` in place of their direction."""
-    return sums.withColumn("avg_distance", average_distance(dimensions)).drop("direction")
+    return sums.withColumn("avg_distance", average_distance()).drop("direction")
 
 
 def with_centrality(groups: VectorGroups) -> DataFrame:
@@ -45,8 +45,8 @@ def with_centrality(groups: VectorGroups) -> DataFrame:
     Adds ``total_distance`` (unrounded), ``mean_distance`` (rounded), and the group's
     ``n_sentences`` and ``avg_distance``.
     """
-    sums = groups.sums().withColumn("avg_distance", average_distance(groups.dimensions))
-    total = F.col("n_usable") - dot("unit", "direction", groups.dimensions)
+    sums = groups.sums().withColumn("avg_distance", average_distance())
+    total = F.col("n_usable") - dot("unit", "direction")
     totals = groups.join(sums).withColumn("total_distance", total).drop("n_usable", "direction")
     return totals.withColumn("mean_distance", rounded(_mean_distance()))
 
@@ -102,7 +102,7 @@ def center_report(
             *keys,
             *shown,
             (identity == F.col("center")).alias("is_center"),
-            unit_distance("unit", "center_unit", groups.dimensions).alias("distance"),
+            unit_distance("unit", "center_unit").alias("distance"),
         )
         shortlist = top_per_group(scored, [*keys, "is_center"], nearest_first, k + 1)
         center_first = (F.col("is_center") & (F.col("place") == 1)).desc()

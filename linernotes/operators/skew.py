@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from linernotes.operators.materialize import checkpointed, total_bytes
 from linernotes.settings import BROADCAST_BYTES, MIN_SHARD_ROWS
 
-SHARD = "_shard"
-
 # Keys beyond the heaviest 10,000 hold under 0.01% of the rows each, and stay in one piece.
 _MAX_SPLIT_KEYS = 10_000
 
-# Shards are placed by hash, so they must be much smaller than a partition to even out.
+# Keys are placed by hash, so their shards must be much smaller than a partition to even out.
 _SHARDS_PER_PARTITION = 16
 
+_SPREAD_BYTES_PER_CORE = 2 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class ShardLayout:
@@ -32,6 +32,7 @@ class ShardLayout:
     n_shards: Column
     shard_rows: float
     max_key_rows: int
+    shard_column: str = "_shard"
 
     @classmethod
     def measure(
@@ -62,7 +63,7 @@ class ShardLayout:
         total = sizes.pop(None, 0)
         partitions = max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
         shard_rows = max(min_rows, total / (partitions * _SHARDS_PER_PARTITION))
-        n_shards = _shard_counts(key_hash, sizes, shard_rows)
+        n_shards = F.least(_shard_counts(key_hash, sizes, shard_rows), F.lit(partitions))
         max_key_rows = max(sizes.values(), default=min_rows)
         return cls(tuple(keys), partitions, n_shards, shard_rows, max_key_rows)
 
@@ -74,17 +75,26 @@ class ShardLayout:
     @property
     def columns(self) -> list[str]:
         """The columns that scattered rows are partitioned by."""
-        return [*self.keys, SHARD]
+        return [*self.keys, self.shard_column] if self.splits_keys else list(self.keys)
 
-    def scatter(self, rows: DataFrame, *salt: Column | str) -> DataFrame:
-        """Shuffle the rows into this layout. Rows that agree in key and ``salt`` stay together."""
-        sharded = rows.withColumn(SHARD, F.pmod(F.hash(*salt), self.n_shards))
-        return sharded.repartition(self.partitions, *self.columns)
+    def scatter(self, rows: DataFrame, salt: Column) -> DataFrame:
+        """Shuffle the rows into this layout. The integer ``salt`` picks among a key's shards."""
+        return self._place(rows, F.pmod(salt, self.n_shards))
 
     def join(self, scattered: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join a few rows per key onto scattered rows, which stay where they are."""
-        per_shard = per_key.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self.n_shards - 1)))
-        return scattered.join(per_shard.hint("merge"), self.columns, how)
+        if self.splits_keys:
+            copies = per_key.withColumn("_copy", F.explode(F.sequence(F.lit(0), self.n_shards - 1)))
+            per_key = self._place(copies, F.col("_copy")).drop("_copy")
+        return scattered.join(per_key.hint("merge"), self.columns, how)
+
+    def _place(self, rows: DataFrame, shard_no: Column) -> DataFrame:
+        """A key's shards go to consecutive partitions, and are named after them."""
+        if not self.splits_keys:
+            return rows.repartition(self.partitions, *self.keys)
+        partition = F.pmod(F.hash(*self.keys).cast("bigint") + shard_no, F.lit(self.partitions))
+        sharded = rows.withColumn(self.shard_column, partition.cast("int"))
+        return sharded.repartitionById(self.partitions, self.shard_column)
 
 
 def _shard_counts(key_hash: Column, sizes: dict[int, int], shard_rows: float) -> Column:
@@ -133,15 +143,19 @@ class Lookup:
             layout = ShardLayout.measure(rows, keys)
         else:
             layout = ShardLayout.measure(self.key_counts, keys, weight="n_rows")
+        layout = replace(layout, shard_column="_salt")
         # Salting by source partition also separates identical rows, and is stable under retries.
         scattered = layout.scatter(rows, F.spark_partition_id())
-        return layout.join(scattered, self.rows, how).drop(SHARD)
+        return layout.join(scattered, self.rows, how).drop("_salt")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits, ahead of heavy work on each row.
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of an input too small to be read in many splits, ahead of heavy work.
 
-    A scan that has enough splits, as any large input does, is returned as it is.
+    Anything larger is returned as it is, so this never shuffles more than a few megabytes per core.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if estimated_bytes < cores * _SPREAD_BYTES_PER_CORE else rows

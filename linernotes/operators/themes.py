@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrow import first_of_each, rounded_distances, to_unit_matrix
-from linernotes.functions.vectors import DECIMALS, dot, is_usable, rounded, unit_distance
+from linernotes.functions.arrow import first_of_each, rounded_distances, usable_units
+from linernotes.functions.vectors import DECIMALS, dot, rounded, unit_distance
 from linernotes.operators.blocks import apply_to_blocks
 from linernotes.operators.materialize import checkpointed
 from linernotes.operators.ranking import first_per_group
@@ -69,8 +69,7 @@ class ThemeFinder:
         over_shards: Callable[[VectorGroups], DataFrame],
         schema: str,
     ) -> DataFrame:
-        usable = F.when(is_usable("vector", self.dimensions), F.col("vector")).alias("vector")
-        rows = vectors.select(*self.keys, F.col(self.id_column).alias("id"), usable)
+        rows = vectors.select(*self.keys, F.col(self.id_column).alias("id"), "vector")
         schema = schema.format(id=rows.schema["id"].dataType.simpleString())
         block = BLOCK_VECTORS.get(rows.sparkSession)
         large = Lookup.of(rows.groupBy(*self.keys).count().where(F.col("count") > block))
@@ -86,10 +85,9 @@ class ThemeFinder:
     def _open_block(self, block: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
         """A group's usable ids and unit vectors in id order, and their order by centrality."""
         distinct = block.take(first_of_each(block["id"]))
-        usable = distinct.filter(distinct["vector"].is_valid())
-        units = to_unit_matrix(usable["vector"], self.dimensions)
+        usable, units = usable_units(distinct["vector"], self.dimensions)
         means = (len(units) - units @ units.sum(axis=0)) / max(distinct.num_rows - 1, 1)
-        return usable["id"], units, means.round(DECIMALS).argsort(kind="stable")
+        return distinct["id"].take(usable), units, means.round(DECIMALS).argsort(kind="stable")
 
     def _pick(self, ranked: np.ndarray, max_picks: int) -> tuple[np.ndarray, np.ndarray]:
         """The picks among unit vectors in order of centrality, and each one's nearest earlier pick."""
@@ -144,7 +142,7 @@ class ThemeFinder:
     def _picks_over_shards(
         self, groups: VectorGroups, max_picks: int, with_places: bool = False
     ) -> DataFrame:
-        nearest = F.least("nearest_pick_distance", unit_distance("unit", "pick", self.dimensions))
+        nearest = F.least("nearest_pick_distance", unit_distance("unit", "pick"))
         start = with_centrality(groups).select(
             *groups.rows.columns, "mean_distance", F.lit(None).cast("double").alias("nearest_pick_distance")
         )
@@ -195,7 +193,7 @@ class ThemeFinder:
         for index in range(max_themes):
             center = f"get(centers, {index})"
             option = F.struct(
-                unit_distance("unit", f"{center}.unit", self.dimensions).alias("distance"),
+                unit_distance("unit", f"{center}.unit").alias("distance"),
                 F.expr(f"{center}.theme_no").alias("theme_no"),
                 F.expr(f"{center}.id").alias("center_key"),
             )
@@ -207,6 +205,6 @@ class ThemeFinder:
     def _medoids(self, assigned: VectorGroups) -> DataFrame:
         sums = assigned.sums("theme_no").withColumnRenamed("theme_no", "summed_theme")
         own = assigned.join(sums).where(F.col("theme_no") - F.col("summed_theme") == 0)
-        mean = rounded(1 - dot("unit", "direction", self.dimensions) / F.col("n_usable"))
+        mean = rounded(1 - dot("unit", "direction") / F.col("n_usable"))
         scored = own.select(*self.keys, "theme_no", "id", "unit", mean.alias("mean_distance"))
         return first_per_group(scored, [*self.keys, "theme_no"], ["mean_distance", "id"])

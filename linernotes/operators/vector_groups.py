@@ -4,12 +4,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.vectors import is_usable, vector_sum
+from linernotes.functions.vectors import unit_vector, vector_sum
 from linernotes.operators.classes import in_classes
 from linernotes.operators.materialize import cached, checkpointed
 from linernotes.operators.skew import ShardLayout
@@ -20,17 +18,13 @@ CLASS_SUMS_SCHEMA = (
     "n_sentences bigint, n_usable bigint, direction array<double>"
 )
 
-_VALUES_PER_TASK = 16_000_000
+# About 128 MB of vectors.
+VALUES_PER_TASK = 16_000_000
 
 
 def with_unit(rows: DataFrame, dimensions: int) -> DataFrame:
-    """Add ``unit``: the row's ``vector`` scaled to length 1, or null if it has no direction."""
-    usable = is_usable("vector", dimensions)
-    dense = array_to_vector(F.when(F.col("_usable"), F.col("vector")).otherwise(F.array()))
-    checked = rows.withColumn("_usable", usable).withColumn("_dense", dense)
-    scaled = Normalizer(inputCol="_dense", outputCol="_scaled").transform(checked)
-    unit = F.when(F.col("_usable"), vector_to_array(F.col("_scaled")))
-    return scaled.select(*rows.columns, unit.alias("unit"))
+    """Replace ``vector`` by ``unit``: the same scaled to length 1, or null if it has no direction."""
+    return rows.withColumn("unit", unit_vector("vector", dimensions)).drop("vector")
 
 
 def group_sums(units: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
@@ -80,15 +74,23 @@ class VectorGroups:
 
         With ``distinct``, rows that repeat an id count once. The one shuffle serves both purposes.
         """
-        layout = ShardLayout.measure(vectors, keys, _VALUES_PER_TASK // dimensions)
+        layout = ShardLayout.measure(vectors, keys, VALUES_PER_TASK // dimensions)
         if distinct and layout.splits_keys:
             vectors = _thin_mass_copies(vectors, ids)
         if distinct:
-            rows = layout.scatter(vectors, *ids).dropDuplicates([*layout.columns, *ids])
+            rows = layout.scatter(vectors, F.xxhash64(*ids)).dropDuplicates([*layout.columns, *ids])
         else:
-            rows = layout.scatter(vectors, *ids, F.spark_partition_id())
+            rows = layout.scatter(vectors, F.xxhash64(*ids, F.spark_partition_id()))
         rows = with_unit(rows.sortWithinPartitions(*layout.columns), dimensions)
-        return cls(rows.drop("vector"), layout, tuple(ids), dimensions)
+        return cls(rows, layout, tuple(ids), dimensions)
+
+    @classmethod
+    def of_units(
+        cls, units: DataFrame, layout: ShardLayout, ids: Sequence[str], dimensions: int
+    ) -> "VectorGroups":
+        """Arrange an encoder's output by a layout that was measured without it."""
+        rows = layout.scatter(units, F.xxhash64(*ids, F.spark_partition_id()))
+        return cls(rows.sortWithinPartitions(*layout.columns), layout, tuple(ids), dimensions)
 
     @property
     def keys(self) -> tuple[str, ...]:

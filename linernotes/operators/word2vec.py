@@ -23,7 +23,7 @@ from linernotes.operators.materialize import checkpointed
 from linernotes.operators.neighbours import nearest_neighbours
 from linernotes.operators.similarity import average_distances
 from linernotes.operators.skew import Lookup
-from linernotes.operators.vector_groups import group_sums, with_unit
+from linernotes.operators.vector_groups import group_sums
 from linernotes.operators.word_table import WordTable
 
 # Shards need about this much text to learn anything. Once a model has enough shards to keep a
@@ -63,9 +63,10 @@ class WordModels:
         """Train on the ``normalized`` text of sentences that come from ``save_for_training``."""
         learned = apply_to_blocks(
             _in_shards(sentences, keys, shard_characters),
-            [*keys, "shard"],
+            keys,
             lambda shard: _train_shard(shard, how),
             "word string, n_uses bigint, start array<double>, move array<double>",
+            part="shard",
         )
         # The moves of a rare word add up, as they would in one long run. Those of a word that
         # settled in every shard are averaged.
@@ -91,13 +92,14 @@ class WordModels:
     def transform(self, sentences: DataFrame) -> DataFrame:
         """Add ``vector``: the mean of the sentence's known words in the model that its keys name."""
         mean = F.transform("vector", lambda total: total / F.greatest("n_known", F.lit(1)))
-        return self._sums(sentences).withColumn("vector", mean).drop("n_known")
+        sums = self._table().with_sums(sentences, F.col("normalized"))
+        return sums.withColumn("vector", mean).drop("n_known")
 
     def average_distances(self, sentences: DataFrame, by: Sequence[str]) -> DataFrame:
         """Per group of sentences, which must share a model: ``n_sentences`` and ``avg_distance``."""
-        units = with_unit(self._sums(sentences), self.dimensions)
+        units = self._table().with_units(sentences, F.col("normalized"))
         sums = group_sums(units, by, self.dimensions)
-        return average_distances(sums, self.dimensions).drop("n_usable")
+        return average_distances(sums).drop("n_usable")
 
     def similar_words(self, k: int = 5, min_uses: int = 1) -> DataFrame:
         """The words with ``min_uses``, each with its exact ``k`` nearest ``neighbours`` among them."""
@@ -111,9 +113,8 @@ class WordModels:
             F.coalesce("near.distance", F.array()).alias("distances"),
         )
 
-    def _sums(self, sentences: DataFrame) -> DataFrame:
-        table = WordTable(self.vectors, self.keys, self.dimensions)
-        return table.with_sums(sentences, F.col("normalized"))
+    def _table(self) -> WordTable:
+        return WordTable(self.vectors, self.keys, self.dimensions)
 
 
 def _in_shards(sentences: DataFrame, keys: Sequence[str], shard_characters: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Adding up the vectors of a text's words, from a table of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -9,11 +9,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrow import split_words, to_lists, to_matrix
+from linernotes.functions.arrow import split_words, to_lists, to_matrix, to_unit_lists
 from linernotes.functions.text import words
 from linernotes.functions.vectors import vector_sum, zeros
 from linernotes.operators.materialize import total_bytes
 from linernotes.operators.skew import Lookup
+from linernotes.operators.vector_groups import with_unit
 
 
 class WordTable:
@@ -37,9 +38,15 @@ class WordTable:
     def with_sums(self, rows: DataFrame, normalized: Column) -> DataFrame:
         """Add ``n_known`` and ``vector``: the count and sum over the text's words in the table."""
         if self._entries.fits_broadcast:
-            return self._sum_in_place(rows, normalized)
+            return self._sum_in_place(rows, normalized, "vector", to_lists)
         return self._sum_by_join(rows, normalized)
 
+    def with_units(self, rows: DataFrame, normalized: Column) -> DataFrame:
+        """Add ``n_known`` and ``unit``: that sum scaled to length 1, or null if it is zero."""
+        if self._entries.fits_broadcast:
+            return self._sum_in_place(rows, normalized, "unit", to_unit_lists)
+        return with_unit(self._sum_by_join(rows, normalized), self.dimensions)
+
     @cached_property
     def _shared(self) -> Broadcast:
         """Each entry's column in a matrix whose extra last column is zero, for unknown words."""
@@ -50,10 +57,16 @@ class WordTable:
         columns = {name: column for column, name in enumerate(names)}
         return self._entries.rows.sparkSession.sparkContext.broadcast((columns, values))
 
-    def _sum_in_place(self, rows: DataFrame, normalized: Column) -> DataFrame:
+    def _sum_in_place(
+        self,
+        rows: DataFrame,
+        normalized: Column,
+        name: str,
+        to_column: Callable[[np.ndarray], pa.Array],
+    ) -> DataFrame:
         shared = self._shared
 
-        @F.arrow_udf("n_known int, vector array<double>")
+        @F.arrow_udf(f"n_known int, {name} array<double>")
         def sum_word_vectors(models: pa.Array, texts: pa.Array) -> pa.Array:
             columns, values = shared.value
             found, owners = _find_tokens(models, texts, columns)
@@ -61,7 +74,7 @@ class WordTable:
             sums = np.empty((len(texts), len(values)))
             for dimension, row in enumerate(values):
                 sums[:, dimension] = np.bincount(owners, row[found], len(texts))
-            return pa.StructArray.from_arrays([n_known, to_lists(sums)], ["n_known", "vector"])
+            return pa.StructArray.from_arrays([n_known, to_column(sums)], ["n_known", name])
 
         summed = rows.withColumn("_sum", sum_word_vectors(self._model, normalized))
         return summed.select(*rows.columns, "_sum.*")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from linernotes.operators import curation, profile, sketches
 from linernotes.operators.activity import Activity, Thresholds, reviews_per
-from linernotes.plans.inputs import review_texts
 from linernotes.sources.tables import read_reviews, read_table
 
 _REVIEW_IDS = ("customer_id", "review_id", "product_id")
@@ -73,12 +72,14 @@ def sql_over_review_views(
 
 def median_sentences_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's median review length in sentences, over curated reviews."""
-    return curation.median_lengths(_curated_texts(spark, data_dir), "customer_id")
+    curated = curation.curate(read_reviews(spark, data_dir), Thresholds())
+    return curation.median_lengths(curated, "customer_id")
 
 
 def median_sentences_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's median review length in sentences, over curated reviews."""
-    return curation.median_lengths(_curated_texts(spark, data_dir), "product_id")
+    curated = curation.curate(read_reviews(spark, data_dir), Thresholds())
+    return curation.median_lengths(curated, "product_id")
 
 
 def curation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +114,4 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of every product's review length."""
-    return sketches.length_quantiles(review_texts(spark, data_dir), "product_id")
-
-
-def _curated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity = Activity.of(read_reviews(spark, data_dir))
-    return curation.keep_curated(review_texts(spark, data_dir), activity, Thresholds())
+    return sketches.length_quantiles(read_reviews(spark, data_dir), "product_id")

@@ -8,7 +8,7 @@ from linernotes.operators.activity import reviews_per
 from linernotes.operators.classes import in_classes, largest_products
 from linernotes.operators.encoders import HashedEncoder, sentence_units
 from linernotes.operators.similarity import center_report
-from linernotes.plans.inputs import curated_classes, pretrained_encoder, review_texts
+from linernotes.plans.inputs import curated_classes, pretrained_encoder
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.tables import read_reviews
 
@@ -22,7 +22,7 @@ def top_products_class_contrast(spark: SparkSession, data_dir: str, k: int = 10)
     """For the ``k`` most reviewed products, the distances within their two classes and between them."""
     leaders = largest_products(reviews_per(read_reviews(spark, data_dir), "product_id"), k)
     encoder = pretrained_encoder(spark, data_dir)
-    reviews = in_classes(review_texts(spark, data_dir).where(F.col("product_id").isin(leaders)))
+    reviews = in_classes(read_reviews(spark, data_dir).where(F.col("product_id").isin(leaders)))
     distances = contrast.class_contrast(sentence_units(reviews, encoder), encoder.dimensions)
     listed = F.posexplode(F.lit(leaders).cast("array<string>")).alias("place", "product_id")
     places = spark.range(1, numPartitions=1).select(listed)

@@ -9,16 +9,10 @@ from linernotes.operators.encoders import (
     class_layout,
     encoded_classes,
 )
-from linernotes.operators.skew import spread
 from linernotes.operators.vector_groups import VectorGroups
 from linernotes.sources.tables import ENCODER_WORD_DIMENSIONS, read_reviews, read_table
 
 
-def review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews, on all cores, for plans whose main cost is reading through the bodies."""
-    return spread(read_reviews(spark, data_dir))
-
-
 def pretrained_encoder(spark: SparkSession, data_dir: str) -> WordTableEncoder:
     """The encoder whose word vectors are in the ``encoder_words`` table."""
     return WordTableEncoder(read_table(spark, data_dir, "encoder_words"), ENCODER_WORD_DIMENSIONS)
@@ -29,4 +23,4 @@ def curated_classes(spark: SparkSession, data_dir: str, encoder: SentenceEncoder
     reviews = read_reviews(spark, data_dir)
     curated, _ = curate_by_medians(reviews)
     # Measured before curation, the layout needs neither the bodies nor the joins.
-    return encoded_classes(curated, encoder, class_layout(reviews))
+    return encoded_classes(curated, encoder, class_layout(reviews, encoder.dimensions))

@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.text import words
 from linernotes.jobs.shared_models import shared_model_report
-from linernotes.operators.classes import (
-    in_classes,
-    most_reviewed_product,
-    of_requested_products,
-    product_classes,
-)
+from linernotes.operators.classes import in_classes, of_requested_products, product_classes
 from linernotes.operators.classifier import classify_unclassed
 from linernotes.operators.sentences import training_sentences, worded_sentences
 from linernotes.operators.similarity import center_report
 from linernotes.operators.skew import spread
 from linernotes.operators.vector_groups import VectorGroups
 from linernotes.operators.word2vec import WordModels, class_distances, save_for_training
-from linernotes.plans.inputs import review_texts
 from linernotes.schema import CLASS_KEYS, SENTENCE_IDS
 from linernotes.sources.folders import scratch_folder
 from linernotes.sources.tables import read_reviews, read_table
@@ -56,20 +50,20 @@ def word2vec_center_neighbours(
 
 def word2vec_similar_words(spark: SparkSession, data_dir: str, min_uses: int = 5) -> DataFrame:
     """The five nearest words of each word that is not rare, in a model of all sentences."""
-    sentences = save_for_training(worded_sentences(review_texts(spark, data_dir)))
+    sentences = save_for_training(worded_sentences(read_reviews(spark, data_dir)))
     return WordModels.fit(sentences).similar_words(min_uses=min_uses)
 
 
 def word2vec_requested_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average distance in each class of all requested products, each under a model of its own."""
     requests = read_table(spark, data_dir, "product_requests")
-    reviews = of_requested_products(in_classes(review_texts(spark, data_dir)), requests)
+    reviews = of_requested_products(in_classes(read_reviews(spark, data_dir)), requests)
     return class_distances(training_sentences(reviews), CLASS_KEYS)
 
 
 def word2vec_shared_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average distance in every class under one model per sentiment, so that they compare."""
-    sentences = training_sentences(in_classes(review_texts(spark, data_dir)))
+    sentences = training_sentences(in_classes(read_reviews(spark, data_dir)))
     return shared_model_report(sentences, scratch_folder(spark, "word-vectors"))
 
 
@@ -83,7 +77,6 @@ def classify_neutral_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def _product_models(
     spark: SparkSession, data_dir: str, product_id: str | None
 ) -> tuple[DataFrame, WordModels]:
-    product_id = product_id or most_reviewed_product(read_reviews(spark, data_dir))
-    reviews = product_classes(review_texts(spark, data_dir), product_id)
+    reviews = product_classes(read_reviews(spark, data_dir), product_id)
     sentences = save_for_training(training_sentences(reviews), [*CLASS_KEYS, "sentence"])
     return sentences, WordModels.fit(sentences, CLASS_KEYS)

@@ -10,7 +10,7 @@ from linernotes.jobs.vector_store import store_vectors
 from linernotes.operators import curation
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.audits import LOADED, audit_curated_lines
-from linernotes.plans.inputs import pretrained_encoder, review_texts
+from linernotes.plans.inputs import pretrained_encoder
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.curated_tsv import parse_curated_lines
 from linernotes.sources.escaped_tsv import read_escaped_reviews, write_escaped_reviews
@@ -85,5 +85,5 @@ def store_sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_store(spark: SparkSession, data_dir: str) -> ReviewStore:
     store = ReviewStore(spark, scratch_folder(spark, "reviews"))
-    store.initialize(review_texts(spark, data_dir))
+    store.initialize(read_reviews(spark, data_dir))
     return store

@@ -23,7 +23,8 @@ from linernotes.operators.sentences import (
     vocabulary,
     with_sentence_text,
 )
-from linernotes.plans.inputs import pretrained_encoder, review_texts
+from linernotes.operators.skew import spread
+from linernotes.plans.inputs import pretrained_encoder
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.tables import read_reviews, read_table
 
@@ -65,7 +66,7 @@ def sentences_per_review(
     """Every review's length in sentences, and whether that is enough to analyse it."""
     length = sentence_count("review_body").alias("n_sentences")
     long_enough = F.coalesce(F.col("n_sentences") >= min_sentences, F.lit(False))
-    measured = review_texts(spark, data_dir).select("review_id", "product_id", length)
+    measured = spread(read_reviews(spark, data_dir)).select("review_id", "product_id", length)
     return measured.withColumn("long_enough", long_enough)
 
 
@@ -79,7 +80,7 @@ def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized_class_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences that word vectors are trained on, for every class."""
-    sentences = training_sentences(in_classes(review_texts(spark, data_dir)))
+    sentences = training_sentences(in_classes(read_reviews(spark, data_dir)))
     tokens = words("normalized").alias("tokens")
     return sentences.select(*CLASS_KEYS, "review_id", "sentence_pos", tokens)
 
@@ -92,12 +93,12 @@ def lookup_sentence_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_sentence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every class in reviews and sentences, to see which are worth analysing."""
-    return sentence_totals(in_classes(review_texts(spark, data_dir)), CLASS_KEYS)
+    return sentence_totals(in_classes(read_reviews(spark, data_dir)), CLASS_KEYS)
 
 
 def sentiment_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of positive and of negative reviews, and whether the pretrained encoder has them."""
-    sentences = training_sentences(in_classes(review_texts(spark, data_dir)))
+    sentences = training_sentences(in_classes(read_reviews(spark, data_dir)))
     known = read_table(spark, data_dir, "encoder_words").select("word", F.lit(True).alias("in_encoder"))
     counted = vocabulary(sentences, ["sentiment"])
     marked = counted.join(known, "word", "left").fillna({"in_encoder": False})
@@ -113,8 +114,8 @@ def embed_sentences(
 
 def embed_sentences_hashed(spark: SparkSession, data_dir: str, dimensions: int = 64) -> DataFrame:
     """Every sentence as a vector of hashed word counts, which needs no pretrained model."""
-    return HashedEncoder(dimensions).encode(explode_sentences(_bodies(spark, data_dir)))
+    return HashedEncoder(dimensions).count(explode_sentences(_bodies(spark, data_dir)))
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_texts(spark, data_dir).select("review_id", "review_body")
+    return read_reviews(spark, data_dir).select("review_id", "review_body")

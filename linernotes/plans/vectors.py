@@ -40,7 +40,7 @@ def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the sentences of every class are: their exact mean distance over all pairs."""
-    return similarity.average_distances(_classes(spark, data_dir).sums(), DIMENSIONS)
+    return similarity.average_distances(_classes(spark, data_dir).sums())
 
 
 def sentence_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def approx_similar_products(spark: SparkSession, data_dir: str, k: int = 5) -> D
     named = _vectors(spark, data_dir).where(F.col("product_id").isNotNull())
     products = VectorGroups.of(named, ["product_id"], ["sentence_key"], DIMENSIONS, distinct=True)
     directions = products.sums().withColumnRenamed("direction", "vector")
-    usable = directions.where(norm("vector", DIMENSIONS) > _MIN_DIRECTION_LENGTH)
+    usable = directions.where(norm("vector") > _MIN_DIRECTION_LENGTH)
     found = nearest_neighbours(usable, [], "product_id", DIMENSIONS, k, RECALL)
     return found.withColumnRenamed("neighbour", "similar_product_id")
 

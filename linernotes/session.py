@@ -9,7 +9,12 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches of long vectors then stay in the processor's cache.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Iterative jobs repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column takes longer than building the plans does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -37,7 +37,7 @@ class RunningClassDistance(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = group_sums(with_unit(batch, self.dimensions), CLASS_KEYS, self.dimensions)
         totals = add_to_sums(self.classes.read(batch_id), arrived, CLASS_KEYS, self.dimensions)
-        self.classes.update(totals.withColumn("avg_distance", average_distance(self.dimensions)), batch_id)
+        self.classes.update(totals.withColumn("avg_distance", average_distance()), batch_id)
 
     def read(self) -> DataFrame:
         return self.classes.read().drop("direction")
@@ -70,7 +70,7 @@ class DistanceToCenter(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         units = sentence_units(batch, self.encoder)
         paired = Lookup.of_stored(self.centers.read()).join_onto(units, CLASS_KEYS, "left")
-        distance = unit_distance("unit", "center", self.encoder.dimensions)
+        distance = unit_distance("unit", "center")
         self.scores.update(paired.withColumn("distance", distance), batch_id)
 
     def read(self) -> DataFrame:
