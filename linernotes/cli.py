@@ -8,13 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.functions.splitters import STANDARD, AbbreviationSplitter, Splitter
 from linernotes.jobs import stages
 from linernotes.jobs.loading import load_with_quarantine
 from linernotes.jobs.study import Study
+from linernotes.models.boundaries import BoundaryModel
+from linernotes.models.neural import onnx_encoder
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.audits import LOADED, audit_curated_lines
 from linernotes.operators.encoders import HashedEncoder, SentenceEncoder, WordTableEncoder
-from linernotes.operators.neural import onnx_encoder
 from linernotes.operators.profile import query_reviews
 from linernotes.plans.catalog import PLANS
 from linernotes.session import build_session
@@ -37,27 +39,38 @@ def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
 def _curate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage 2: write the reviews worth analysing, and report whose are longest."""
     thresholds = Thresholds(args.min_customer_reviews, args.min_product_reviews)
-    longest = stages.curate_files(spark, args.input, args.output, thresholds, args.single_file)
+    longest = stages.curate_files(
+        spark, args.input, args.output, thresholds, args.single_file, _splitter(spark, args)
+    )
     return longest.orderBy("entity", "place")
 
 
 def _similarity(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage 3: one product's average sentence distances, central sentences and their neighbours."""
-    report = stages.encoder_similarity(spark, args.input, _encoder(spark, args), args.product_id)
+    encoder, splitter = _encoder(spark, args), _splitter(spark, args)
+    report = stages.encoder_similarity(spark, args.input, encoder, args.product_id, splitter)
     return report.orderBy("sentiment", "place")
 
 
 def _word2vec(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage 4: one product's average sentence distances under word vectors of its own."""
-    return stages.word2vec_similarity(spark, args.input, args.product_id).orderBy("sentiment")
+    report = stages.word2vec_similarity(spark, args.input, args.product_id, _splitter(spark, args))
+    return report.orderBy("sentiment")
 
 
 def _study(spark: SparkSession, args: Arguments) -> DataFrame:
     """All four stages. Run it again with the same work folder to resume."""
-    study = Study(spark, args.input, args.work_folder, _encoder(spark, args), args.product_id)
+    encoder, splitter = _encoder(spark, args), _splitter(spark, args)
+    study = Study(spark, args.input, args.work_folder, encoder, args.product_id, splitter)
     return study.run().orderBy("sentiment")
 
 
+def _train_splitter(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Learn a sentence splitter for --boundary-model, and list the abbreviations it found."""
+    BoundaryModel.fit(read_raw_reviews(spark, args.input)).save(spark, args.output)
+    return spark.read.json(args.output).select(F.explode("abbreviations").alias("abbreviation"))
+
+
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load raw files into a typed table and a quarantine, and count the lines by status."""
     loaded, quarantine = load_with_quarantine(spark, args.input, args.folder)
@@ -98,6 +111,19 @@ def _encoder(spark: SparkSession, args: Arguments) -> SentenceEncoder:
     return HashedEncoder(**size)
 
 
+def _splitter(spark: SparkSession, args: Arguments) -> Splitter:
+    if args.boundary_model:
+        return BoundaryModel.load(spark, args.boundary_model)
+    return AbbreviationSplitter(args.abbreviations.split(",")) if args.abbreviations else STANDARD
+
+
+def _add_splitter_options(parser: argparse.ArgumentParser) -> None:
+    options = parser.add_argument_group("sentence splitter (default: cut after . ! and ?)")
+    choice = options.add_mutually_exclusive_group()
+    choice.add_argument("--abbreviations", metavar="LIST", help='no cut after these: "dr.,vol."')
+    choice.add_argument("--boundary-model", metavar="FOLDER", help="made by train-splitter")
+
+
 def _add_encoder_options(parser: argparse.ArgumentParser) -> None:
     options = parser.add_argument_group("sentence encoder (default: hashed word counts)")
     source = options.add_mutually_exclusive_group()
@@ -131,13 +157,19 @@ def build_parser() -> argparse.ArgumentParser:
     similarity.add_argument("product_id")
     _add_encoder_options(similarity)
 
-    add("word2vec", _word2vec, _CURATED_INPUT).add_argument("product_id")
+    word2vec = add("word2vec", _word2vec, _CURATED_INPUT)
+    word2vec.add_argument("product_id")
 
     study = add("study", _study, _RAW_INPUT)
     study.add_argument("work_folder", help="where each stage keeps its output")
     study.add_argument("product_id", nargs="?", help="default: the most reviewed product")
     _add_encoder_options(study)
 
+    for cuts_sentences in (curate, similarity, word2vec, study):
+        _add_splitter_options(cuts_sentences)
+    train_splitter = add("train-splitter", _train_splitter, _RAW_INPUT)
+    train_splitter.add_argument("output", help="a folder that does not exist yet")
+
     add("load", _load, _RAW_INPUT).add_argument("folder", help="where both tables are kept")
 
     ingest = add("ingest", _ingest, "the folder in which raw review files land")

@@ -1 +1 @@
-"""Column expressions over text, ratings and vectors, and the Arrow helpers used inside tasks."""
+"""Column expressions over text, ratings, keys and vectors. All run in the JVM."""

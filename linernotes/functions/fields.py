@@ -17,7 +17,7 @@ def split_fields(line: Column) -> Column:
 
 
 def typed(field: Column, kind: str) -> Column:
-    """A field as a string or an integer type; null if it is empty or not a whole number that fits."""
+    """A field as a string or an integer type; null if it is empty or no whole number that fits."""
     if kind == "string":
         return F.when(field != "", field)
     return F.when(field.rlike(_INTEGER), field.try_cast(kind))

@@ -9,7 +9,7 @@ from linernotes.operators.changes import (
     live_reviews,
     newer_versions,
 )
-from linernotes.operators.skew import Lookup
+from linernotes.scaling.skew import Lookup
 from linernotes.sources.stored import StoredTable
 
 
@@ -41,7 +41,7 @@ class ReviewStore:
         return live_reviews(self.table.read())
 
     def transition(self, version: int) -> DataFrame:
-        """The reviews on either side of one merge, flagged as present ``before`` and ``after`` it."""
+        """The reviews on either side of a merge, flagged as present ``before`` and ``after`` it."""
         delta = self.table.read_delta(version)
         replaced = Lookup.of_stored(delta.select("review_id", F.lit(False).alias("after")))
         earlier = replaced.join_onto(live_reviews(self.table.read(version)), ["review_id"], "left")

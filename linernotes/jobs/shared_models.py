@@ -1,9 +1,10 @@
 """One word model per sentiment for all products, so that their classes can be compared."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from linernotes.functions.skip_gram import SkipGram
-from linernotes.operators.word2vec import WordModels, save_for_training
+from linernotes.kernels.skip_gram import SkipGram
+from linernotes.models.word2vec import WordModels, save_for_training
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.stored import StoredTable
 
@@ -20,5 +21,7 @@ def shared_model_report(sentences: DataFrame, path: str, how: SkipGram = SkipGra
     table.replace(WordModels.fit(sentences, ["sentiment"], how).vectors)
     saved = WordModels(table.read(), ("sentiment",), how.dimensions)
     sizes = saved.sizes().withColumnRenamed("n_words", "model_words")
-    scored = saved.average_distances(sentences, CLASS_KEYS).join(sizes.hint("broadcast"), "sentiment")
+    scored = saved.average_distances(sentences, CLASS_KEYS)
+    # One row per sentiment, so two at most.
+    scored = scored.join(F.broadcast(sizes), "sentiment")
     return scored.select(*CLASS_KEYS, "n_sentences", "model_words", "avg_distance")

@@ -1,18 +1,21 @@
-"""The four stages of the review study, each from an input path to its report."""
+"""The four stages of the review study, each from an input path to its report.
+
+Stages 3 and 4 look at one product: without a ``product_id``, the one with the most reviews.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linernotes import folders
+from linernotes.functions.splitters import STANDARD, Splitter
+from linernotes.models.word2vec import class_distances
 from linernotes.operators.activity import Activity, Thresholds
 from linernotes.operators.classes import product_classes
 from linernotes.operators.curation import curate, longest_reviews
 from linernotes.operators.encoders import SentenceEncoder, encoded_classes
-from linernotes.operators.materialize import checkpointed
 from linernotes.operators.profile import profile
 from linernotes.operators.sentences import training_sentences
 from linernotes.operators.similarity import center_report
-from linernotes.operators.word2vec import class_distances
 from linernotes.schema import CLASS_KEYS
-from linernotes.sources import folders
 from linernotes.sources.curated_tsv import read_curated_reviews, write_curated_reviews
 from linernotes.sources.raw_tsv import read_raw_reviews
 
@@ -28,6 +31,7 @@ def curate_files(
     output_path: str,
     thresholds: Thresholds,
     single_file: bool = False,
+    splitter: Splitter = STANDARD,
 ) -> DataFrame:
     """Stage 2: write the reviews of raw files that are worth analysing to a new folder.
 
@@ -35,28 +39,29 @@ def curate_files(
     """
     if folders.exists(spark, output_path):
         raise FileExistsError(f"The output folder already exists: {output_path}")
-    curated = curate(read_raw_reviews(spark, input_path), thresholds)
+    curated = curate(read_raw_reviews(spark, input_path), thresholds, splitter=splitter)
     write_curated_reviews(curated, output_path, single_file)
-    return longest_reviews(curated)
+    return longest_reviews(curated, splitter=splitter)
 
 
 def encoder_similarity(
-    spark: SparkSession, input_path: str, encoder: SentenceEncoder, product_id: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    encoder: SentenceEncoder,
+    product_id: str | None = None,
+    splitter: Splitter = STANDARD,
 ) -> DataFrame:
-    """Stage 3: for one product of curated files, each class's average distance, centre and neighbours.
-
-    Without ``product_id``, the product with the most reviews is taken.
-    """
-    reviews = checkpointed(product_classes(read_curated_reviews(spark, input_path), product_id))
-    return center_report(encoded_classes(reviews, encoder))
+    """Stage 3: from curated files, each class's average distance, centre and its neighbours."""
+    reviews = product_classes(read_curated_reviews(spark, input_path), product_id)
+    return center_report(encoded_classes(reviews, encoder, splitter=splitter))
 
 
 def word2vec_similarity(
-    spark: SparkSession, input_path: str, product_id: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    product_id: str | None = None,
+    splitter: Splitter = STANDARD,
 ) -> DataFrame:
-    """Stage 4: for one product of curated files, each class's average distance under its own model.
-
-    Without ``product_id``, the product with the most reviews is taken.
-    """
+    """Stage 4: from curated files, each class's average distance under a model of its own."""
     reviews = product_classes(read_curated_reviews(spark, input_path), product_id)
-    return class_distances(training_sentences(reviews), CLASS_KEYS)
+    return class_distances(training_sentences(reviews, splitter), CLASS_KEYS)

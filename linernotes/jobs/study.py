@@ -1,4 +1,4 @@
-"""The whole study from raw files, with each stage handing its result to the next through storage."""
+"""The whole study from raw files, each stage handing its result to the next through storage."""
 
 import hashlib
 import logging
@@ -9,13 +9,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes import folders
+from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.jobs import stages
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.classes import most_reviewed_product, product_classes
 from linernotes.operators.encoders import SentenceEncoder
 from linernotes.operators.sentences import sentence_totals
 from linernotes.schema import CLASS_KEYS
-from linernotes.sources import folders
 from linernotes.sources.commits import commit, list_commits
 from linernotes.sources.curated_tsv import read_curated_reviews
 
@@ -35,6 +36,7 @@ class Study:
     work_folder: str
     encoder: SentenceEncoder
     product_id: str | None = None
+    splitter: Splitter = STANDARD
 
     def run(self) -> DataFrame:
         """Finish all stages, and return one summary row for each class of the product."""
@@ -42,13 +44,15 @@ class Study:
         return self._report("summary", self._summarize)
 
     def _claim_work_folder(self) -> None:
-        """Refuse to resume from stages that were run on another input or product."""
-        arguments = hashlib.sha256(repr((self.input_path, self.product_id)).encode()).hexdigest()
+        """Refuse to resume from stages that were run with other arguments."""
+        encoder = type(self.encoder).__name__, self.encoder.dimensions
+        arguments = repr((self.input_path, self.product_id, encoder, self.splitter))
+        claim = hashlib.sha256(arguments.encode()).hexdigest()
         claims = folders.list_names(self.spark, f"{self.work_folder}/_study")
         if not claims:
-            folders.create_file(self.spark, f"{self.work_folder}/_study/{arguments}")
-        elif claims != [arguments]:
-            raise FileExistsError(f"{self.work_folder} holds a study of another input or product.")
+            folders.create_file(self.spark, f"{self.work_folder}/_study/{claim}")
+        elif claims != [claim]:
+            raise FileExistsError(f"{self.work_folder} holds a study with other arguments.")
 
     def _stage(self, name: str, write: Callable[[str], None]) -> str:
         """The path of a stage's committed output, which is written now if there is none."""
@@ -70,24 +74,30 @@ class Study:
     @cached_property
     def _curated_path(self) -> str:
         def write(path: str) -> None:
-            longest = stages.curate_files(self.spark, self.input_path, f"{path}/lines", self._thresholds)
+            lines, thresholds = f"{path}/lines", self._thresholds
+            longest = stages.curate_files(
+                self.spark, self.input_path, lines, thresholds, splitter=self.splitter
+            )
             longest.write.parquet(f"{path}/longest")
 
         return f"{self._stage('curation', write)}/lines"
 
     def _summarize(self) -> DataFrame:
-        spark, path = self.spark, self._curated_path
+        spark, path, splitter = self.spark, self._curated_path, self.splitter
         curated = read_curated_reviews(spark, path)
-        product = self.product_id or most_reviewed_product(curated)
+        product = most_reviewed_product(curated) if self.product_id is None else self.product_id
         encoded = self._report(
-            "similarity", lambda: stages.encoder_similarity(spark, path, self.encoder, product)
+            "similarity",
+            lambda: stages.encoder_similarity(spark, path, self.encoder, product, splitter),
+        )
+        learned = self._report(
+            "word2vec", lambda: stages.word2vec_similarity(spark, path, product, splitter)
         )
-        learned = self._report("word2vec", lambda: stages.word2vec_similarity(spark, path, product))
         centers = encoded.where(F.col("place") == 0).select(*CLASS_KEYS, "avg_distance", "sentence")
         # A class that the encoder knows no word of has no centre, and all its distances are 0.
         all_zero = F.when(F.col("n_sentences") > 1, 0.0)
         return (
-            sentence_totals(product_classes(curated, product), CLASS_KEYS)
+            sentence_totals(product_classes(curated, product), CLASS_KEYS, splitter)
             .join(centers, list(CLASS_KEYS), "left")
             .join(learned.select(*CLASS_KEYS, "avg_distance"), list(CLASS_KEYS), "left")
             .select(

@@ -5,16 +5,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.folders import list_names, scratch_folder
 from linernotes.functions.keys import sentence_key
 from linernotes.operators.encoders import SentenceEncoder, embed
-from linernotes.operators.ranking import first_per_group
-from linernotes.sources.folders import list_names, scratch_folder
+from linernotes.scaling.ranking import first_per_group
 from linernotes.sources.stored import StoredTable
 
 REVIEWS_PER_COMMIT = 200_000_000
 
 _SCHEMA = (
-    "sentence_key string, product_id string, star_rating int, vector array<double>, review_id string"
+    "sentence_key string, product_id string, star_rating int, vector array<double>, "
+    "review_id string"
 )
 _PREFERENCE = ("review_body", "product_id", "star_rating")
 
@@ -31,20 +32,23 @@ def store_vectors(
     Reviews without an id are skipped. Of those that share one, the first by body, product and
     rating is used, which keeps the keys unique.
     """
-    spark = reviews.sparkSession
-    table = StoredTable(spark, path, _SCHEMA)
+    table = StoredTable(reviews.sparkSession, path, _SCHEMA)
     named = reviews.where(F.col("review_id").isNotNull()).select("review_id", *_PREFERENCE)
-    stored_ids = table.read().select("review_id").distinct()
-    pending = first_per_group(named, ["review_id"], _PREFERENCE).join(stored_ids, "review_id", "anti")
-
-    # The pending reviews are laid out by part once, so that each part reads only its own.
-    n_parts = max(1, math.ceil(named.count() / reviews_per_commit))
-    parted = pending.withColumn("part", F.pmod(F.xxhash64("review_id"), F.lit(n_parts)))
-    queue = scratch_folder(spark, "pending-reviews")
-    parted.write.partitionBy("part").parquet(queue)
-    for part in list_names(spark, queue):
-        if part.startswith("part="):
-            sentences = embed(spark.read.schema(pending.schema).parquet(f"{queue}/{part}"), encoder)
-            key = sentence_key(F.col("review_id"), F.col("sentence_pos"))
-            table.update(sentences.withColumn("sentence_key", key))
+    chosen = first_per_group(named, ["review_id"], _PREFERENCE)
+    pending = chosen.join(table.read().select("review_id").distinct(), "review_id", "anti")
+    key = sentence_key(F.col("review_id"), F.col("sentence_pos"))
+    for part in _in_parts(pending, math.ceil(named.count() / reviews_per_commit)):
+        table.update(embed(part, encoder).withColumn("sentence_key", key))
     return table.read().drop("review_id")
+
+
+def _in_parts(reviews: DataFrame, n_parts: int) -> list[DataFrame]:
+    """The reviews divided by id, and laid out once so that each part reads only its own."""
+    if n_parts <= 1:
+        return [reviews]
+    spark = reviews.sparkSession
+    folder = scratch_folder(spark, "pending-reviews")
+    parted = reviews.withColumn("part", F.pmod(F.xxhash64("review_id"), F.lit(n_parts)))
+    parted.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+    names = (name for name in list_names(spark, folder) if name.startswith("part="))
+    return [spark.read.schema(reviews.schema).parquet(f"{folder}/{name}") for name in names]

@@ -17,7 +17,9 @@ def to_unit_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.n
     return unit_rows(to_matrix(vectors, dimensions).astype(np.float64, copy=False))
 
 
-def usable_units(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+def usable_units(
+    vectors: pa.Array | pa.ChunkedArray, dimensions: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the vectors that have a direction, and those vectors scaled to length 1."""
     complete = np.flatnonzero(np.asarray(pc.list_value_length(vectors)) == dimensions)
     if len(complete) < len(vectors):
@@ -57,7 +59,7 @@ def rounded_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def split_words(normalized: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct words of some normalized texts, then every token's word number and text number."""
+    """The distinct words of normalized texts, then every token's word number and text number."""
     pieces = pc.split_pattern(normalized, " ")
     flat = pc.list_flatten(pieces)
     is_word = pc.not_equal(flat, "")

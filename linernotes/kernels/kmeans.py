@@ -2,14 +2,14 @@
 
 import numpy as np
 
-from linernotes.functions.arrow import unit_rows
+from linernotes.kernels.arrow import unit_rows
 
 # Directions that are closer than this, in cosine distance, count as the same.
 SAME_DIRECTION = 1e-9
 
 
 def spread_seeds(units: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` rows with different directions, by greedy k-means++ (Arthur and Vassilvitskii)."""
+    """Up to ``k`` rows with different directions, chosen by greedy k-means++."""
     seeds = [rng.integers(len(units))]
     gaps = 1 - units @ units[seeds[0]]
     while len(seeds) < k and gaps.max() > SAME_DIRECTION:

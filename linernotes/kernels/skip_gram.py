@@ -1,9 +1,13 @@
 """One pass of skip-gram with hierarchical softmax (Mikolov et al., 2013) over one task's text."""
 
+import hashlib
 import heapq
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+
+from linernotes.kernels.arrow import split_words, to_lists
 
 # Updates are summed over a step of many pairs. A short text still gets several steps, because the
 # word vectors only start to move once the tree's vectors have.
@@ -24,7 +28,31 @@ class SkipGram:
     seed: int = 0
 
 
-def train(start: np.ndarray, text: np.ndarray, sentence_of: np.ndarray, how: SkipGram) -> np.ndarray:
+def train_shard(shard: pa.Table, how: SkipGram) -> pa.Table:
+    """Train on ``normalized`` texts in order of ``turn``: each word's uses, start and move."""
+    words, text, sentence_of = split_words(shard.sort_by("turn")["normalized"].combine_chunks())
+    start = _starting_vectors(words, how)
+    return pa.table(
+        {
+            "word": words,
+            "n_uses": np.bincount(text),
+            "start": to_lists(start),
+            "move": to_lists(train(start, text, sentence_of, how) - start),
+        }
+    )
+
+
+def _starting_vectors(words: list[str], how: SkipGram) -> np.ndarray:
+    """Small random values that depend only on word and seed, so that all shards agree on them."""
+    hashes = (hashlib.shake_128(f"{how.seed} {word}".encode()) for word in words)
+    random_bytes = b"".join(hashed.digest(4 * how.dimensions) for hashed in hashes)
+    uniform = np.frombuffer(random_bytes, "<u4").reshape(-1, how.dimensions) / 2**32
+    return (uniform - 0.5) / how.dimensions
+
+
+def train(
+    start: np.ndarray, text: np.ndarray, sentence_of: np.ndarray, how: SkipGram
+) -> np.ndarray:
     """The word vectors after one pass from ``start``.
 
     ``text`` lists the tokens as row numbers of ``start``, and ``sentence_of`` each one's sentence.
@@ -41,6 +69,8 @@ def train(start: np.ndarray, text: np.ndarray, sentence_of: np.ndarray, how: Ski
         nodes, node_of = _renumber(paths[target])
         inputs, outputs = word_vectors[words], node_vectors[nodes]
 
+        # Each context predicts the turns on its target's path. The error is label minus sigmoid,
+        # written with tanh so that it cannot overflow and is 0 for padding.
         cells = word_of[:, None] * len(nodes) + node_of
         errors = (turn - abs(turn) * np.tanh((inputs @ outputs.T).take(cells) / 2)) / 2
         errors *= how.rate * (1 - first / len(targets))

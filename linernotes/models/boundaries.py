@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.functions.splitters import Splitter
 from linernotes.functions.text import clean_spaces, sentence_array
-from linernotes.operators.materialize import checkpointed
-from linernotes.operators.sentences import explode_sentences
-from linernotes.operators.skew import spread
+from linernotes.scaling.materialize import checkpointed
+from linernotes.scaling.skew import spread
 
 # From the paper: an abbreviation is all but always followed by a period, and needs this score.
 _ABBREVIATION_PERIOD_RATE = 0.99
@@ -32,7 +32,7 @@ _MODEL_SCHEMA = "abbreviations array<string>, starters array<string>"
 
 
 @dataclass(frozen=True)
-class BoundaryModel:
+class BoundaryModel(Splitter):
     """Two lists of lowercase words, without final periods."""
 
     abbreviations: Collection[str]
@@ -74,16 +74,19 @@ class BoundaryModel:
         """Read a model that was saved earlier, or written by hand."""
         return cls(*spark.read.schema(_MODEL_SCHEMA).json(path, mode="FAILFAST").first())
 
-    def split(self, reviews: DataFrame) -> DataFrame:
-        """Replace ``review_body`` by one row per sentence, with ``sentence_pos`` counted from 1."""
+    def sentences(self, text: Column | str) -> Column:
+        # Passing the pieces through a lambda cuts the text once, however often they are used.
+        marked = F.get(F.transform(F.array(sentence_array(text)), self._rejoin), 0)
+        return F.array_remove(F.split(marked, _EDGE), "")
+
+    def _rejoin(self, pieces: Column) -> Column:
+        """The pieces as one text, with an edge after each that really ends a sentence."""
 
         def with_separator(piece: Column, index: Column) -> Column:
-            runs_on = self._runs_on(piece, F.get("_pieces", index + 1), F.get("_pieces", 0))
+            runs_on = self._runs_on(piece, F.get(pieces, index + 1), F.get(pieces, 0))
             return F.concat(piece, F.when(runs_on, " ").otherwise(_EDGE))
 
-        marked = F.array_join(F.transform("_pieces", with_separator), "")
-        pieces = spread(reviews).withColumn("_pieces", sentence_array("review_body"))
-        return explode_sentences(pieces, F.array_remove(F.split(marked, _EDGE), "")).drop("_pieces")
+        return F.array_join(F.transform(pieces, with_separator), "")
 
     def _runs_on(self, piece: Column, following: Column, opening: Column) -> Column:
         """Whether a sentence continues across the standard rule's cut after ``piece``."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.ratings import NEGATIVE, POSITIVE, sentiment
 from linernotes.functions.text import clean_spaces, has_tokens, tokens
-from linernotes.operators.materialize import checkpointed
 from linernotes.operators.word_table import WordTable
+from linernotes.scaling.materialize import checkpointed
 
 HOLDOUT, UNCLASSED = "holdout", "unclassed"
 
@@ -67,7 +67,7 @@ def classify_unclassed(reviews: DataFrame) -> tuple[DataFrame, HoldoutQuality]:
     """Score the reviews whose rating puts them in no class, with a model of those that it does.
 
     Classed reviews of the latest year are kept out of training and scored too, to measure the
-    model on newer text than it saw. ``role`` tells the two kinds apart. Wordless bodies are left out.
+    model on newer text than it saw. ``role`` tells the two apart. Wordless bodies are left out.
     """
     year = F.year("review_date")
     latest_year = reviews.agg(F.max(year)).first()[0]

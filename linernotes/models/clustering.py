@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrow import to_lists, to_matrix, to_unit_matrix, unit_rows
 from linernotes.functions.keys import uniform_hash
-from linernotes.functions.kmeans import SAME_DIRECTION, refine, spread_seeds, sums_by_label
 from linernotes.functions.vectors import rounded, vector_sum
-from linernotes.operators.materialize import cached, checkpointed
+from linernotes.kernels.arrow import to_lists, to_matrix, to_unit_matrix, unit_rows
+from linernotes.kernels.kmeans import SAME_DIRECTION, refine, spread_seeds, sums_by_label
+from linernotes.scaling.materialize import cached, checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def cluster(
             distance = 1 - np.einsum("ij,ij->i", units, directions[theme])
             return pa.StructArray.from_arrays([theme + 1, distance], ["theme_no", "distance"])
 
-        labelled = points.select(id_column, label("vector").alias("label")).select(id_column, "label.*")
+        labelled = points.withColumn("label", label("vector")).select(id_column, "label.*")
         return checkpointed(labelled.withColumn("distance", rounded(F.col("distance"))))
 
 
@@ -79,16 +79,16 @@ def _settle(
             logger.info("Pass %d leaves %.2f%% of the rows unsettled", passes, 100 * unsettled)
             if unsettled <= _MAX_UNSETTLED_SHARE or passes >= max_passes:
                 return previous, centroids
-        outlier = max(t.outlier for t in themes)
-        if len(themes) < k and outlier.distance > SAME_DIRECTION:
-            previous, centroids = None, np.vstack([centroids[[t.theme for t in themes]], outlier.unit])
+        in_use, outlier = centroids[[t.theme for t in themes]], max(t.outlier for t in themes)
+        if len(in_use) < k and outlier.distance > SAME_DIRECTION:
+            # A missing theme starts at the row that is served worst.
+            previous, centroids = None, np.vstack([in_use, outlier.unit])
         else:
-            previous = centroids[[t.theme for t in themes]]
-            centroids = unit_rows(np.array([t.direction for t in themes]))
+            previous, centroids = in_use, unit_rows(np.array([t.direction for t in themes]))
 
 
 def _tally(points: DataFrame, centroids: np.ndarray, previous: np.ndarray | None) -> DataFrame:
-    """Per non-empty theme: its rows, their sum, its farthest row, and its clear gains from others."""
+    """Per non-empty theme: its rows, their sum, the farthest, and those it won by the margin."""
     dimensions = centroids.shape[1]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,28 +6,25 @@ DataFrame. A small model is trained by one task. A large one is cut into shards
 the same vectors, and what they learned is merged by word.
 """
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrow import split_words, to_lists
-from linernotes.functions.skip_gram import SkipGram, train
 from linernotes.functions.vectors import vector_sum
-from linernotes.operators.blocks import apply_to_blocks
-from linernotes.operators.materialize import checkpointed
+from linernotes.kernels.skip_gram import SkipGram, train_shard
 from linernotes.operators.neighbours import nearest_neighbours
 from linernotes.operators.similarity import average_distances
-from linernotes.operators.skew import Lookup
 from linernotes.operators.vector_groups import group_sums
 from linernotes.operators.word_table import WordTable
+from linernotes.scaling.blocks import apply_to_blocks
+from linernotes.scaling.materialize import checkpointed
+from linernotes.scaling.skew import Lookup
 
-# Shards need about this much text to learn anything. Once a model has enough shards to keep a
-# cluster busy they grow instead, since longer runs learn more, up to a size that fits a task.
+# Shards need about this much text to learn well. Once a model has enough shards to keep many cores
+# busy they grow instead, since longer runs learn more, up to a size that still fits a task.
 SHARD_CHARACTERS = 400_000
 _ENOUGH_SHARDS = 64
 _MAX_SHARD_GROWTH = 16
@@ -37,7 +34,7 @@ _USES_TO_SETTLE = 100
 
 
 def save_for_training(sentences: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Checkpoint what training needs of worded sentences, and ``columns``, since it reads them often."""
+    """Checkpoint ``columns`` and what training needs of worded sentences, which it reads twice."""
     return checkpointed(sentences.select(*columns, "review_id", "sentence_pos", "normalized"))
 
 
@@ -60,53 +57,36 @@ class WordModels:
         how: SkipGram = SkipGram(),
         shard_characters: int = SHARD_CHARACTERS,
     ) -> "WordModels":
-        """Train on the ``normalized`` text of sentences that come from ``save_for_training``."""
+        """Train on every one of the sentences, which come from ``save_for_training``."""
         learned = apply_to_blocks(
             _in_shards(sentences, keys, shard_characters),
             keys,
-            lambda shard: _train_shard(shard, how),
+            partial(train_shard, how=how),
             "word string, n_uses bigint, start array<double>, move array<double>",
             part="shard",
         )
-        # The moves of a rare word add up, as they would in one long run. Those of a word that
-        # settled in every shard are averaged.
-        merged = learned.groupBy(*keys, "word").agg(
-            F.sum("n_uses").alias("n_uses"),
-            F.sum(F.least(F.col("n_uses") / _USES_TO_SETTLE, F.lit(1))).alias("n_settled"),
-            F.count("*").alias("n_shards"),
-            vector_sum("start", how.dimensions).alias("start"),
-            vector_sum("move", how.dimensions).alias("move"),
-        )
-        vector = F.zip_with(
-            "start",
-            "move",
-            lambda start, move: start / F.col("n_shards") + move / F.greatest("n_settled", F.lit(1)),
-        )
-        vectors = checkpointed(merged.select(*keys, "word", "n_uses", vector.alias("vector")))
-        return cls(vectors, tuple(keys), how.dimensions)
+        return cls(checkpointed(_merge(learned, keys, how.dimensions)), tuple(keys), how.dimensions)
 
     def sizes(self) -> DataFrame:
         """Each model's ``n_words``."""
         return self.vectors.groupBy(*self.keys).agg(F.count("*").alias("n_words"))
 
     def transform(self, sentences: DataFrame) -> DataFrame:
-        """Add ``vector``: the mean of the sentence's known words in the model that its keys name."""
+        """Add ``vector``: the mean of the sentence's known words, in the model its keys name."""
         mean = F.transform("vector", lambda total: total / F.greatest("n_known", F.lit(1)))
         sums = self._table().with_sums(sentences, F.col("normalized"))
         return sums.withColumn("vector", mean).drop("n_known")
 
     def average_distances(self, sentences: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Per group of sentences, which must share a model: ``n_sentences`` and ``avg_distance``."""
+        """The ``n_sentences`` and ``avg_distance`` of groups that each lie within one model."""
         units = self._table().with_units(sentences, F.col("normalized"))
-        sums = group_sums(units, by, self.dimensions)
-        return average_distances(sums).drop("n_usable")
+        return average_distances(group_sums(units, by, self.dimensions)).drop("n_usable")
 
     def similar_words(self, k: int = 5, min_uses: int = 1) -> DataFrame:
-        """The words with ``min_uses``, each with its exact ``k`` nearest ``neighbours`` among them."""
-        common = self.vectors.where(F.col("n_uses") >= min_uses)
-        word = [*self.keys, "word"]
-        in_order = F.sort_array(F.collect_list(F.struct("place", "neighbour", "distance")))
+        """The words with ``min_uses``, with their exact ``k`` nearest ``neighbours`` among them."""
+        common, word = self.vectors.where(F.col("n_uses") >= min_uses), [*self.keys, "word"]
         found = nearest_neighbours(common, self.keys, "word", self.dimensions, k)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "neighbour", "distance")))
         return common.join(found.groupBy(*word).agg(in_order.alias("near")), word, "left").select(
             *common.columns,
             F.coalesce("near.neighbour", F.array()).alias("neighbours"),
@@ -117,6 +97,16 @@ class WordModels:
         return WordTable(self.vectors, self.keys, self.dimensions)
 
 
+def class_distances(
+    sentences: DataFrame, keys: Sequence[str], how: SkipGram = SkipGram()
+) -> DataFrame:
+    """Each group's ``n_sentences``, ``n_words`` and ``avg_distance`` under a model of its own."""
+    sentences = save_for_training(sentences, keys)
+    models = WordModels.fit(sentences, keys, how)
+    scored = models.average_distances(sentences, keys).join(models.sizes(), list(keys))
+    return scored.select(*keys, "n_sentences", "n_words", "avg_distance")
+
+
 def _in_shards(sentences: DataFrame, keys: Sequence[str], shard_characters: int) -> DataFrame:
     """Deal each model's sentences into shards, and give them a repeatable shuffled ``turn``."""
     text = sentences.select(
@@ -124,34 +114,28 @@ def _in_shards(sentences: DataFrame, keys: Sequence[str], shard_characters: int)
         F.xxhash64(F.lit(0), *keys).alias("model"),
         "normalized",
         F.xxhash64("review_id", "sentence_pos", "normalized").alias("turn"),
+        # Separates even identical sentences, and is stable because they are read from a checkpoint.
         F.monotonically_increasing_id().alias("row_no"),
     )
     needed = F.sum(F.length("normalized")) / shard_characters
-    n_shards = F.ceil(F.greatest(F.least(needed, F.lit(_ENOUGH_SHARDS)), needed / _MAX_SHARD_GROWTH))
-    large = text.groupBy("model").agg(n_shards.alias("n_shards")).where(F.col("n_shards") > 1)
+    n_shards = F.greatest(F.least(needed, F.lit(_ENOUGH_SHARDS)), needed / _MAX_SHARD_GROWTH)
+    sizes = text.groupBy("model").agg(F.ceil(n_shards).alias("n_shards"))
+    sized = Lookup.of(sizes.where(F.col("n_shards") > 1)).join_onto(text, ["model"], "left")
     shard = F.pmod(F.xxhash64("row_no"), F.coalesce("n_shards", F.lit(1))).alias("shard")
-    return Lookup.of(large).join_onto(text, ["model"], "left").select(*keys, shard, "turn", "normalized")
+    return sized.select(*keys, shard, "turn", "normalized")
 
 
-def _train_shard(shard: pa.Table, how: SkipGram) -> pa.Table:
-    words, text, sentence_of = split_words(shard.sort_by("turn")["normalized"].combine_chunks())
-    start = _starting_vectors(words, how)
-    move = train(start, text, sentence_of, how) - start
-    return pa.table(
-        {"word": words, "n_uses": np.bincount(text), "start": to_lists(start), "move": to_lists(move)}
+def _merge(learned: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
+    """Add up the moves of a rare word, as one long run would, and average those of a common one."""
+    totals = learned.groupBy(*keys, "word").agg(
+        F.sum("n_uses").alias("n_uses"),
+        F.sum(F.least(F.col("n_uses") / _USES_TO_SETTLE, F.lit(1))).alias("times_settled"),
+        F.count("*").alias("n_shards"),
+        vector_sum("start", dimensions).alias("starts"),
+        vector_sum("move", dimensions).alias("moves"),
     )
-
-
-def _starting_vectors(words: list[str], how: SkipGram) -> np.ndarray:
-    """Small random values that depend only on the word and the seed, so all shards agree on them."""
-    digests = (hashlib.shake_128(f"{how.seed} {w}".encode()).digest(4 * how.dimensions) for w in words)
-    uniform = np.frombuffer(b"".join(digests), "<u4").reshape(-1, how.dimensions) / 2**32
-    return (uniform - 0.5) / how.dimensions
-
-
-def class_distances(sentences: DataFrame, keys: Sequence[str], how: SkipGram = SkipGram()) -> DataFrame:
-    """Each group's ``n_sentences``, ``n_words`` and ``avg_distance`` under a model of its own."""
-    sentences = save_for_training(sentences, keys)
-    models = WordModels.fit(sentences, keys, how)
-    scored = models.average_distances(sentences, keys).join(models.sizes(), list(keys))
-    return scored.select(*keys, "n_sentences", "n_words", "avg_distance")
+    overshoot = F.greatest("times_settled", F.lit(1))
+    vector = F.zip_with(
+        "starts", "moves", lambda starts, moves: starts / F.col("n_shards") + moves / overshoot
+    )
+    return totals.select(*keys, "word", "n_uses", vector.alias("vector"))

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.materialize import checkpointed, total_bytes
-from linernotes.operators.skew import Lookup
+from linernotes.scaling.materialize import checkpointed, total_bytes
+from linernotes.scaling.skew import Lookup
 from linernotes.schema import ENTITY_KEYS
 
 # An entity is named by its kind and its id, with the id column of the other kind left null.
@@ -18,7 +18,10 @@ COUNTS_SCHEMA = f"{ENTITY_SCHEMA}, review_count bigint, n_rows bigint"
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The fewest reviews that make a customer active and a product popular."""
+    """The fewest reviews that make a customer active and a product popular.
+
+    The defaults are the median counts of a typical corpus of music reviews.
+    """
 
     customer: float = 1
     product: float = 2

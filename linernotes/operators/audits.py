@@ -7,7 +7,7 @@ from linernotes.functions.fields import is_blank
 from linernotes.functions.ratings import is_valid_rating
 from linernotes.functions.text import has_sentences
 from linernotes.functions.vectors import is_finite, norm
-from linernotes.operators.skew import Lookup
+from linernotes.scaling.skew import Lookup
 from linernotes.schema import REVIEW_COLUMNS
 
 LOADED = "loaded"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.ranking import top_per_group
+from linernotes.scaling.ranking import top_per_group
 from linernotes.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 ADD, EDIT, REMOVE = "add", "edit", "remove"
@@ -31,7 +31,7 @@ def latest_versions(feed: DataFrame) -> DataFrame:
 def newer_versions(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The offered versions that take precedence over what is stored for their review id."""
     precedence = F.struct(*_PRECEDENCE)
-    held = stored.where(F.col("change_id").isNotNull()).select("review_id", precedence.alias("held"))
+    held = stored.dropna(subset="change_id").select("review_id", precedence.alias("held"))
     compared = offered.join(held, "review_id", "left")
     return compared.where(F.isnull("held") | (precedence > F.col("held"))).select(*offered.columns)
 

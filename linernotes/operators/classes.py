@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.ratings import sentiment
-from linernotes.operators.skew import Lookup
+from linernotes.scaling.materialize import checkpointed
+from linernotes.scaling.skew import Lookup
 
 
 def in_classes(rated: DataFrame) -> DataFrame:
@@ -25,10 +26,14 @@ def most_reviewed_product(reviews: DataFrame) -> str | None:
 
 
 def product_classes(reviews: DataFrame, product_id: str | None = None) -> DataFrame:
-    """Both classes of one product, by default the one with the most rows."""
+    """Both classes of one product, by default the one with the most rows.
+
+    They are gathered into evenly filled partitions and saved, so later steps skip the full scan.
+    """
     if product_id is None:
         product_id = most_reviewed_product(reviews)
-    return in_classes(reviews.where(F.col("product_id") == product_id))
+    classes = in_classes(reviews.where(F.col("product_id") == product_id))
+    return checkpointed(classes.hint("rebalance"))
 
 
 def of_requested_products(rows: DataFrame, requests: DataFrame) -> DataFrame:

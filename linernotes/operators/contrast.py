@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from linernotes.functions.ratings import NEGATIVE, POSITIVE, is_valid_rating
 from linernotes.functions.vectors import dot, rounded, vector_sum
 from linernotes.operators.encoders import SentenceEncoder, class_layout, class_sentences
-from linernotes.operators.materialize import cached, checkpointed
 from linernotes.operators.similarity import average_distance, centers
 from linernotes.operators.vector_groups import VectorGroups, group_sums, with_unit
+from linernotes.scaling.materialize import cached, checkpointed
 from linernotes.schema import CLASS_KEYS, SENTENCE_IDS, STAR_RATINGS
 
 
@@ -102,7 +102,8 @@ def silhouettes(classes: VectorGroups) -> DataFrame:
                 rounded(F.try_divide(other_total, "n_other")).alias("other_distance"),
             )
         )
-    silhouette = F.when(own == other, 0.0).otherwise(F.try_divide(other - own, F.greatest(own, other)))
+    margin = F.try_divide(other - own, F.greatest(own, other))
+    silhouette = F.when(own == other, 0.0).otherwise(margin)
     return distances.withColumn("silhouette", silhouette)
 
 

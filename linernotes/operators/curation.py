@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.functions.text import MIN_SENTENCES, has_sentences, sentence_count
 from linernotes.operators.activity import (
     ENTITY_COLUMNS,
@@ -16,45 +17,38 @@ from linernotes.operators.activity import (
     entity_counts,
     per_entity,
 )
-from linernotes.operators.materialize import checkpointed
 from linernotes.operators.profile import TOP_K, top_entities
-from linernotes.operators.skew import spread
+from linernotes.scaling.materialize import checkpointed
+from linernotes.scaling.skew import spread
 
 
 def curate(
-    reviews: DataFrame, thresholds: Thresholds, min_sentences: int = MIN_SENTENCES
+    reviews: DataFrame,
+    thresholds: Thresholds,
+    min_sentences: int = MIN_SENTENCES,
+    splitter: Splitter = STANDARD,
 ) -> DataFrame:
     """The reviews that reach both thresholds and have at least ``min_sentences`` sentences."""
-    return keep_curated(reviews, Activity.of(reviews), thresholds, min_sentences)
+    long_enough = reviews.where(splitter.has("review_body", min_sentences))
+    return Activity.of(reviews).keep_active(long_enough, thresholds)
 
 
 def curate_by_medians(reviews: DataFrame) -> tuple[DataFrame, Thresholds]:
     """Curate with the table's own median counts as thresholds, and return those too."""
     activity = Activity.of(reviews)
     medians = activity.medians()
-    return keep_curated(reviews, activity, medians), medians
-
-
-def keep_curated(
-    reviews: DataFrame,
-    activity: Activity,
-    thresholds: Thresholds,
-    min_sentences: int = MIN_SENTENCES,
-) -> DataFrame:
-    """Curate some or all of the reviews that ``activity`` was counted over."""
-    long_enough = reviews.where(has_sentences("review_body", min_sentences))
-    return activity.keep_active(long_enough, thresholds)
+    return activity.keep_active(reviews.where(has_sentences("review_body")), medians), medians
 
 
 def median_lengths(reviews: DataFrame, key: str) -> DataFrame:
-    """The number of reviews and their exact median length in sentences, for each value of ``key``."""
+    """For each value of ``key``: its reviews, and their exact median length in sentences."""
     length = sentence_count("review_body").alias("n_sentences")
     return _median_of_histogram(spread(reviews).groupBy(key, length).count(), [key])
 
 
-def longest_reviews(reviews: DataFrame, k: int = TOP_K) -> DataFrame:
+def longest_reviews(reviews: DataFrame, k: int = TOP_K, splitter: Splitter = STANDARD) -> DataFrame:
     """The ``k`` customers and ``k`` products with the highest median review length."""
-    lengths = reviews.withColumn("n_sentences", sentence_count("review_body"))
+    lengths = reviews.withColumn("n_sentences", splitter.count("review_body"))
     histogram = per_entity(lengths, F.count("*").alias("count"), by=["n_sentences"])
     return top_entities(_median_of_histogram(histogram, ENTITY_COLUMNS), "median_sentences", k)
 
@@ -74,7 +68,7 @@ def funnel(reviews: DataFrame, activity: Activity, thresholds: Thresholds) -> Da
         "inactive_customer": F.col("c_count") < thresholds.customer,
         "no_product": F.isnull("product_id"),
         "unpopular_product": F.col("p_count") < thresholds.product,
-        "no_body": F.isnull("review_body"),
+        "no_body": ~F.col("has_body"),
         "too_short": ~F.col("long_enough"),
         "kept": F.lit(True),
     }
@@ -82,7 +76,7 @@ def funnel(reviews: DataFrame, activity: Activity, thresholds: Thresholds) -> Da
     judged = reviews.select(
         "customer_id",
         "product_id",
-        F.when(F.col("review_body").isNotNull(), "").alias("review_body"),
+        F.isnotnull("review_body").alias("has_body"),
         has_sentences("review_body").alias("long_enough"),
     )
     step_no = F.coalesce(*(F.when(rule, no) for no, rule in enumerate(rules.values(), start=1)))
@@ -159,9 +153,11 @@ def activity_core(reviews: DataFrame, thresholds: Thresholds) -> DataFrame:
     reviews = checkpointed(reviews)
     activity = Activity.of(reviews)
     dropped = activity.counts.where(~thresholds.reached())
-    n_dropped = None
-    while n_dropped != (n_dropped := dropped.count()):
+    n_dropped = dropped.count()
+    while True:
         remaining = activity.without(reviews, dropped)
         activity = Activity.of_counts(entity_counts(remaining).unionByName(dropped))
         dropped = activity.counts.where(~thresholds.reached())
-    return activity.attach(remaining)
+        n_before, n_dropped = n_dropped, dropped.count()
+        if n_dropped == n_before:
+            return activity.attach(remaining)

@@ -10,14 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrow import split_words, to_lists, to_unit_lists
+from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.functions.text import normalize
 from linernotes.functions.vectors import zeros
+from linernotes.kernels.arrow import split_words, to_lists, to_unit_lists
 from linernotes.operators.classes import in_classes
 from linernotes.operators.sentences import explode_sentences
-from linernotes.operators.skew import ShardLayout
 from linernotes.operators.vector_groups import VALUES_PER_TASK, VectorGroups
 from linernotes.operators.word_table import WordTable
+from linernotes.scaling.skew import ShardLayout
 from linernotes.schema import CLASS_KEYS, SENTENCE_IDS
 
 _TYPICAL_SENTENCES_PER_REVIEW = 5
@@ -50,7 +51,7 @@ class WordTableEncoder:
 
 @dataclass(frozen=True)
 class HashedEncoder:
-    """Word counts in buckets chosen by MD5. It needs no model, and measures overlap, not meaning."""
+    """Word counts in buckets chosen by MD5. It needs no model, but only measures overlap."""
 
     dimensions: int = 64
 
@@ -125,20 +126,25 @@ def embed(reviews: DataFrame, encoder: SentenceEncoder) -> DataFrame:
 
 
 def class_layout(reviews: DataFrame, dimensions: int) -> ShardLayout:
-    """Shards for the sentence vectors of these reviews or any part of them, found without encoding."""
+    """Shards for the sentence vectors of these reviews, or of some, found without encoding."""
     reviews_per_task = VALUES_PER_TASK // (dimensions * _TYPICAL_SENTENCES_PER_REVIEW)
     return ShardLayout.measure(in_classes(reviews), CLASS_KEYS, reviews_per_task)
 
 
-def class_sentences(reviews: DataFrame) -> DataFrame:
+def class_sentences(reviews: DataFrame, splitter: Splitter = STANDARD) -> DataFrame:
     """The class and ids of each sentence of the reviews that are in a class."""
-    return explode_sentences(in_classes(reviews).select(*CLASS_KEYS, "review_id", "review_body"))
+    bodies = in_classes(reviews).select(*CLASS_KEYS, "review_id", "review_body")
+    return explode_sentences(bodies, splitter)
 
 
 def encoded_classes(
-    reviews: DataFrame, encoder: SentenceEncoder, layout: ShardLayout | None = None
+    reviews: DataFrame,
+    encoder: SentenceEncoder,
+    layout: ShardLayout | None = None,
+    splitter: Splitter = STANDARD,
 ) -> VectorGroups:
     """The sentence vectors of every class among the reviews."""
     layout = layout or class_layout(reviews, encoder.dimensions)
-    units = encoder.encode(class_sentences(reviews)).select(*CLASS_KEYS, *SENTENCE_IDS, "unit")
+    sentences = class_sentences(reviews, splitter)
+    units = encoder.encode(sentences).select(*sentences.columns, "unit")
     return VectorGroups.of_units(units, layout, SENTENCE_IDS, encoder.dimensions)

@@ -8,11 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrow import first_of_each, rounded_distances, to_matrix, usable_units
+from linernotes.kernels.arrow import first_of_each, rounded_distances, to_matrix, usable_units
 from linernotes.operators.classes import largest_products
-from linernotes.operators.ranking import top_per_group
 from linernotes.operators.similarity import N_NEIGHBOURS, centers
 from linernotes.operators.vector_groups import stored_classes
+from linernotes.scaling.ranking import top_per_group
 from linernotes.schema import CLASS_KEYS
 
 _MATCH_SCHEMA = (
@@ -38,8 +38,8 @@ def center_matches(
         for batch in batches:
             yield from _best_of_batch(batch, wanted, dimensions, k).to_batches()
 
-    corpus = vectors.where(F.col("product_id").isNotNull())
-    matches = corpus.select("sentence_key", "product_id", "vector").mapInArrow(shortlist, _MATCH_SCHEMA)
+    corpus = vectors.select("sentence_key", "product_id", "vector").dropna(subset="product_id")
+    matches = corpus.mapInArrow(shortlist, _MATCH_SCHEMA)
     return top_per_group(matches.distinct(), CLASS_KEYS, ["distance", "match_key"], k).select(
         *CLASS_KEYS, "place", "center_key", "match_key", "match_product_id", "distance"
     )

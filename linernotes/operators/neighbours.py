@@ -1,35 +1,35 @@
 """The nearest neighbours of every vector within its group, without comparing all pairs.
 
 A group that does not fit one block is cut by k-means, again and again, into a tree of cells that
-do. A vector first searches its home cell, and the farthest neighbour it keeps sets a radius. It
-then visits only the cells whose border lies within that radius, which makes the search exact. An
+do. A vector first searches its home cell, and the farthest neighbour it keeps there sets its reach.
+It then visits only the cells whose border lies within that reach, which makes the search exact. An
 approximate search goes only part of that way, as far as a pilot run shows that it needs to.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linernotes.functions.arrow import to_lists, to_unit_matrix
 from linernotes.functions.keys import uniform_hash
-from linernotes.functions.kmeans import SAME_DIRECTION, refine
 from linernotes.functions.vectors import rounded
-from linernotes.operators.blocks import apply_to_blocks, by_block
-from linernotes.operators.materialize import checkpointed
-from linernotes.operators.ranking import top_per_group
-from linernotes.operators.skew import Lookup
+from linernotes.kernels.cells import choose_children, fit_children, nearest_members
+from linernotes.kernels.kmeans import SAME_DIRECTION
+from linernotes.scaling.blocks import apply_to_blocks, by_block
+from linernotes.scaling.materialize import checkpointed
+from linernotes.scaling.ranking import top_per_group
+from linernotes.scaling.skew import Lookup
 from linernotes.settings import BLOCK_VECTORS
 
-_MAX_CHILDREN = 128
-_CHILDREN_PER_FULL_BLOCK = 4
-_KMEANS_STEPS = 8
-_PILOT_QUERIES = 300
-_QUERIES_PER_PRODUCT = 256
+_PILOTS_PER_GROUP = 300
+
+# A vector is identified by its group, written as the name of the tree's root cell, and its id.
+_VECTOR_KEY = ["root", "id"]
 
 
 def nearest_neighbours(
@@ -47,8 +47,7 @@ def nearest_neighbours(
     """
     group = F.struct(F.lit(0).alias("_"), *keys)
     points = vectors.select(F.to_json(group).alias("root"), F.col(id_column).alias("id"), "vector")
-    tree = _CellTree.grow(points, dimensions, k)
-    found = tree.search(recall)
+    found = _CellTree.grow(points, dimensions, k).search(recall)
     group_type = vectors.select(group).schema[0].dataType
     return found.withColumn("group", F.from_json("root", group_type)).select(
         *(F.col("group")[key].alias(key) for key in keys),
@@ -61,11 +60,17 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class _Level:
-    """The cells that were cut at one depth, and their children's centroids."""
+    """The cells that were cut at one depth with their ``count``, and their children's centroids."""
 
     cells: Lookup
     centroids: DataFrame
 
+    def descend(self, rows: DataFrame, dimensions: int) -> DataFrame:
+        """Rows of these cells, routed to the children that are nearest or within their reach."""
+        with_lots = rows.withColumn("lot", F.xxhash64("id", "cell"))
+        route = partial(choose_children, dimensions=dimensions)
+        return _meet(with_lots, self.centroids, route, rows.schema)
+
 
 @dataclass(frozen=True)
 class _CellTree:
@@ -78,101 +83,92 @@ class _CellTree:
 
     @classmethod
     def grow(cls, points: DataFrame, dimensions: int, k: int) -> "_CellTree":
+        """Cut all crowded cells at once, level by level, until none is left."""
         block = BLOCK_VECTORS.get(points.sparkSession)
         unplaced = checkpointed(_at_root(points, reach=F.lit(0.0)))
         members, levels = unplaced.limit(0), []
         while True:
             crowded = Lookup.of(unplaced.groupBy("cell").count().where(F.col("count") > block))
-            if not crowded.n_bytes:
+            if crowded.is_empty:
                 return cls(members.unionByName(unplaced), tuple(levels), dimensions, k)
             members = members.unionByName(crowded.join_onto(unplaced, ["cell"], "anti"))
             inside = crowded.join_onto(unplaced, ["cell"])
             centroids = apply_to_blocks(
                 inside.where(uniform_hash("cell", "id") <= block / F.col("count")),
                 ["cell"],
-                lambda sample: _fit_children(sample, block, dimensions, k),
-                "child int, vector array<double>",
+                partial(fit_children, block=block, dimensions=dimensions, k=k),
+                "child bigint, vector array<double>",
             )
             levels.append(_Level(crowded, checkpointed(centroids)))
-            unplaced = checkpointed(_descend(inside.drop("count"), levels[-1], dimensions))
+            unplaced = checkpointed(levels[-1].descend(inside.drop("count"), dimensions))
 
     def search(self, recall: float) -> DataFrame:
         """Every member's ``k`` nearest, as rows of root, id, place, neighbour and distance."""
-        dimensions, k = self.dimensions, self.k
+        nearest = self._nearest
         at_home = apply_to_blocks(
-            self.members, ["cell"], lambda cell: _nearest(cell, cell, dimensions, k), self._found
-        )
+            self.members, ["cell"], lambda cell: nearest(cell, cell), self._result_schema
+        ).drop("cell")
         if not self.levels:
             return at_home
         at_home = checkpointed(at_home)
-        travellers = checkpointed(self._with_radius(at_home))
+        travellers = checkpointed(self._travellers(at_home))
         if recall < 1:
-            travellers = self._with_calibrated_reach(travellers, at_home, recall)
-        return self._best(at_home, self._visit(travellers))
+            travellers = self._shorten_reach(travellers, at_home, recall)
+        return self._improve(at_home, travellers)
 
     @property
-    def _found(self) -> str:
-        id_type = self.members.schema["id"].dataType.simpleString()
-        return f"root string, id {id_type}, place int, neighbour {id_type}, distance double, gap double"
+    def _nearest(self) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        return partial(nearest_members, dimensions=self.dimensions, k=self.k)
 
-    def _with_radius(self, at_home: DataFrame) -> DataFrame:
-        """The members of cut groups, with the distance to their k-th neighbour at home as reach."""
-        last = at_home.where(F.col("place") == self.k).select("root", "id", "distance")
-        radius = F.sqrt(2 * F.greatest(F.coalesce("distance", F.lit(np.inf)), F.lit(0)))
-        cut = self.members.where(F.col("cell") != F.col("root"))
-        return _at_root(
-            cut.join(last.hint("merge"), ["root", "id"], "left").withColumn("home", F.col("cell")), radius
-        ).where(F.col("reach") ** 2 > SAME_DIRECTION).drop("distance")
-
-    def _with_calibrated_reach(
-        self, travellers: DataFrame, at_home: DataFrame, recall: float
-    ) -> DataFrame:
-        """Shorten each reach to the fraction that covers ``recall`` of a pilot's true neighbours."""
-        drawn = top_per_group(travellers, ["root"], [F.xxhash64("id")], _PILOT_QUERIES)
-        pilots = checkpointed(drawn.drop("place"))
-        home = at_home.join(pilots, ["root", "id"], "semi")
-        truth = self._best(home, self._visit(pilots)).join(pilots.select("root", "id", "reach"), ["root", "id"])
-        needed = F.percentile(F.col("gap") / F.col("reach"), recall).alias("fraction")
-        calibrated = Lookup.of(truth.groupBy("root").agg(needed)).join_onto(travellers, ["root"])
+    @property
+    def _result_schema(self) -> str:
+        kind = self.members.schema["id"].dataType.simpleString()
+        return f"root string, id {kind}, gap double, place int, neighbour {kind}, distance double"
+
+    def _travellers(self, at_home: DataFrame) -> DataFrame:
+        """The members that could do better elsewhere, back at the root and with their reach."""
+        farthest = at_home.where(F.col("place") == self.k).select(*_VECTOR_KEY, "distance")
+        unfinished = (
+            self.members.where(F.col("cell") != F.col("root"))
+            .withColumn("home", F.col("cell"))
+            .join(farthest, _VECTOR_KEY, "left")
+            .fillna({"distance": math.inf})
+            .where(F.col("distance") > SAME_DIRECTION)
+        )
+        return _at_root(unfinished, reach=F.sqrt(2 * F.col("distance"))).drop("distance")
+
+    def _shorten_reach(self, travellers: DataFrame, at_home: DataFrame, recall: float) -> DataFrame:
+        """Cut each reach to the fraction that covers ``recall`` of some pilots' true neighbours."""
+        names = travellers.select(*_VECTOR_KEY, F.col("reach").alias("full_reach"))
+        drawn = top_per_group(names, ["root"], [F.xxhash64("id")], _PILOTS_PER_GROUP)
+        pilots = Lookup.of(drawn.drop("place"))
+        truth = self._improve(
+            pilots.join_onto(at_home, _VECTOR_KEY, "semi"),
+            checkpointed(pilots.join_onto(travellers, _VECTOR_KEY, "semi")),
+        )
+        needed = F.percentile(F.col("gap") / F.col("full_reach"), recall).alias("fraction")
+        fractions = Lookup.of(pilots.join_onto(truth, _VECTOR_KEY).groupBy("root").agg(needed))
         # A vector that found fewer than k at home keeps its unlimited reach.
         reach = F.nanvl(F.col("reach") * F.col("fraction"), "reach")
-        return calibrated.withColumn("reach", reach).drop("fraction")
+        shortened = fractions.join_onto(travellers, ["root"]).withColumn("reach", reach)
+        return shortened.where(F.col("reach") > 0).drop("fraction")
 
-    def _visit(self, travellers: DataFrame) -> DataFrame:
-        """What travellers find in the cells within their reach, other than at home."""
-        dimensions, k = self.dimensions, self.k
+    def _improve(self, at_home: DataFrame, travellers: DataFrame) -> DataFrame:
+        """The best of what was found at home and of what the travellers find in other cells."""
         for level in self.levels:
             arrived = level.cells.join_onto(travellers, ["cell"], "anti")
             moving = level.cells.join_onto(travellers, ["cell"], "semi")
-            moved = _descend(moving, level, dimensions).where(F.col("cell") != F.col("home"))
+            moved = level.descend(moving, self.dimensions).where(F.col("cell") != F.col("home"))
             travellers = checkpointed(arrived.unionByName(moved))
-        return _meet(
-            travellers,
-            self.members,
-            lambda queries, cell: _nearest(queries, cell, dimensions, k),
-            self._found,
-        )
+        away = _meet(travellers, self.members, self._nearest, self._result_schema)
+        order = [rounded(F.col("distance")), "gap", "neighbour"]
+        return top_per_group(at_home.unionByName(away), _VECTOR_KEY, order, self.k)
 
-    def _best(self, at_home: DataFrame, away: DataFrame) -> DataFrame:
-        found = at_home.drop("cell").unionByName(away)
-        return top_per_group(found, ["root", "id"], ["distance", "gap", "neighbour"], self.k)
 
-
-def _at_root(points: DataFrame, reach) -> DataFrame:
+def _at_root(points: DataFrame, reach: Column) -> DataFrame:
     return points.withColumns({"reach": reach, "cell": F.col("root"), "gap": F.lit(0.0)})
 
 
-def _descend(rows: DataFrame, level: _Level, dimensions: int) -> DataFrame:
-    """Move each row to its nearest child cell, and copy it to the others within its ``reach``."""
-    salted = rows.withColumn("salt", F.xxhash64("id", "cell", F.lit(1)))
-    return _meet(
-        salted,
-        level.centroids,
-        lambda chunk, children: _choose_children(chunk, children, dimensions),
-        rows.schema,
-    )
-
-
 def _meet(
     rows: DataFrame,
     residents: DataFrame,
@@ -181,78 +177,15 @@ def _meet(
 ) -> DataFrame:
     """Call ``compute`` on the rows of each cell, a block at a time, with that cell's residents."""
     n_chunks = F.ceil(F.count("*") / BLOCK_VECTORS.get(rows.sparkSession)).alias("n_chunks")
-    cells = Lookup.of(rows.groupBy("cell").agg(n_chunks))
-
-    def chunked(side: DataFrame, chunk):
-        side = cells.join_onto(side, ["cell"]).withColumn("chunk", chunk).select(*side.columns, "chunk")
-        return by_block(side.toDF(*side.columns), ["cell"], part="chunk")
-
-    names = rows.columns
-    left = chunked(rows, F.pmod(F.xxhash64("id"), "n_chunks"))
-    right = chunked(residents, F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
-    return left.cogroup(right).applyInArrow(
-        lambda chunk, others: compute(chunk.select(names), others), schema
-    )
-
-
-def _fit_children(sample: pa.Table, block: int, dimensions: int, k: int) -> pa.Table:
-    """Centroids for one crowded cell. Those that would draw too few members are left out."""
-    units = to_unit_matrix(sample.sort_by("id")["vector"], dimensions)
-    wanted = min(_MAX_CHILDREN, _CHILDREN_PER_FULL_BLOCK * sample["count"][0].as_py() // block)
-    seeds = np.random.default_rng(0).permutation(len(units))[:wanted]
-    centroids = refine(units, units[seeds], _KMEANS_STEPS)
-    scores = units @ centroids.T
-    well_filled = (scores >= scores.max(axis=1, keepdims=True) - SAME_DIRECTION).sum(axis=0) > k
-    if well_filled.sum() > 1:
-        centroids = centroids[well_filled]
-    return pa.table({"child": np.arange(len(centroids), dtype=np.int32), "vector": to_lists(centroids)})
-
-
-def _choose_children(rows: pa.Table, children: pa.Table, dimensions: int) -> pa.Table:
-    centroids = to_unit_matrix(children.sort_by("child")["vector"], dimensions)
-    scores = to_unit_matrix(rows["vector"], dimensions) @ centroids.T
-    behind = np.maximum(scores.max(axis=1, keepdims=True) - scores - SAME_DIRECTION, 0)
-    # A row's gap to a child is its distance to the plane halfway between that and its nearest.
-    apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, SAME_DIRECTION))
-    gaps = behind / apart[scores.argmax(axis=1)]
-    chosen = gaps < rows["reach"].to_numpy()[:, None]
-    # Ties are drawn by lot, which is what spreads a mass of equal vectors over several cells.
-    tied = (behind == 0).cumsum(axis=1)
-    nearest = (tied > rows["salt"].to_numpy()[:, None] % tied[:, -1:]).argmax(axis=1)
-    chosen[np.arange(len(chosen)), nearest] = True
-
-    row, child = np.nonzero(chosen)
-    moved = rows.drop_columns("salt").take(row)
-    columns = dict(zip(moved.column_names, moved.columns))
-    columns["cell"] = pa.compute.binary_join_element_wise(moved["cell"], pa.array(child).cast(pa.string()), "/")
-    columns["gap"] = np.maximum(moved["gap"].to_numpy(), gaps[row, child])
-    return pa.table(columns)
+    cells, columns = Lookup.of(rows.groupBy("cell").agg(n_chunks)), rows.columns
 
+    def chunked(side: DataFrame, chunk: Column) -> GroupedData:
+        numbered = cells.join_onto(side, ["cell"]).withColumn("chunk", chunk)
+        # Naming the columns afresh lets two sides that share an origin be told apart.
+        return by_block(numbered.toDF(*numbered.columns), ["cell"], part="chunk")
 
-def _nearest(queries: pa.Table, members: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """Each query's nearest members, best first. At home a vector is not its own neighbour."""
-    at_home = queries is members
-    candidates = to_unit_matrix(members["vector"], dimensions)
-    units = candidates if at_home else to_unit_matrix(queries["vector"], dimensions)
-    k = min(k, len(candidates) - at_home)
-    best, cosines = np.empty((len(units), k), np.int64), np.empty((len(units), k))
-    for first in range(0, len(units), _QUERIES_PER_PRODUCT):
-        scores = units[first : first + _QUERIES_PER_PRODUCT] @ candidates.T
-        rows = np.arange(len(scores))
-        if at_home:
-            scores[rows, first + rows] = -np.inf
-        for place in range(k):
-            best[first + rows, place] = winners = scores.argmax(axis=1)
-            cosines[first + rows, place] = scores[rows, winners]
-            scores[rows, winners] = -np.inf
-    asked = queries.select(["root", "id", "gap"]).take(np.repeat(np.arange(len(units)), k))
-    return pa.table(
-        {
-            "root": asked["root"],
-            "id": asked["id"],
-            "place": np.tile(np.arange(1, k + 1, dtype=np.int32), len(units)),
-            "neighbour": members["id"].take(best.ravel()),
-            "distance": 1 - cosines.ravel(),
-            "gap": asked["gap"],
-        }
+    dealt = chunked(rows, F.pmod(F.xxhash64("id"), "n_chunks"))
+    copied = chunked(residents, F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
+    return dealt.cogroup(copied).applyInArrow(
+        lambda chunk, cell: compute(chunk.select(columns), cell), schema
     )

@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrow import rounded_distances, to_matrix, to_unit_matrix, unit_rows
 from linernotes.functions.keys import uniform_hash
 from linernotes.functions.vectors import is_finite, is_usable
-from linernotes.operators.blocks import apply_to_blocks
-from linernotes.operators.materialize import checkpointed
-from linernotes.operators.skew import Lookup
+from linernotes.kernels.arrow import rounded_distances, to_matrix, to_unit_matrix, unit_rows
+from linernotes.scaling.blocks import apply_to_blocks
+from linernotes.scaling.materialize import checkpointed
+from linernotes.scaling.skew import Lookup
 
 DISTANCE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -96,12 +96,13 @@ def distance_quantiles(
     drawn = Lookup.of(sizes).join_onto(points, keys).where(
         F.col("draw") <= vectors_per_estimate / F.col("n_usable")
     )
+    shares = list(quantiles.values())
 
     def estimate(block: pa.Table) -> pa.Table:
         units = to_unit_matrix(block.sort_by("draw")["vector"], dimensions)
         bands = np.array_split(units, -(-len(units) // TILE_SIDE))
         distances = [rounded_distances(band, band)[np.triu_indices(len(band), 1)] for band in bands]
-        values = np.quantile(np.concatenate(distances), list(quantiles.values()), method="inverted_cdf")
+        values = np.quantile(np.concatenate(distances), shares, method="inverted_cdf")
         return pa.table(dict(zip(quantiles, values[:, None])))
 
     schema = ", ".join(f"{name} double" for name in quantiles)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.operators.activity import entity_counts, entity_id, median_count, reviews_per
-from linernotes.operators.ranking import ascending, top_per_group
+from linernotes.scaling.ranking import ascending, top_per_group
 from linernotes.schema import ENTITY_KEYS, REVIEW_COLUMNS
 
 TOP_K = 10

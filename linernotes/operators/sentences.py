@@ -2,46 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.keys import key_parts
-from linernotes.functions.text import (
-    MIN_SENTENCES,
-    has_sentences,
-    has_tokens,
-    normalize,
-    sentence_array,
-)
-from linernotes.operators.skew import Lookup, spread
+from linernotes.functions.splitters import STANDARD, Splitter
+from linernotes.functions.text import MIN_SENTENCES, has_tokens, normalize
+from linernotes.scaling.skew import Lookup, spread
 
 
-def explode_sentences(reviews: DataFrame, sentences: Column | None = None) -> DataFrame:
-    """Replace ``review_body`` by one row per sentence, with ``sentence_pos`` counted from 1.
-
-    ``sentences`` is an array column that cuts the body some other way than by the standard rule.
-    """
-    if sentences is None:
-        sentences = sentence_array("review_body")
-    exploded = spread(reviews).select("*", F.posexplode(sentences).alias("sentence_pos", "sentence"))
+def explode_sentences(reviews: DataFrame, splitter: Splitter = STANDARD) -> DataFrame:
+    """Replace ``review_body`` by one row per sentence, with ``sentence_pos`` counted from 1."""
+    sentences = F.posexplode(splitter.sentences("review_body")).alias("sentence_pos", "sentence")
+    exploded = spread(reviews).select("*", sentences)
     return exploded.withColumn("sentence_pos", F.col("sentence_pos") + 1).drop("review_body")
 
 
-def worded_sentences(reviews: DataFrame) -> DataFrame:
+def worded_sentences(reviews: DataFrame, splitter: Splitter = STANDARD) -> DataFrame:
     """The sentences that have at least one word, with their ``normalized`` text."""
-    sentences = explode_sentences(reviews).where(has_tokens("sentence"))
+    sentences = explode_sentences(reviews, splitter).where(has_tokens("sentence"))
     return sentences.withColumn("normalized", normalize("sentence"))
 
 
-def training_sentences(reviews: DataFrame) -> DataFrame:
+def training_sentences(reviews: DataFrame, splitter: Splitter = STANDARD) -> DataFrame:
     """The worded sentences of reviews that have several sentences, wordless ones counted."""
-    return worded_sentences(reviews.where(has_sentences("review_body")))
+    return worded_sentences(reviews.where(splitter.has("review_body")), splitter)
 
 
-def sentence_totals(reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sentence_totals(
+    reviews: DataFrame, keys: Sequence[str], splitter: Splitter = STANDARD
+) -> DataFrame:
     """Per group: its reviews with a body, their sentences, and their training sentences."""
     cut = spread(reviews.where(F.col("review_body").isNotNull())).select(
-        *keys, sentence_array("review_body").alias("sentences")
+        *keys, splitter.sentences("review_body").alias("sentences")
     )
     length = F.array_size("sentences")
     worded = F.array_size(F.filter("sentences", has_tokens))
@@ -78,8 +71,12 @@ def with_sentence_text(keyed: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     parsed = keyed.withColumns(key_parts(F.col("sentence_key")))
     wanted = Lookup.of(parsed.select("review_id").dropna().distinct())
-    bodies = wanted.join_onto(reviews.select("review_id", "review_body").dropna(), ["review_id"], "semi")
-    texts = bodies.groupBy("review_id").agg(sentence_array(F.min("review_body")).alias("sentences"))
+    bodies = reviews.select("review_id", "review_body").dropna()
+    texts = (
+        wanted.join_onto(bodies, ["review_id"], "semi")
+        .groupBy("review_id")
+        .agg(STANDARD.sentences(F.min("review_body")).alias("sentences"))
+    )
     status = (
         F.when(F.isnull("review_id"), "bad_key")
         .when(F.isnull("sentences"), "no_review")

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.vectors import dot, rounded, unit_distance
-from linernotes.operators.materialize import checkpointed
-from linernotes.operators.ranking import (
+from linernotes.operators.vector_groups import VectorGroups
+from linernotes.scaling.materialize import checkpointed
+from linernotes.scaling.ranking import (
     ascending,
     first_per_group,
     number_per_group,
     top_per_group,
 )
-from linernotes.operators.vector_groups import VectorGroups
 
 N_NEIGHBOURS = 10
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.keys import uniform_hash
 from linernotes.functions.text import sentence_count
 from linernotes.operators.activity import median_count
-from linernotes.operators.skew import spread
+from linernotes.scaling.skew import spread
 from linernotes.schema import ENTITY_KEYS
 
 LENGTH_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -83,7 +83,9 @@ def frequent_entities(reviews: DataFrame, share: float = 0.005, error: float = 0
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})"))
-    estimates = merged.select("entity", leaders.alias("entity_id", "estimated_count"), "total_reviews")
+    estimates = merged.select(
+        "entity", leaders.alias("entity_id", "estimated_count"), "total_reviews"
+    )
     frequent = F.col("estimated_count") >= cutoff * F.col("total_reviews")
     return estimates.where(frequent & F.col("entity_id").isNotNull())
 
@@ -102,5 +104,6 @@ def length_quantiles(
         spread(reviews.dropna(subset=[key, "review_body"]))
         .groupBy(key)
         .agg(F.count("*").alias("n_reviews"), estimates.alias("estimates"))
-        .select(key, "n_reviews", *(F.get("estimates", i).alias(q) for i, q in enumerate(quantiles)))
+        .withColumns({name: F.get("estimates", index) for index, name in enumerate(quantiles)})
+        .drop("estimates")
     )

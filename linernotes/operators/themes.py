@@ -1,27 +1,26 @@
-"""A group's several voices: central sentences that differ from one another, and themes around them.
+"""A group's several voices: central sentences that differ, and the themes around them.
 
 Both are iterative. A group that fits one block is finished by a single task after one shuffle.
-Larger groups take the same steps together, as joins and aggregations over their shards.
+All larger groups take the same steps together, as joins and aggregations over their shards.
 """
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrow import first_of_each, rounded_distances, usable_units
-from linernotes.functions.vectors import DECIMALS, dot, rounded, unit_distance
-from linernotes.operators.blocks import apply_to_blocks
-from linernotes.operators.materialize import checkpointed
-from linernotes.operators.ranking import first_per_group
+from linernotes.functions.vectors import dot, rounded, unit_distance
+from linernotes.kernels.medoids import picks_of_block, themes_of_block
 from linernotes.operators.similarity import with_centrality
-from linernotes.operators.skew import Lookup
 from linernotes.operators.vector_groups import VectorGroups
+from linernotes.scaling.blocks import apply_to_blocks
+from linernotes.scaling.materialize import cached, checkpointed
+from linernotes.scaling.ranking import first_per_group
+from linernotes.scaling.skew import Lookup
 from linernotes.settings import BLOCK_VECTORS
 
 # Sentences nearer to each other than this are taken to say the same thing.
@@ -42,10 +41,11 @@ class ThemeFinder:
 
         Each has its ``pick_no``, id, ``centrality_place`` and ``nearest_pick_distance``.
         """
+        limits = {"min_distance": self.min_distance, "max_picks": max_picks}
         return self._by_size(
             vectors,
-            lambda block: self._picks_in_block(block, max_picks),
-            lambda groups: self._picks_over_shards(groups, max_picks, with_places=True),
+            partial(picks_of_block, dimensions=self.dimensions, **limits),
+            partial(_picks_of_shards, **limits),
             "pick_no int, id {id}, centrality_place bigint, nearest_pick_distance double",
         )
 
@@ -55,156 +55,117 @@ class ThemeFinder:
         This is k-medoids from the group's first picks: rows join their nearest centre and each
         centre moves to its theme's most central member, until none moves or ``max_moves`` times.
         """
+        limits = dict(min_distance=self.min_distance, max_themes=max_themes, max_moves=max_moves)
         return self._by_size(
             vectors,
-            lambda block: self._themes_in_block(block, max_themes, max_moves),
-            lambda groups: self._themes_over_shards(groups, max_themes, max_moves),
+            partial(themes_of_block, dimensions=self.dimensions, **limits),
+            partial(_themes_of_shards, **limits),
             "id {id}, theme_no int, center_key {id}, distance double",
         )
 
     def _by_size(
         self,
         vectors: DataFrame,
-        in_block: Callable[[pa.Table], pa.Table],
-        over_shards: Callable[[VectorGroups], DataFrame],
+        of_block: Callable[[pa.Table], pa.Table],
+        of_shards: Callable[[VectorGroups], DataFrame],
         schema: str,
     ) -> DataFrame:
         rows = vectors.select(*self.keys, F.col(self.id_column).alias("id"), "vector")
         schema = schema.format(id=rows.schema["id"].dataType.simpleString())
         block = BLOCK_VECTORS.get(rows.sparkSession)
         large = Lookup.of(rows.groupBy(*self.keys).count().where(F.col("count") > block))
-        small = large.join_onto(rows, self.keys, "anti") if large.n_bytes else rows
-        result = apply_to_blocks(small, self.keys, in_block, schema)
-        if large.n_bytes:
-            rows = large.join_onto(rows, self.keys, "semi")
-            groups = VectorGroups.of(rows, self.keys, ["id"], self.dimensions, distinct=True)
+        small = rows if large.is_empty else large.join_onto(rows, self.keys, "anti")
+        result = apply_to_blocks(small, self.keys, of_block, schema)
+        if not large.is_empty:
+            rest = large.join_onto(rows, self.keys, "semi")
+            groups = VectorGroups.of(rest, self.keys, ["id"], self.dimensions, distinct=True)
             with groups.cached():
-                result = result.unionByName(over_shards(groups).select(*result.columns))
+                result = result.unionByName(of_shards(groups).select(result.columns))
         return result.withColumnRenamed("id", self.id_column)
 
-    def _open_block(self, block: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
-        """A group's usable ids and unit vectors in id order, and their order by centrality."""
-        distinct = block.take(first_of_each(block["id"]))
-        usable, units = usable_units(distinct["vector"], self.dimensions)
-        means = (len(units) - units @ units.sum(axis=0)) / max(distinct.num_rows - 1, 1)
-        return distinct["id"].take(usable), units, means.round(DECIMALS).argsort(kind="stable")
-
-    def _pick(self, ranked: np.ndarray, max_picks: int) -> tuple[np.ndarray, np.ndarray]:
-        """The picks among unit vectors in order of centrality, and each one's nearest earlier pick."""
-        picks, gaps = [], []
-        nearest = np.full(len(ranked), np.inf)
-        while len(picks) < max_picks and (eligible := nearest >= self.min_distance).any():
-            picks.append(eligible.argmax())
-            gaps.append(nearest[picks[-1]])
-            nearest = np.minimum(nearest, rounded_distances(ranked, ranked[picks[-1]]))
-            nearest[picks[-1]] = -np.inf
-        return np.array(picks, np.int64), np.array(gaps)
-
-    def _picks_in_block(self, block: pa.Table, max_picks: int) -> pa.Table:
-        ids, units, order = self._open_block(block)
-        picks, gaps = self._pick(units[order], max_picks)
-        return pa.table(
-            {
-                "pick_no": np.arange(1, len(picks) + 1, dtype=np.int32),
-                "id": ids.take(order[picks]),
-                "centrality_place": picks + 1,
-                "nearest_pick_distance": pa.array(gaps, mask=np.isinf(gaps)),
-            }
-        )
-
-    def _themes_in_block(self, block: pa.Table, max_themes: int, max_moves: int) -> pa.Table:
-        ids, units, order = self._open_block(block)
-        centers = order[self._pick(units[order], max_themes)[0]]
-
-        def assign() -> tuple[np.ndarray, np.ndarray]:
-            distances = rounded_distances(units, units[centers]).reshape(len(units), len(centers) or 1)
-            return distances.argmin(axis=1), distances.min(axis=1)
-
-        theme, distance = assign()
-        for _ in range(max_moves):
-            before = centers.copy()
-            for number in np.unique(theme):
-                members = np.flatnonzero(theme == number)
-                means = rounded_distances(units[members], units[members].mean(axis=0))
-                centers[number] = members[means.argmin()]
-            if np.array_equal(before, centers):
-                break
-            theme, distance = assign()
-        return pa.table(
-            {
-                "id": ids,
-                "theme_no": (theme + 1).astype(np.int32),
-                "center_key": ids.take(centers[theme]),
-                "distance": distance,
-            }
-        )
 
-    def _picks_over_shards(
-        self, groups: VectorGroups, max_picks: int, with_places: bool = False
-    ) -> DataFrame:
-        nearest = F.least("nearest_pick_distance", unit_distance("unit", "pick"))
-        start = with_centrality(groups).select(
-            *groups.rows.columns, "mean_distance", F.lit(None).cast("double").alias("nearest_pick_distance")
-        )
-        picks = []
-        with ExitStack() as held:
-            ranked = eligible = held.enter_context(groups.with_rows(start).cached())
-            for pick_no in range(1, max_picks + 1):
-                best = first_per_group(eligible.rows, self.keys, ["mean_distance", "id"])
-                picks.append(checkpointed(best.withColumn("pick_no", F.lit(pick_no))))
-                if pick_no == max_picks or picks[-1].isEmpty():
-                    break
-                last = picks[-1].select(*self.keys, F.col("id").alias("pick_id"), F.col("unit").alias("pick"))
-                others = eligible.join(last).where(F.col("id") != F.col("pick_id"))
-                measured = others.withColumn("nearest_pick_distance", nearest).select(*start.columns)
-                held.enter_context(groups.with_rows(measured).cached())
-                eligible = groups.with_rows(measured.where(F.col("nearest_pick_distance") >= self.min_distance))
-            picked = reduce(DataFrame.unionByName, picks)
-            return checkpointed(self._with_places(picked, ranked)) if with_places else picked
-
-    def _with_places(self, picks: DataFrame, ranked: VectorGroups) -> DataFrame:
-        """A pick's place is the number of rows that are at least as central."""
-        standing = F.struct("mean_distance", "id")
-        marks = picks.select(
-            *self.keys, "pick_no", standing.alias("mark"), F.col("nearest_pick_distance").alias("gap")
+def _ranked(groups: VectorGroups) -> VectorGroups:
+    """The usable rows with ``mean_distance``, and no ``gap`` to an earlier pick yet."""
+    no_gap = F.lit(None).cast("double").alias("gap")
+    scored = with_centrality(groups).select(*groups.rows.columns, "mean_distance", no_gap)
+    return groups.with_rows(scored)
+
+
+def _pick(ranked: VectorGroups, min_distance: float, limit: int) -> DataFrame:
+    """The picked rows with their ``pick_no``. Each pick narrows the rows that the next reads."""
+    keys, eligible, picks = ranked.keys, ranked, []
+    with ExitStack() as caches:
+        while True:
+            best = checkpointed(first_per_group(eligible.rows, keys, ["mean_distance", "id"]))
+            picks.append(best.withColumn("pick_no", F.lit(len(picks) + 1)))
+            if len(picks) >= limit or best.isEmpty():
+                return reduce(DataFrame.unionByName, picks)
+            measured = (
+                eligible.join(best.select(*keys, F.struct("id", "unit").alias("pick")))
+                .where(F.col("id") != F.col("pick.id"))
+                .withColumn("gap", F.least("gap", unit_distance("unit", "pick.unit")))
+                .drop("pick")
+            )
+            caches.enter_context(cached(measured))
+            eligible = ranked.with_rows(measured.where(F.col("gap") >= min_distance))
+
+
+def _picks_of_shards(groups: VectorGroups, min_distance: float, max_picks: int) -> DataFrame:
+    """A pick's place is counted, as the rows at least as central, so no group has to be sorted."""
+    standing = F.struct("mean_distance", "id")
+    with _ranked(groups).cached() as ranked:
+        marks = _pick(ranked, min_distance, max_picks).select(
+            *groups.keys,
+            "pick_no",
+            standing.alias("mark"),
+            F.col("gap").alias("nearest_pick_distance"),
         )
-        return (
-            ranked.join(marks)
-            .groupBy(*self.keys, "pick_no", F.col("mark.id").alias("pick_id"), "gap")
-            .agg(F.count_if(standing <= F.col("mark")).alias("centrality_place"))
-            .withColumnsRenamed({"pick_id": "id", "gap": "nearest_pick_distance"})
+        place = F.count_if(standing <= F.col("mark")).alias("centrality_place")
+        placed = ranked.join(marks).groupBy(marks.columns).agg(place)
+        return checkpointed(placed.withColumn("id", F.col("mark.id")))
+
+
+def _themes_of_shards(
+    groups: VectorGroups, min_distance: float, max_themes: int, max_moves: int
+) -> DataFrame:
+    theme = [*groups.keys, "theme_no"]
+    with _ranked(groups).cached() as ranked:
+        picks = _pick(ranked, min_distance, max_themes)
+    centers = picks.withColumnRenamed("pick_no", "theme_no").select(*theme, "id", "unit")
+    for _ in range(max_moves):
+        with _assign(groups, centers, max_themes).cached() as assigned:
+            medoids = checkpointed(_medoids(assigned).select(centers.columns))
+            if medoids.join(centers, [*theme, "id"], "anti").isEmpty():
+                return checkpointed(assigned.rows.drop("unit"))
+        centers = medoids.unionByName(centers.join(medoids, theme, "anti"))
+    return checkpointed(_assign(groups, centers, max_themes).rows.drop("unit"))
+
+
+def _by_theme(per_theme: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """One row per group, with a map ``themes`` from its few theme numbers to ``columns``."""
+    entries = F.collect_list(F.struct("theme_no", F.struct(*columns)))
+    return per_theme.groupBy(*keys).agg(F.map_from_entries(entries).alias("themes"))
+
+
+def _assign(groups: VectorGroups, centers: DataFrame, max_themes: int) -> VectorGroups:
+    def option(theme_no: int) -> Column:
+        center_key = F.expr(f"themes[{theme_no}].id")
+        choice = F.struct(
+            unit_distance("unit", f"themes[{theme_no}].unit").alias("distance"),
+            F.lit(theme_no).alias("theme_no"),
+            center_key.alias("center_key"),
         )
+        return F.when(center_key.isNotNull(), choice)
 
-    def _themes_over_shards(self, groups: VectorGroups, max_themes: int, max_moves: int) -> DataFrame:
-        theme = [*self.keys, "theme_no"]
-        picks = self._picks_over_shards(groups, max_themes)
-        centers = picks.withColumnRenamed("pick_no", "theme_no").select(*theme, "id", "unit")
-        for moves_left in reversed(range(max_moves + 1)):
-            with groups.with_rows(self._assign(groups, centers, max_themes)).cached() as assigned:
-                if moves_left:
-                    medoids = checkpointed(self._medoids(assigned).select(*centers.columns))
-                if not moves_left or medoids.join(centers, [*theme, "id"], "anti").isEmpty():
-                    return checkpointed(assigned.rows.drop("unit"))
-            centers = medoids.unionByName(centers.join(medoids, theme, "anti"))
-
-    def _assign(self, groups: VectorGroups, centers: DataFrame, max_themes: int) -> DataFrame:
-        listed = F.sort_array(F.collect_list(F.struct("theme_no", "id", "unit"))).alias("centers")
-        options = []
-        for index in range(max_themes):
-            center = f"get(centers, {index})"
-            option = F.struct(
-                unit_distance("unit", f"{center}.unit").alias("distance"),
-                F.expr(f"{center}.theme_no").alias("theme_no"),
-                F.expr(f"{center}.id").alias("center_key"),
-            )
-            options.append(F.when(F.array_size("centers") > index, option))
-        joined = groups.join(centers.groupBy(*self.keys).agg(listed))
-        nearest = joined.withColumn("nearest", F.array_min(F.array(*options)))
-        return nearest.select(*groups.rows.columns, "nearest.*")
-
-    def _medoids(self, assigned: VectorGroups) -> DataFrame:
-        sums = assigned.sums("theme_no").withColumnRenamed("theme_no", "summed_theme")
-        own = assigned.join(sums).where(F.col("theme_no") - F.col("summed_theme") == 0)
-        mean = rounded(1 - dot("unit", "direction") / F.col("n_usable"))
-        scored = own.select(*self.keys, "theme_no", "id", "unit", mean.alias("mean_distance"))
-        return first_per_group(scored, [*self.keys, "theme_no"], ["mean_distance", "id"])
+    nearest = F.array_min(F.array(*map(option, range(1, max_themes + 1))))
+    joined = groups.join(_by_theme(centers, groups.keys, "id", "unit"))
+    assigned = joined.withColumn("nearest", nearest).select(*groups.rows.columns, "nearest.*")
+    return groups.with_rows(assigned)
+
+
+def _medoids(assigned: VectorGroups) -> DataFrame:
+    theme = [*assigned.keys, "theme_no"]
+    sums = _by_theme(assigned.sums("theme_no"), assigned.keys, "n_usable", "direction")
+    mean = 1 - dot("unit", "themes[theme_no].direction") / F.expr("themes[theme_no].n_usable")
+    scored = assigned.join(sums).select(*theme, "id", "unit", rounded(mean).alias("mean_distance"))
+    return first_per_group(scored, theme, ["mean_distance", "id"])

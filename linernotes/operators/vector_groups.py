@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.vectors import unit_vector, vector_sum
 from linernotes.operators.classes import in_classes
-from linernotes.operators.materialize import cached, checkpointed
-from linernotes.operators.skew import ShardLayout
+from linernotes.scaling.materialize import cached, checkpointed
+from linernotes.scaling.skew import ShardLayout
 from linernotes.schema import CLASS_KEYS
 
 CLASS_SUMS_SCHEMA = (
@@ -23,7 +23,7 @@ VALUES_PER_TASK = 16_000_000
 
 
 def with_unit(rows: DataFrame, dimensions: int) -> DataFrame:
-    """Replace ``vector`` by ``unit``: the same scaled to length 1, or null if it has no direction."""
+    """Replace ``vector`` by ``unit``: the same at length 1, or null if it has no direction."""
     return rows.withColumn("unit", unit_vector("vector", dimensions)).drop("vector")
 
 

@@ -9,12 +9,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrow import split_words, to_lists, to_matrix, to_unit_lists
 from linernotes.functions.text import words
 from linernotes.functions.vectors import vector_sum, zeros
-from linernotes.operators.materialize import total_bytes
-from linernotes.operators.skew import Lookup
+from linernotes.kernels.arrow import split_words, to_lists, to_matrix, to_unit_lists
 from linernotes.operators.vector_groups import with_unit
+from linernotes.scaling.materialize import total_bytes
+from linernotes.scaling.skew import Lookup
 
 
 class WordTable:

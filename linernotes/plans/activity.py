@@ -11,21 +11,26 @@ from linernotes.sources.tables import read_reviews, read_table
 
 _REVIEW_IDS = ("customer_id", "review_id", "product_id")
 
+# Neither join has a heavy key: the first is salted, and the second follows an aggregation.
 RATING_BREAKDOWN = """
-    WITH pairs AS (
-        SELECT star_rating, customer_id, product_id, count(*) AS n_rows
-        FROM {reviews}
-        GROUP BY ALL
-    )
-    SELECT star_rating,
-           sum(n_rows) AS n_reviews,
-           count(DISTINCT customer_id) AS n_customers,
-           count(DISTINCT product_id) AS n_products,
-           sum(if(c_count >= 1 AND p_count >= 2, n_rows, 0)) AS n_active
-    FROM pairs
-    LEFT JOIN {customers} USING (customer_id)
-    LEFT JOIN {products} USING (product_id)
-    GROUP BY star_rating
+    WITH totals AS (
+        SELECT star_rating, count(*) AS n_reviews,
+               count(DISTINCT customer_id) AS n_customers,
+               count(DISTINCT product_id) AS n_products
+        FROM {reviews} GROUP BY star_rating),
+    inactive AS (
+        SELECT customer_id AS id, explode(sequence(0, 255)) AS salt
+        FROM {customers} WHERE c_count < 1),
+    of_active_customers AS (
+        SELECT star_rating, product_id, count(customer_id) AS n_rows
+        FROM {reviews} ANTI JOIN inactive ON customer_id = id AND pmod(hash(product_id), 256) = salt
+        GROUP BY star_rating, product_id),
+    active AS (
+        SELECT star_rating, sum(n_rows) AS n_active
+        FROM of_active_customers JOIN {products} USING (product_id)
+        WHERE p_count >= 2 GROUP BY star_rating)
+    SELECT totals.*, coalesce(n_active, 0) AS n_active
+    FROM totals LEFT JOIN active ON totals.star_rating <=> active.star_rating
 """
 
 
@@ -97,7 +102,7 @@ def curation_threshold_sweep(
 
 
 def activity_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated reviews whose customers and products reach the medians among those very reviews."""
+    """The curated reviews whose customers and products reach the medians among themselves."""
     curated, medians = curation.curate_by_medians(read_reviews(spark, data_dir))
     return curation.activity_core(curated.select(*_REVIEW_IDS), medians)
 

@@ -19,7 +19,7 @@ def similarity_report_all_products(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def top_products_class_contrast(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """For the ``k`` most reviewed products, the distances within their two classes and between them."""
+    """For the ``k`` most reviewed products, the distances within and between their two classes."""
     leaders = largest_products(reviews_per(read_reviews(spark, data_dir), "product_id"), k)
     encoder = pretrained_encoder(spark, data_dir)
     reviews = in_classes(read_reviews(spark, data_dir).where(F.col("product_id").isin(leaders)))

@@ -10,7 +10,8 @@ ALL_PRODUCTS_REPORT = f"""
 TOP_PRODUCT_CONTRASTS = f"""
     WITH leaders AS MATERIALIZED (
         SELECT row_number() OVER (ORDER BY review_count DESC, product_id)::INT AS place, product_id
-        FROM {sql.counts("reviews", "product_id")} WHERE product_id IS NOT NULL QUALIFY place <= 10),
+        FROM {sql.counts("reviews", "product_id")}
+        WHERE product_id IS NOT NULL QUALIFY place <= 10),
     chosen AS (SELECT * FROM reviews SEMI JOIN leaders USING (product_id)),
     units AS MATERIALIZED (
         SELECT *, row_number() OVER () AS id, (sentiment = 'positive')::INT AS pro

@@ -55,7 +55,8 @@ WINNING_CHANGES = """(
     SELECT * FROM review_feed
     WHERE review_id IS NOT NULL AND changed_at IS NOT NULL
       AND change_type IN ('add', 'edit', 'remove')
-    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY review_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
 
 MERGED_REVIEWS = f"""(
     SELECT {FIVE} FROM reviews ANTI JOIN {WINNING_CHANGES} USING (review_id)
@@ -129,10 +130,11 @@ def training_sentences(reviews: str) -> str:
 def with_unit(rows: str, dimensions: int) -> str:
     """The rows with ``finite``, ``norm``, and ``unit`` where their vector has a direction."""
     return f"""(
-        SELECT *, CASE WHEN norm > 0 THEN list_transform(vector, lambda x: x::DOUBLE / norm) END AS unit
+        SELECT *, if(norm > 0, list_transform(vector, lambda x: x::DOUBLE / norm), NULL) AS unit
         FROM (
             SELECT *, CASE WHEN finite
-                      THEN sqrt(list_sum(list_transform(vector, lambda x: x::DOUBLE * x))) END AS norm
+                      THEN sqrt(list_sum(list_transform(vector, lambda x: x::DOUBLE * x)))
+                      END AS norm
             FROM (
                 SELECT *, coalesce(len(vector) = {dimensions} AND {dimensions} =
                                    len(list_filter(vector, lambda x: isfinite(x))), false) AS finite
@@ -143,7 +145,7 @@ def encoded(reviews: str) -> str:
     """The sentences with ``n_known`` and the ``unit`` of their summed pretrained word vectors."""
     summed = f"""(
         WITH cut AS MATERIALIZED (SELECT * FROM {sentences(reviews)}),
-        used AS (SELECT sentence, unnest({TOKENS}) AS word FROM (SELECT DISTINCT sentence FROM cut)),
+        used AS (SELECT *, unnest({TOKENS}) AS word FROM (SELECT DISTINCT sentence FROM cut)),
         parts AS (
             SELECT sentence, generate_subscripts(vector, 1) AS axis, unnest(vector)::DOUBLE AS part
             FROM used JOIN encoder_words USING (word)),
@@ -161,7 +163,8 @@ def hashed(reviews: str) -> str:
         SELECT * EXCLUDE (buckets), list_transform(
             range(64), lambda i: len(list_filter(buckets, lambda b: b = i))::DOUBLE) AS vector
         FROM (
-            SELECT *, list_transform({TOKENS}, lambda t: ('0x' || md5(t)[:8])::BIGINT % 64) AS buckets
+            SELECT *,
+                   list_transform({TOKENS}, lambda t: ('0x' || md5(t)[:8])::BIGINT % 64) AS buckets
             FROM {sentences(reviews)}))"""
 
 
@@ -174,7 +177,8 @@ def centrality(units: str, keys: str, ids: str) -> str:
                    fsum({DISTANCE}) AS total
             FROM members a JOIN members b USING ({keys}) GROUP BY a.member),
         means AS (
-            SELECT *, total / nullif(n_sentences - 1, 0) AS mean FROM members JOIN totals USING (member))
+            SELECT *, total / nullif(n_sentences - 1, 0) AS mean
+            FROM members JOIN totals USING (member))
         SELECT *, round(mean, 9) AS mean_distance,
                round(avg(mean) OVER (PARTITION BY {keys}), 9) AS avg_distance,
                CASE WHEN unit IS NOT NULL THEN row_number() OVER (

@@ -5,17 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.folders import scratch_folder
 from linernotes.functions.text import words
 from linernotes.jobs.shared_models import shared_model_report
+from linernotes.models.classifier import classify_unclassed
+from linernotes.models.word2vec import WordModels, class_distances, save_for_training
 from linernotes.operators.classes import in_classes, of_requested_products, product_classes
-from linernotes.operators.classifier import classify_unclassed
 from linernotes.operators.sentences import training_sentences, worded_sentences
 from linernotes.operators.similarity import center_report
-from linernotes.operators.skew import spread
 from linernotes.operators.vector_groups import VectorGroups
-from linernotes.operators.word2vec import WordModels, class_distances, save_for_training
+from linernotes.scaling.skew import spread
 from linernotes.schema import CLASS_KEYS, SENTENCE_IDS
-from linernotes.sources.folders import scratch_folder
 from linernotes.sources.tables import read_reviews, read_table
 
 logger = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def word2vec_similar_words(spark: SparkSession, data_dir: str, min_uses: int = 5
 
 
 def word2vec_requested_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The average distance in each class of all requested products, each under a model of its own."""
+    """The average distance in each class of all requested products, under a model of its own."""
     requests = read_table(spark, data_dir, "product_requests")
     reviews = of_requested_products(in_classes(read_reviews(spark, data_dir)), requests)
     return class_distances(training_sentences(reviews), CLASS_KEYS)
@@ -68,7 +68,7 @@ def word2vec_shared_model_report(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def classify_neutral_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How positive the three-star and unrated reviews read, and the holdout that tests the model."""
+    """How positive the three-star and unrated reviews read, and a holdout that tests the model."""
     scored, quality = classify_unclassed(spread(read_table(spark, data_dir, "reviews")))
     logger.info("%s", quality)
     return scored.select("review_id", "product_id", "star_rating", "role", "p_positive")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.folders import scratch_folder
 from linernotes.jobs.loading import load_with_quarantine, publish_curated
 from linernotes.jobs.refresh import ClassDistances, CuratedTable
 from linernotes.jobs.review_store import ReviewStore
@@ -14,7 +15,6 @@ from linernotes.plans.inputs import pretrained_encoder
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.curated_tsv import parse_curated_lines
 from linernotes.sources.escaped_tsv import read_escaped_reviews, write_escaped_reviews
-from linernotes.sources.folders import scratch_folder
 from linernotes.sources.lines import read_lines
 from linernotes.sources.tables import read_reviews, read_table, table_path
 

@@ -4,7 +4,8 @@ from linernotes.plans import inputs_sql as sql
 
 LINE_STATUSES = f"""
     SELECT file_name, line_no, review_id, coalesce(fault, CASE
-               WHEN row_number() OVER (PARTITION BY review_id, fault ORDER BY file_name, line_no) > 1
+               WHEN row_number() OVER (
+                   PARTITION BY review_id, fault ORDER BY file_name, line_no) > 1
                THEN 'repeat' ELSE 'loaded' END) AS status
     FROM (
         SELECT *, CASE WHEN NOT fits_header THEN 'field_count'

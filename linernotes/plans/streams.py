@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linernotes.folders import scratch_folder
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.similarity import centers
 from linernotes.plans.inputs import curated_classes, pretrained_encoder
-from linernotes.sources.folders import scratch_folder
 from linernotes.sources.tables import SENTENCE_VECTOR_DIMENSIONS, stream_table
 from linernotes.streaming.distances import DistanceToCenter, RunningClassDistance
 from linernotes.streaming.reviews import (

@@ -4,13 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linernotes.folders import scratch_folder
 from linernotes.jobs import stages
 from linernotes.jobs.study import Study
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.curation import curate, longest_reviews
 from linernotes.operators.encoders import SentenceEncoder
 from linernotes.plans.inputs import pretrained_encoder
-from linernotes.sources.folders import scratch_folder
 from linernotes.sources.lines import read_lines
 from linernotes.sources.raw_tsv import read_raw_reviews
 from linernotes.sources.tables import table_path
@@ -19,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 
 def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large the raw corpus is, how active its typical customer and product are, and who leads."""
+    """The size of the raw corpus, its typical customer's and product's activity, and who leads."""
     return stages.profile_files(spark, table_path(data_dir, "review_lines"))
 
 

@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.keys import sentence_key
-from linernotes.functions.text import (
-    MIN_SENTENCES,
-    normalize,
-    sentence_array,
-    sentence_count,
-    words,
-)
-from linernotes.operators.boundaries import BoundaryModel
+from linernotes.functions.splitters import AbbreviationSplitter
+from linernotes.functions.text import MIN_SENTENCES, normalize, sentence_count, words
+from linernotes.models.boundaries import BoundaryModel
 from linernotes.operators.classes import in_classes, of_requested_products
 from linernotes.operators.encoders import HashedEncoder, SentenceEncoder, embed
 from linernotes.operators.sentences import (
@@ -23,8 +18,8 @@ from linernotes.operators.sentences import (
     vocabulary,
     with_sentence_text,
 )
-from linernotes.operators.skew import spread
 from linernotes.plans.inputs import pretrained_encoder
+from linernotes.scaling.skew import spread
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.tables import read_reviews, read_table
 
@@ -49,15 +44,15 @@ def split_sentences_keeping_abbreviations(
     spark: SparkSession, data_dir: str, abbreviations: Sequence[str] = ABBREVIATIONS
 ) -> DataFrame:
     """Every sentence, with no cut after the listed abbreviations."""
-    return explode_sentences(_bodies(spark, data_dir), sentence_array("review_body", abbreviations))
+    return explode_sentences(_bodies(spark, data_dir), AbbreviationSplitter(abbreviations))
 
 
 def split_sentences_trained_model(
     spark: SparkSession, data_dir: str, model: BoundaryModel | None = None
 ) -> DataFrame:
-    """Every sentence as a statistical model cuts it. Without one, it is learned from the reviews."""
+    """Every sentence as a statistical model cuts it, by default one learned from the reviews."""
     bodies = _bodies(spark, data_dir)
-    return (model or BoundaryModel.fit(bodies)).split(bodies)
+    return explode_sentences(bodies, model or BoundaryModel.fit(bodies))
 
 
 def sentences_per_review(
@@ -97,9 +92,9 @@ def class_sentence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of positive and of negative reviews, and whether the pretrained encoder has them."""
+    """The words of positive and of negative reviews, and which the pretrained encoder knows."""
     sentences = training_sentences(in_classes(read_reviews(spark, data_dir)))
-    known = read_table(spark, data_dir, "encoder_words").select("word", F.lit(True).alias("in_encoder"))
+    known = read_table(spark, data_dir, "encoder_words").withColumn("in_encoder", F.lit(True))
     counted = vocabulary(sentences, ["sentiment"])
     marked = counted.join(known, "word", "left").fillna({"in_encoder": False})
     return marked.select(*counted.columns, "in_encoder")

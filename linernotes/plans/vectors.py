@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.keys import key_prefix
 from linernotes.functions.vectors import is_usable, norm
+from linernotes.models.clustering import cluster
 from linernotes.operators import contrast, pairs, similarity
 from linernotes.operators.audits import audit_vectors
 from linernotes.operators.classes import in_classes, of_requested_products
-from linernotes.operators.clustering import cluster
 from linernotes.operators.matches import center_matches
 from linernotes.operators.neighbours import nearest_neighbours
 from linernotes.operators.sentences import with_sentence_text
-from linernotes.operators.skew import spread
 from linernotes.operators.themes import MIN_PICK_DISTANCE, ThemeFinder
 from linernotes.operators.vector_groups import VectorGroups, stored_classes
+from linernotes.scaling.skew import spread
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.tables import EMBEDDING_DIMENSIONS, read_reviews, read_table
 from linernotes.sources.tables import SENTENCE_VECTOR_DIMENSIONS as DIMENSIONS
@@ -94,7 +94,7 @@ def rating_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def center_matches_in_other_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the central praise and complaint of the ten largest products recur in other products."""
+    """Where the central praise and complaint of the ten largest products recur in others."""
     return center_matches(_vectors(spark, data_dir), DIMENSIONS)
 
 
@@ -113,7 +113,7 @@ def class_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pair_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of pair distances in each class, to tell one loose theme from several tight ones."""
+    """The spread of pair distances in each class, to tell one loose theme from a few tight ones."""
     classed = in_classes(_vectors(spark, data_dir))
     return pairs.distance_quantiles(classed, CLASS_KEYS, "sentence_key", DIMENSIONS)
 
@@ -126,7 +126,7 @@ def approx_sentence_neighbours(spark: SparkSession, data_dir: str, k: int = 10)
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """For every product, about the ``k`` others whose sentences point in the most similar direction."""
+    """For every product, about the ``k`` others whose sentences say the most similar things."""
     named = _vectors(spark, data_dir).where(F.col("product_id").isNotNull())
     products = VectorGroups.of(named, ["product_id"], ["sentence_key"], DIMENSIONS, distinct=True)
     directions = products.sums().withColumnRenamed("direction", "vector")

@@ -69,7 +69,8 @@ SENTENCE_SILHOUETTES = f"""
     FROM (
         SELECT product_id, a.sentiment, a.sentence_key,
                round(avg({sql.DISTANCE}) FILTER (
-                   a.sentiment = b.sentiment AND a.sentence_key <> b.sentence_key), 9) AS own_distance,
+                   a.sentiment = b.sentiment AND a.sentence_key <> b.sentence_key
+               ), 9) AS own_distance,
                round(avg({sql.DISTANCE}) FILTER (a.sentiment <> b.sentiment), 9) AS other_distance
         FROM usable a JOIN usable b USING (product_id) GROUP BY ALL)"""
 
@@ -115,4 +116,5 @@ DIVERSE_PICKS = f"""
         WHERE a.pick_no < 5 AND round({sql.DISTANCE}, 9) >= 0.5)
     SELECT {sql.CLASS}, pick_no, sentence_key, place AS centrality_place,
            nearest AS nearest_pick_distance
-    FROM eligible QUALIFY row_number() OVER (PARTITION BY {sql.CLASS}, pick_no ORDER BY place) = 1"""
+    FROM eligible
+    QUALIFY row_number() OVER (PARTITION BY {sql.CLASS}, pick_no ORDER BY place) = 1"""

@@ -15,7 +15,7 @@ def apply_to_blocks(
     schema: str,
     part: str | None = None,
 ) -> DataFrame:
-    """Call ``compute`` on each of ``by_block``. Its results, of ``schema``, get the keys in front."""
+    """Call ``compute`` on each group of ``by_block``, and put the keys before its ``schema``."""
     names = list(keys)
 
     def with_keys(block: pa.Table) -> pa.Table:

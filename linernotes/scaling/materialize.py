@@ -3,11 +3,12 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linernotes.sources.folders import shared_folder
+from linernotes.folders import shared_folder
 
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
@@ -26,7 +27,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     Whatever leaves the block should be written or checkpointed, or it is computed afresh.
     """
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     rows.persist()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.operators.materialize import checkpointed
+from linernotes.scaling.materialize import checkpointed
 
 
 def ascending(*columns: str) -> list[Column]:

@@ -8,16 +8,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.materialize import checkpointed, total_bytes
+from linernotes.scaling.materialize import checkpointed, total_bytes
 from linernotes.settings import BROADCAST_BYTES, MIN_SHARD_ROWS
 
-# Keys beyond the heaviest 10,000 hold under 0.01% of the rows each, and stay in one piece.
-_MAX_SPLIT_KEYS = 10_000
+# A key with less than this share of the rows stays in one piece. So at most 10,000 keys are split,
+# which bounds the list of them that every task is given.
+_MIN_SPLIT_SHARE = 0.0001
 
 # Keys are placed by hash, so their shards must be much smaller than a partition to even out.
 _SHARDS_PER_PARTITION = 16
 
-_SPREAD_BYTES_PER_CORE = 2 * 1024 * 1024
+# Spark's smallest file split. With less than this for each core, some cores get nothing to read.
+_SPREAD_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,7 @@ class ShardLayout:
     keys: tuple[str, ...]
     partitions: int
     n_shards: Column
-    shard_rows: float
-    max_key_rows: int
+    splits_keys: bool
     shard_column: str = "_shard"
 
     @classmethod
@@ -49,28 +50,22 @@ class ShardLayout:
         spark = rows.sparkSession
         min_rows = MIN_SHARD_ROWS.get(spark)
         key_hash = F.xxhash64(*keys)
-        weighted = rows.select(
-            key_hash.alias("key_hash"), (F.col(weight) if weight else F.lit(1)).alias("weight")
+        n_rows = F.col("n_rows")
+        sizes = rows.groupBy(key_hash.alias("key_hash")).agg(
+            (F.sum(weight) if weight else F.count("*")).alias("n_rows")
         )
-        heaviest = (
-            weighted.rollup("key_hash")
-            .agg(F.sum("weight").alias("n_rows"))
-            .where(F.col("n_rows") > min_rows)
-            .orderBy(F.desc("n_rows"), F.asc_nulls_first("key_hash"))
-            .limit(_MAX_SPLIT_KEYS + 1)
+        least_share = sizes.agg(F.sum(n_rows) * _MIN_SPLIT_SHARE).scalar()
+        entry = F.when((n_rows > min_rows) & (n_rows >= least_share), F.struct("key_hash", n_rows))
+        total, largest, heavy = (
+            sizes.withColumn("entry", entry)
+            .agg(F.sum(n_rows), F.max(n_rows), F.collect_list("entry"))
+            .fillna(0)
+            .first()
         )
-        sizes = dict(heaviest.collect())
-        total = sizes.pop(None, 0)
         partitions = max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
         shard_rows = max(min_rows, total / (partitions * _SHARDS_PER_PARTITION))
-        n_shards = F.least(_shard_counts(key_hash, sizes, shard_rows), F.lit(partitions))
-        max_key_rows = max(sizes.values(), default=min_rows)
-        return cls(tuple(keys), partitions, n_shards, shard_rows, max_key_rows)
-
-    @property
-    def splits_keys(self) -> bool:
-        """Whether any key has more than one shard."""
-        return self.max_key_rows > self.shard_rows
+        n_shards = F.least(_shard_counts(key_hash, dict(heavy), shard_rows), F.lit(partitions))
+        return cls(tuple(keys), partitions, n_shards, splits_keys=largest > shard_rows)
 
     @property
     def columns(self) -> list[str]:
@@ -130,6 +125,11 @@ class Lookup:
         """Measure rows that are cheap to read again."""
         return cls(rows, rows.agg(total_bytes(rows)).first()[0])
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether it has no rows."""
+        return self.n_bytes == 0
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether every executor can be given a copy."""

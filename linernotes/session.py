@@ -4,20 +4,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Batches of long vectors then stay in the processor's cache.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Spark removes a checkpoint of its own once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column takes longer than building the plans does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_UNLESS_CONFIGURED = {
+    "spark.sql.session.timeZone": "UTC",
+    # Small batches of long vectors stay in the processor's cache.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # The streaming jobs remember every id, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and the shared folder come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=_AT_START | dict(settings or {}))
+    spark = builder.getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in _UNLESS_CONFIGURED.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark

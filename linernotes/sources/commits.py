@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from linernotes.sources import folders
+from linernotes import folders
 
 _MARKERS = "_commits"
 

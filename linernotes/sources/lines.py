@@ -10,8 +10,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linernotes.operators.skew import Lookup
-from linernotes.sources.folders import absolute_path
+from linernotes.folders import absolute_path
+from linernotes.scaling.skew import Lookup
 from linernotes.sources.tables import LINE_SCHEMA
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linernotes.operators.ranking import top_per_group
-from linernotes.operators.skew import Lookup
+from linernotes.scaling.ranking import top_per_group
+from linernotes.scaling.skew import Lookup
 from linernotes.sources.commits import Commit, commit, list_commits
 
 _SNAPSHOT = "snapshot"

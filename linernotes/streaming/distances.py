@@ -8,13 +8,13 @@ from linernotes.operators.changes import ADD, EDIT
 from linernotes.operators.classes import in_classes
 from linernotes.operators.encoders import SentenceEncoder, sentence_units
 from linernotes.operators.similarity import average_distance
-from linernotes.operators.skew import Lookup
 from linernotes.operators.vector_groups import (
     CLASS_SUMS_SCHEMA,
     add_to_sums,
     group_sums,
     with_unit,
 )
+from linernotes.scaling.skew import Lookup
 from linernotes.schema import CLASS_KEYS
 from linernotes.streaming.job import StreamJob, first_deliveries
 
@@ -29,7 +29,8 @@ class RunningClassDistance(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dimensions: int):
         super().__init__(spark, folder)
         self.dimensions = dimensions
-        self.classes = self._table("classes", f"{CLASS_SUMS_SCHEMA}, avg_distance double", CLASS_KEYS)
+        schema = f"{CLASS_SUMS_SCHEMA}, avg_distance double"
+        self.classes = self._table("classes", schema, key=CLASS_KEYS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(in_classes(stream), "sentence_key")
@@ -52,7 +53,9 @@ class DistanceToCenter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, encoder: SentenceEncoder):
         super().__init__(spark, folder)
         self.encoder = encoder
-        self.centers = self._table("centers", "product_id string, sentiment string, center array<double>")
+        self.centers = self._table(
+            "centers", "product_id string, sentiment string, center array<double>"
+        )
         self.scores = self._table(
             "scores",
             "change_id bigint, sentence_pos int, product_id string, sentiment string, "
@@ -65,7 +68,8 @@ class DistanceToCenter(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         written = in_classes(stream.where(F.col("change_type").isin(ADD, EDIT)))
-        return first_deliveries(written.select("change_id", *CLASS_KEYS, "review_body"), "change_id")
+        bodies = written.select("change_id", *CLASS_KEYS, "review_body")
+        return first_deliveries(bodies, "change_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         units = sentence_units(batch, self.encoder)

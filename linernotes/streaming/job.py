@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linernotes.functions.arrow import first_of_each
-from linernotes.operators.materialize import cached
+from linernotes.kernels.arrow import first_of_each
+from linernotes.scaling.materialize import cached
 from linernotes.sources.stored import StoredTable
 
 
@@ -38,10 +38,11 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as "1 minute", or else until the input is used up."""
+        """Run a batch every ``interval``, such as "1 minute", or else until no input is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self._run_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
+        checkpoint = f"{self.folder}/checkpoint"
+        return writer.foreachBatch(self._run_batch).start(checkpointLocation=checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the result."""

@@ -14,8 +14,8 @@ from linernotes.operators.activity import (
     entity_counts,
 )
 from linernotes.operators.changes import ADD
-from linernotes.operators.materialize import cached
 from linernotes.operators.profile import PROFILE_SCHEMA, profile
+from linernotes.scaling.materialize import cached
 from linernotes.schema import REVIEW_SCHEMA
 from linernotes.sources.lines import with_numbers_and_headers
 from linernotes.sources.raw_tsv import parse_raw_lines

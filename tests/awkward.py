@@ -104,7 +104,8 @@ def tables(seed=0):
 
 
 def _review(rng):
-    sentences = (" ".join(rng.choices(WORDS, k=rng.randint(1, 4))) for _ in range(rng.randint(1, 4)))
+    lengths = (rng.randint(1, 4) for _ in range(rng.randint(1, 4)))
+    sentences = (" ".join(rng.choices(WORDS, k=length)) for length in lengths)
     body = rng.choice(ODD_BODIES[:-2]) if rng.random() < 0.2 else ". ".join(sentences) + "!"
     return (
         rng.choice([7, 7, 7, None, 9, 10, -1, *rng.choices(range(100, 160), k=4)]),
@@ -193,7 +194,7 @@ def _vectors(rng, normal, dimensions, count):
     rest = sound[0][1:]
     faulty = [None, [], rest, sound[0] + [1.0], [0.0] * dimensions, [-0.0] * dimensions]
     faulty += [[bad, *rest] for bad in (None, np.nan, np.inf, -np.inf)]
-    rescaled = [[value * factor for value in sound[1]] for factor in (1, 1, 4, 2.0**60, 2.0**-60, -1)]
+    rescaled = [[x * factor for x in sound[1]] for factor in (1, 1, 4, 2.0**60, 2.0**-60, -1)]
     return sound + faulty + rescaled
 
 
@@ -208,7 +209,8 @@ def _sentence_vectors(rng, normal):
             rating = rng.choice([None, 0, 1, 1, 3, 5, 5, 5, 5, 10])
         rows.append((key, product, rating, vector))
     rows += [(f"TWIN,{n}", "TWINS", 1 + n % 8 * 4, vectors[2]) for n in range(40)]
-    rows += [("MUTE,1", "MUTE", 5, None), ("MUTE,2", "MUTE", 5, []), ("LONE,1", "LONE", 2, vectors[3])]
+    rows += [("MUTE,1", "MUTE", 5, None), ("MUTE,2", "MUTE", 5, [])]
+    rows += [("LONE,1", "LONE", 2, vectors[3])]
     rows += [("UP,1", "CANCELS", 5, vectors[4]), ("DOWN,1", "CANCELS", 5, [-x for x in vectors[4]])]
     rows += [("COPY,1", "HOT", 5, vectors[5])] * 100 + rng.sample(rows, 10)
     rng.shuffle(rows)

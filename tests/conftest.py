@@ -5,9 +5,8 @@ import os
 import pytest
 
 from linernotes.session import build_session
-from linernotes.settings import BLOCK_VECTORS, BROADCAST_BYTES, MIN_SHARD_ROWS
 from tests import awkward
-from tests.support import configured
+from tests.support import LARGE_SCALE, configured
 
 
 @pytest.fixture(scope="session")
@@ -29,15 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def large_scale(spark):
-    """Lower the size limits until tiny inputs take the paths meant for huge ones."""
-    limits = {
-        BROADCAST_BYTES.key: "0",
-        MIN_SHARD_ROWS.key: "3",
-        BLOCK_VECTORS.key: "24",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    }
-    with configured(spark, limits):
+    with configured(spark, LARGE_SCALE):
         yield
 
 

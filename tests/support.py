@@ -11,10 +11,20 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linernotes import folders
 from linernotes.plans import inputs_sql
-from linernotes.sources import folders
+from linernotes.settings import BLOCK_VECTORS, BROADCAST_BYTES, MIN_SHARD_ROWS
 from linernotes.sources.tables import SCHEMAS, table_path
 
+# Size limits so low that tiny inputs take the paths meant for huge ones.
+LARGE_SCALE = {
+    BROADCAST_BYTES.key: "0",
+    MIN_SHARD_ROWS.key: "3",
+    BLOCK_VECTORS.key: "24",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 
 @contextmanager
 def configured(spark, settings):
@@ -38,7 +48,7 @@ class Stop(Exception):
 
 @contextmanager
 def stop_at_commit(folder="", nth=1):
-    """Stop a job after it has written some output to a folder, just before that is marked finished."""
+    """Stop a job after it has written output to a folder, just before that is marked finished."""
     create_file, attempts = folders.create_file, itertools.count(1)
 
     def create_or_stop(spark, path):
@@ -87,26 +97,28 @@ def assert_matches_sql(result, data_dir, statement):
     assert_rows(result, tuples(expected))
 
 
-def _sort_key(row):
-    def exact(value):
-        if isinstance(value, (list, tuple)):
-            return [exact(item) for item in value]
-        return None if isinstance(value, float) else value
+def _is_vector(value):
+    return isinstance(value, list) and bool(value) and isinstance(value[0], float)
 
-    def coarse(value):
-        if isinstance(value, (list, tuple)):
-            return [coarse(item) for item in value]
-        return round(value, 5) + 0.0 if isinstance(value, float) else None
 
-    return repr(exact(row)), repr(coarse(row))
+def _sort_key(row):
+    """Exact values first, so that float noise cannot put two results in different orders."""
+    exact, coarse = [], []
+    for value in row:
+        if isinstance(value, float) or _is_vector(value):
+            coarse.append((np.round(value, 5) + 0.0).tobytes())
+        else:
+            exact.append(value)
+    return repr(exact), coarse
 
 
 def _close(got, wanted):
+    if got == wanted:
+        return True
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(map(_close, got, wanted))
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=2e-9)
-    return got == wanted
+    both_floats = isinstance(got, float) and isinstance(wanted, float)
+    return both_floats and math.isclose(got, wanted, rel_tol=1e-12, abs_tol=2e-9)
 
 
 def stored_units(data_dir):

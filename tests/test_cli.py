@@ -52,7 +52,8 @@ def test_wrong_arguments_give_a_usage_message(argv, capsys):
 
 def test_the_profile_prints_all_nine_results(raw, capsys):
     assert main(["profile", raw]) == 0
-    rows = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line]
+    printed = capsys.readouterr().out.splitlines()
+    rows = [line.split("|")[1].strip() for line in printed if "|" in line]
     assert len(set(rows[1:])) == 9
 
 
@@ -67,7 +68,8 @@ def test_the_stages_hand_over_through_files(raw, report, awkward_dir, tmp_path,
 
     words = table_path(awkward_dir, "encoder_words")
     similarity = report("similarity", curated, "A", "--word-vectors", words).where("place = 0")
-    assert_rows(similarity.select("n_sentences", "sentence"), [(5, "Great album."), (4, "Poor mix.")])
+    centers = similarity.select("n_sentences", "sentence")
+    assert_rows(centers, [(5, "Great album."), (4, "Poor mix.")])
     assert_rows(report("word2vec", curated, "B").select("sentiment", "n_words"), [("negative", 7)])
 
 
@@ -76,6 +78,18 @@ def test_a_study_of_a_chosen_product(raw, report, tmp_path):
     assert_rows(summary.select(summary.columns[:6]), [("B", "negative", 3.0, 4.0, 6, 7)])
 
 
+def test_the_chosen_splitter_is_used_by_every_stage(raw, report, tmp_path):
+    summary = report("study", raw, tmp_path / "work", "A", "--abbreviations", "album.,mix.")
+    sizes = summary.select("sentiment", "n_curated", "n_sentences", "n_tokenized")
+    assert_rows(sizes, [("positive", 4, 2, 2), ("negative", 4, 2, 1)])
+    assert_rows(summary.select("center_sentence"), [("Great album. Love it.",), ("Awful!",)])
+
+
+def test_a_trained_splitter_can_be_used_for_curation(raw, report, tmp_path):
+    report("train-splitter", raw, tmp_path / "model")
+    assert report("curate", raw, tmp_path / "out", "--boundary-model", tmp_path / "model").count()
+
+
 def test_loading_ingesting_and_querying(raw, report, tmp_path):
     assert_rows(report("load", raw, tmp_path / "tables"), [("customer_id", 1), ("loaded", 10)])
     assert_rows(report("ingest", raw, tmp_path / "stream"), [("export.tsv", 11)])

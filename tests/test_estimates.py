@@ -23,7 +23,7 @@ def many_keys(spark):
 
 
 def test_profile_of_small_tables(spark, any_dir):
-    exact = {metric: value for metric, _, _, value in tuples(run_sql(any_dir, streams_sql.REVIEW_PROFILE))}
+    exact = {row[0]: row[3] for row in tuples(run_sql(any_dir, streams_sql.REVIEW_PROFILE))}
     (row,) = activity.approx_profile(spark, any_dir).collect()
     assert row.n_reviews == exact["reviews"]
     assert row[1:3] == pytest.approx((exact["customers"], exact["products"]), rel=0.03)
@@ -36,7 +36,8 @@ def test_profile_from_a_draw_of_the_entities(many_keys):
     assert row.n_customers == pytest.approx(397_895, rel=0.03)
     assert row.n_products == pytest.approx(len(counts), rel=0.03)
     assert row.median_per_customer == 1
-    assert max(np.mean(counts < row.median_per_product), np.mean(counts > row.median_per_product)) <= 0.51
+    assert np.mean(counts < row.median_per_product) <= 0.51
+    assert np.mean(counts > row.median_per_product) <= 0.51
 
 
 def _assert_frequent(result, counts):
@@ -99,7 +100,8 @@ def test_distance_quantiles_of_a_class_larger_than_its_draw(spark):
     rng = np.random.default_rng(0)
     points = rng.standard_normal((3, 8))[np.sort(rng.integers(3, size=5000))]
     points += 0.3 * rng.standard_normal(points.shape)
-    rows = frame(spark, [(0, *p) for p in enumerate(points.tolist())], "g int, id int, vector array<double>")
+    rows = frame(spark, enumerate(points.tolist()), "id int, vector array<double>")
+    rows = rows.withColumn("g", F.lit("only"))
     (row,) = distance_quantiles(rows, ["g"], "id", 8, vectors_per_estimate=1500).collect()
     assert row.n_usable == 5000
     _assert_quantiles(row[2:], points / np.linalg.norm(points, axis=1, keepdims=True), 0.03)

@@ -17,7 +17,8 @@ HEADER = "customer_id\treview_id\tproduct_id\tstar_rating\treview_body"
 
 
 def test_each_raw_file_is_read_by_its_own_header(spark, tmp_path):
-    lines = [HEADER, '1\tR1\t0123\t 4 \t"Open. Quote.', " \t", HEADER, "guest\tNone\tP\t5.0\t", "+2"]
+    lines = [HEADER, '1\tR1\t0123\t 4 \t"Open. Quote.', " \t"]
+    lines += [HEADER, "guest\tNone\tP\t5.0\t", "+2"]
     (tmp_path / "a.tsv").write_text("\r\n".join(lines))
     reordered = "review_body\tmarket\tcustomer_id\nBack\\slash\tUS\t99999999999999999999\tsurplus\n"
     (tmp_path / "b.tsv.gz").write_bytes(gzip.compress(reordered.encode()))

@@ -37,7 +37,9 @@ def encoder(spark, awkward_dir):
     return CountingEncoder(pretrained_encoder(spark, awkward_dir))
 
 
-def test_a_study_resumes_at_the_first_unfinished_stage(spark, awkward_dir, encoder, tmp_path, monkeypatch):
+def test_a_study_resumes_at_the_first_unfinished_stage(
+    spark, awkward_dir, encoder, tmp_path, monkeypatch
+):
     raw = table_path(awkward_dir, "review_lines")
     for name in ("profile_files", "curate_files"):
         monkeypatch.setattr(stages, name, Mock(wraps=getattr(stages, name)))

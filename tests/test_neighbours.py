@@ -60,7 +60,8 @@ def _check_similar_products(spark, data_dir):
     for (product, _), units in stored_units(data_dir).items():
         sums[product] += sum(units.values())
     units = {p: s / np.linalg.norm(s) for p, s in sums.items() if p is not None and s.any()}
-    assert _share_right(vectors.approx_similar_products(spark, data_dir).collect(), units, 5) >= 0.95
+    rows = vectors.approx_similar_products(spark, data_dir).collect()
+    assert _share_right(rows, units, 5) >= 0.95
 
 
 @pytest.mark.parametrize("check", [_check_sentence_neighbours, _check_similar_products])
@@ -73,6 +74,8 @@ def test_on_awkward_data(spark, awkward_dir, either_scale, check):
     check(spark, awkward_dir)
 
 
-@pytest.mark.parametrize("plan", [vectors.approx_sentence_neighbours, vectors.approx_similar_products])
+@pytest.mark.parametrize(
+    "plan", [vectors.approx_sentence_neighbours, vectors.approx_similar_products]
+)
 def test_on_empty_tables(spark, empty_dir, plan):
     assert_rows(plan(spark, empty_dir), [])

@@ -1,5 +1,7 @@
 """Every plan with an exact result, against the DuckDB statement of that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linernotes.plans import (
@@ -18,7 +20,7 @@ from linernotes.plans import (
     vectors,
     vectors_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import LARGE_SCALE, assert_matches_sql, configured
 
 
 def study_fixed_figures(spark, data_dir):
@@ -85,16 +87,29 @@ STATEMENTS = {
     streams.stream_distance_to_center: streams_sql.DISTANCES_TO_CENTER,
 }
 
-pytestmark = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "large_scale": ("awkward_dir", LARGE_SCALE),
+    "empty": ("empty_dir", {}),
+}
 
 
-def test_on_sample_data(spark, sample_dir, plan):
-    assert_matches_sql(plan(spark, sample_dir), sample_dir, STATEMENTS[plan])
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark):
+    """The outcome for each selected plan. They run side by side, as one leaves most cores idle."""
+    folder, settings = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    tests = (test for test in request.session.items if test.module is request.module)
+    plans = dict.fromkeys(test.callspec.params["plan"] for test in tests)
 
+    def compare(plan):
+        assert_matches_sql(plan(spark, data_dir), data_dir, STATEMENTS[plan])
 
-def test_on_awkward_data(spark, awkward_dir, either_scale, plan):
-    assert_matches_sql(plan(spark, awkward_dir), awkward_dir, STATEMENTS[plan])
+    with configured(spark, settings), ThreadPoolExecutor(max_workers=5) as pool:
+        return {plan: pool.submit(compare, plan) for plan in plans}
 
 
-def test_on_empty_tables(spark, empty_dir, plan):
-    assert_matches_sql(plan(spark, empty_dir), empty_dir, STATEMENTS[plan])
+@pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+def test_plan_matches_its_statement(comparisons, plan):
+    comparisons[plan].result()

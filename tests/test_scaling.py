@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linernotes.operators.materialize import cached
-from linernotes.operators.ranking import first_per_group, number_per_group, top_per_group
 from linernotes.operators.similarity import with_centrality
-from linernotes.operators.skew import Lookup, ShardLayout
 from linernotes.operators.vector_groups import VectorGroups
 from linernotes.plans import activity, text, vectors
+from linernotes.scaling.materialize import cached
+from linernotes.scaling.ranking import first_per_group, number_per_group, top_per_group
+from linernotes.scaling.skew import Lookup, ShardLayout
 from linernotes.settings import BROADCAST_BYTES
 from tests.support import assert_rows, configured, frame, physical_plan
 
@@ -45,11 +45,13 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_join(spark, skewed, how)
     assert "Broadcast" not in physical_plan(joined)
     assert _heaviest_task_over_mean(joined) < 2
     expected = rows.join(per_key, "key", how)
-    assert_rows(joined.groupBy(joined.columns).count(), expected.groupBy(joined.columns).count().collect())
+    columns = joined.columns
+    assert_rows(joined.groupBy(columns).count(), expected.groupBy(columns).count().collect())
 
 
 def test_a_lookup_is_measured_by_its_values(spark):
-    wide = frame(spark, [("k", ["x" * 5000] * 2, [0.5] * 1000)], "k string, a array<string>, v array<double>")
+    row = ("k", ["x" * 5000] * 2, [0.5] * 1000)
+    wide = frame(spark, [row], "key string, texts array<string>, vector array<double>")
     assert 18_000 < Lookup.of_stored(wide).n_bytes < 19_000
 
 
@@ -63,7 +65,8 @@ def test_numbering_by_ranges_equals_one_window(skewed):
 
 
 def test_the_first_of_a_group_puts_null_last(spark):
-    rows = frame(spark, [(1, None, 1), (1, "b", None), (1, "b", 2), (2, None, 3)], "k int, a string, b int")
+    values = [(1, None, 1), (1, "b", None), (1, "b", 2), (2, None, 3)]
+    rows = frame(spark, values, "k int, a string, b int")
     assert_rows(first_per_group(rows, ["k"], ["a", "b"]), [(1, "b", 2), (2, None, 3)])
 
 

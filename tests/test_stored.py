@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from linernotes.sources import folders
+from linernotes import folders
 from linernotes.sources.stored import StoredTable
 from tests.support import Stop, assert_rows, frame, stop_at_commit
 

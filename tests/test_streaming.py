@@ -49,14 +49,21 @@ def _replay_with_a_crash(job, table, landing, failing_table):
         (RunningCuration, (Thresholds(2, 4),), "reviews", "held", sql.curated("reviews", "2", "4")),
         (CurrentReviews, (), "review_feed", "reviews", streams_sql.CURRENT_REVIEWS),
         (DailySentiment, (), "review_feed", "days", streams_sql.DAILY_SENTIMENT),
-        (RunningClassDistance, (512,), "sentence_vectors", "classes", vectors_sql.CLASS_AVERAGE_DISTANCES),
+        (
+            RunningClassDistance,
+            (512,),
+            "sentence_vectors",
+            "classes",
+            vectors_sql.CLASS_AVERAGE_DISTANCES,
+        ),
     ],
     ids=["profile", "curation", "strict_curation", "current", "daily", "class_distance"],
 )
 def test_result_equals_the_batch_answer(
     spark, awkward_dir, tmp_path, job, arguments, table, failing_table, statement
 ):
-    result = _replay_with_a_crash(job(spark, str(tmp_path / "job"), *arguments), table, tmp_path, failing_table)
+    started = job(spark, str(tmp_path / "job"), *arguments)
+    result = _replay_with_a_crash(started, table, tmp_path, failing_table)
     assert_matches_sql(result, awkward_dir, statement)
 
 

@@ -6,8 +6,9 @@ from datetime import date
 import numpy as np
 import pytest
 
-from linernotes.operators.boundaries import BoundaryModel
-from linernotes.operators.classifier import classify_unclassed
+from linernotes.models.boundaries import BoundaryModel
+from linernotes.models.classifier import classify_unclassed
+from linernotes.operators.sentences import explode_sentences
 from linernotes.plans import inputs_sql as sql
 from linernotes.plans import learned, text
 from linernotes.sources.tables import read_table
@@ -21,7 +22,8 @@ def test_the_right_reviews_are_scored(spark, any_dir):
                if(coalesce(star_rating, 3) = 3, 'unclassed', 'holdout') AS role
         FROM (SELECT *, {sql.CLEAN_BODY} AS sentence FROM reviews)
         WHERE len({sql.TOKENS}) > 0 AND (
-            role = 'unclassed' OR year(review_date) = (SELECT max(year(review_date)) FROM reviews))"""
+            role = 'unclassed'
+            OR year(review_date) = (SELECT max(year(review_date)) FROM reviews))"""
     assert_matches_sql(scored.drop("p_positive"), any_dir, statement)
     assert all(0 <= row.p_positive <= 1 for row in scored.collect())
 
@@ -40,7 +42,8 @@ def test_holdout_ratings_do_not_reach_training(spark, either_scale):
     old, new = date(2022, 5, 1), date(2023, 5, 1)
     rows = [(5, "good", old), (1, "bad", None), (3, "good", old), (3, "unseen", new)]
     rows += [(1, "good unseen", new)] * 50
-    scored, _ = classify_unclassed(frame(spark, rows, "star_rating int, review_body string, review_date date"))
+    reviews = frame(spark, rows, "star_rating int, review_body string, review_date date")
+    scored, _ = classify_unclassed(reviews)
     assert_rows(scored.where("star_rating = 3").select("p_positive"), [(2 / 3,), (0.5,)])
 
 
@@ -58,7 +61,9 @@ def _made_up_sentences(rng, count):
         "Is the {0} on vol. 2 any good?",
     ]
     return [
-        rng.choice(templates).format(*rng.sample(nouns, 2), rng.choice(["Vel", "Kobra"]), rng.choice("JKL"))
+        rng.choice(templates).format(
+            *rng.sample(nouns, 2), rng.choice(["Vel", "Kobra"]), rng.choice("JKL")
+        )
         for _ in range(count)
     ]
 
@@ -74,13 +79,14 @@ def test_the_splitter_recovers_held_out_sentences(spark, tmp_path):
     model = BoundaryModel.load(spark, str(tmp_path / "model"))
     assert {"dr", "e.g", "etc", "vol"} <= set(model.abbreviations)
     expected = [(n, pos, s) for n, review in enumerate(held_out) for pos, s in enumerate(review, 1)]
-    assert_rows(model.split(bodies(held_out)), expected)
+    assert_rows(explode_sentences(bodies(held_out), model), expected)
 
 
 def test_the_splitter_keeps_all_text(spark, any_dir):
     sentences = text.split_sentences_trained_model(spark, any_dir)
     statement = f"""
         SELECT review_id, sum(length(body) + 1)::BIGINT, count(*)
-        FROM (SELECT review_id, {sql.CLEAN_BODY} AS body FROM reviews) WHERE body <> '' GROUP BY ALL"""
-    lengths = sentences.selectExpr("review_id", "length(sentence) + 1 AS n", "int(sentence_pos = 1) AS first")
+        FROM (SELECT review_id, {sql.CLEAN_BODY} AS body FROM reviews)
+        WHERE body <> '' GROUP BY review_id"""
+    lengths = sentences.selectExpr("review_id", "length(sentence) + 1 n", "int(sentence_pos = 1) f")
     assert_rows(lengths.groupBy("review_id").sum(), tuples(run_sql(any_dir, statement)))

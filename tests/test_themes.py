@@ -5,14 +5,15 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from linernotes.operators.clustering import cluster
+from linernotes.models.clustering import cluster
 from linernotes.plans import vectors, vectors_sql
 from tests.support import assert_rows, frame, run_sql, stored_units, tuples
 
 
 def _brute_force_themes(data_dir):
     picks = defaultdict(list)
-    for product, sentiment, _, key, *_ in sorted(tuples(run_sql(data_dir, vectors_sql.DIVERSE_PICKS))):
+    picked = tuples(run_sql(data_dir, vectors_sql.DIVERSE_PICKS))
+    for product, sentiment, _, key, *_ in sorted(picked):
         picks[product, sentiment].append(key)
     for group, units in stored_units(data_dir).items():
         if None in group:
@@ -43,7 +44,8 @@ def test_class_themes_on_awkward_data(spark, awkward_dir, either_scale):
 def _assert_settled(result, units, n_themes):
     rows = result.collect()
     assert sorted(row[0] for row in rows) == sorted(units)
-    matrix, theme = np.array([units[row[0]] for row in rows]), np.array([row[1] for row in rows]) - 1
+    matrix = np.array([units[row[0]] for row in rows])
+    theme = np.array([row.theme_no - 1 for row in rows])
     assert set(theme) == set(range(n_themes))
     directions = np.array([matrix[theme == number].sum(axis=0) for number in range(n_themes)])
     distances = 1 - matrix @ directions.T / np.linalg.norm(directions, axis=1)

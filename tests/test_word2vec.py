@@ -8,11 +8,11 @@ import pytest
 from pyspark.ml.feature import Word2Vec
 from pyspark.sql import functions as F
 
-from linernotes.functions.skip_gram import SkipGram, context_pairs, huffman_paths, train
 from linernotes.jobs.shared_models import WORD_VECTOR_SCHEMA, shared_model_report
+from linernotes.kernels.skip_gram import SkipGram, context_pairs, huffman_paths, train
+from linernotes.models.word2vec import WordModels, class_distances, save_for_training
 from linernotes.operators.classes import in_classes
 from linernotes.operators.sentences import training_sentences
-from linernotes.operators.word2vec import WordModels, class_distances, save_for_training
 from linernotes.plans import inputs_sql as sql
 from linernotes.plans import learned, study
 from linernotes.sources.stored import StoredTable
@@ -24,7 +24,8 @@ REQUESTED = sql.classed("(SELECT * FROM reviews SEMI JOIN product_requests USING
 
 
 def _tokens_by_class(data_dir, reviews):
-    statement = f"SELECT {sql.CLASS}, list(tokens) FROM {sql.training_sentences(reviews)} GROUP BY ALL"
+    sentences = sql.training_sentences(reviews)
+    statement = f"SELECT {sql.CLASS}, list(tokens) FROM {sentences} GROUP BY ALL"
     return {row[:2]: row[2] for row in tuples(run_sql(data_dir, statement))}
 
 
@@ -53,16 +54,18 @@ def test_frequent_words_get_the_short_paths():
 
 @pytest.mark.parametrize(("n_words", "length"), [(1, 1), (1, 5), (2, 2), (3, 3), (4, 50)])
 def test_repetitive_text_does_not_diverge(n_words, length):
-    positions, start = np.arange(100_000), np.random.default_rng(0).uniform(-0.05, 0.05, (n_words, 10))
+    positions = np.arange(100_000)
+    start = np.random.default_rng(0).uniform(-0.05, 0.05, (n_words, 10))
     assert abs(train(start, positions % n_words, positions // length, SkipGram())).max() < 20
 
 
 @pytest.mark.parametrize("shard_characters", [10**9, 60_000])
 def test_words_of_one_topic_end_up_nearest(spark, shard_characters):
     rng = random.Random(0)
-    texts = [" ".join(f"{'abcd'[n % 4]}{rng.randrange(12)}" for _ in range(8)) for n in range(10_000)]
+    texts = [" ".join(f"{topic}{rng.randrange(12)}" for _ in range(8)) for topic in "abcd" * 2500]
     rows = [(str(n), 1, text) for n, text in enumerate(texts)]
-    sentences = save_for_training(frame(spark, rows, "review_id string, sentence_pos int, normalized string"))
+    schema = "review_id string, sentence_pos int, normalized string"
+    sentences = save_for_training(frame(spark, rows, schema))
     words = WordModels.fit(sentences, shard_characters=shard_characters).similar_words().collect()
     assert {row.word: row.n_uses for row in words} == Counter(" ".join(texts).split())
     assert all(other[0] == row.word[0] for row in words for other in row.neighbours)
@@ -73,9 +76,11 @@ def test_the_average_distance_is_close_to_that_under_mllib(spark, sample_dir):
     negative = sentences.where("sentiment = 'negative'").withColumn(
         "tokens", F.array_remove(F.split("normalized", " "), "")
     )
-    model = Word2Vec(vectorSize=10, minCount=0, seed=1, inputCol="tokens", outputCol="v").fit(negative)
+    trainer = Word2Vec(vectorSize=10, minCount=0, seed=1, inputCol="tokens", outputCol="v")
+    model = trainer.fit(negative)
     theirs = _average_distance([row.v for row in model.transform(negative).select("v").collect()])
-    assert class_distances(negative, ["sentiment"]).first().avg_distance == pytest.approx(theirs, abs=0.1)
+    ours = class_distances(negative, ["sentiment"]).first().avg_distance
+    assert ours == pytest.approx(theirs, abs=0.1)
 
 
 def test_sentence_vectors_are_means_of_the_fitted_words(spark, any_dir):
@@ -154,10 +159,12 @@ def test_no_shared_model_without_sentences(spark, empty_dir):
 def test_similar_words_are_the_nearest_returned_vectors(spark, any_dir):
     rows = learned.word2vec_similar_words(spark, any_dir).collect()
     statement = f"""
-        SELECT word, count(*) FROM (SELECT unnest({sql.TOKENS}) AS word FROM {sql.sentences("reviews")})
+        SELECT word, count(*)
+        FROM (SELECT unnest({sql.TOKENS}) AS word FROM {sql.sentences("reviews")})
         GROUP BY word HAVING count(*) >= 5"""
     assert sorted(row[:2] for row in rows) == sorted(tuples(run_sql(any_dir, statement)))
     position = {row.word: n for n, row in enumerate(rows)}
     for row, distances in zip(rows, _distances(np.reshape([row.vector for row in rows], (-1, 10)))):
         assert np.allclose(row.distances, np.sort(distances)[1:6], atol=1e-8)
-        assert np.allclose(row.distances, distances[[position[w] for w in row.neighbours]], atol=1e-8)
+        listed = [position[word] for word in row.neighbours]
+        assert np.allclose(row.distances, distances[listed], atol=1e-8)
