@@ -12,8 +12,12 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line cut at every tab. Quotes and backslashes are ordinary characters."""
-    return F.split(line, "\t")
+    """The line cut at every tab. Quotes and backslashes are ordinary characters.
+
+    This is a generator of a single row. The optimizer copies an ordinary expression into every
+    later filter on a field, which would cut each line a dozen times.
+    """
+    return F.explode(F.array(F.split(line, "\t")))
 
 
 def typed(field: Column, kind: str) -> Column:

@@ -27,7 +27,7 @@ def load_with_quarantine(
 
     Replaces the tables ``loaded`` and ``quarantine`` under ``folder``, and returns them.
     """
-    judged = with_line_status(parse_raw_lines(read_headed_lines(spark, input_path)))
+    judged = with_line_status(parse_raw_lines(read_headed_lines(spark, input_path, numbered=True)))
     loaded = StoredTable(spark, f"{folder}/loaded", _LOADED_SCHEMA)
     quarantine = StoredTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
     loaded.replace(judged.where(F.col("status") == LOADED))

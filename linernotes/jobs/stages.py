@@ -11,12 +11,12 @@ from linernotes.models.word2vec import class_distances
 from linernotes.operators.activity import Activity, Thresholds
 from linernotes.operators.classes import product_classes
 from linernotes.operators.curation import curate, longest_reviews
-from linernotes.operators.encoders import SentenceEncoder, encoded_classes
+from linernotes.operators.encoders import SentenceEncoder, class_sentences, encode_in_place
 from linernotes.operators.profile import profile
 from linernotes.operators.sentences import training_sentences
 from linernotes.operators.similarity import center_report
 from linernotes.schema import CLASS_KEYS
-from linernotes.sources.curated_tsv import read_curated_reviews, write_curated_reviews
+from linernotes.sources.curated_tsv import NULL_TEXT, read_curated_reviews, write_curated_reviews
 from linernotes.sources.raw_tsv import read_raw_reviews
 
 
@@ -41,7 +41,10 @@ def curate_files(
         raise FileExistsError(f"The output folder already exists: {output_path}")
     curated = curate(read_raw_reviews(spark, input_path), thresholds, splitter=splitter)
     write_curated_reviews(curated, output_path, single_file)
-    return longest_reviews(curated, splitter=splitter)
+    # Reading the output is cheaper than curating again. No kept review lacks a product, so one
+    # that reads back without it has an id spelled like null.
+    written = read_curated_reviews(spark, output_path).fillna({"product_id": NULL_TEXT})
+    return longest_reviews(written, splitter=splitter)
 
 
 def encoder_similarity(
@@ -53,7 +56,7 @@ def encoder_similarity(
 ) -> DataFrame:
     """Stage 3: from curated files, each class's average distance, centre and its neighbours."""
     reviews = product_classes(read_curated_reviews(spark, input_path), product_id)
-    return center_report(encoded_classes(reviews, encoder, splitter=splitter))
+    return center_report(encode_in_place(class_sentences(reviews, splitter), encoder))
 
 
 def word2vec_similarity(

@@ -4,47 +4,57 @@ It needs the optional ``onnxruntime`` and ``tokenizers`` packages there.
 """
 
 from collections.abc import Callable
-from pathlib import PurePosixPath
 
 import numpy as np
-from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from linernotes.operators.encoders import ModelEncoder
 
 MODEL_FILE, TOKENIZER_FILE = "model.onnx", "tokenizer.json"
 
+_MAX_FILE_BYTES = 512 * 1024 * 1024
 _WINDOWS_PER_CALL = 64
 
 
 def onnx_encoder(
     spark: SparkSession, folder: str, dimensions: int = 512, max_tokens: int = 256
 ) -> ModelEncoder:
-    """The encoder in a shared folder that holds ``model.onnx`` and ``tokenizer.json``.
+    """The encoder in a folder that holds ``model.onnx`` and ``tokenizer.json``.
 
     The model takes ``input_ids`` and ``attention_mask``, and may take ``token_type_ids``. Its first
     output has a vector per text, or one per token, which are then averaged. A sentence of more than
     ``max_tokens`` is encoded in consecutive windows that are averaged too, so none of it is lost.
     """
-    spark.sparkContext.addFile(folder, recursive=True)
-    name = PurePosixPath(folder).name
-    return ModelEncoder(lambda: _load(SparkFiles.get(name), dimensions, max_tokens), dimensions)
+    files = (_read(spark, f"{folder}/{name}") for name in (MODEL_FILE, TOKENIZER_FILE))
+    shared = spark.sparkContext.broadcast(tuple(files))
+    return ModelEncoder(lambda: load_model(*shared.value, dimensions, max_tokens), dimensions)
 
 
-def _load(folder: str, dimensions: int, max_tokens: int) -> Callable[[list[str]], np.ndarray]:
+def _read(spark: SparkSession, path: str) -> bytes:
+    file = spark.read.format("binaryFile").load(path)
+    found = file.where(file["length"] <= _MAX_FILE_BYTES).select("content").first()
+    if found is None:
+        raise ValueError(f"{path} is empty or too large to broadcast; load it in a ModelEncoder.")
+    return bytes(found.content)
+
+
+def load_model(
+    network: bytes, tokenizer_json: bytes, dimensions: int, max_tokens: int
+) -> Callable[[list[str]], np.ndarray]:
+    """A function from raw sentences to their vectors, for one task."""
     try:
         import onnxruntime
         from tokenizers import Tokenizer
     except ImportError as error:
         raise ImportError("The neural encoder needs onnxruntime and tokenizers.") from error
 
-    tokenizer = Tokenizer.from_file(f"{folder}/{TOKENIZER_FILE}")
+    tokenizer = Tokenizer.from_buffer(tokenizer_json)
     tokenizer.no_padding()
     tokenizer.no_truncation()
     room = max_tokens - tokenizer.num_special_tokens_to_add(is_pair=False)
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(f"{folder}/{MODEL_FILE}", options)
+    session = onnxruntime.InferenceSession(network, options)
 
     def encode(sentences: list[str]) -> np.ndarray:
         windows = []

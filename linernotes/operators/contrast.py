@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.ratings import NEGATIVE, POSITIVE, is_valid_rating
 from linernotes.functions.vectors import dot, rounded, vector_sum
-from linernotes.operators.encoders import SentenceEncoder, class_layout, class_sentences
+from linernotes.operators.encoders import (
+    SentenceEncoder,
+    class_layout,
+    class_sentences,
+    encode_in_place,
+)
 from linernotes.operators.similarity import average_distance, centers
 from linernotes.operators.vector_groups import VectorGroups, group_sums, with_unit
 from linernotes.scaling.materialize import cached, checkpointed
-from linernotes.schema import CLASS_KEYS, SENTENCE_IDS, STAR_RATINGS
+from linernotes.schema import CLASS_KEYS, STAR_RATINGS
 
 
 def _summary() -> Column:
@@ -138,8 +143,7 @@ def compare_encoders(reviews: DataFrame, encoders: Mapping[str, SentenceEncoder]
         sizes = sentences.groupBy(*CLASS_KEYS).agg(F.count("*").alias("n_sentences"))
         compared = checkpointed(sizes.where(F.col("n_sentences") >= 2))
         for name, encoder in encoders.items():
-            units = encoder.encode(sentences)
-            classes = VectorGroups.of_units(units, layout, SENTENCE_IDS, encoder.dimensions)
+            classes = encode_in_place(sentences, encoder).arranged(layout)
             found = centers(classes).drop("n_sentences")
             compared = compared.join(found, list(CLASS_KEYS), "left").select(
                 *compared.columns,

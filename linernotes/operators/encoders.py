@@ -137,14 +137,15 @@ def class_sentences(reviews: DataFrame, splitter: Splitter = STANDARD) -> DataFr
     return explode_sentences(bodies, splitter)
 
 
+def encode_in_place(sentences: DataFrame, encoder: SentenceEncoder) -> VectorGroups:
+    """The vectors of ``class_sentences``, left where they are made. This suits a few classes."""
+    units = encoder.encode(sentences).select(*sentences.columns, "unit")
+    return VectorGroups(units, CLASS_KEYS, SENTENCE_IDS, encoder.dimensions)
+
+
 def encoded_classes(
-    reviews: DataFrame,
-    encoder: SentenceEncoder,
-    layout: ShardLayout | None = None,
-    splitter: Splitter = STANDARD,
+    reviews: DataFrame, encoder: SentenceEncoder, layout: ShardLayout | None = None
 ) -> VectorGroups:
-    """The sentence vectors of every class among the reviews."""
+    """The sentence vectors of every class among the reviews, however many there are."""
     layout = layout or class_layout(reviews, encoder.dimensions)
-    sentences = class_sentences(reviews, splitter)
-    units = encoder.encode(sentences).select(*sentences.columns, "unit")
-    return VectorGroups.of_units(units, layout, SENTENCE_IDS, encoder.dimensions)
+    return encode_in_place(class_sentences(reviews), encoder).arranged(layout)

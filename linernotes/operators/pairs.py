@@ -1,13 +1,13 @@
 """Distances of individual pairs, for when their sum is not enough."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.functions.keys import uniform_hash
 from linernotes.functions.vectors import is_finite, is_usable
 from linernotes.kernels.arrow import rounded_distances, to_matrix, to_unit_matrix, unit_rows
 from linernotes.scaling.blocks import apply_to_blocks
@@ -19,9 +19,11 @@ DISTANCE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # The side of a square of the distance matrix that one call computes.
 TILE_SIDE = 256
 
-# A quantile over the pairs of this many random vectors has a rank error of at most 1.1%, as a
-# standard error, whatever the shape of the group.
-_VECTORS_PER_ESTIMATE = 4096
+# A band passes on this many evenly spaced distances, among them all its percentiles.
+_POINTS_PER_BAND = 500
+
+# Distances are merged at this precision, so a group's histogram has a bounded number of rows.
+_HISTOGRAM_DECIMALS = 6
 
 
 def distance_matrix(
@@ -35,26 +37,31 @@ def distance_matrix(
     The result is quadratic by nature, so this is meant for groups that someone asked to inspect;
     no other operator builds on it. Every matrix is cut into tiles that are computed independently.
     """
-    n_bands = F.ceil(F.count_distinct(id_column) / tile).cast("int").alias("n_bands")
-    large = Lookup.of(vectors.groupBy(*keys).agg(n_bands).where(F.col("n_bands") > 1))
     points = vectors.dropDuplicates([id_column]).select(
         *keys,
         F.col(id_column).alias("id"),
         F.when(is_finite("vector", dimensions), F.col("vector")).alias("vector"),
     )
-    banded = large.join_onto(points, keys, "left").fillna({"n_bands": 1})
     tiled = (
-        banded.withColumn("band", F.pmod(F.xxhash64("id"), "n_bands"))
+        _in_bands(points, keys, tile)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
         .withColumns({"low": F.least("band", "partner"), "high": F.greatest("band", "partner")})
     )
     id_type = points.schema["id"].dataType.simpleString()
     return apply_to_blocks(
         tiled,
-        [*keys, "low", "high"],
-        lambda block: _mirrored_tiles(block, dimensions),
+        [*keys, "low"],
+        partial(_mirrored_tiles, dimensions=dimensions),
         f"key_a {id_type}, key_b {id_type}, cosine_distance double, unit_distance double",
-    ).drop("low", "high")
+        part="high",
+    ).drop("low")
+
+
+def _in_bands(points: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Add each group's ``n_bands`` of about ``size`` rows, and a ``band`` by the hash of ``id``."""
+    sizes = points.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("n_bands"))
+    sized = Lookup.of(sizes.where(F.col("n_bands") > 1)).join_onto(points, keys, "left")
+    return sized.fillna({"n_bands": 1}).withColumn("band", F.pmod(F.xxhash64("id"), "n_bands"))
 
 
 def _mirrored_tiles(block: pa.Table, dimensions: int) -> pa.Table:
@@ -83,27 +90,47 @@ def distance_quantiles(
     id_column: str,
     dimensions: int,
     quantiles: Mapping[str, float] = DISTANCE_QUANTILES,
-    vectors_per_estimate: int = _VECTORS_PER_ESTIMATE,
+    band_size: int = TILE_SIDE,
 ) -> DataFrame:
     """Per group with two usable vectors: their exact number, and quantiles of their pair distances.
 
-    The quantiles are exact for groups that fit one tile. For larger ones they are estimated from
-    random pairs, at a cost that does not grow with the group. Repeated ids count once.
+    A group is dealt at random into bands, and the pairs inside the bands stand for all of its
+    pairs. So every vector takes part, at linear cost. Repeated ids count once.
     """
     usable = vectors.where(is_usable("vector", dimensions)).dropDuplicates([id_column])
-    points = checkpointed(usable.select(*keys, uniform_hash(id_column).alias("draw"), "vector"))
-    sizes = points.groupBy(*keys).agg(F.count("*").alias("n_usable")).where(F.col("n_usable") >= 2)
-    drawn = Lookup.of(sizes).join_onto(points, keys).where(
-        F.col("draw") <= vectors_per_estimate / F.col("n_usable")
+    points = checkpointed(usable.select(*keys, F.col(id_column).alias("id"), "vector"))
+    summaries = apply_to_blocks(
+        _in_bands(points, keys, band_size),
+        keys,
+        partial(_summarize_band, dimensions=dimensions),
+        "distance double, n_pairs bigint, n_vectors bigint",
+        part="band",
+    )
+    histogram = summaries.groupBy(*keys, "distance").agg(
+        F.sum("n_pairs").alias("n_pairs"), F.sum("n_vectors").alias("n_vectors")
+    )
+    group = Window.partitionBy(*keys)
+    pairs_so_far = F.sum("n_pairs").over(group.orderBy("distance"))
+    ranked = histogram.withColumn("share", F.try_divide(pairs_so_far, F.sum("n_pairs").over(group)))
+    estimates = (
+        F.min(F.when(F.col("share") >= share, F.col("distance"))).alias(name)
+        for name, share in quantiles.items()
     )
-    shares = list(quantiles.values())
+    per_group = ranked.groupBy(*keys).agg(F.sum("n_vectors").alias("n_usable"), *estimates)
+    return per_group.where(F.col("n_usable") >= 2)
 
-    def estimate(block: pa.Table) -> pa.Table:
-        units = to_unit_matrix(block.sort_by("draw")["vector"], dimensions)
-        bands = np.array_split(units, -(-len(units) // TILE_SIDE))
-        distances = [rounded_distances(band, band)[np.triu_indices(len(band), 1)] for band in bands]
-        values = np.quantile(np.concatenate(distances), shares, method="inverted_cdf")
-        return pa.table(dict(zip(quantiles, values[:, None])))
 
-    schema = ", ".join(f"{name} double" for name in quantiles)
-    return apply_to_blocks(drawn, [*keys, "n_usable"], estimate, schema)
+def _summarize_band(band: pa.Table, dimensions: int) -> pa.Table:
+    """A row that counts the vectors, then the end and length of each run of sorted distances."""
+    units = to_unit_matrix(band["vector"], dimensions)
+    distances = np.sort(rounded_distances(units, units)[np.triu_indices(len(units), 1)])
+    steps = np.arange(_POINTS_PER_BAND + 1) * len(distances)
+    edges = np.unique(np.ceil(steps / _POINTS_PER_BAND).astype(np.int64))
+    ends = distances[edges[1:] - 1].round(_HISTOGRAM_DECIMALS)
+    return pa.table(
+        {
+            "distance": np.r_[0, ends],
+            "n_pairs": np.diff(edges, prepend=0),
+            "n_vectors": np.where(edges == 0, len(units), 0),
+        }
+    )

@@ -1,63 +1,44 @@
-"""Estimates that avoid the shuffle of every key which their exact counterparts need."""
+"""Estimates from hashes and mergeable sketches, for when the exact figures cost too much."""
 
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.keys import uniform_hash
 from linernotes.functions.text import sentence_count
-from linernotes.operators.activity import median_count
+from linernotes.operators.activity import entity_counts, median_count
 from linernotes.scaling.skew import spread
 from linernotes.schema import ENTITY_KEYS
 
 LENGTH_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# 2**14 HyperLogLog registers give a standard error below 1%.
-_HLL_LOG_REGISTERS = 14
-
-# The median of this many random entities is within 0.2% of the middle rank, as a standard error.
-_ENTITIES_PER_MEDIAN = 100_000
+# A quantile sketch is off by at most this share of the ranks.
+RANK_ERROR = 0.001
 
 # Sketches of the scan's tasks are merged in this many groups before they meet in one.
 _MERGE_FAN_IN = 256
 
 
-def approximate_profile(
-    reviews: DataFrame, entities_per_median: int = _ENTITIES_PER_MEDIAN
-) -> DataFrame:
+def approximate_profile(reviews: DataFrame, share: float = 1.0) -> DataFrame:
     """One row with the exact number of reviews, and estimated distinct counts and median counts.
 
-    Distinct counts come from HyperLogLog. The median is estimated by distinct sampling (Gibbons,
-    2001): entities are drawn by the hash of their id, so each is counted over all of its reviews
-    while only the drawn ones are shuffled. With few enough entities, all are drawn.
+    Entities are told apart by a 64-bit hash, which is cheaper to shuffle than their ids but can
+    merge a few. For a still quicker look, a ``share`` below 1 shuffles only that share of the
+    entities, each with all of its reviews (distinct sampling; Gibbons, 2001).
     """
-    distinct = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(_hash_or_null(key), _HLL_LOG_REGISTERS)).alias(key)
-        for key in ENTITY_KEYS.values()
-    )
-    totals = reviews.agg(F.count("*").alias("n_reviews"), *distinct).first()
-
-    def drawn_counts(entity: str, key: str) -> DataFrame:
-        rate = entities_per_median / max(totals[key], 1)
-        drawn = reviews.where(uniform_hash(key) <= rate).groupBy(key)
-        counts = drawn.agg(F.count("review_id").alias("review_count"))
-        return counts.select(F.lit(entity).alias("entity"), "review_count")
-
-    customers, products = (drawn_counts(entity, key) for entity, key in ENTITY_KEYS.items())
-    return customers.unionByName(products).agg(
-        F.lit(totals.n_reviews).cast("bigint").alias("n_reviews"),
-        *(F.lit(totals[key]).cast("bigint").alias(f"n_{e}s") for e, key in ENTITY_KEYS.items()),
+    hashes = {key: F.when(F.isnotnull(key), F.xxhash64(key)) for key in ENTITY_KEYS.values()}
+    counts = entity_counts(reviews.withColumns(hashes))
+    if share < 1:
+        counts = counts.where(uniform_hash(*hashes) <= share)
+    return counts.agg(
+        F.lit(reviews.count()).cast("bigint").alias("n_reviews"),
+        *((F.count(key) / share).cast("bigint").alias(f"n_{e}s") for e, key in ENTITY_KEYS.items()),
         *(median_count(entity).alias(f"median_per_{entity}") for entity in ENTITY_KEYS),
     )
 
 
-def _hash_or_null(key: str) -> Column:
-    """Hashed first, because the sketch would pass over an empty string."""
-    return F.when(F.col(key).isNotNull(), F.xxhash64(key))
-
-
 def frequent_entities(reviews: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The customers and products that hold at least ``share`` of the reviews, from one scan.
 
@@ -94,7 +75,7 @@ def length_quantiles(
     reviews: DataFrame,
     key: str,
     quantiles: Mapping[str, float] = LENGTH_QUANTILES,
-    rank_error: float = 0.001,
+    rank_error: float = RANK_ERROR,
 ) -> DataFrame:
     """Estimated quantiles of review length in sentences, for each non-null value of ``key``."""
     estimates = F.percentile_approx(

@@ -78,7 +78,7 @@ class ThemeFinder:
         result = apply_to_blocks(small, self.keys, of_block, schema)
         if not large.is_empty:
             rest = large.join_onto(rows, self.keys, "semi")
-            groups = VectorGroups.of(rest, self.keys, ["id"], self.dimensions, distinct=True)
+            groups = VectorGroups.of_distinct(rest, self.keys, ["id"], self.dimensions)
             with groups.cached():
                 result = result.unionByName(of_shards(groups).select(result.columns))
         return result.withColumnRenamed("id", self.id_column)

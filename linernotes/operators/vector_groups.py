@@ -1,4 +1,4 @@
-"""Vectors arranged by group, so that a group can be summed and revisited without a new shuffle."""
+"""Vectors by group, arranged so that a group can be summed and revisited without moving them."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from linernotes.functions.vectors import unit_vector, vector_sum
 from linernotes.operators.classes import in_classes
 from linernotes.scaling.materialize import cached, checkpointed
-from linernotes.scaling.skew import ShardLayout
+from linernotes.scaling.skew import Lookup, ShardLayout
 from linernotes.schema import CLASS_KEYS
+from linernotes.settings import BROADCAST_BYTES
 
 CLASS_SUMS_SCHEMA = (
     "product_id string, sentiment string, "
@@ -21,6 +22,9 @@ CLASS_SUMS_SCHEMA = (
 # About 128 MB of vectors.
 VALUES_PER_TASK = 16_000_000
 
+# Roughly what a row of group values takes beside its vector: keys, counts, perhaps a sentence.
+_GROUP_OVERHEAD_BYTES = 256
+
 
 def with_unit(rows: DataFrame, dimensions: int) -> DataFrame:
     """Replace ``vector`` by ``unit``: the same at length 1, or null if it has no direction."""
@@ -42,7 +46,8 @@ def add_to_sums(
     """The new group sums of just those groups that ``additions`` touch."""
     additions = checkpointed(additions)
     touched = stored.join(additions, list(keys), "semi").select(*additions.columns)
-    return additions.unionByName(touched).groupBy(*keys).agg(
+    parts = additions.unionByName(touched)
+    return parts.groupBy(*keys).agg(
         F.sum("n_sentences").alias("n_sentences"),
         F.sum("n_usable").alias("n_usable"),
         vector_sum("direction", dimensions).alias("direction"),
@@ -51,60 +56,53 @@ def add_to_sums(
 
 @dataclass(frozen=True)
 class VectorGroups:
-    """Rows with a ``unit`` column, partitioned and sorted by group, with large groups in shards.
+    """Rows with a ``unit`` column, in groups by non-null ``keys``.
 
     ``ids`` are the columns that identify a row within its group and break ties between rows.
+
+    Without a ``layout`` the rows lie anywhere and group values are looked up, which suits few
+    groups. With one, the rows are partitioned and sorted by it, large groups in shards, and group
+    values are shuffled to them.
     """
 
     rows: DataFrame
-    layout: ShardLayout
-    ids: tuple[str, ...]
+    keys: Sequence[str]
+    ids: Sequence[str]
     dimensions: int
+    layout: ShardLayout | None = None
 
     @classmethod
     def of(
-        cls,
-        vectors: DataFrame,
-        keys: Sequence[str],
-        ids: Sequence[str],
-        dimensions: int,
-        distinct: bool = False,
+        cls, vectors: DataFrame, keys: Sequence[str], ids: Sequence[str], dimensions: int
     ) -> "VectorGroups":
-        """Arrange any table that has a ``vector`` column and non-null ``keys``.
-
-        With ``distinct``, rows that repeat an id count once. The one shuffle serves both purposes.
-        """
+        """Group any table that has a ``vector`` column. Repeated rows count each time."""
         layout = ShardLayout.measure(vectors, keys, VALUES_PER_TASK // dimensions)
-        if distinct and layout.splits_keys:
-            vectors = _thin_mass_copies(vectors, ids)
-        if distinct:
-            rows = layout.scatter(vectors, F.xxhash64(*ids)).dropDuplicates([*layout.columns, *ids])
-        else:
-            rows = layout.scatter(vectors, F.xxhash64(*ids, F.spark_partition_id()))
-        rows = with_unit(rows.sortWithinPartitions(*layout.columns), dimensions)
-        return cls(rows, layout, tuple(ids), dimensions)
+        return cls(with_unit(vectors, dimensions), keys, ids, dimensions).arranged(layout)
 
     @classmethod
-    def of_units(
-        cls, units: DataFrame, layout: ShardLayout, ids: Sequence[str], dimensions: int
+    def of_distinct(
+        cls, vectors: DataFrame, keys: Sequence[str], ids: Sequence[str], dimensions: int
     ) -> "VectorGroups":
-        """Arrange an encoder's output by a layout that was measured without it."""
-        rows = layout.scatter(units, F.xxhash64(*ids, F.spark_partition_id()))
-        return cls(rows.sortWithinPartitions(*layout.columns), layout, tuple(ids), dimensions)
-
-    @property
-    def keys(self) -> tuple[str, ...]:
-        """The columns that name a group."""
-        return self.layout.keys
+        """Like ``of``, with each id once. One shuffle both drops the copies and lays out groups."""
+        layout = ShardLayout.measure(vectors, keys, VALUES_PER_TASK // dimensions)
+        if layout.splits_keys:
+            vectors = _thin_mass_copies(vectors, ids)
+        distinct = layout.scatter(vectors, F.xxhash64(*ids)).dropDuplicates([*layout.columns, *ids])
+        rows = with_unit(distinct.sortWithinPartitions(*layout.columns), dimensions)
+        return cls(rows, keys, ids, dimensions, layout)
+
+    def arranged(self, layout: ShardLayout) -> "VectorGroups":
+        """These groups in the layout, if they are too many to broadcast a vector for each."""
+        expected_bytes = layout.n_keys * (8 * self.dimensions + _GROUP_OVERHEAD_BYTES)
+        if expected_bytes <= BROADCAST_BYTES.get(self.rows.sparkSession):
+            return self
+        rows = layout.scatter(self.rows, F.xxhash64(*self.ids, F.spark_partition_id()))
+        return replace(self, rows=rows.sortWithinPartitions(*layout.columns), layout=layout)
 
     def with_rows(self, rows: DataFrame) -> "VectorGroups":
-        """The same groups over rows that were derived from these without a shuffle."""
+        """The same groups over rows that were derived from these."""
         return replace(self, rows=rows)
 
-    def usable(self) -> "VectorGroups":
-        """Only the rows that have a direction."""
-        return self.with_rows(self.rows.where(F.col("unit").isNotNull()))
-
     @contextmanager
     def cached(self) -> Iterator["VectorGroups"]:
         """Hold the rows in place for a computation that passes over them several times."""
@@ -115,15 +113,18 @@ class VectorGroups:
         """The ``group_sums`` of every group, or of every subgroup."""
         return group_sums(self.rows, [*self.keys, *subgroup], self.dimensions)
 
-    def join(self, per_group: DataFrame, how: str = "inner") -> DataFrame:
-        """The usable rows with their group's values. Only ``per_group`` is shuffled."""
-        return self.layout.join(self.usable().rows, per_group, how)
+    def join(self, per_group: DataFrame) -> DataFrame:
+        """The rows that have a direction, each with its group's values."""
+        usable = self.rows.where(F.col("unit").isNotNull())
+        if self.layout is None:
+            return Lookup.of(per_group).join_onto(usable, self.keys)
+        return self.layout.join(usable, per_group)
 
 
 def stored_classes(vectors: DataFrame, dimensions: int) -> VectorGroups:
     """Rated sentence vectors by product and sentiment, each ``sentence_key`` once."""
     classed = in_classes(vectors).select(*CLASS_KEYS, "sentence_key", "vector")
-    return VectorGroups.of(classed, CLASS_KEYS, ["sentence_key"], dimensions, distinct=True)
+    return VectorGroups.of_distinct(classed, CLASS_KEYS, ["sentence_key"], dimensions)
 
 
 def _thin_mass_copies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:

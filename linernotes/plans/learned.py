@@ -3,10 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linernotes.folders import scratch_folder
 from linernotes.functions.text import words
+from linernotes.functions.vectors import unit_vector
 from linernotes.jobs.shared_models import shared_model_report
 from linernotes.models.classifier import classify_unclassed
 from linernotes.models.word2vec import WordModels, class_distances, save_for_training
@@ -42,10 +42,10 @@ def word2vec_center_neighbours(
 ) -> DataFrame:
     """One product's central sentences and their ten neighbours under its own word vectors."""
     sentences, models = _product_models(spark, data_dir, product_id)
-    vectors = models.transform(sentences).withColumn("mean", F.col("vector")).drop("normalized")
-    classes = VectorGroups.of(vectors, CLASS_KEYS, SENTENCE_IDS, models.dimensions)
-    report = center_report(classes, carry=["mean"])
-    return report.withColumnRenamed("mean", "vector").drop("avg_distance")
+    unit = unit_vector("vector", models.dimensions)
+    vectors = models.transform(sentences).withColumn("unit", unit).drop("normalized")
+    classes = VectorGroups(vectors, CLASS_KEYS, SENTENCE_IDS, models.dimensions)
+    return center_report(classes, carry=["vector"]).drop("avg_distance")
 
 
 def word2vec_similar_words(spark: SparkSession, data_dir: str, min_uses: int = 5) -> DataFrame:

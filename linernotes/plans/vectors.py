@@ -128,7 +128,7 @@ def approx_sentence_neighbours(spark: SparkSession, data_dir: str, k: int = 10)
 def approx_similar_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every product, about the ``k`` others whose sentences say the most similar things."""
     named = _vectors(spark, data_dir).where(F.col("product_id").isNotNull())
-    products = VectorGroups.of(named, ["product_id"], ["sentence_key"], DIMENSIONS, distinct=True)
+    products = VectorGroups.of_distinct(named, ["product_id"], ["sentence_key"], DIMENSIONS)
     directions = products.sums().withColumnRenamed("direction", "vector")
     usable = directions.where(norm("vector") > _MIN_DIRECTION_LENGTH)
     found = nearest_neighbours(usable, [], "product_id", DIMENSIONS, k, RECALL)

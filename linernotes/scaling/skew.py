@@ -30,6 +30,7 @@ class ShardLayout:
     """
 
     keys: tuple[str, ...]
+    n_keys: int
     partitions: int
     n_shards: Column
     splits_keys: bool
@@ -56,16 +57,16 @@ class ShardLayout:
         )
         least_share = sizes.agg(F.sum(n_rows) * _MIN_SPLIT_SHARE).scalar()
         entry = F.when((n_rows > min_rows) & (n_rows >= least_share), F.struct("key_hash", n_rows))
-        total, largest, heavy = (
+        n_keys, total, largest, heavy = (
             sizes.withColumn("entry", entry)
-            .agg(F.sum(n_rows), F.max(n_rows), F.collect_list("entry"))
+            .agg(F.count("*"), F.sum(n_rows), F.max(n_rows), F.collect_list("entry"))
             .fillna(0)
             .first()
         )
         partitions = max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
         shard_rows = max(min_rows, total / (partitions * _SHARDS_PER_PARTITION))
         n_shards = F.least(_shard_counts(key_hash, dict(heavy), shard_rows), F.lit(partitions))
-        return cls(tuple(keys), partitions, n_shards, splits_keys=largest > shard_rows)
+        return cls(tuple(keys), n_keys, partitions, n_shards, splits_keys=largest > shard_rows)
 
     @property
     def columns(self) -> list[str]:

@@ -7,10 +7,11 @@ Large files are read in parallel splits either way.
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linernotes.folders import absolute_path
+from linernotes.scaling.materialize import checkpointed
 from linernotes.scaling.skew import Lookup
 from linernotes.sources.tables import LINE_SCHEMA
 
@@ -22,49 +23,52 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path).select("file_name", "line_text")
 
 
-def read_headed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line's ``file_name``, ``line_no``, ``line_text`` and ``header``.
+def read_headed_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Every line's ``file_name``, ``line_text`` and ``header``, and on request its ``line_no``.
 
     ``header`` lists the tab-separated fields of the first line of the line's own file.
     """
     lines = _scan(spark, path)
     if not _is_line_table(path):
-        return with_numbers_and_headers(lines)
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.split("line_text", "\t").alias("header")
-    )
+        if not numbered:
+            return with_headers(lines)
+        lines = _with_line_numbers(lines)
+    headers = lines.where(F.col("line_no") == 1).select("file_name", _header("line_text"))
     return Lookup.of_stored(headers).join_onto(lines, ["file_name"], "left")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The lines of files as they land in a folder, ready for ``with_numbers_and_headers``."""
+    """The lines of files as they land in a folder, ready for ``with_headers`` batch by batch."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return _with_origin(reader.text(folder), folder)
 
 
-def with_numbers_and_headers(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` and ``header`` to lines that come straight from a scan of text files.
+def with_headers(lines: DataFrame) -> DataFrame:
+    """Add ``header`` to lines that come straight from a scan of text files."""
+    openings = lines.where(F.col("split_start") == 0).withColumn("seq", _reading_order())
+    headers = openings.groupBy("file_name").agg(_header(F.min_by("line_text", "seq")))
+    return Lookup.of(headers).join_onto(lines.drop("split_start"), ["file_name"], "left")
 
-    A first pass counts the lines of every split. Only that summary is shuffled, never the text.
-    """
+
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Number lines from the line counts of their file's splits, without shuffling the text."""
     split = ["file_name", "split_start"]
-    ordered = lines.withColumn("_seq", F.monotonically_increasing_id())
-    opening_line = F.when(F.col("split_start") == 0, F.col("line_text"))
-    splits = ordered.groupBy(*split).agg(
-        F.min("_seq").alias("first_seq"),
-        F.count("*").alias("n_lines"),
-        F.min_by(opening_line, "_seq").alias("first_line"),
-    )
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
-    lines_before = F.sum("n_lines").over(so_far) - F.col("n_lines")
-    summary = splits.select(
-        *split,
-        (lines_before + 1 - F.col("first_seq")).alias("_shift"),
-        F.split(F.first("first_line").over(so_far), "\t").alias("header"),
-    )
-    line_no = (F.col("_seq") + F.col("_shift")).alias("line_no")
-    joined = Lookup.of(summary).join_onto(ordered, split)
-    return joined.select("file_name", line_no, "line_text", "header")
+    # Saved, because a second scan may cut the files differently if executors have come or gone.
+    ordered = checkpointed(lines.withColumn("seq", _reading_order()))
+    splits = ordered.groupBy(*split).agg(F.max("seq").alias("last_seq"), F.count("*").alias("n"))
+    last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = splits.select(*split, (last_line_no - F.col("last_seq")).alias("shift"))
+    line_no = (F.col("seq") + F.col("shift")).alias("line_no")
+    return Lookup.of(shifts).join_onto(ordered, split).select("file_name", line_no, "line_text")
+
+
+def _reading_order() -> Column:
+    """A number that rises by one from each line of a split to the next."""
+    return F.monotonically_increasing_id()
+
+
+def _header(first_line: Column | str) -> Column:
+    return F.split(first_line, "\t").alias("header")
 
 
 def _is_line_table(path: str) -> bool:

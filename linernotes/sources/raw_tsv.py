@@ -25,9 +25,7 @@ def parse_raw_lines(lines: DataFrame) -> DataFrame:
     line, header = F.col("line_text"), F.col("header")
     content = lines.where(~is_blank(line) & ~line.eqNullSafe(F.array_join(header, "\t")))
     return content.withColumn("fields", split_fields(line)).select(
-        "file_name",
-        "line_no",
-        "line_text",
+        *lines.drop("header").columns,
         F.array_size("fields").eqNullSafe(F.array_size(header)).alias("fits_header"),
         *(typed(_named_field(name), kind).alias(name) for name, kind in REVIEW_TYPES.items()),
     )

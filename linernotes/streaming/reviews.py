@@ -17,7 +17,7 @@ from linernotes.operators.changes import ADD
 from linernotes.operators.profile import PROFILE_SCHEMA, profile
 from linernotes.scaling.materialize import cached
 from linernotes.schema import REVIEW_SCHEMA
-from linernotes.sources.lines import with_numbers_and_headers
+from linernotes.sources.lines import with_headers
 from linernotes.sources.raw_tsv import parse_raw_lines
 from linernotes.streaming.job import StreamJob, first_deliveries
 
@@ -30,7 +30,7 @@ class FileIngestion(StreamJob):
         self.reviews = self._table("reviews", f"file_name string, {REVIEW_SCHEMA}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.reviews.update(parse_raw_lines(with_numbers_and_headers(batch)), batch_id)
+        self.reviews.update(parse_raw_lines(with_headers(batch)), batch_id)
 
     def read(self) -> DataFrame:
         return self.reviews.read()

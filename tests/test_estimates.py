@@ -31,7 +31,7 @@ def test_profile_of_small_tables(spark, any_dir):
 
 
 def test_profile_from_a_draw_of_the_entities(many_keys):
-    (row,) = sketches.approximate_profile(many_keys, entities_per_median=10_000).collect()
+    (row,) = sketches.approximate_profile(many_keys, share=0.5).collect()
     counts = many_keys.groupBy("product_id").count().toArrow()["count"].to_numpy()
     assert row.n_customers == pytest.approx(397_895, rel=0.03)
     assert row.n_products == pytest.approx(len(counts), rel=0.03)
@@ -96,12 +96,12 @@ def test_distance_quantiles_of_small_classes_are_exact(spark, any_dir):
         _assert_quantiles(row[3:], np.array(list(classes[row[:2]].values())), tolerance=1e-9)
 
 
-def test_distance_quantiles_of_a_class_larger_than_its_draw(spark):
+def test_distance_quantiles_of_a_class_of_many_bands(spark):
     rng = np.random.default_rng(0)
     points = rng.standard_normal((3, 8))[np.sort(rng.integers(3, size=5000))]
     points += 0.3 * rng.standard_normal(points.shape)
     rows = frame(spark, enumerate(points.tolist()), "id int, vector array<double>")
     rows = rows.withColumn("g", F.lit("only"))
-    (row,) = distance_quantiles(rows, ["g"], "id", 8, vectors_per_estimate=1500).collect()
+    (row,) = distance_quantiles(rows, ["g"], "id", 8).collect()
     assert row.n_usable == 5000
-    _assert_quantiles(row[2:], points / np.linalg.norm(points, axis=1, keepdims=True), 0.03)
+    _assert_quantiles(row[2:], points / np.linalg.norm(points, axis=1, keepdims=True), 0.01)

@@ -41,14 +41,17 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, either_
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        assert_rows(
-            read_headed_lines(spark, tmp_path.as_uri()),
-            [
-                (name, line_no, line, lines[0].split("\t"))
-                for name, lines in files.items()
-                for line_no, line in enumerate(lines, start=1)
-            ],
-        )
+        numbered = read_headed_lines(spark, tmp_path.as_uri(), numbered=True)
+        headed = read_headed_lines(spark, tmp_path.as_uri())
+    expected = [
+        (name, line_no, line, lines[0].split("\t"))
+        for name, lines in files.items()
+        for line_no, line in enumerate(lines, start=1)
+    ]
+    # The splits change between passes, as they may when a cluster grows or shrinks.
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1100"}):
+        assert_rows(numbered, expected)
+        assert_rows(headed, [(name, *rest) for name, _, *rest in expected])
 
 
 def test_curated_files_are_read_by_position(spark, tmp_path):

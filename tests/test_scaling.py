@@ -74,7 +74,7 @@ def test_top_k_is_limited_before_its_shuffle(skewed):
     assert "3, Partial" in physical_plan(top_per_group(skewed, ["key"], ["id"], 3))
 
 
-def test_revisiting_vector_groups_shuffles_only_their_sums(skewed):
+def test_revisiting_vector_groups_moves_only_their_sums(skewed, either_scale):
     rows = skewed.withColumn("vector", F.array(F.sin("id"), F.cos("id")))
     with VectorGroups.of(rows, ["key"], ["id"], 2).cached() as groups:
         plan = physical_plan(with_centrality(groups))
