@@ -37,24 +37,33 @@ def is_usable(vector: str, dimensions: int) -> Column:
 
 def dot(left: str, right: str) -> Column:
     """The dot product; null if either vector is null or their lengths differ."""
-    products = f"zip_with({left}, {right}, (x, y) -> double(x) * y)"
+    products = f"zip_with({_doubles(left)}, {_doubles(right)}, (x, y) -> x * y)"
     return F.expr(f"aggregate({products}, 0d, (total, term) -> total + term)")
 
 
 def norm(vector: str) -> Column:
     """The Euclidean length."""
-    return F.sqrt(dot(vector, vector))
+    return _with_squared_length(vector, "sqrt(square)")
 
 
 def unit_vector(vector: str, dimensions: int) -> Column:
     """The vector scaled to length 1; null unless it is usable."""
-    # The finishing lambda binds the squared length once. Were that a column of its own, the
-    # optimizer could inline it into the loop and compute it again for every value.
-    return F.expr(
-        f"""aggregate({vector}, 0d, (total, x) -> total + double(x) * x, square -> CASE
-                WHEN array_size({vector}) = {dimensions} AND square > 0 AND square < double('inf')
-                THEN transform({vector}, x -> x / sqrt(square)) END)"""
-    )
+    usable = f"array_size({vector}) = {dimensions} AND square > 0 AND square < double('inf')"
+    scaled = f"transform({_doubles(vector)}, x -> x / sqrt(square))"
+    return _with_squared_length(vector, f"if({usable}, {scaled}, NULL)")
+
+
+def _with_squared_length(vector: str, expression: str) -> Column:
+    """An expression in which ``square`` is bound once.
+
+    Were that a column, the optimizer could inline it into a loop and compute it for every value.
+    """
+    add_square = "(total, x) -> total + x * x"
+    return F.expr(f"aggregate({_doubles(vector)}, 0d, {add_square}, square -> {expression})")
+
+
+def _doubles(vector: str) -> str:
+    return f"CAST({vector} AS array<double>)"
 
 
 def rounded(distance: Column) -> Column:

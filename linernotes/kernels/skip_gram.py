@@ -11,8 +11,8 @@ from linernotes.kernels.arrow import split_words, to_lists
 
 # Updates are summed over a step of many pairs. A short text still gets several steps, because the
 # word vectors only start to move once the tree's vectors have.
-_MAX_PAIRS_PER_STEP = 512
-_MIN_STEPS = 8
+_MAX_PAIRS_PER_STEP = 1024
+_MIN_STEPS = 16
 
 # How far a vector may move in one step. Without it, very repetitive text can diverge.
 _MAX_MOVE = 0.1
@@ -58,24 +58,28 @@ def train(
     ``text`` lists the tokens as row numbers of ``start``, and ``sentence_of`` each one's sentence.
     """
     paths, turns = huffman_paths(np.bincount(text))
-    word_vectors, node_vectors = start.copy(), np.zeros_like(start)
-    contexts, targets = context_pairs(sentence_of, how)
+    path_lengths = np.count_nonzero(turns, axis=1)
+    path_ends = path_lengths.cumsum()
+    paths, turns = paths[turns != 0], turns[turns != 0].astype(np.float32)
+    word_vectors, node_vectors = start.astype(np.float32), np.zeros(start.shape, np.float32)
+    contexts, targets = (text[positions] for positions in context_pairs(sentence_of, how))
+
     step_size = min(_MAX_PAIRS_PER_STEP, len(targets) // _MIN_STEPS + 1)
     for first in range(0, len(targets), step_size):
-        step = slice(first, first + step_size)
-        target = text[targets[step]]
-        turn = turns[target]
-        words, word_of = _renumber(text[contexts[step]])
-        nodes, node_of = _renumber(paths[target])
-        inputs, outputs = word_vectors[words], node_vectors[nodes]
-
-        # Each context predicts the turns on its target's path. The error is label minus sigmoid,
-        # written with tanh so that it cannot overflow and is 0 for padding.
-        cells = word_of[:, None] * len(nodes) + node_of
-        errors = (turn - abs(turn) * np.tanh((inputs @ outputs.T).take(cells) / 2)) / 2
-        errors *= how.rate * (1 - first / len(targets))
-        gradient = np.bincount(cells.ravel(), errors.ravel(), len(words) * len(nodes))
-        gradient = gradient.reshape(len(words), len(nodes))
+        context, target = contexts[first : first + step_size], targets[first : first + step_size]
+        # Each context predicts every turn on its target's path.
+        lengths = path_lengths[target]
+        predicted = np.repeat(path_ends[target] - lengths.cumsum(), lengths)
+        predicted += np.arange(len(predicted))
+        words, word_of = _renumber(context)
+        nodes, node_of = _renumber(paths[predicted])
+        inputs, outputs = word_vectors.take(words, axis=0), node_vectors.take(nodes, axis=0)
+
+        # The error is label minus sigmoid, written with tanh so that it cannot overflow.
+        cells = np.repeat(word_of * len(nodes), lengths) + node_of
+        errors = (turns[predicted] - np.tanh((inputs / 2 @ outputs.T).take(cells))) / 2
+        gradient = np.zeros((len(words), len(nodes)), np.float32)
+        np.add.at(gradient.ravel(), cells, errors * (how.rate * (1 - first / len(targets))))
         word_vectors[words] = inputs + _limited(gradient @ outputs)
         node_vectors[nodes] = outputs + _limited(gradient.T @ inputs)
     return word_vectors
@@ -112,7 +116,7 @@ def huffman_paths(uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _renumber(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like ``np.unique`` with the inverse, but without its sort."""
-    index = np.zeros(numbers.max() + 1, np.intp)
+    index = np.zeros(numbers.max(initial=0) + 1, np.intp)
     index[numbers] = 1
     distinct = np.flatnonzero(index > 0)
     index[distinct] = np.arange(len(distinct))

@@ -1,6 +1,6 @@
 """From review bodies to numbered sentences and words, and from sentence keys back to text."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,26 @@ def sentence_totals(
     )
 
 
+def compare_splitters(reviews: DataFrame, splitters: Mapping[str, Splitter]) -> DataFrame:
+    """Per splitter: all sentences, the reviews with several, and those it counts differently.
+
+    The last is relative to the first splitter. All are measured in one scan.
+    """
+    lengths = spread(reviews).select(
+        *(splitter.count("review_body").alias(name) for name, splitter in splitters.items())
+    )
+    figures = (
+        F.struct(
+            F.lit(name).alias("splitter"),
+            F.coalesce(F.sum(name), F.lit(0)).alias("n_sentences"),
+            F.count_if(lengths[name] >= MIN_SENTENCES).alias("n_long_enough"),
+            F.count_if(lengths[name] != lengths[0]).alias("n_differing"),
+        )
+        for name in splitters
+    )
+    return lengths.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
 def vocabulary(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and word: its uses, and the sentences and products that it occurs in."""
     uses = sentences.withColumn("tokens", F.sort_array(F.split("normalized", " "))).select(

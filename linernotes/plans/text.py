@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.keys import sentence_key
-from linernotes.functions.splitters import AbbreviationSplitter
+from linernotes.functions.splitters import STANDARD, AbbreviationSplitter
 from linernotes.functions.text import MIN_SENTENCES, normalize, sentence_count, words
 from linernotes.models.boundaries import BoundaryModel
 from linernotes.operators.classes import in_classes, of_requested_products
 from linernotes.operators.encoders import HashedEncoder, SentenceEncoder, embed
 from linernotes.operators.sentences import (
+    compare_splitters,
     explode_sentences,
     sentence_totals,
     training_sentences,
@@ -55,6 +56,17 @@ def split_sentences_trained_model(
     return explode_sentences(bodies, model or BoundaryModel.fit(bodies))
 
 
+def splitter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much sentence counts, and so curation, depend on the choice of splitter."""
+    bodies = _bodies(spark, data_dir)
+    splitters = {
+        "standard": STANDARD,
+        "abbreviations": AbbreviationSplitter(ABBREVIATIONS),
+        "trained": BoundaryModel.fit(bodies),
+    }
+    return compare_splitters(bodies, splitters)
+
+
 def sentences_per_review(
     spark: SparkSession, data_dir: str, min_sentences: int = MIN_SENTENCES
 ) -> DataFrame:

@@ -18,6 +18,9 @@ _MIN_SPLIT_SHARE = 0.0001
 # Keys are placed by hash, so their shards must be much smaller than a partition to even out.
 _SHARDS_PER_PARTITION = 16
 
+# Beyond this, tasks grow instead: tracking the shuffle blocks would cost more than spilling does.
+_MAX_PARTITIONS = 100_000
+
 # Spark's smallest file split. With less than this for each core, some cores get nothing to read.
 _SPREAD_BYTES_PER_CORE = 4 * 1024 * 1024
 
@@ -27,6 +30,7 @@ class ShardLayout:
     """A partitioning by key in which each heavy key is cut into shards, in proportion to its size.
 
     Ordinary keys have one shard, so their rows stay together and aggregate on the map side.
+    ``n_shards`` is an expression over the key columns, valid on any table that has them.
     """
 
     keys: tuple[str, ...]
@@ -63,7 +67,8 @@ class ShardLayout:
             .fillna(0)
             .first()
         )
-        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
+        wanted = min(math.ceil(total / rows_per_task), _MAX_PARTITIONS)
+        partitions = max(wanted, spark.sparkContext.defaultParallelism)
         shard_rows = max(min_rows, total / (partitions * _SHARDS_PER_PARTITION))
         n_shards = F.least(_shard_counts(key_hash, dict(heavy), shard_rows), F.lit(partitions))
         return cls(tuple(keys), n_keys, partitions, n_shards, splits_keys=largest > shard_rows)

@@ -6,9 +6,10 @@ from datetime import date
 import numpy as np
 import pytest
 
+from linernotes.functions.splitters import STANDARD, AbbreviationSplitter
 from linernotes.models.boundaries import BoundaryModel
 from linernotes.models.classifier import classify_unclassed
-from linernotes.operators.sentences import explode_sentences
+from linernotes.operators.sentences import compare_splitters, explode_sentences
 from linernotes.plans import inputs_sql as sql
 from linernotes.plans import learned, text
 from linernotes.sources.tables import read_table
@@ -90,3 +91,20 @@ def test_the_splitter_keeps_all_text(spark, any_dir):
         WHERE body <> '' GROUP BY review_id"""
     lengths = sentences.selectExpr("review_id", "length(sentence) + 1 n", "int(sentence_pos = 1) f")
     assert_rows(lengths.groupBy("review_id").sum(), tuples(run_sql(any_dir, statement)))
+
+
+def test_splitters_are_compared_with_the_first(spark):
+    bodies = [("Dr. Vel sings.",), ("Dr. Vel. Yes.",), ("One. Two.",), (" ",), (None,)]
+    splitters = {"plain": STANDARD, "listed": AbbreviationSplitter(["dr."])}
+    compared = compare_splitters(frame(spark, bodies, "review_body string"), splitters)
+    assert_rows(compared, [("plain", 7, 3, 0), ("listed", 5, 2, 2)])
+
+
+def test_the_comparison_counts_what_the_splitting_plans_return(spark, any_dir):
+    plans = {
+        "standard": text.split_sentences,
+        "abbreviations": text.split_sentences_keeping_abbreviations,
+        "trained": text.split_sentences_trained_model,
+    }
+    compared = text.splitter_comparison(spark, any_dir).select("splitter", "n_sentences")
+    assert_rows(compared, [(name, plan(spark, any_dir).count()) for name, plan in plans.items()])
