@@ -18,7 +18,7 @@ from linernotes.operators.activity import Thresholds
 from linernotes.operators.audits import LOADED, audit_curated_lines
 from linernotes.operators.encoders import HashedEncoder, SentenceEncoder, WordTableEncoder
 from linernotes.operators.profile import query_reviews
-from linernotes.plans.catalog import PLANS
+from linernotes.plans.catalog import PLANS, stores_results
 from linernotes.session import build_session
 from linernotes.sources.curated_tsv import parse_curated_lines
 from linernotes.sources.lines import read_lines, stream_lines
@@ -99,7 +99,8 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made analyses on a folder of Parquet tables."""
-    return PLANS[args.plan](spark, args.input)
+    options = {"folder": args.keep_in} if args.keep_in else {}
+    return PLANS[args.plan](spark, args.input, **options)
 
 
 def _encoder(spark: SparkSession, args: Arguments) -> SentenceEncoder:
@@ -182,15 +183,18 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--typed", action="store_true", help="the input is a Parquet review table")
 
-    add("run", _run, "a folder of Parquet tables").add_argument(
-        "plan", choices=PLANS, metavar="plan", help="one of: %(choices)s"
-    )
+    run = add("run", _run, "a folder of Parquet tables")
+    run.add_argument("plan", choices=PLANS, metavar="plan", help="one of: %(choices)s")
+    run.add_argument("--keep-in", metavar="FOLDER", help="where the plan keeps what it stores")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Wrong arguments end with a usage message before Spark is started."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.command is _run and args.keep_in and not stores_results(args.plan):
+        parser.error(f"{args.plan} stores nothing, so it takes no --keep-in")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("linernotes").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session("linernotes")

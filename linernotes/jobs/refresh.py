@@ -26,7 +26,7 @@ class DerivedTable(ABC):
 
     def refresh(self) -> None:
         """Build the table if it is new; otherwise apply each merge that it has not seen, once."""
-        if self.table.next_version == 0:
+        if not self.table.exists:
             self.table.replace(self._build(self.store.read()), self.store.version)
         for version in range(self.table.next_version, self.store.version + 1):
             self.table.update(self._changed_rows(self.store.transition(version)), version)

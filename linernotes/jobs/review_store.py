@@ -44,6 +44,7 @@ class ReviewStore:
         """The reviews on either side of a merge, flagged as present ``before`` and ``after`` it."""
         delta = self.table.read_delta(version)
         replaced = Lookup.of_stored(delta.select("review_id", F.lit(False).alias("after")))
-        earlier = replaced.join_onto(live_reviews(self.table.read(version)), ["review_id"], "left")
+        stored = live_reviews(self.table.read(before=version))
+        earlier = replaced.join_onto(stored, ["review_id"], "left")
         added = live_reviews(delta).withColumns({"before": F.lit(False), "after": F.lit(True)})
         return added.unionByName(earlier.withColumn("before", F.lit(True)).fillna({"after": True}))

@@ -12,7 +12,7 @@ from linernotes.functions.keys import uniform_hash
 from linernotes.functions.vectors import rounded, vector_sum
 from linernotes.kernels.arrow import to_lists, to_matrix, to_unit_matrix, unit_rows
 from linernotes.kernels.kmeans import SAME_DIRECTION, refine, spread_seeds, sums_by_label
-from linernotes.scaling.materialize import cached, checkpointed
+from linernotes.scaling.materialize import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -38,21 +38,20 @@ def cluster(
     There are ``k`` non-empty themes, or as many as there are different directions. Every ``vector``
     must have one. A pass reads all rows where they lie and shuffles only ``k`` sums per task.
     """
-    with cached(vectors.select(id_column, "vector")) as points:
-        centroids = _seed(points, id_column, dimensions, k, seeding_vectors)
-        directions = centroids
-        if len(centroids):
-            centroids, directions = _settle(points, centroids, k, max_passes)
-
-        @F.arrow_udf("theme_no int, distance double")
-        def label(column: pa.Array) -> pa.Array:
-            units = to_unit_matrix(column, dimensions)
-            theme = (units @ centroids.T).argmax(axis=1).astype(np.int32)
-            distance = 1 - np.einsum("ij,ij->i", units, directions[theme])
-            return pa.StructArray.from_arrays([theme + 1, distance], ["theme_no", "distance"])
-
-        labelled = points.withColumn("label", label("vector")).select(id_column, "label.*")
-        return checkpointed(labelled.withColumn("distance", rounded(F.col("distance"))))
+    points = checkpointed(vectors.select(id_column, "vector"))
+    centroids = directions = _seed(points, id_column, dimensions, k, seeding_vectors)
+    if len(centroids):
+        centroids, directions = _settle(points, centroids, k, max_passes)
+
+    @F.arrow_udf("theme_no int, distance double")
+    def label(column: pa.Array) -> pa.Array:
+        units = to_unit_matrix(column, dimensions)
+        theme = (units @ centroids.T).argmax(axis=1).astype(np.int32)
+        distance = 1 - np.einsum("ij,ij->i", units, directions[theme])
+        return pa.StructArray.from_arrays([theme + 1, distance], ["theme_no", "distance"])
+
+    labelled = points.withColumn("label", label("vector")).select(id_column, "label.*")
+    return labelled.withColumn("distance", rounded(F.col("distance")))
 
 
 def _seed(points: DataFrame, id_column: str, dimensions: int, k: int, n_drawn: int) -> np.ndarray:

@@ -1,6 +1,9 @@
 """Ready-made analyses of a folder of review tables.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store something
-do so in a fresh folder under ``spark.checkpoint.dir``. The ``*_sql`` module beside each topic
-states the same results in plain DuckDB SQL, which the tests compare against.
+also take a ``folder``. Given the same one again, they resume from what it holds, or refuse to
+overwrite it if it holds plain text files. Without one they start in a new scratch folder.
+
+The ``*_sql`` module beside each topic states the same results in plain DuckDB SQL, which the tests
+compare against.
 """

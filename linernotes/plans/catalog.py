@@ -10,3 +10,8 @@ PLANS = {
     for name, function in inspect.getmembers(topic, inspect.isfunction)
     if function.__module__ == topic.__name__ and not name.startswith("_")
 }
+
+
+def stores_results(name: str) -> bool:
+    """Whether the plan takes a ``folder``."""
+    return "folder" in inspect.signature(PLANS[name]).parameters

@@ -61,10 +61,12 @@ def word2vec_requested_products(spark: SparkSession, data_dir: str) -> DataFrame
     return class_distances(training_sentences(reviews), CLASS_KEYS)
 
 
-def word2vec_shared_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def word2vec_shared_model_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The average distance in every class under one model per sentiment, so that they compare."""
     sentences = training_sentences(in_classes(read_reviews(spark, data_dir)))
-    return shared_model_report(sentences, scratch_folder(spark, "word-vectors"))
+    return shared_model_report(sentences, folder or scratch_folder(spark, "word-vectors"))
 
 
 def classify_neutral_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

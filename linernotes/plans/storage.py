@@ -19,10 +19,12 @@ from linernotes.sources.lines import read_lines
 from linernotes.sources.tables import read_reviews, read_table, table_path
 
 
-def load_reviews_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reviews_with_quarantine(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Load the raw files, and list for every line whether it was loaded or why it was set aside."""
-    raw = table_path(data_dir, "review_lines")
-    loaded, quarantine = load_with_quarantine(spark, raw, scratch_folder(spark, "load"))
+    raw, folder = table_path(data_dir, "review_lines"), folder or scratch_folder(spark, "load")
+    loaded, quarantine = load_with_quarantine(spark, raw, folder)
     line = ("file_name", "line_no", "review_id")
     return quarantine.select(*line, "status").union(loaded.select(*line, F.lit(LOADED)))
 
@@ -33,40 +35,47 @@ def audit_curated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_curated_lines(parse_curated_lines(lines))
 
 
-def export_reviews_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_reviews_tsv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the reviews as tab-separated text without loss, and read them back from it."""
-    folder = scratch_folder(spark, "export")
+    folder = folder or scratch_folder(spark, "export")
     write_escaped_reviews(read_reviews(spark, data_dir), folder)
     return read_escaped_reviews(spark, folder)
 
 
-def curate_by_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_by_medians(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the reviews that pass curation with the table's own median counts as thresholds."""
-    published, _ = publish_curated(read_reviews(spark, data_dir), scratch_folder(spark, "curated"))
+    folder = folder or scratch_folder(spark, "curated")
+    published, _ = publish_curated(read_reviews(spark, data_dir), folder)
     return published
 
 
-def merge_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_review_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A stored copy of the reviews, after the feed's additions, edits and removals."""
-    store = _new_store(spark, data_dir)
+    store = _open_store(spark, data_dir, folder or scratch_folder(spark, "merge"))
     store.merge(read_table(spark, data_dir, "review_feed"))
     return store.read()
 
 
-def refresh_curated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_curated_reviews(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Bring a stored curated table up to date with the feed, and list what entered or left it."""
-    store = _new_store(spark, data_dir)
-    curated = CuratedTable(store, scratch_folder(spark, "curated"), Thresholds())
+    folder = folder or scratch_folder(spark, "refresh")
+    store = _open_store(spark, data_dir, folder)
+    curated = CuratedTable(store, f"{folder}/curated", Thresholds())
     curated.refresh()
     store.merge(read_table(spark, data_dir, "review_feed"))
     curated.refresh()
     return curated.changes(store.version)
 
 
-def refresh_class_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_class_distances(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each class's size and average distance before and after the feed, updated incrementally."""
-    store, encoder = _new_store(spark, data_dir), pretrained_encoder(spark, data_dir)
-    distances = ClassDistances(store, scratch_folder(spark, "class-distances"), encoder)
+    folder = folder or scratch_folder(spark, "refresh")
+    store, encoder = _open_store(spark, data_dir, folder), pretrained_encoder(spark, data_dir)
+    distances = ClassDistances(store, f"{folder}/class-distances", encoder)
     distances.refresh()
     before = distances.read().toDF(*CLASS_KEYS, "n_before", "avg_before")
     store.merge(read_table(spark, data_dir, "review_feed"))
@@ -76,14 +85,16 @@ def refresh_class_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*CLASS_KEYS, "n_before", "n_after", "avg_before", "avg_after")
 
 
-def store_sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sentence_vectors(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Encode the curated reviews into a stored table with one keyed vector per sentence."""
     curated, _ = curation.curate_by_medians(read_reviews(spark, data_dir))
-    encoder = pretrained_encoder(spark, data_dir)
-    return store_vectors(curated, encoder, scratch_folder(spark, "sentence-vectors"))
+    folder = folder or scratch_folder(spark, "sentence-vectors")
+    return store_vectors(curated, pretrained_encoder(spark, data_dir), folder)
 
 
-def _new_store(spark: SparkSession, data_dir: str) -> ReviewStore:
-    store = ReviewStore(spark, scratch_folder(spark, "reviews"))
+def _open_store(spark: SparkSession, data_dir: str, folder: str) -> ReviewStore:
+    store = ReviewStore(spark, f"{folder}/reviews")
     store.initialize(read_reviews(spark, data_dir))
     return store

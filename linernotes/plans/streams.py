@@ -1,4 +1,4 @@
-"""The streaming jobs, each run from empty until it has caught up with its input table."""
+"""The streaming jobs, each run until it has caught up with its input table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,42 +16,54 @@ from linernotes.streaming.reviews import (
 )
 
 
-def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The corpus profile, kept exact as reviews arrive."""
-    job = RunningProfile(spark, scratch_folder(spark, "running-profile"))
+    job = RunningProfile(spark, folder or scratch_folder(spark, "running-profile"))
     return job.catch_up(stream_table(spark, data_dir, "reviews"))
 
 
 def stream_curation(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """The curated reviews, each released as soon as its customer and product have enough."""
-    job = RunningCuration(spark, scratch_folder(spark, "running-curation"), thresholds)
+    job = RunningCuration(spark, folder or scratch_folder(spark, "running-curation"), thresholds)
     return job.catch_up(stream_table(spark, data_dir, "reviews"))
 
 
-def stream_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_reviews(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The latest version of every review in the feed, despite late and repeated changes."""
-    job = CurrentReviews(spark, scratch_folder(spark, "current-reviews"))
+    job = CurrentReviews(spark, folder or scratch_folder(spark, "current-reviews"))
     return job.catch_up(stream_table(spark, data_dir, "review_feed"))
 
 
-def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sentiment(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each product's new positive and negative reviews per day, and how many came late."""
-    job = DailySentiment(spark, scratch_folder(spark, "daily-sentiment"))
+    job = DailySentiment(spark, folder or scratch_folder(spark, "daily-sentiment"))
     return job.catch_up(stream_table(spark, data_dir, "review_feed"))
 
 
-def stream_class_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_class_distance(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Every class's average distance, kept exact as the encoder delivers vectors."""
-    folder = scratch_folder(spark, "class-distance")
+    folder = folder or scratch_folder(spark, "class-distance")
     job = RunningClassDistance(spark, folder, SENTENCE_VECTOR_DIMENSIONS)
     return job.catch_up(stream_table(spark, data_dir, "sentence_vectors"))
 
 
-def stream_distance_to_center(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distance_to_center(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """How far each incoming sentence is from its class's centre, to surface new kinds of remark."""
     encoder = pretrained_encoder(spark, data_dir)
-    job = DistanceToCenter(spark, scratch_folder(spark, "distance-to-center"), encoder)
-    job.fix_centers(centers(curated_classes(spark, data_dir, encoder)))
+    job = DistanceToCenter(spark, folder or scratch_folder(spark, "distance-to-center"), encoder)
+    if not job.centers.exists:
+        job.fix_centers(centers(curated_classes(spark, data_dir, encoder)))
     return job.catch_up(stream_table(spark, data_dir, "review_feed"))

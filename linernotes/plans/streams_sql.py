@@ -3,8 +3,6 @@
 from linernotes.plans import inputs_sql as sql
 from linernotes.plans.encoded_sql import CURATED_CLASS_UNITS
 
-INGESTED_REVIEWS = f"SELECT file_name, {sql.FIVE} FROM {sql.RAW_LINES}"
-
 REVIEW_PROFILE = sql.profile("reviews")
 
 CURATED_REVIEWS = f"SELECT * FROM {sql.curated('reviews')}"

@@ -24,10 +24,13 @@ def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_reviews(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """The lines that curation of the raw files writes. Its two rankings go to the log."""
-    output = scratch_folder(spark, "curated")
+    output = folder or scratch_folder(spark, "curated")
     longest = stages.curate_files(spark, table_path(data_dir, "review_lines"), output, thresholds)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Longest reviews: %s", longest.collect())
@@ -59,7 +62,9 @@ def word2vec_similarity_report(
     return stages.word2vec_similarity(spark, table_path(data_dir, "curated_lines"), product_id)
 
 
-def review_study_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_study_end_to_end(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """All four stages from the raw files, summarized for the most reviewed product."""
-    raw, work_folder = table_path(data_dir, "review_lines"), scratch_folder(spark, "study")
-    return Study(spark, raw, work_folder, pretrained_encoder(spark, data_dir)).run()
+    raw, folder = table_path(data_dir, "review_lines"), folder or scratch_folder(spark, "study")
+    return Study(spark, raw, folder, pretrained_encoder(spark, data_dir)).run()

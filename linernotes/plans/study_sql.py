@@ -2,10 +2,6 @@
 
 from linernotes.plans import inputs_sql as sql
 
-RAW_FILE_REVIEWS = f"SELECT * FROM {sql.RAW_REVIEWS}"
-
-CURATED_FILE_REVIEWS = f"SELECT * FROM {sql.CURATED_FILE_REVIEWS}"
-
 RAW_PROFILE = sql.profile(sql.RAW_REVIEWS)
 
 CURATED_OUTPUT_LINES = f"""

@@ -38,6 +38,11 @@ class StoredTable:
         """The version after the last one written; 0 for a table that was never written."""
         return max((c.version + 1 for c in list_commits(self.spark, self.path)), default=0)
 
+    @property
+    def exists(self) -> bool:
+        """Whether any version has been written."""
+        return self.next_version > 0
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version was written."""
         live = self._live_commits(before)

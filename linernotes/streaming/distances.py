@@ -37,7 +37,8 @@ class RunningClassDistance(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = group_sums(with_unit(batch, self.dimensions), CLASS_KEYS, self.dimensions)
-        totals = add_to_sums(self.classes.read(batch_id), arrived, CLASS_KEYS, self.dimensions)
+        stored = self.classes.read(before=batch_id)
+        totals = add_to_sums(stored, arrived, CLASS_KEYS, self.dimensions)
         self.classes.update(totals.withColumn("avg_distance", average_distance()), batch_id)
 
     def read(self) -> DataFrame:

@@ -64,7 +64,8 @@ class RunningCuration(StreamJob):
     """Curates reviews as they arrive, holding each back until its counts reach the thresholds.
 
     Counts only rise, so each customer and product records the batch in which it got there. A held
-    review is released in the batch in which the later of its two did, and so exactly once.
+    review is released in the batch in which the later of its two did, and so exactly once. Other
+    thresholds need another folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds):

@@ -42,6 +42,7 @@ def report(spark, tmp_path_factory):
         ["word2vec", "in"],
         ["study", "in"],
         ["run", "in", "no_such_plan"],
+        ["run", "in", "curation_funnel", "--keep-in", "out"],
     ],
 )
 def test_wrong_arguments_give_a_usage_message(argv, capsys):
@@ -98,3 +99,9 @@ def test_loading_ingesting_and_querying(raw, report, tmp_path):
 
 def test_running_a_plan_by_name(report, empty_dir):
     assert report("run", empty_dir, "curation_funnel").count() == 7
+
+
+def test_a_plan_resumes_from_the_folder_it_is_kept_in(report, awkward_dir, tmp_path):
+    argv = ("run", awkward_dir, "refresh_curated_reviews", "--keep-in", tmp_path)
+    assert not report(*argv).isEmpty()
+    assert report(*argv).isEmpty()

@@ -93,5 +93,6 @@ def test_each_file_is_ingested_once(spark, awkward_dir, tmp_path):
     land("b c+%20é.tsv", "no_rating.tsv", "only_header.tsv")
     with stop_at_commit(), pytest.raises(StreamingQueryException):
         job.catch_up(stream)
-    expected = f"{streams_sql.INGESTED_REVIEWS} WHERE file_name <> 'headless.tsv'"
+    expected = f"""
+        SELECT file_name, {sql.FIVE} FROM {sql.RAW_LINES} WHERE file_name <> 'headless.tsv'"""
     assert_matches_sql(job.catch_up(stream), awkward_dir, expected)
