@@ -15,6 +15,7 @@ from linernotes.operators.activity import (
     Activity,
     Thresholds,
     entity_counts,
+    has_both_ids,
     per_entity,
 )
 from linernotes.operators.profile import TOP_K, top_entities
@@ -147,17 +148,15 @@ def activity_core(reviews: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The largest subset in which every customer and product still meets its threshold.
 
     Dropping one entity's reviews can take another below its threshold, so this repeats until
-    nothing changes. The reviews are saved once; only the list of dropped entities is rewritten.
+    nothing changes. The reviews are saved once; only the entity counts are rewritten.
     The result has the final ``c_count`` and ``p_count``.
     """
-    reviews = checkpointed(reviews)
+    reviews = remaining = checkpointed(reviews.where(has_both_ids()))
     activity = Activity.of(reviews)
-    dropped = activity.counts.where(~thresholds.reached())
-    n_dropped = dropped.count()
     while True:
-        remaining = activity.without(reviews, dropped)
-        activity = Activity.of_counts(entity_counts(remaining).unionByName(dropped))
         dropped = activity.counts.where(~thresholds.reached())
-        n_before, n_dropped = n_dropped, dropped.count()
-        if n_dropped == n_before:
+        if dropped.where(F.col("n_rows") > 0).isEmpty():
             return activity.attach(remaining)
+        remaining = activity.without(reviews, dropped)
+        emptied = dropped.withColumn("n_rows", F.lit(0))
+        activity = Activity.of_counts(entity_counts(remaining).unionByName(emptied))

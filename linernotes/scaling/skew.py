@@ -67,8 +67,9 @@ class ShardLayout:
             .fillna(0)
             .first()
         )
-        wanted = min(math.ceil(total / rows_per_task), _MAX_PARTITIONS)
-        partitions = max(wanted, spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        waves = math.ceil(min(total / rows_per_task, _MAX_PARTITIONS) / cores)
+        partitions = cores * max(waves, 1)
         shard_rows = max(min_rows, total / (partitions * _SHARDS_PER_PARTITION))
         n_shards = F.least(_shard_counts(key_hash, dict(heavy), shard_rows), F.lit(partitions))
         return cls(tuple(keys), n_keys, partitions, n_shards, splits_keys=largest > shard_rows)
