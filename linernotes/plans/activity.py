@@ -11,7 +11,7 @@ from linernotes.sources.tables import read_reviews, read_table
 
 _REVIEW_IDS = ("customer_id", "review_id", "product_id")
 
-# Neither join has a heavy key: the first is salted, and the second follows an aggregation.
+# Neither join has a heavy key: both follow an aggregation, and the first is salted as well.
 RATING_BREAKDOWN = """
     WITH totals AS (
         SELECT star_rating, count(*) AS n_reviews,
@@ -21,9 +21,13 @@ RATING_BREAKDOWN = """
     inactive AS (
         SELECT customer_id AS id, explode(sequence(0, 255)) AS salt
         FROM {customers} WHERE c_count < 1),
+    combinations AS (
+        SELECT star_rating, customer_id, product_id, count(customer_id) AS n_rows
+        FROM {reviews} GROUP BY star_rating, customer_id, product_id),
     of_active_customers AS (
-        SELECT star_rating, product_id, count(customer_id) AS n_rows
-        FROM {reviews} ANTI JOIN inactive ON customer_id = id AND pmod(hash(product_id), 256) = salt
+        SELECT star_rating, product_id, sum(n_rows) AS n_rows
+        FROM combinations
+        ANTI JOIN inactive ON customer_id = id AND pmod(hash(product_id), 256) = salt
         GROUP BY star_rating, product_id),
     active AS (
         SELECT star_rating, sum(n_rows) AS n_active
