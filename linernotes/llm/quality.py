@@ -50,8 +50,8 @@ class CoTraining:
     """How the models are trained.
 
     They are fitted on at most ``max_labelled`` labelled rows, drawn by hash. In each of ``rounds``,
-    a view passes on about ``per_round`` documents of each class, drawn from all to which it gives at
-    least ``confidence``. Such a pseudo-label counts as ``pseudo_weight`` of a real one.
+    a view passes on about ``per_round`` documents of each class, drawn from all to which it gives
+    at least ``confidence``. Such a pseudo-label counts as ``pseudo_weight`` of a real one.
     """
 
     max_labelled: int = 20_000
