@@ -181,8 +181,7 @@ def _meet(
 
     def chunked(side: DataFrame, chunk: Column) -> GroupedData:
         numbered = cells.join_onto(side, ["cell"]).withColumn("chunk", chunk)
-        # Naming the columns afresh lets two sides that share an origin be told apart.
-        return by_block(numbered.toDF(*numbered.columns), ["cell"], part="chunk")
+        return by_block(numbered, ["cell"], part="chunk")
 
     dealt = chunked(rows, F.pmod(F.xxhash64("id"), "n_chunks"))
     copied = chunked(residents, F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))

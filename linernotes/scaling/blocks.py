@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,10 +34,16 @@ def by_block(rows: DataFrame, keys: Sequence[str], part: str | None = None) -> G
     A key's parts are dealt to consecutive tasks. The number of tasks is fixed, since Spark would
     otherwise merge them by their bytes, which says little about the work on a matrix.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(configured, spark.sparkContext.defaultParallelism)
+    n_tasks = task_count(rows.sparkSession)
     parts = [part] if part else []
     turn = sum(map(F.col, parts), F.hash(F.lit(0), *keys).cast("bigint"))
     dealt = rows.withColumn("_task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
-    return dealt.repartitionById(n_tasks, "_task").groupBy("_task", *keys, *parts)
+    # Naming the columns afresh lets two sides of a cogroup that share an origin be told apart.
+    renamed = dealt.toDF(*dealt.columns)
+    return renamed.repartitionById(n_tasks, "_task").groupBy("_task", *keys, *parts)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, but at least one for each core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linernotes.folders import shared_folder
+from linernotes.folders import scratch_folder, shared_folder
 
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
@@ -21,6 +21,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitioned(rows: DataFrame, column: str) -> DataFrame:
+    """The rows saved in the shared folder so that a filter on ``column`` reads only its own."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, f"by-{column}")
+    rows.write.partitionBy(column).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors, partitioned and sorted as they are, for a block of code.
@@ -58,3 +66,9 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     else:
         return F.lit(_FIELD_BYTES)
     return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
+
+
+def content_fingerprint(rows: DataFrame) -> str:
+    """Hexadecimal digits that tell tables with different rows apart, in whatever order they lie."""
+    total = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(28)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"

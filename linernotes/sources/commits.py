@@ -18,11 +18,12 @@ _MARKERS = "_commits"
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write."""
+    """One finished write. Its ``label`` is any letters and digits that the writer gave it."""
 
     version: int
     kind: str
     path: str
+    label: str = ""
 
 
 def list_commits(spark: SparkSession, folder: str) -> list[Commit]:
@@ -31,15 +32,20 @@ def list_commits(spark: SparkSession, folder: str) -> list[Commit]:
 
 
 def commit(
-    spark: SparkSession, folder: str, version: int, kind: str, write: Callable[[str], None]
+    spark: SparkSession,
+    folder: str,
+    version: int,
+    kind: str,
+    write: Callable[[str], None],
+    label: str = "",
 ) -> Commit:
     """Have ``write`` fill a new subfolder, then mark it finished."""
-    name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+    name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:12]}-{label}".rstrip("-")
     write(f"{folder}/{name}")
     folders.create_file(spark, f"{folder}/{_MARKERS}/{name}")
     return _parse(folder, name)
 
 
 def _parse(folder: str, name: str) -> Commit:
-    version, kind, _ = name.split("-")
-    return Commit(int(version), kind, f"{folder}/{name}")
+    version, kind, _, *label = name.split("-", 3)
+    return Commit(int(version), kind, f"{folder}/{name}", *label)

@@ -1,6 +1,6 @@
 """Parquet tables that jobs replace, append to or upsert into, safely under stops and reruns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,8 @@ from linernotes.scaling.ranking import top_per_group
 from linernotes.scaling.skew import Lookup
 from linernotes.sources.commits import Commit, commit, list_commits
 
-_SNAPSHOT = "snapshot"
-_DELTA = "delta"
+SNAPSHOT = "snapshot"
+DELTA = "delta"
 
 # Upserts are folded into a new snapshot once this many have piled up, to keep reads cheap.
 _MAX_UPSERTS = 16
@@ -27,11 +27,19 @@ class StoredTable:
     that is replayed under its own number takes effect once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        write_options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
+        self._write_options = dict(write_options or {})
 
     @property
     def next_version(self) -> int:
@@ -58,15 +66,15 @@ class StoredTable:
     def read_delta(self, version: int) -> DataFrame:
         """The rows that one update wrote."""
         commits = list_commits(self.spark, self.path)
-        return self._scan([c for c in commits if (c.version, c.kind) == (version, _DELTA)])
+        return self._scan([c for c in commits if (c.version, c.kind) == (version, DELTA)])
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, label: str = "") -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, _SNAPSHOT, version)
+        self._write(rows, SNAPSHOT, version, label)
 
-    def update(self, rows: DataFrame, version: int | None = None) -> None:
+    def update(self, rows: DataFrame, version: int | None = None, label: str = "") -> None:
         """Append ``rows``, or upsert them (one per key) if the table has a key."""
-        self._write(rows, _DELTA, version)
+        self._write(rows, DELTA, version, label)
         if self.key and len(self._live_commits()) > _MAX_UPSERTS:
             self.compact()
 
@@ -74,7 +82,7 @@ class StoredTable:
         """Rewrite the content as one snapshot, without changing it or its version."""
         live = self._live_commits()
         if len(live) > 1:
-            commit(self.spark, self.path, live[-1].version, _SNAPSHOT, self.read().write.parquet)
+            commit(self.spark, self.path, live[-1].version, SNAPSHOT, self.read().write.parquet)
 
     def superseded_paths(self) -> list[str]:
         """Subfolders that neither the last version nor the one before needs, for retention jobs."""
@@ -82,16 +90,17 @@ class StoredTable:
         commits = list_commits(self.spark, self.path)
         return [c.path for c in commits if c not in needed and c.version < commits[-1].version]
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, version: int | None, label: str) -> None:
         upcoming = self.next_version
         version = upcoming if version is None else version
         if version >= upcoming:
-            commit(self.spark, self.path, version, kind, rows.to(self.schema).write.parquet)
+            writer = rows.to(self.schema).write.options(**self._write_options)
+            commit(self.spark, self.path, version, kind, writer.parquet, label)
 
     def _live_commits(self, before: int | None = None) -> list[Commit]:
         commits = list_commits(self.spark, self.path)
         commits = [c for c in commits if before is None or c.version < before]
-        snapshots = [c for c in commits if c.kind == _SNAPSHOT]
+        snapshots = [c for c in commits if c.kind == SNAPSHOT]
         if not snapshots:
             return commits
         return [snapshots[-1], *(c for c in commits if c.version > snapshots[-1].version)]

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import Counter
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -136,3 +137,15 @@ def stored_units(data_dir):
 def physical_plan(result):
     """The text of the plan that Spark would run."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def measured(spark):
+    """Fill a counter with the records that a block of code reads and the bytes that it shuffles."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        totals.update(records_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
