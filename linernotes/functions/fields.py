@@ -5,19 +5,59 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 
+# A quoted field from its opening quote up to, but without, its closing one.
+_OPEN_QUOTED = r'"((?:[^"\\]++|\\.?+)*+)'
+
+# What quoting makes of a line that has a quoted field.
+STRAY_QUOTE, UNCLOSED, WELL_FORMED = "stray_quote", "unclosed", "well_formed"
+
 
 def is_blank(line: Column) -> Column:
     """Whether the line holds nothing but spaces and tabs."""
     return ~line.rlike(r"[^ \t]")
 
 
-def split_fields(line: Column) -> Column:
-    """The line cut at every tab. Quotes and backslashes are ordinary characters.
+def quoted_fields(line: Column) -> Column:
+    """The fields with quoting on; null if something follows a closing quote within its field.
+
+    A field that begins with a double quote runs to the next unescaped one, or else to the end of
+    the line, and loses its quotes. Inside it, a backslash escapes a quote or a backslash.
+    """
+
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_extract(field, f"(?s)^{_OPEN_QUOTED}", 1)
+        unescaped = F.regexp_replace(inside, r'\\(["\\])', "$1")
+        return F.when(field.startswith('"'), unescaped).otherwise(field)
+
+    return F.when(~_has_stray_quote(line), F.transform(_raw_fields(line), unquoted))
+
+
+def quoting_status(line: Column) -> Column:
+    """``STRAY_QUOTE``, ``UNCLOSED`` or ``WELL_FORMED``; null if no field of the line is quoted."""
+    fields = _raw_fields(line)
+    return (
+        F.when(_has_stray_quote(line), STRAY_QUOTE)
+        .when(F.element_at(fields, -1).rlike(rf"(?s)^{_OPEN_QUOTED}\z"), UNCLOSED)
+        .when(F.exists(fields, lambda field: field.startswith('"')), WELL_FORMED)
+    )
+
+
+def _raw_fields(line: Column) -> Column:
+    field = rf'(?s)\t((?:{_OPEN_QUOTED}"?+)?+[^\t]*+)'
+    return F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(field), 1)
+
+
+def _has_stray_quote(line: Column) -> Column:
+    return F.exists(_raw_fields(line), lambda field: field.rlike(f'(?s)^{_OPEN_QUOTED}".'))
+
+
+def split_fields(line: Column, quoted: bool = False) -> Column:
+    """The line cut at every tab, or its ``quoted_fields``.
 
     This is a generator of a single row. The optimizer copies an ordinary expression into every
     later filter on a field, which would cut each line a dozen times.
     """
-    return F.explode(F.array(F.split(line, "\t")))
+    return F.explode(F.array(quoted_fields(line) if quoted else F.split(line, "\t")))
 
 
 def typed(field: Column, kind: str) -> Column:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.fields import is_blank
+from linernotes.functions.fields import is_blank, quoting_status
 from linernotes.functions.ratings import is_valid_rating
 from linernotes.functions.text import has_sentences
 from linernotes.functions.vectors import is_finite, norm
 from linernotes.scaling.skew import Lookup
 from linernotes.schema import REVIEW_COLUMNS
+from linernotes.sources.raw_tsv import parse_raw_lines
 
 LOADED = "loaded"
 
@@ -39,6 +40,18 @@ def with_line_status(parsed: DataFrame) -> DataFrame:
     return marked.select(*parsed.columns, status.alias("status"))
 
 
+def audit_quoting(lines: DataFrame) -> DataFrame:
+    """The numbered raw lines with a quoted field: their ``status``, and how quoting reads them.
+
+    If all are well formed, the files can safely be read with quoting on. If there are none, it
+    makes no difference.
+    """
+    line = F.col("line_text")
+    parsed = parse_raw_lines(lines.where(line.startswith('"') | line.contains('\t"')), quoted=True)
+    status = quoting_status(line).alias("status")
+    return parsed.select("file_name", "line_no", status, *REVIEW_COLUMNS)
+
+
 def audit_curated_lines(parsed: DataFrame) -> DataFrame:
     """Per file, how many parsed curated lines have each fault. One line may have several."""
     blank = is_blank(F.col("line_text"))

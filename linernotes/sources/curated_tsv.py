@@ -11,10 +11,16 @@ from linernotes.sources.lines import read_lines
 NULL_TEXT = "None"
 
 
-def read_curated_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """The five typed review columns of the curated files at ``path``."""
+def read_curated_reviews(
+    spark: SparkSession, path: str, product_id: str | None = None
+) -> DataFrame:
+    """The five typed review columns of the curated files at ``path``, or of one product in them."""
     content = read_lines(spark, path).where(~is_blank(F.col("line_text")))
-    return parse_curated_lines(content).select(*REVIEW_COLUMNS)
+    if product_id is None:
+        return parse_curated_lines(content).select(*REVIEW_COLUMNS)
+    # Only lines that hold the id somewhere are worth cutting into fields.
+    likely = parse_curated_lines(content.where(F.col("line_text").contains(product_id)))
+    return likely.where(F.col("product_id") == product_id).select(*REVIEW_COLUMNS)
 
 
 def parse_curated_lines(lines: DataFrame) -> DataFrame:
@@ -28,14 +34,16 @@ def parse_curated_lines(lines: DataFrame) -> DataFrame:
 
 
 def curated_line() -> Column:
-    """A review as one line. Tabs and line breaks, which the format cannot hold, become spaces."""
+    """A review as one line. Tabs and line ends, which the format cannot hold, become spaces."""
     fields = []
     for name in REVIEW_COLUMNS:
         field = F.coalesce(F.col(name).cast("string"), F.lit(NULL_TEXT))
-        for separator in "\t\r\n":
-            field = F.replace(field, F.lit(separator), F.lit(" "))
+        for separator in ("\t", "\r\n", "\n"):
+            field = F.replace(field, F.lit(separator), F.lit(" " * len(separator)))
         fields.append(field)
-    return F.concat_ws("\t", *fields)
+    # A final carriage return would be read as part of the line's end, so it is given another.
+    guard = F.when(F.col("review_body").endswith("\r"), "\r").otherwise("")
+    return F.concat(F.concat_ws("\t", *fields), guard)
 
 
 def write_curated_reviews(reviews: DataFrame, path: str, single_file: bool = False) -> None:

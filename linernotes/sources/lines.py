@@ -2,11 +2,17 @@
 
 A path names a text file, a folder of them or a pattern. A path that ends in ``.parquet`` names a
 line table instead: files that were landed as rows of ``file_name``, ``line_no`` and ``line_text``.
-Large files are read in parallel splits either way.
+Large files are read in parallel splits either way. A line ends at a line feed, or at a carriage
+return and a line feed; a carriage return by itself is text.
 """
 
+import codecs
+import io
 import re
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +22,10 @@ from linernotes.scaling.skew import Lookup
 from linernotes.sources.tables import LINE_SCHEMA
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+# The endings of compressed files that Spark can read and Arrow cannot.
+_HADOOP_ONLY_CODECS = (".deflate", ".gzip", ".lz4", ".lzo", ".snappy", ".zstd")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +41,10 @@ def read_headed_lines(spark: SparkSession, path: str, numbered: bool = False) ->
     lines = _scan(spark, path)
     if not _is_line_table(path):
         if not numbered:
-            return with_headers(lines)
+            headers = _first_lines(spark, path)
+            if headers is None:
+                return with_headers(lines)
+            return headers.join_onto(lines.drop("split_start"), ["file_name"], "left")
         lines = _with_line_numbers(lines)
     headers = lines.where(F.col("line_no") == 1).select("file_name", _header("line_text"))
     return Lookup.of_stored(headers).join_onto(lines, ["file_name"], "left")
@@ -39,17 +52,46 @@ def read_headed_lines(spark: SparkSession, path: str, numbered: bool = False) ->
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The lines of files as they land in a folder, ready for ``with_headers`` batch by batch."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_TEXT_OPTIONS)
     return _with_origin(reader.text(folder), folder)
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
-    """Add ``header`` to lines that come straight from a scan of text files."""
+    """Add ``header`` to lines that come straight from a scan of text files. Reads them twice."""
     openings = lines.where(F.col("split_start") == 0).withColumn("seq", _reading_order())
     headers = openings.groupBy("file_name").agg(_header(F.min_by("line_text", "seq")))
     return Lookup.of(headers).join_onto(lines.drop("split_start"), ["file_name"], "left")
 
 
+def _first_lines(spark: SparkSession, path: str) -> Lookup | None:
+    """Each file's ``header``, for which an executor reads one line. None if only Spark can."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = pa.array(map(_first_line, batch["uri"].to_pylist()), pa.binary())
+            yield batch.drop_columns("uri").append_column("line", lines)
+
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    files = listing.select(_file_name(spark, path), F.col("_metadata.file_path").alias("uri"))
+    few_tasks = files.coalesce(spark.sparkContext.defaultParallelism)
+    found = few_tasks.mapInArrow(read, "file_name string, line binary")
+    headers = Lookup.of(found.select("file_name", _header(F.col("line").cast("string"))))
+    return headers if headers.rows.where(F.isnull("header")).isEmpty() else None
+
+
+def _first_line(uri: str) -> bytes | None:
+    """None for a file system or a codec that Arrow cannot read."""
+    if uri.endswith(_HADOOP_ONLY_CODECS):
+        return None
+    try:
+        files, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+        with io.BufferedReader(files.open_input_stream(path)) as stream:
+            line = stream.readline()
+    except (OSError, pa.ArrowException):
+        return None
+    return line.removeprefix(codecs.BOM_UTF8).removesuffix(b"\n").removesuffix(b"\r")
+
+
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number lines from the line counts of their file's splits, without shuffling the text."""
     split = ["file_name", "split_start"]
@@ -78,16 +120,22 @@ def _is_line_table(path: str) -> bool:
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     if _is_line_table(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return _with_origin(spark.read.text(path, recursiveFileLookup=True), path)
+    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(path), path)
 
 
 def _with_origin(text: DataFrame, path: str) -> DataFrame:
-    """Name each line's file: relative to ``path`` if that is a folder, otherwise in full."""
-    folder = absolute_path(text.sparkSession, path).rstrip("/") + "/"
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
-        F.regexp_replace(decoded, f"^{re.escape(folder)}", "").alias("file_name"),
+        _file_name(text.sparkSession, path),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        without_return.alias("line_text"),
     )
+
+
+def _file_name(spark: SparkSession, path: str) -> Column:
+    """A row's file: relative to ``path`` if that is a folder, otherwise in full."""
+    folder = absolute_path(spark, path).rstrip("/") + "/"
+    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, f"^{re.escape(folder)}", "").alias("file_name")

@@ -1,7 +1,8 @@
-"""Raw review exports: unquoted tab-separated files, each with a header of its own.
+"""Raw review exports: tab-separated files, each with a header of its own.
 
 Columns are picked by name per file, so files may order them differently. Types are declared, not
-inferred: a product id made of digits keeps its leading zeros, and a bad number becomes null.
+inferred: a product id made of digits keeps its leading zeros, and a bad number becomes null. Quotes
+are ordinary characters unless ``quoted`` is set; see ``functions.fields.quoted_fields``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,19 +13,21 @@ from linernotes.schema import REVIEW_COLUMNS, REVIEW_TYPES
 from linernotes.sources.lines import read_headed_lines
 
 
-def read_raw_reviews(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_reviews(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
     """The five typed review columns of the raw files at ``path``."""
-    return parse_raw_lines(read_headed_lines(spark, path)).select(*REVIEW_COLUMNS)
+    return parse_raw_lines(read_headed_lines(spark, path), quoted).select(*REVIEW_COLUMNS)
 
 
-def parse_raw_lines(lines: DataFrame) -> DataFrame:
+def parse_raw_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """Add the review columns to headed lines, and drop blank lines and (repeated) headers.
 
     ``fits_header`` tells whether the line has as many fields as its header names.
     """
     line, header = F.col("line_text"), F.col("header")
     content = lines.where(~is_blank(line) & ~line.eqNullSafe(F.array_join(header, "\t")))
-    return content.withColumn("fields", split_fields(line)).select(
+    if quoted:
+        content = content.withColumn("header", split_fields(F.array_join(header, "\t"), quoted))
+    return content.withColumn("fields", split_fields(line, quoted)).select(
         *lines.drop("header").columns,
         F.array_size("fields").eqNullSafe(F.array_size(header)).alias("fits_header"),
         *(typed(_named_field(name), kind).alias(name) for name, kind in REVIEW_TYPES.items()),
