@@ -5,19 +5,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.keys import uniform_hash
 from linernotes.functions.vectors import rounded, vector_sum
-from linernotes.kernels.arrow import to_lists, to_matrix, to_unit_matrix, unit_rows
+from linernotes.kernels.arrow import to_lists, to_unit_matrix, unit_rows
 from linernotes.kernels.kmeans import SAME_DIRECTION, refine, spread_seeds, sums_by_label
 from linernotes.scaling.materialize import checkpointed
 
 logger = logging.getLogger(__name__)
 
-# The starting directions are worked out on about this many vectors, which saves most full passes.
-SEEDING_VECTORS = 4096
+# Each seeding pass adds this many candidates for every theme.
+_SEEDING_PASSES = 2
+_CANDIDATES_PER_THEME = 8
 _SEEDING_STEPS = 20
 
 # Training ends when at most this share of the rows has another theme nearer by the margin.
@@ -26,20 +27,16 @@ _UNSETTLED_MARGIN = 0.001
 
 
 def cluster(
-    vectors: DataFrame,
-    id_column: str,
-    dimensions: int,
-    k: int,
-    max_passes: int = 100,
-    seeding_vectors: int = SEEDING_VECTORS,
+    vectors: DataFrame, id_column: str, dimensions: int, k: int, max_passes: int = 100
 ) -> DataFrame:
     """Every row's ``theme_no`` from 1, and its cosine ``distance`` to that theme's direction.
 
     There are ``k`` non-empty themes, or as many as there are different directions. Every ``vector``
     must have one. A pass reads all rows where they lie and shuffles only ``k`` sums per task.
+    Themes that have not settled after ``max_passes`` are an error.
     """
     points = checkpointed(vectors.select(id_column, "vector"))
-    centroids = directions = _seed(points, id_column, dimensions, k, seeding_vectors)
+    centroids = directions = _seed(points, id_column, dimensions, k)
     if len(centroids):
         centroids, directions = _settle(points, centroids, k, max_passes)
 
@@ -54,15 +51,31 @@ def cluster(
     return labelled.withColumn("distance", rounded(F.col("distance")))
 
 
-def _seed(points: DataFrame, id_column: str, dimensions: int, k: int, n_drawn: int) -> np.ndarray:
-    def fit(drawn: pa.Table) -> pa.Table:
-        units = to_unit_matrix(drawn.sort_by(id_column)["vector"], dimensions)
-        seeds = spread_seeds(units, k, np.random.default_rng(0))
-        return pa.table({"vector": to_lists(refine(units, seeds, _SEEDING_STEPS))})
+def _seed(points: DataFrame, id_column: str, dimensions: int, k: int) -> np.ndarray:
+    """Starting directions from all rows, by scalable k-means++ (Bahmani et al., 2012).
 
-    drawn = points.where(uniform_hash(id_column) <= n_drawn / max(points.count(), 1))
-    seeds = drawn.groupBy().applyInArrow(fit, "vector array<double>")
-    return to_matrix(seeds.toArrow()["vector"], dimensions)
+    Each pass draws candidates, with odds that follow a row's distance to those drawn before. Every
+    row is then added to its nearest candidate, and these few sums are clustered.
+    """
+    candidates = np.empty((0, dimensions))
+    for number in range(_SEEDING_PASSES):
+        gap = _gap_to(candidates) if len(candidates) else F.lit(1.0)
+        turn = uniform_hash(id_column, F.lit(number)) / F.greatest(gap, F.lit(SAME_DIRECTION))
+        drawn = points.withColumn("turn", turn).orderBy("turn").limit(_CANDIDATES_PER_THEME * k)
+        candidates = np.vstack([candidates, to_unit_matrix(drawn.toArrow()["vector"], dimensions)])
+    if not len(candidates):
+        return candidates
+    sums = np.array([row.direction for row in sorted(_tally(points, candidates, None).collect())])
+    return refine(sums, spread_seeds(candidates, k, np.random.default_rng(0)), _SEEDING_STEPS)
+
+
+def _gap_to(candidates: np.ndarray) -> Column:
+    @F.arrow_udf("double")
+    def gap(column: pa.Array) -> pa.Array:
+        units = to_unit_matrix(column, candidates.shape[1])
+        return pa.array(1 - (units @ candidates.T).max(axis=1))
+
+    return gap("vector")
 
 
 def _settle(
@@ -76,8 +89,10 @@ def _settle(
             passes += 1
             unsettled = sum(t.n_unsettled for t in themes) / sum(t.n_rows for t in themes)
             logger.info("Pass %d leaves %.2f%% of the rows unsettled", passes, 100 * unsettled)
-            if unsettled <= _MAX_UNSETTLED_SHARE or passes >= max_passes:
+            if unsettled <= _MAX_UNSETTLED_SHARE:
                 return previous, centroids
+            if passes >= max_passes:
+                raise RuntimeError(f"{unsettled:.1%} of the rows are still unsettled.")
         in_use, outlier = centroids[[t.theme for t in themes]], max(t.outlier for t in themes)
         if len(in_use) < k and outlier.distance > SAME_DIRECTION:
             # A missing theme starts at the row that is served worst.

@@ -62,12 +62,19 @@ def test_corpus_themes_are_settled(spark, request, folder):
 
 
 @pytest.mark.parametrize(("n_directions", "n_themes"), [(3, 3), (200, 6)])
-def test_themes_that_the_seeding_misses_are_found_by_the_full_passes(spark, n_directions, n_themes):
+def test_a_mass_of_copies_hides_no_theme(spark, n_directions, n_themes):
     directions = np.random.default_rng(0).standard_normal((n_directions, 4))
     points = np.vstack([directions, directions[0] * np.arange(1, 400)[:, None]])
     rows = frame(spark, enumerate(points.tolist()), "id int, vector array<double>")
     units = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
-    _assert_settled(cluster(rows, "id", 4, k=6, seeding_vectors=8), units, n_themes)
+    _assert_settled(cluster(rows, "id", 4, k=6), units, n_themes)
+
+
+def test_themes_that_do_not_settle_are_an_error(spark):
+    points = np.random.default_rng(1).standard_normal((2000, 30))
+    rows = frame(spark, enumerate(points.tolist()), "id int, vector array<double>")
+    with pytest.raises(RuntimeError, match="unsettled"):
+        cluster(rows, "id", 30, k=6, max_passes=1)
 
 
 def test_an_empty_corpus_has_no_themes(spark, empty_dir):
