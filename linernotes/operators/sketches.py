@@ -6,9 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.keys import uniform_hash
 from linernotes.functions.text import sentence_count
-from linernotes.operators.activity import entity_counts, median_count
 from linernotes.scaling.skew import spread
 from linernotes.schema import ENTITY_KEYS
 
@@ -21,21 +19,25 @@ RANK_ERROR = 0.001
 _MERGE_FAN_IN = 256
 
 
-def approximate_profile(reviews: DataFrame, share: float = 1.0) -> DataFrame:
+def approximate_profile(reviews: DataFrame) -> DataFrame:
     """One row with the exact number of reviews, and estimated distinct counts and median counts.
 
-    Entities are told apart by a 64-bit hash, which is cheaper to shuffle than their ids but can
-    merge a few. For a still quicker look, a ``share`` below 1 shuffles only that share of the
-    entities, each with all of its reviews (distinct sampling; Gibbons, 2001).
+    Every entity is counted, in one scan and with nothing stored. It is known only by a 64-bit code,
+    which is much cheaper to group and shuffle than its id but can merge a few. The code's lowest
+    bit is the kind of entity, and the codes 0 and 1 stand for the missing ids.
     """
-    hashes = {key: F.when(F.isnotnull(key), F.xxhash64(key)) for key in ENTITY_KEYS.values()}
-    counts = entity_counts(reviews.withColumns(hashes))
-    if share < 1:
-        counts = counts.where(uniform_hash(*hashes) <= share)
+    codes = (
+        F.when(F.isnotnull(key), F.shiftleft(F.xxhash64(key), 1)).otherwise(0) + kind
+        for kind, key in enumerate(ENTITY_KEYS.values())
+    )
+    coded = reviews.select(F.explode(F.array(*codes)).alias("code"), "review_id")
+    code = F.col("code")
+    counts = coded.groupBy(code).agg(F.count("review_id").alias("n"), F.count("*").alias("n_rows"))
+    kinds = {entity: code.bitwiseAND(1) == kind for kind, entity in enumerate(ENTITY_KEYS)}
     return counts.agg(
-        F.lit(reviews.count()).cast("bigint").alias("n_reviews"),
-        *((F.count(key) / share).cast("bigint").alias(f"n_{e}s") for e, key in ENTITY_KEYS.items()),
-        *(median_count(entity).alias(f"median_per_{entity}") for entity in ENTITY_KEYS),
+        F.zeroifnull(F.sum(F.when(kinds["customer"], F.col("n_rows")))).alias("n_reviews"),
+        *(F.count_if(kind & ~code.isin(0, 1)).alias(f"n_{e}s") for e, kind in kinds.items()),
+        *(F.median(F.when(kind, F.col("n"))).alias(f"median_per_{e}") for e, kind in kinds.items()),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from linernotes.operators import sketches
 from linernotes.operators.pairs import distance_quantiles
 from linernotes.plans import activity, activity_sql, streams_sql, text_sql, vectors
-from tests.support import assert_rows, frame, run_sql, stored_units, tuples
+from tests.support import assert_rows, frame, measured, run_sql, stored_units, tuples
 
 QUANTILES = (0.1, 0.5, 0.9)
 
@@ -30,8 +30,10 @@ def test_profile_of_small_tables(spark, any_dir):
     assert row[3:] == (exact["median_per_customer"], exact["median_per_product"])
 
 
-def test_profile_from_a_draw_of_the_entities(many_keys):
-    (row,) = sketches.approximate_profile(many_keys, share=0.5).collect()
+def test_profile_of_many_entities_from_one_scan(spark, many_keys):
+    with measured(spark) as totals:
+        (row,) = sketches.approximate_profile(many_keys).collect()
+    assert row.n_reviews == totals["records_read"] == 400_000
     counts = many_keys.groupBy("product_id").count().toArrow()["count"].to_numpy()
     assert row.n_customers == pytest.approx(397_895, rel=0.03)
     assert row.n_products == pytest.approx(len(counts), rel=0.03)
