@@ -1,10 +1,12 @@
 """Nearest-neighbour search against comparing every pair."""
 
+import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from linernotes.operators import neighbours
 from linernotes.operators.neighbours import nearest_neighbours
 from linernotes.plans import vectors
 from linernotes.settings import BLOCK_VECTORS
@@ -18,13 +20,14 @@ def _share_right(rows, units, k):
         found[name].append(entry)
     assert set(found) == (set(units) if len(units) > 1 else set())
     matrix, right = np.array(list(units.values())), []
+    true_distances = dict(zip(units, 1 - matrix @ matrix.T))
     for name, entries in found.items():
-        places, neighbours, distances = zip(*entries)
+        places, others, distances = zip(*entries)
         assert places == tuple(range(1, min(k, len(units) - 1) + 1))
-        assert len({name, *neighbours}) == len(places) + 1
+        assert len({name, *others}) == len(places) + 1
         assert list(distances) == sorted(distances)
-        assert np.allclose(distances, [1 - units[name] @ units[n] for n in neighbours], atol=1e-6)
-        right += list(distances <= np.sort(1 - matrix @ units[name])[len(places)] + 1e-6)
+        assert np.allclose(distances, [1 - units[name] @ units[n] for n in others], atol=1e-6)
+        right += list(distances <= np.sort(true_distances[name])[len(places)] + 1e-6)
     return np.mean(right) if right else 1.0
 
 
@@ -47,6 +50,25 @@ def test_the_approximate_search_reaches_its_recall_on_unclustered_vectors(spark)
     assert 0.92 <= _search(spark, points, block=300, recall=0.95) < 1
 
 
+def test_doubling_a_class_of_sentences_less_than_triples_the_comparisons(spark, monkeypatch):
+    classes = stored_units(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).values()
+    distinct = np.unique([unit for units in classes for unit in units.values()], axis=0)
+    points = np.random.default_rng(2).permutation(distinct)
+    comparisons, search_cell = spark.sparkContext.accumulator(0), neighbours.nearest_members
+
+    def counted(queries, members, **settings):
+        comparisons.add(queries.num_rows * members.num_rows)
+        return search_cell(queries, members, **settings)
+
+    monkeypatch.setattr(neighbours, "nearest_members", counted)
+    work = []
+    for size in (len(points) // 2, len(points)):
+        comparisons.value = 0
+        assert _search(spark, points[:size], block=1024, recall=vectors.RECALL) >= 0.9
+        work.append(comparisons.value)
+    assert work[1] < 3 * work[0]
+
+
 def _check_sentence_neighbours(spark, data_dir):
     rows = vectors.approx_sentence_neighbours(spark, data_dir).collect()
     classes = {group: units for group, units in stored_units(data_dir).items() if None not in group}
