@@ -12,36 +12,37 @@ from linernotes.functions.splitters import STANDARD, AbbreviationSplitter, Split
 from linernotes.jobs import stages
 from linernotes.jobs.loading import load_with_quarantine
 from linernotes.jobs.study import Study
+from linernotes.kernels.skip_gram import SkipGram
 from linernotes.models.boundaries import BoundaryModel
 from linernotes.models.neural import onnx_encoder
 from linernotes.operators.activity import Thresholds
-from linernotes.operators.audits import LOADED, audit_curated_lines
+from linernotes.operators.audits import LOADED, audit_curated_lines, audit_quoting
 from linernotes.operators.encoders import HashedEncoder, SentenceEncoder, WordTableEncoder
 from linernotes.operators.profile import query_reviews
-from linernotes.plans.catalog import PLANS, stores_results
+from linernotes.plans.catalog import PLANS, takes
 from linernotes.session import build_session
 from linernotes.sources.curated_tsv import parse_curated_lines
-from linernotes.sources.lines import read_lines, stream_lines
+from linernotes.sources.lines import read_headed_lines, read_lines, stream_lines
 from linernotes.sources.raw_tsv import read_raw_reviews
 from linernotes.streaming.reviews import FileIngestion
 
 Arguments = argparse.Namespace
 
 _RAW_INPUT = "raw review files: tab-separated, with a header"
+_LANDING_INPUT = "the folder in which raw review files land"
 _CURATED_INPUT = "curated review files: tab-separated, without a header"
 
 
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage 1: totals, median activity, and the leading customers and products."""
-    return stages.profile_files(spark, args.input).orderBy("metric", "place")
+    return stages.profile_files(spark, args.input, args.quoted).orderBy("metric", "place")
 
 
 def _curate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage 2: write the reviews worth analysing, and report whose are longest."""
     thresholds = Thresholds(args.min_customer_reviews, args.min_product_reviews)
-    longest = stages.curate_files(
-        spark, args.input, args.output, thresholds, args.single_file, _splitter(spark, args)
-    )
+    options = args.single_file, _splitter(spark, args), args.quoted
+    longest = stages.curate_files(spark, args.input, args.output, thresholds, *options)
     return longest.orderBy("entity", "place")
 
 
@@ -54,33 +55,42 @@ def _similarity(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _word2vec(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage 4: one product's average sentence distances under word vectors of its own."""
-    report = stages.word2vec_similarity(spark, args.input, args.product_id, _splitter(spark, args))
+    splitter, how = _splitter(spark, args), SkipGram(args.vector_size, seed=args.seed)
+    report = stages.word2vec_similarity(spark, args.input, args.product_id, splitter, how)
     return report.orderBy("sentiment")
 
 
+def _seed_spread(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Stage 4 under several seeds, to tell the gap between the classes from training noise."""
+    options = args.seeds, _splitter(spark, args), SkipGram(args.vector_size)
+    return stages.word2vec_seed_spread(spark, args.input, args.product_id, *options).orderBy("seed")
+
+
 def _study(spark: SparkSession, args: Arguments) -> DataFrame:
     """All four stages. Run it again with the same work folder to resume."""
     encoder, splitter = _encoder(spark, args), _splitter(spark, args)
-    study = Study(spark, args.input, args.work_folder, encoder, args.product_id, splitter)
+    options = splitter, SkipGram(args.vector_size, seed=args.seed), args.quoted
+    study = Study(spark, args.input, args.work_folder, encoder, args.product_id, *options)
     return study.run().orderBy("sentiment")
 
 
 def _train_splitter(spark: SparkSession, args: Arguments) -> DataFrame:
     """Learn a sentence splitter for --boundary-model, and list the abbreviations it found."""
-    BoundaryModel.fit(read_raw_reviews(spark, args.input)).save(spark, args.output)
-    return spark.read.json(args.output).select(F.explode("abbreviations").alias("abbreviation"))
+    model = BoundaryModel.fit(read_raw_reviews(spark, args.input, args.quoted))
+    model.save(args.output)
+    return model.words.where("is_abbreviation").select(F.col("word").alias("abbreviation"))
 
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load raw files into a typed table and a quarantine, and count the lines by status."""
-    loaded, quarantine = load_with_quarantine(spark, args.input, args.folder)
+    loaded, quarantine = load_with_quarantine(spark, args.input, args.folder, args.quoted)
     statuses = quarantine.select("status").union(loaded.select(F.lit(LOADED)))
     return statuses.groupBy("status").count().orderBy("status")
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the raw files that landed since the last run to a typed table."""
-    job = FileIngestion(spark, args.folder)
+    job = FileIngestion(spark, args.folder, args.quoted)
     job.start(stream_lines(spark, args.input), args.every).awaitTermination()
     return job.read().groupBy("file_name").count().orderBy("file_name")
 
@@ -91,15 +101,24 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     return audit_curated_lines(lines).orderBy("file_name")
 
 
+def _audit_quoting(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the raw lines that --quoted would read differently, and whether it can read them."""
+    lines = read_headed_lines(spark, args.input, numbered=True)
+    return audit_quoting(lines).orderBy("file_name", "line_no")
+
+
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL statement that names {reviews}, {customers} or {products}."""
-    reviews = spark.read.parquet(args.input) if args.typed else read_raw_reviews(spark, args.input)
-    return query_reviews(reviews, args.statement)
+    if args.typed:
+        return query_reviews(spark.read.parquet(args.input), args.statement)
+    return query_reviews(read_raw_reviews(spark, args.input, args.quoted), args.statement)
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made analyses on a folder of Parquet tables."""
     options = {"folder": args.keep_in} if args.keep_in else {}
+    if _names_splitter(args):
+        options["splitter"] = _splitter(spark, args)
     return PLANS[args.plan](spark, args.input, **options)
 
 
@@ -112,6 +131,10 @@ def _encoder(spark: SparkSession, args: Arguments) -> SentenceEncoder:
     return HashedEncoder(**size)
 
 
+def _names_splitter(args: Arguments) -> bool:
+    return bool(args.boundary_model or args.abbreviations)
+
+
 def _splitter(spark: SparkSession, args: Arguments) -> Splitter:
     if args.boundary_model:
         return BoundaryModel.load(spark, args.boundary_model)
@@ -143,6 +166,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("input", help=input_help)
         sub.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
         sub.add_argument("--show", metavar="N", type=int, default=100, help="else print N rows")
+        if input_help in (_RAW_INPUT, _LANDING_INPUT):
+            sub.add_argument("--quoted", action="store_true", help="fields may be in double quotes")
         sub.set_defaults(command=command)
         return sub
 
@@ -161,23 +186,31 @@ def build_parser() -> argparse.ArgumentParser:
     word2vec = add("word2vec", _word2vec, _CURATED_INPUT)
     word2vec.add_argument("product_id")
 
+    spread = add("seed-spread", _seed_spread, _CURATED_INPUT)
+    spread.add_argument("product_id")
+    spread.add_argument("--seeds", type=int, nargs="+", default=stages.SEEDS)
+
     study = add("study", _study, _RAW_INPUT)
     study.add_argument("work_folder", help="where each stage keeps its output")
     study.add_argument("product_id", nargs="?", help="default: the most reviewed product")
     _add_encoder_options(study)
 
-    for cuts_sentences in (curate, similarity, word2vec, study):
-        _add_splitter_options(cuts_sentences)
+    for trains in (word2vec, spread, study):
+        trains.add_argument("--vector-size", type=int, default=SkipGram.dimensions)
+    for trains_once in (word2vec, study):
+        trains_once.add_argument("--seed", type=int, default=SkipGram.seed)
+
     train_splitter = add("train-splitter", _train_splitter, _RAW_INPUT)
     train_splitter.add_argument("output", help="a folder that does not exist yet")
 
     add("load", _load, _RAW_INPUT).add_argument("folder", help="where both tables are kept")
 
-    ingest = add("ingest", _ingest, "the folder in which raw review files land")
+    ingest = add("ingest", _ingest, _LANDING_INPUT)
     ingest.add_argument("folder", help="where the table and the stream's checkpoint are kept")
     ingest.add_argument("--every", metavar="INTERVAL", help='keep running, such as "1 minute"')
 
     add("audit", _audit, _CURATED_INPUT)
+    add("audit-quoting", _audit_quoting, "the raw review files to check")
 
     sql = add("sql", _sql, _RAW_INPUT)
     sql.add_argument("statement")
@@ -186,6 +219,9 @@ def build_parser() -> argparse.ArgumentParser:
     run = add("run", _run, "a folder of Parquet tables")
     run.add_argument("plan", choices=PLANS, metavar="plan", help="one of: %(choices)s")
     run.add_argument("--keep-in", metavar="FOLDER", help="where the plan keeps what it stores")
+
+    for cuts_sentences in (curate, similarity, word2vec, spread, study, run):
+        _add_splitter_options(cuts_sentences)
     return parser
 
 
@@ -193,8 +229,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Wrong arguments end with a usage message before Spark is started."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if args.command is _run and args.keep_in and not stores_results(args.plan):
+    if args.command is _run and args.keep_in and not takes(args.plan, "folder"):
         parser.error(f"{args.plan} stores nothing, so it takes no --keep-in")
+    if args.command is _run and _names_splitter(args) and not takes(args.plan, "splitter"):
+        parser.error(f"{args.plan} takes no splitter")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("linernotes").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session("linernotes")

@@ -1,38 +1,54 @@
-"""Interchangeable ways to cut text into sentences."""
+"""Interchangeable ways to cut the ``review_body`` of a table into sentences."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.text import MIN_SENTENCES, has_sentences, sentence_array, sentence_count
 
 
 class Splitter(ABC):
-    """What curation and the similarity stages need to know about sentences."""
+    """What curation and the similarity jobs need to know about sentences.
+
+    Every splitter cuts only at white space, and keeps all of the text.
+    """
+
+    @property
+    @abstractmethod
+    def fingerprint(self) -> str:
+        """Letters and digits that tell this splitter from those that cut otherwise."""
 
     @abstractmethod
-    def sentences(self, text: Column | str) -> Column:
-        """The sentences in reading order: null for null text, empty for blank text."""
+    def cut(self, reviews: DataFrame, name: str = "sentences") -> DataFrame:
+        """Add the sentences in reading order: null for a null body, none for a blank one."""
 
-    def count(self, text: Column | str) -> Column:
-        """How many there are."""
-        return F.array_size(self.sentences(text))
+    def measure(self, reviews: DataFrame, name: str = "n_sentences") -> DataFrame:
+        """Add how many there are."""
+        return self.cut(reviews, name).withColumn(name, F.array_size(name))
 
-    def has(self, text: Column | str, at_least: int = MIN_SENTENCES) -> Column:
-        """Whether there are that many; false for null text."""
-        return F.coalesce(self.count(text) >= at_least, F.lit(False))
+    def long_enough(self, reviews: DataFrame, at_least: int = MIN_SENTENCES) -> DataFrame:
+        """The reviews that have that many."""
+        return self.measure(reviews, "_length").where(F.col("_length") >= at_least).drop("_length")
 
 
 @dataclass(frozen=True)
 class StandardSplitter(Splitter):
     """Cuts after every sentence-ending mark, and can count without cutting."""
 
-    sentences = staticmethod(sentence_array)
-    count = staticmethod(sentence_count)
-    has = staticmethod(has_sentences)
+    fingerprint = "standard"
+
+    def cut(self, reviews: DataFrame, name: str = "sentences") -> DataFrame:
+        return reviews.withColumn(name, sentence_array("review_body"))
+
+    def measure(self, reviews: DataFrame, name: str = "n_sentences") -> DataFrame:
+        return reviews.withColumn(name, sentence_count("review_body"))
+
+    def long_enough(self, reviews: DataFrame, at_least: int = MIN_SENTENCES) -> DataFrame:
+        return reviews.where(has_sentences("review_body", at_least))
 
 
 @dataclass(frozen=True)
@@ -41,8 +57,13 @@ class AbbreviationSplitter(Splitter):
 
     abbreviations: Sequence[str]
 
-    def sentences(self, text: Column | str) -> Column:
-        return sentence_array(text, self.abbreviations)
+    @property
+    def fingerprint(self) -> str:
+        listed = "\n".join(sorted(set(self.abbreviations)))
+        return "listed" + hashlib.sha256(listed.encode()).hexdigest()[:16]
+
+    def cut(self, reviews: DataFrame, name: str = "sentences") -> DataFrame:
+        return reviews.withColumn(name, sentence_array("review_body", self.abbreviations))
 
 
 STANDARD = StandardSplitter()

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.audits import LOADED, with_line_status
 from linernotes.operators.curation import curate_by_medians
@@ -21,13 +22,14 @@ _QUARANTINE_SCHEMA = f"{LINE_SCHEMA}, review_id string, status string"
 
 
 def load_with_quarantine(
-    spark: SparkSession, input_path: str, folder: str
+    spark: SparkSession, input_path: str, folder: str, quoted: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Load one sound row per review id, and set every other line aside with its reason.
 
     Replaces the tables ``loaded`` and ``quarantine`` under ``folder``, and returns them.
     """
-    judged = with_line_status(parse_raw_lines(read_headed_lines(spark, input_path, numbered=True)))
+    lines = read_headed_lines(spark, input_path, numbered=True)
+    judged = with_line_status(parse_raw_lines(lines, quoted))
     loaded = StoredTable(spark, f"{folder}/loaded", _LOADED_SCHEMA)
     quarantine = StoredTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
     loaded.replace(judged.where(F.col("status") == LOADED))
@@ -35,12 +37,14 @@ def load_with_quarantine(
     return loaded.read(), quarantine.read()
 
 
-def publish_curated(reviews: DataFrame, path: str) -> tuple[DataFrame, Thresholds]:
+def publish_curated(
+    reviews: DataFrame, path: str, splitter: Splitter = STANDARD
+) -> tuple[DataFrame, Thresholds]:
     """Replace the table at ``path`` by the reviews curated by their own median counts.
 
     Returns the published table and the thresholds that were used.
     """
-    curated, thresholds = curate_by_medians(reviews)
+    curated, thresholds = curate_by_medians(reviews, splitter)
     table = StoredTable(reviews.sparkSession, path, REVIEW_SCHEMA)
     table.replace(curated)
     logger.info("Published %s with %s", path, thresholds)

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.text import has_sentences
+from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.jobs.review_store import ReviewStore
 from linernotes.operators.activity import Activity, Thresholds, per_entity
 from linernotes.operators.classes import in_classes
@@ -13,6 +13,7 @@ from linernotes.operators.curation import curate
 from linernotes.operators.encoders import SentenceEncoder, sentence_units
 from linernotes.operators.similarity import average_distances
 from linernotes.operators.vector_groups import CLASS_SUMS_SCHEMA, add_to_sums, group_sums
+from linernotes.scaling.materialize import checkpointed
 from linernotes.schema import CLASS_KEYS, REVIEW_COLUMNS, REVIEW_SCHEMA
 from linernotes.sources.stored import StoredTable
 
@@ -24,10 +25,14 @@ class DerivedTable(ABC):
         self.store = store
         self.table = table
 
-    def refresh(self) -> None:
-        """Build the table if it is new; otherwise apply each merge that it has not seen, once."""
+    def refresh(self, start: int | None = None) -> None:
+        """Apply each merge that the table has not seen, once.
+
+        A new table is first built from version ``start`` of the store, by default the latest.
+        """
         if not self.table.exists:
-            self.table.replace(self._build(self.store.read()), self.store.version)
+            start = self.store.version if start is None else start
+            self.table.replace(self._build(self.store.read(start)), start)
         for version in range(self.table.next_version, self.store.version + 1):
             self.table.update(self._changed_rows(self.store.transition(version)), version)
 
@@ -47,10 +52,13 @@ class CuratedTable(DerivedTable):
     across a threshold. Only those are examined for length, shuffled and written.
     """
 
-    def __init__(self, store: ReviewStore, path: str, thresholds: Thresholds):
+    def __init__(
+        self, store: ReviewStore, path: str, thresholds: Thresholds, splitter: Splitter = STANDARD
+    ):
         schema = f"{REVIEW_SCHEMA}, copies bigint, delta bigint"
         super().__init__(store, StoredTable(store.table.spark, path, schema, key=REVIEW_COLUMNS))
         self.thresholds = thresholds
+        self.splitter = splitter
 
     def read(self) -> DataFrame:
         """The curated reviews, repeats included."""
@@ -62,7 +70,8 @@ class CuratedTable(DerivedTable):
         return self.table.read_delta(version).drop("copies")
 
     def _build(self, reviews: DataFrame) -> DataFrame:
-        return curate(reviews, self.thresholds).withColumns({"copies": F.lit(1), "delta": F.lit(1)})
+        curated = curate(reviews, self.thresholds, splitter=self.splitter)
+        return curated.withColumns({"copies": F.lit(1), "delta": F.lit(1)})
 
     def _changed_rows(self, transition: DataFrame) -> DataFrame:
         sides = ("before", "after")
@@ -77,13 +86,15 @@ class CuratedTable(DerivedTable):
             (F.col(side) & F.col("active")[side] & F.col("popular")[side]).cast("int")
             for side in sides
         )
-        return (
+        changed = (
             activity.attach(transition, value="reached", names=("active", "popular"))
-            .where(F.when(was_kept != is_kept, has_sentences("review_body")))
+            .where(was_kept != is_kept)
             .groupBy(*REVIEW_COLUMNS)
             .agg(F.sum(is_kept).alias("copies"), F.sum(is_kept - was_kept).alias("delta"))
             .where(F.col("delta") != 0)
         )
+        # Saved first, or the optimizer would move the costly test in front of the cheap ones.
+        return self.splitter.long_enough(checkpointed(changed))
 
 
 class ClassDistances(DerivedTable):
@@ -93,14 +104,17 @@ class ClassDistances(DerivedTable):
     removes and adds the new ones, so no other review is encoded again.
     """
 
-    def __init__(self, store: ReviewStore, path: str, encoder: SentenceEncoder):
+    def __init__(
+        self, store: ReviewStore, path: str, encoder: SentenceEncoder, splitter: Splitter = STANDARD
+    ):
         super().__init__(store, StoredTable(store.table.spark, path, CLASS_SUMS_SCHEMA, CLASS_KEYS))
         self.encoder = encoder
+        self.splitter = splitter
 
-    def read(self) -> DataFrame:
-        """``n_sentences`` and ``avg_distance`` of every class that has sentences."""
-        sums = self.table.read().where(F.col("n_sentences") > 0)
-        return average_distances(sums).drop("n_usable")
+    def read(self, version: int | None = None) -> DataFrame:
+        """``n_sentences`` and ``avg_distance`` of every class, by default at the latest version."""
+        sums = self.table.read(before=None if version is None else version + 1)
+        return average_distances(sums.where(F.col("n_sentences") > 0)).drop("n_usable")
 
     def _build(self, reviews: DataFrame) -> DataFrame:
         return self._sums(reviews)
@@ -117,5 +131,5 @@ class ClassDistances(DerivedTable):
         return add_to_sums(self.table.read(), signed, CLASS_KEYS, self.encoder.dimensions)
 
     def _sums(self, reviews: DataFrame, *subgroup: str) -> DataFrame:
-        units = sentence_units(in_classes(reviews), self.encoder)
+        units = sentence_units(in_classes(reviews), self.encoder, self.splitter)
         return group_sums(units, [*CLASS_KEYS, *subgroup], self.encoder.dimensions)

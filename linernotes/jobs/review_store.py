@@ -9,7 +9,9 @@ from linernotes.operators.changes import (
     live_reviews,
     newer_versions,
 )
+from linernotes.scaling.materialize import content_fingerprint
 from linernotes.scaling.skew import Lookup
+from linernotes.sources.commits import list_commits
 from linernotes.sources.stored import StoredTable
 
 
@@ -32,13 +34,22 @@ class ReviewStore:
         unchanged = {"changed_at": F.lit(None), "change_id": F.lit(None), "removed": F.lit(False)}
         self.table.replace(reviews.withColumns(unchanged), version=0)
 
-    def merge(self, feed: DataFrame, version: int | None = None) -> None:
+    def merge(self, feed: DataFrame, version: int | None = None, label: str = "") -> None:
         """Insert, replace and delete reviews as the feed says."""
-        self.table.update(newer_versions(latest_versions(feed), self.table.read()), version)
-
-    def read(self) -> DataFrame:
-        """The current reviews."""
-        return live_reviews(self.table.read())
+        self.table.update(newer_versions(latest_versions(feed), self.table.read()), version, label)
+
+    def merge_once(self, feed: DataFrame) -> int:
+        """The version that merged exactly these changes, which is written now if there is none."""
+        label = content_fingerprint(feed)
+        for commit in list_commits(self.table.spark, self.table.path):
+            if commit.label == label:
+                return commit.version
+        self.merge(feed, label=label)
+        return self.version
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The reviews of a version, by default the latest."""
+        return live_reviews(self.table.read(before=None if version is None else version + 1))
 
     def transition(self, version: int) -> DataFrame:
         """The reviews on either side of a merge, flagged as present ``before`` and ``after`` it."""

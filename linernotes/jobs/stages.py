@@ -3,13 +3,17 @@
 Stages 3 and 4 look at one product: without a ``product_id``, the one with the most reviews.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linernotes import folders
 from linernotes.functions.splitters import STANDARD, Splitter
-from linernotes.models.word2vec import class_distances
+from linernotes.kernels.skip_gram import SkipGram
+from linernotes.models.word2vec import class_distances, seed_spread
 from linernotes.operators.activity import Activity, Thresholds
-from linernotes.operators.classes import product_classes
+from linernotes.operators.classes import most_reviewed_product, product_classes
 from linernotes.operators.curation import curate, longest_reviews
 from linernotes.operators.encoders import SentenceEncoder, class_sentences, encode_in_place
 from linernotes.operators.profile import profile
@@ -19,10 +23,12 @@ from linernotes.schema import CLASS_KEYS
 from linernotes.sources.curated_tsv import NULL_TEXT, read_curated_reviews, write_curated_reviews
 from linernotes.sources.raw_tsv import read_raw_reviews
 
+SEEDS = (1, 2, 3, 4, 5)
+
 
-def profile_files(spark: SparkSession, input_path: str) -> DataFrame:
+def profile_files(spark: SparkSession, input_path: str, quoted: bool = False) -> DataFrame:
     """Stage 1: the totals, median activity and leading customers and products of raw files."""
-    return profile(Activity.of(read_raw_reviews(spark, input_path)).counts)
+    return profile(Activity.of(read_raw_reviews(spark, input_path, quoted)).counts)
 
 
 def curate_files(
@@ -32,6 +38,7 @@ def curate_files(
     thresholds: Thresholds,
     single_file: bool = False,
     splitter: Splitter = STANDARD,
+    quoted: bool = False,
 ) -> DataFrame:
     """Stage 2: write the reviews of raw files that are worth analysing to a new folder.
 
@@ -39,7 +46,7 @@ def curate_files(
     """
     if folders.exists(spark, output_path):
         raise FileExistsError(f"The output folder already exists: {output_path}")
-    curated = curate(read_raw_reviews(spark, input_path), thresholds, splitter=splitter)
+    curated = curate(read_raw_reviews(spark, input_path, quoted), thresholds, splitter=splitter)
     write_curated_reviews(curated, output_path, single_file)
     # Reading the output is cheaper than curating again. No kept review lacks a product, so one
     # that reads back without it has an id spelled like null.
@@ -55,7 +62,7 @@ def encoder_similarity(
     splitter: Splitter = STANDARD,
 ) -> DataFrame:
     """Stage 3: from curated files, each class's average distance, centre and its neighbours."""
-    reviews = product_classes(read_curated_reviews(spark, input_path), product_id)
+    reviews = product_classes(read_curated_reviews(spark, input_path, product_id), product_id)
     return center_report(encode_in_place(class_sentences(reviews, splitter), encoder))
 
 
@@ -64,7 +71,25 @@ def word2vec_similarity(
     input_path: str,
     product_id: str | None = None,
     splitter: Splitter = STANDARD,
+    how: SkipGram = SkipGram(),
 ) -> DataFrame:
     """Stage 4: from curated files, each class's average distance under a model of its own."""
-    reviews = product_classes(read_curated_reviews(spark, input_path), product_id)
-    return class_distances(training_sentences(reviews, splitter), CLASS_KEYS)
+    reviews = product_classes(read_curated_reviews(spark, input_path, product_id), product_id)
+    return class_distances(training_sentences(reviews, splitter), CLASS_KEYS, how)
+
+
+def word2vec_seed_spread(
+    spark: SparkSession,
+    input_path: str,
+    product_id: str | None = None,
+    seeds: Sequence[int] = SEEDS,
+    splitter: Splitter = STANDARD,
+    how: SkipGram = SkipGram(),
+) -> DataFrame:
+    """Stage 4 under several seeds: is the gap between the classes more than training noise?"""
+    if product_id is None:
+        product_id = most_reviewed_product(read_curated_reviews(spark, input_path))
+    reviews = product_classes(read_curated_reviews(spark, input_path, product_id), product_id)
+    per_seed = seed_spread(training_sentences(reviews, splitter), seeds, how)
+    product = F.lit(product_id).cast("string").alias("product_id")
+    return per_seed.select(product, "*").dropna(subset="product_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linernotes import folders
 from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.jobs import stages
+from linernotes.kernels.skip_gram import SkipGram
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.classes import most_reviewed_product, product_classes
 from linernotes.operators.encoders import SentenceEncoder
@@ -37,6 +38,8 @@ class Study:
     encoder: SentenceEncoder
     product_id: str | None = None
     splitter: Splitter = STANDARD
+    how: SkipGram = SkipGram()
+    quoted: bool = False
 
     def run(self) -> DataFrame:
         """Finish all stages, and return one summary row for each class of the product."""
@@ -46,7 +49,8 @@ class Study:
     def _claim_work_folder(self) -> None:
         """Refuse to resume from stages that were run with other arguments."""
         encoder = type(self.encoder).__name__, self.encoder.dimensions
-        arguments = repr((self.input_path, self.product_id, encoder, self.splitter))
+        methods = encoder, self.splitter.fingerprint, self.how, self.quoted
+        arguments = repr((self.input_path, self.product_id, methods))
         claim = hashlib.sha256(arguments.encode()).hexdigest()
         claims = folders.list_names(self.spark, f"{self.work_folder}/_study")
         if not claims:
@@ -67,16 +71,18 @@ class Study:
 
     @cached_property
     def _thresholds(self) -> Thresholds:
-        report = self._report("profile", lambda: stages.profile_files(self.spark, self.input_path))
+        report = self._report(
+            "profile", lambda: stages.profile_files(self.spark, self.input_path, self.quoted)
+        )
         figures = {row.metric: row.metric_value or 0.0 for row in report.collect()}
         return Thresholds(figures["median_per_customer"], figures["median_per_product"])
 
     @cached_property
     def _curated_path(self) -> str:
         def write(path: str) -> None:
-            lines, thresholds = f"{path}/lines", self._thresholds
+            paths = self.input_path, f"{path}/lines"
             longest = stages.curate_files(
-                self.spark, self.input_path, lines, thresholds, splitter=self.splitter
+                self.spark, *paths, self._thresholds, splitter=self.splitter, quoted=self.quoted
             )
             longest.write.parquet(f"{path}/longest")
 
@@ -91,13 +97,14 @@ class Study:
             lambda: stages.encoder_similarity(spark, path, self.encoder, product, splitter),
         )
         learned = self._report(
-            "word2vec", lambda: stages.word2vec_similarity(spark, path, product, splitter)
+            "word2vec", lambda: stages.word2vec_similarity(spark, path, product, splitter, self.how)
         )
         centers = encoded.where(F.col("place") == 0).select(*CLASS_KEYS, "avg_distance", "sentence")
         # A class that the encoder knows no word of has no centre, and all its distances are 0.
         all_zero = F.when(F.col("n_sentences") > 1, 0.0)
+        classes = product_classes(read_curated_reviews(spark, path, product), product)
         return (
-            sentence_totals(product_classes(curated, product), CLASS_KEYS, splitter)
+            sentence_totals(classes, CLASS_KEYS, splitter)
             .join(centers, list(CLASS_KEYS), "left")
             .join(learned.select(*CLASS_KEYS, "avg_distance"), list(CLASS_KEYS), "left")
             .select(

@@ -2,53 +2,127 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.folders import list_names, scratch_folder
 from linernotes.functions.keys import sentence_key
-from linernotes.operators.encoders import SentenceEncoder, embed
+from linernotes.functions.splitters import STANDARD, Splitter
+from linernotes.models.saved_splitters import load_splitter, save_splitter
+from linernotes.operators.encoders import SentenceEncoder, with_vectors
+from linernotes.operators.sentences import aligned_sentences, explode_sentences
+from linernotes.scaling.materialize import checkpointed, partitioned
 from linernotes.scaling.ranking import first_per_group
-from linernotes.sources.stored import StoredTable
+from linernotes.sources.commits import list_commits
+from linernotes.sources.stored import SNAPSHOT, StoredTable
 
 REVIEWS_PER_COMMIT = 200_000_000
 
+_COLUMNS = ["sentence_key", "product_id", "star_rating", "vector"]
+_OLD_POSITIONS = ["old_first_pos", "old_last_pos"]
 _SCHEMA = (
     "sentence_key string, product_id string, star_rating int, vector array<double>, "
-    "review_id string"
+    "review_id string, body_hash bigint, old_first_pos int, old_last_pos int"
 )
 _PREFERENCE = ("review_body", "product_id", "star_rating")
 
 
-def store_vectors(
-    reviews: DataFrame,
-    encoder: SentenceEncoder,
-    path: str,
-    reviews_per_commit: int = REVIEWS_PER_COMMIT,
-) -> DataFrame:
-    """Add the sentences of all reviews that the table at ``path`` lacks, and return the table.
+class VectorStore:
+    """Sentence vectors by key, and the splitter that gives the keys their meaning.
 
-    Work is committed in parts of whole reviews, so a run that is stopped loses at most one part.
-    Reviews without an id are skipped. Of those that share one, the first by body, product and
-    rating is used, which keeps the keys unique.
+    Every commit names its splitter, and a change of splitter is a single commit, so a reader never
+    sees the keys of two. Reviews without an id are skipped. Of those that share one, the first by
+    body, product and rating is used, which keeps the keys unique.
     """
-    table = StoredTable(reviews.sparkSession, path, _SCHEMA)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.table = StoredTable(spark, path, _SCHEMA)
+        self._splitters = f"{path}/splitters"
+
+    @property
+    def splitter(self) -> Splitter:
+        """The splitter of the stored keys."""
+        commits = list_commits(self.spark, self.table.path)
+        fingerprint = (commits and commits[-1].label) or STANDARD.fingerprint
+        return load_splitter(self.spark, fingerprint, self._splitters)
+
+    @property
+    def is_migrated(self) -> bool:
+        """Whether a ``migrate`` has ever finished."""
+        return any(commit.kind == SNAPSHOT for commit in list_commits(self.spark, self.table.path))
+
+    def read(self) -> DataFrame:
+        """Each sentence's ``sentence_key``, ``product_id``, ``star_rating`` and ``vector``."""
+        return self.table.read().select(_COLUMNS)
+
+    def with_text(self, reviews: DataFrame) -> DataFrame:
+        """The same with the ``sentence`` itself, and its positions before the last migration."""
+        texts = _keyed(explode_sentences(_chosen(reviews), self.splitter))
+        joined = self.table.read().join(texts["sentence_key", "sentence"], "sentence_key", "left")
+        return joined.select(*_COLUMNS, "sentence", *_OLD_POSITIONS)
+
+    def add(
+        self,
+        reviews: DataFrame,
+        encoder: SentenceEncoder,
+        splitter: Splitter = STANDARD,
+        reviews_per_commit: int = REVIEWS_PER_COMMIT,
+    ) -> None:
+        """Encode the sentences of all reviews that the table lacks.
+
+        Work is committed in parts of whole reviews, so a run that is stopped loses at most one
+        part.
+        """
+        if self.table.exists and self.splitter.fingerprint != splitter.fingerprint:
+            raise FileExistsError(f"{self.table.path} holds the keys of another splitter.")
+        save_splitter(self.spark, splitter, self._splitters)
+        stored_ids = self.table.read().select("review_id").distinct()
+        pending = reviews.dropna(subset="review_id").join(stored_ids, "review_id", "anti")
+        no_past = dict.fromkeys(_OLD_POSITIONS, F.lit(None))
+        for part in _in_parts(_chosen(pending), math.ceil(pending.count() / reviews_per_commit)):
+            encoded = with_vectors(_keyed(explode_sentences(part, splitter)), encoder)
+            self.table.update(encoded.withColumns(no_past), label=splitter.fingerprint)
+
+    def migrate(self, reviews: DataFrame, encoder: SentenceEncoder, splitter: Splitter) -> None:
+        """Replace the table by these reviews as another splitter cuts them, unless that is done.
+
+        A sentence that the table already has, from the same body, keeps its vector.
+        """
+        former = self.splitter
+        if self.is_migrated and former.fingerprint == splitter.fingerprint:
+            return
+        save_splitter(self.spark, splitter, self._splitters)
+        stored, body = self.table.read(), ["review_id", "body_hash"]
+        known = stored.select(*body, F.lit(True).alias("is_known")).distinct()
+        bodies = _chosen(reviews).join(known, body, "left")
+        of_known_body = {name: F.when(F.col("is_known"), F.col(name)) for name in _OLD_POSITIONS}
+        old_key = sentence_key(F.col("review_id"), F.col("old_first_pos"))
+        sentences = checkpointed(
+            _keyed(aligned_sentences(bodies, former, splitter))
+            .withColumns(of_known_body)
+            .withColumn("old_key", F.when(F.col("is_unchanged"), old_key))
+        )
+        old_vectors = stored.select(F.col("sentence_key").alias("old_key"), "vector")
+        kept = sentences.join(old_vectors, "old_key")
+        encoded = with_vectors(sentences.where(F.isnull("old_key")), encoder)
+        self.table.replace(kept.union(encoded[kept.columns]), label=splitter.fingerprint)
+
+
+def _chosen(reviews: DataFrame) -> DataFrame:
     named = reviews.where(F.col("review_id").isNotNull()).select("review_id", *_PREFERENCE)
     chosen = first_per_group(named, ["review_id"], _PREFERENCE)
-    pending = chosen.join(table.read().select("review_id").distinct(), "review_id", "anti")
+    return chosen.withColumn("body_hash", F.xxhash64("review_body"))
+
+
+def _keyed(sentences: DataFrame) -> DataFrame:
     key = sentence_key(F.col("review_id"), F.col("sentence_pos"))
-    for part in _in_parts(pending, math.ceil(named.count() / reviews_per_commit)):
-        table.update(embed(part, encoder).withColumn("sentence_key", key))
-    return table.read().drop("review_id")
+    return sentences.withColumn("sentence_key", key)
 
 
 def _in_parts(reviews: DataFrame, n_parts: int) -> list[DataFrame]:
     """The reviews divided by id, and laid out once so that each part reads only its own."""
     if n_parts <= 1:
-        return [reviews]
-    spark = reviews.sparkSession
-    folder = scratch_folder(spark, "pending-reviews")
+        return [reviews] * n_parts
     parted = reviews.withColumn("part", F.pmod(F.xxhash64("review_id"), F.lit(n_parts)))
-    parted.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-    names = (name for name in list_names(spark, folder) if name.startswith("part="))
-    return [spark.read.schema(reviews.schema).parquet(f"{folder}/{name}") for name in names]
+    stored = partitioned(parted.hint("rebalance", "part"), "part")
+    return [stored.where(F.col("part") == part).drop("part") for part in range(n_parts)]

@@ -1,21 +1,22 @@
-"""One pass of skip-gram with hierarchical softmax (Mikolov et al., 2013) over one task's text."""
+"""Skip-gram with hierarchical softmax (Mikolov et al., 2013) over the text of one task."""
 
 import hashlib
-import heapq
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from linernotes.kernels.arrow import split_words, to_lists
+from linernotes.kernels.arrow import split_words, to_lists, to_matrix
+from linernotes.kernels.huffman import HuffmanTree
 
-# Updates are summed over a step of many pairs. A short text still gets several steps, because the
-# word vectors only start to move once the tree's vectors have.
-_MAX_PAIRS_PER_STEP = 1024
-_MIN_STEPS = 16
+# As in MLlib, the rate is lowered after every so many words, down to this share of its start.
+_WORDS_PER_RATE = 10_000
+_MIN_RATE_SHARE = 0.0001
 
-# How far a vector may move in one step. Without it, very repetitive text can diverge.
-_MAX_MOVE = 0.1
+_MAX_PAIRS_PER_STEP = 1024
 
 
 @dataclass(frozen=True)
@@ -28,43 +29,102 @@ class SkipGram:
     seed: int = 0
 
 
-def train_shard(shard: pa.Table, how: SkipGram) -> pa.Table:
-    """Train on ``normalized`` texts in order of ``turn``: each word's uses, start and move."""
-    words, text, sentence_of = split_words(shard.sort_by("turn")["normalized"].combine_chunks())
-    start = _starting_vectors(words, how)
-    return pa.table(
-        {
-            "word": words,
-            "n_uses": np.bincount(text),
-            "start": to_lists(start),
-            "move": to_lists(train(start, text, sentence_of, how) - start),
-        }
-    )
+@dataclass(frozen=True)
+class Stretch:
+    """The part of the pass over a model's ``n_tokens`` that a text stands for, as shares of it."""
+
+    n_tokens: int
+    begin: float = 0.0
+    end: float = 1.0
+
+    def rate_share(self, progress: float) -> float:
+        """How much of the starting rate is left at some point of the text."""
+        done = self.n_tokens * (self.begin + progress * (self.end - self.begin))
+        return max(1 - done // _WORDS_PER_RATE * _WORDS_PER_RATE / self.n_tokens, _MIN_RATE_SHARE)
 
 
-def _starting_vectors(words: list[str], how: SkipGram) -> np.ndarray:
-    """Small random values that depend only on word and seed, so that all shards agree on them."""
+def damping(stiffness: np.ndarray) -> np.ndarray:
+    """The share of a sum of simultaneous updates that making them one after another would leave.
+
+    A vector's ``stiffness`` adds up rate times curvature over its updates. At 0 they do not affect
+    each other. The larger it is, the more of the error the first ones remove for the rest.
+    """
+    stiffness = np.maximum(stiffness, 1e-12)
+    return -np.expm1(-stiffness) / stiffness
+
+
+def starting_vectors(words: Sequence[str], how: SkipGram) -> np.ndarray:
+    """Small random values that depend only on word and seed."""
     hashes = (hashlib.shake_128(f"{how.seed} {word}".encode()) for word in words)
     random_bytes = b"".join(hashed.digest(4 * how.dimensions) for hashed in hashes)
     uniform = np.frombuffer(random_bytes, "<u4").reshape(-1, how.dimensions) / 2**32
     return (uniform - 0.5) / how.dimensions
 
 
+def train_model(sentences: pa.Table, how: SkipGram) -> pa.Table:
+    """Count, build the tree and train, for a model whose ``normalized`` texts are all here."""
+    how = replace(how, seed=sentences["model_seed"][0].as_py())
+    rng = np.random.default_rng(how.seed % 2**32)
+    words, text, sentence_of = _shuffled(sentences, rng)
+    uses = np.bincount(text)
+    tree = HuffmanTree.of(*np.unique(uses, return_counts=True))
+    paths = tree.paths(np.lexsort((pc.rank(pa.array(words)), uses)).argsort())
+    vectors = np.zeros((2 * len(words), how.dimensions), np.float32)
+    word_vectors, node_vectors = np.split(vectors, 2)
+    word_vectors[:] = starting_vectors(words, how)
+    pairs = (text[positions] for positions in context_pairs(sentence_of, how.window, rng))
+    train(word_vectors, node_vectors, paths, *pairs, how.rate, Stretch(len(text)))
+    return pa.table({"word": words, "n_uses": uses, "vector": to_lists(word_vectors.astype(float))})
+
+
+def train_shard(sentences: pa.Table, items: pa.Table, how: SkipGram) -> pa.Table:
+    """Train on one shard of a round, from the current ``vector`` of the words and nodes it needs.
+
+    Returns each item's ``stiffness`` and ``pull``, its move without damping. Damping the total pull
+    of all shards by their total stiffness then gives about the move of one run over all of them.
+    """
+    (facts,) = sentences.drop_columns("normalized")[:1].to_pylist()
+    rng = np.random.default_rng([facts["model_seed"] % 2**32, facts["round"], facts["shard"]])
+    words, text, sentence_of = _shuffled(sentences, rng)
+    items = items.sort_by([("is_node", "ascending"), ("item", "ascending")]).combine_chunks()
+    text = pc.index_in(words, items["word"].chunk(0)).to_numpy()[text]
+    paths = items["path"].chunk(0)[: len(words)]
+    nodes, sides = np.divmod(paths.flatten().to_numpy(), 2)
+    steps = 2 * items["item"].to_numpy()[len(words) :].searchsorted(nodes) + sides
+
+    start = to_matrix(items["vector"], how.dimensions).astype(np.float32)
+    vectors = start.copy()
+    stiffness = _MERGE_CAUTION * train(
+        *np.split(vectors, [len(words)]),
+        pa.ListArray.from_arrays(paths.offsets, steps),
+        *(text[positions] for positions in context_pairs(sentence_of, how.window, rng)),
+        how.rate,
+        Stretch(facts["n_tokens"], facts["begin"], facts["end"]),
+    )
+    pulls = to_lists((vectors - start) / damping(stiffness)[:, None])
+    named = items.select(["model", "is_node", "item"])
+    return named.append_column("stiffness", pa.array(stiffness)).append_column("pull", pulls)
+
+
 def train(
-    start: np.ndarray, text: np.ndarray, sentence_of: np.ndarray, how: SkipGram
+    word_vectors: np.ndarray,
+    node_vectors: np.ndarray,
+    paths: pa.ListArray,
+    contexts: np.ndarray,
+    targets: np.ndarray,
+    rate: float,
+    stretch: Stretch,
 ) -> np.ndarray:
-    """The word vectors after one pass from ``start``.
+    """Move the vectors by one pass over pairs of words. Returns the stiffness of words, then nodes.
 
-    ``text`` lists the tokens as row numbers of ``start``, and ``sentence_of`` each one's sentence.
+    Updates are summed over steps of several pairs, and damped so that they cannot overshoot.
     """
-    paths, turns = huffman_paths(np.bincount(text))
-    path_lengths = np.count_nonzero(turns, axis=1)
-    path_ends = path_lengths.cumsum()
-    paths, turns = paths[turns != 0], turns[turns != 0].astype(np.float32)
-    word_vectors, node_vectors = start.astype(np.float32), np.zeros(start.shape, np.float32)
-    contexts, targets = (text[positions] for positions in context_pairs(sentence_of, how))
-
-    step_size = min(_MAX_PAIRS_PER_STEP, len(targets) // _MIN_STEPS + 1)
+    path_ends, path_lengths = paths.offsets.to_numpy()[1:], paths.value_lengths().to_numpy()
+    path_nodes, sides = np.divmod(paths.values.to_numpy(), 2)
+    turns = (2 * sides - 1).astype(np.float32)
+    stiffness = np.zeros(len(word_vectors) + len(node_vectors))
+
+    step_size = min(_MAX_PAIRS_PER_STEP, 2 * math.isqrt(stretch.n_tokens) - 1)
     for first in range(0, len(targets), step_size):
         context, target = contexts[first : first + step_size], targets[first : first + step_size]
         # Each context predicts every turn on its target's path.
@@ -72,46 +132,48 @@ def train(
         predicted = np.repeat(path_ends[target] - lengths.cumsum(), lengths)
         predicted += np.arange(len(predicted))
         words, word_of = _renumber(context)
-        nodes, node_of = _renumber(paths[predicted])
+        nodes, node_of = _renumber(path_nodes[predicted])
+        word_of = np.repeat(word_of, lengths)
         inputs, outputs = word_vectors.take(words, axis=0), node_vectors.take(nodes, axis=0)
 
-        # The error is label minus sigmoid, written with tanh so that it cannot overflow.
-        cells = np.repeat(word_of * len(nodes), lengths) + node_of
-        errors = (turns[predicted] - np.tanh((inputs / 2 @ outputs.T).take(cells))) / 2
+        # The sigmoid is written with tanh, which cannot overflow.
+        cells = word_of * len(nodes) + node_of
+        guesses = np.tanh((inputs / 2 @ outputs.T).take(cells))
+        step_rate = rate * stretch.rate_share(first / len(targets))
         gradient = np.zeros((len(words), len(nodes)), np.float32)
-        np.add.at(gradient.ravel(), cells, errors * (how.rate * (1 - first / len(targets))))
-        word_vectors[words] = inputs + _limited(gradient @ outputs)
-        node_vectors[nodes] = outputs + _limited(gradient.T @ inputs)
-    return word_vectors
-
-
-def context_pairs(sentence_of: np.ndarray, how: SkipGram) -> tuple[np.ndarray, np.ndarray]:
+        np.add.at(gradient.ravel(), cells, (turns[predicted] - guesses) * (step_rate / 2))
+
+        # A wrong guess must cross the sigmoid's steepest part, so that is the slope that counts.
+        # It counts twice, because a word and a node both correct the error.
+        slopes = (1 - np.maximum(guesses * turns[predicted], 0) ** 2) * (step_rate / 2)
+        of_words = np.bincount(word_of, slopes * (outputs**2).sum(axis=1)[node_of], len(words))
+        of_nodes = np.bincount(node_of, slopes * (inputs**2).sum(axis=1)[word_of])
+        word_vectors[words] = inputs + gradient @ outputs * damping(of_words)[:, None]
+        node_vectors[nodes] = outputs + gradient.T @ inputs * damping(of_nodes)[:, None]
+        stiffness[words] += of_words
+        stiffness[len(word_vectors) + nodes] += of_nodes
+    return stiffness
+
+
+def context_pairs(
+    sentence_of: np.ndarray, window: int, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """The positions of every context and its target: in one sentence, within a random reach."""
-    offsets = np.arange(-how.window, how.window + 1)
-    reach = np.random.default_rng(how.seed).integers(1, how.window + 1, (len(sentence_of), 1))
-    padded = np.pad(sentence_of, how.window, constant_values=-1)
+    offsets = np.arange(-window, window + 1)
+    reach = rng.integers(1, window + 1, (len(sentence_of), 1))
+    padded = np.pad(sentence_of, window, constant_values=-1)
     around = np.lib.stride_tricks.sliding_window_view(padded, len(offsets))
     paired = (around == sentence_of[:, None]) & (abs(offsets) <= reach) & (offsets != 0)
     targets, slots = np.nonzero(paired)
     return targets + offsets[slots], targets
 
 
-def huffman_paths(uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's inner nodes in a Huffman tree, and its turn at each: 1, -1, or 0 for padding."""
-    n_words = len(uses)
-    above_root = 2 * n_words - 1
-    parent, turn = np.full(above_root + 1, above_root), np.zeros(above_root + 1)
-    heap = sorted(zip(uses.tolist(), range(n_words)))
-    for node in range(n_words, above_root):
-        (left_uses, left), (right_uses, right) = heapq.heappop(heap), heapq.heappop(heap)
-        parent[left] = parent[right] = node
-        turn[left], turn[right] = 1, -1
-        heapq.heappush(heap, (left_uses + right_uses, node))
-    climb = [np.arange(n_words)]
-    while (parent[parent[climb[-1]]] < above_root).any():
-        climb.append(parent[climb[-1]])
-    below = np.column_stack(climb)
-    return parent[below] - n_words, turn[below]
+def _shuffled(
+    sentences: pa.Table, rng: np.random.Generator
+) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The ``split_words`` of the texts, in a random order that owes nothing to that of the rows."""
+    texts = sentences["normalized"].combine_chunks().sort()
+    return split_words(texts.take(rng.permutation(len(texts))))
 
 
 def _renumber(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,8 +183,3 @@ def _renumber(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct = np.flatnonzero(index > 0)
     index[distinct] = np.arange(len(distinct))
     return distinct, index[numbers]
-
-
-def _limited(moves: np.ndarray) -> np.ndarray:
-    lengths = np.sqrt(np.einsum("ij,ij->i", moves, moves))
-    return moves * (_MAX_MOVE / np.maximum(lengths, _MAX_MOVE))[:, None]

@@ -5,16 +5,16 @@ these it undoes the standard rule's cuts after abbreviations, initials, ordinal
 ellipses, unless the next word clearly starts a new sentence.
 """
 
-from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.splitters import Splitter
 from linernotes.functions.text import clean_spaces, sentence_array
-from linernotes.scaling.materialize import checkpointed
-from linernotes.scaling.skew import spread
+from linernotes.scaling.materialize import checkpointed, content_fingerprint
+from linernotes.scaling.skew import Lookup, spread
 
 # From the paper: an abbreviation is all but always followed by a period, and needs this score.
 _ABBREVIATION_PERIOD_RATE = 0.99
@@ -28,19 +28,21 @@ _EDGE = "\n"
 # A word, perhaps with inner periods as in "e.g", with the period and the edges that touch it.
 _WORD = r"\n?(?<![\p{L}\p{N}'’])\p{L}++(?:\.\p{L}(?!\p{L})){0,5}+(?:\.(?!\.)\n?)?"
 
-_MODEL_SCHEMA = "abbreviations array<string>, starters array<string>"
+MODEL_SCHEMA = "word string, is_abbreviation boolean, is_starter boolean"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class BoundaryModel(Splitter):
-    """Two lists of lowercase words, without final periods."""
+    """A stored table with a row for each lowercase word, without final period, that has a role.
 
-    abbreviations: Collection[str]
-    starters: Collection[str]
+    The table grows with the vocabulary, so it is joined to the doubtful cuts rather than collected.
+    """
+
+    words: DataFrame
 
     @classmethod
-    def fit(cls, reviews: DataFrame, capacity: int = 2000) -> "BoundaryModel":
-        """Learn from all review bodies. Each list keeps its ``capacity`` best-attested words."""
+    def fit(cls, reviews: DataFrame) -> "BoundaryModel":
+        """Learn from all review bodies."""
         words = checkpointed(_word_habits(reviews))
         period_rate, edge_rate = words.agg(
             F.try_divide(F.sum("n_dotted"), F.sum("n_uses")),
@@ -54,52 +56,76 @@ class BoundaryModel(Splitter):
         often_first = F.col("n_first") >= F.greatest(
             F.col("n_uses") * edge_rate / 2, F.lit(_MIN_OPENINGS_OF_A_STARTER)
         )
-
-        def best_attested(condition: Column) -> list[str]:
-            ranked = words.where(condition).orderBy(F.desc("n_uses"), "word")
-            return [row.word for row in ranked.take(capacity)]
-
-        return cls(
-            abbreviations=best_attested(always_dotted & seldom_last),
-            starters=best_attested(often_lowercase | often_first),
+        roles = words.select(
+            "word",
+            F.coalesce(always_dotted & seldom_last, F.lit(False)).alias("is_abbreviation"),
+            (often_lowercase | often_first).alias("is_starter"),
         )
+        return cls(checkpointed(roles.where(F.col("is_abbreviation") | F.col("is_starter"))))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder, as JSON."""
-        lists = (_word_array(words).alias(name) for name, words in vars(self).items())
-        spark.range(1, numPartitions=1).select(*lists).write.json(path)
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, as Parquet."""
+        self.words.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoundaryModel":
-        """Read a model that was saved earlier, or written by hand."""
-        return cls(*spark.read.schema(_MODEL_SCHEMA).json(path, mode="FAILFAST").first())
+        """Read a model that was saved earlier, or any table of ``MODEL_SCHEMA``."""
+        return cls(spark.read.schema(MODEL_SCHEMA).parquet(path))
 
-    def sentences(self, text: Column | str) -> Column:
-        # Passing the pieces through a lambda cuts the text once, however often they are used.
-        marked = F.get(F.transform(F.array(sentence_array(text)), self._rejoin), 0)
-        return F.array_remove(F.split(marked, _EDGE), "")
-
-    def _rejoin(self, pieces: Column) -> Column:
-        """The pieces as one text, with an edge after each that really ends a sentence."""
+    @cached_property
+    def fingerprint(self) -> str:
+        return "trained" + content_fingerprint(self.words)
 
+    def cut(self, reviews: DataFrame, name: str = "sentences") -> DataFrame:
         def with_separator(piece: Column, index: Column) -> Column:
-            runs_on = self._runs_on(piece, F.get(pieces, index + 1), F.get(pieces, 0))
-            return F.concat(piece, F.when(runs_on, " ").otherwise(_EDGE))
-
-        return F.array_join(F.transform(pieces, with_separator), "")
-
-    def _runs_on(self, piece: Column, following: Column, opening: Column) -> Column:
-        """Whether a sentence continues across the standard rule's cut after ``piece``."""
-        last = F.ltrim(F.substring_index(piece, " ", -1), F.lit("\"'(["))
-        dotted_abbreviations = _word_array([f"{word}." for word in self.abbreviations])
-        shortened = F.array_contains(dotted_abbreviations, F.lower(last)) | last.rlike(r"^\p{Lu}.$")
-        capitalized = F.lower(F.regexp_extract(following, r"^\p{Lu}\p{Ll}*+(?![\p{L}.])", 0))
-        fresh_start = F.array_contains(_word_array(self.starters), capitalized)
-        # A lowercase word only shows that a sentence goes on if the writer uses capitals at all.
-        goes_on = _starts_lowercase(following) & ~_starts_lowercase(opening)
-        ordinal_or_ellipsis = last.rlike(r"^[0-9]++.$") | piece.endswith("...")
-        ambiguous = following.isNotNull() & piece.endswith(".")
-        return ambiguous & ((shortened & ~fresh_start) | (goes_on & ordinal_or_ellipsis))
+            return F.concat(piece, F.when(F.array_contains("_undone", index), " ").otherwise(_EDGE))
+
+        keyed = reviews.withColumn("_body", F.unhex(F.sha2("review_body", 256)))
+        judged = Lookup.of(self._undone_cuts(keyed)).join_onto(keyed, ["_body"], "left")
+        marked = F.array_join(F.transform(sentence_array("review_body"), with_separator), "")
+        sentences = F.array_remove(F.split(marked, _EDGE), "")
+        return judged.select(*reviews.columns, sentences.alias(name))
+
+    @cached_property
+    def _lookups(self) -> tuple[Lookup, Lookup]:
+        """The abbreviations as the ``last`` word before a cut, and the starters as the ``next``."""
+        dotted = F.concat("word", F.lit(".")).alias("last")
+        abbreviations = self.words.where("is_abbreviation").select(dotted, "is_abbreviation")
+        starters = self.words.where("is_starter").select(F.col("word").alias("next"), "is_starter")
+        return Lookup.of_stored(abbreviations), Lookup.of_stored(starters)
+
+    def _undone_cuts(self, keyed: DataFrame) -> DataFrame:
+        """For each body that has any, the standard rule's cuts that fall inside a sentence."""
+        abbreviations, starters = self._lookups
+        shortened = F.col("is_initial") | F.isnotnull("is_abbreviation")
+        cuts = abbreviations.join_onto(_cuts_at_periods(keyed), ["last"], "left")
+        doubtful = starters.join_onto(cuts.where(shortened | F.col("trails_on")), ["next"], "left")
+        undone = doubtful.where((shortened & F.isnull("is_starter")) | F.col("trails_on"))
+        return undone.groupBy("_body").agg(F.collect_set("index").alias("_undone"))
+
+
+def _cuts_at_periods(keyed: DataFrame) -> DataFrame:
+    """One row for each of the standard rule's cuts after a period, with the words around it."""
+    piece, following = F.col("piece"), F.get("pieces", F.col("index") + 1)
+    last = F.ltrim(F.substring_index(piece, " ", -1), F.lit("\"'(["))
+    capitalized = F.regexp_extract(following, r"^\p{Lu}\p{Ll}*+(?![\p{L}.])", 0)
+    # A lowercase word only shows that a sentence goes on if the writer uses capitals at all.
+    goes_on = _starts_lowercase(following) & ~_starts_lowercase(F.get("pieces", 0))
+    ordinal_or_ellipsis = last.rlike(r"^[0-9]++.$") | piece.endswith("...")
+    return (
+        spread(keyed.select("_body", "review_body"))
+        .select("_body", sentence_array("review_body").alias("pieces"))
+        .select("*", F.posexplode_outer("pieces").alias("index", "piece"))
+        .where(following.isNotNull() & piece.endswith("."))
+        .select(
+            "_body",
+            "index",
+            F.lower(last).alias("last"),
+            F.lower(capitalized).alias("next"),
+            last.rlike(r"^\p{Lu}.$").alias("is_initial"),
+            (goes_on & ordinal_or_ellipsis).alias("trails_on"),
+        )
+    )
 
 
 def _word_habits(reviews: DataFrame) -> DataFrame:
@@ -136,8 +162,3 @@ def _abbreviation_score(period_rate: Column) -> Column:
 
 def _starts_lowercase(text: Column) -> Column:
     return text.rlike(r"^\p{Ll}")
-
-
-def _word_array(words: Collection[str]) -> Column:
-    """A constant array, built from one literal instead of thousands."""
-    return F.array_remove(F.split(F.lit(" ".join(words)), " "), "")

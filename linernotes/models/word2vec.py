@@ -2,19 +2,22 @@
 
 MLlib's estimator fits one model per call and holds its whole vocabulary on a single machine. The
 study needs a model per product and class, with every word kept, so here models are rows of a
-DataFrame. A small model is trained by one task. A large one is cut into shards that all start from
-the same vectors, and what they learned is merged by word.
+DataFrame. The pass runs in the synchronised rounds of ``training_rounds``. Most models are so small
+that their first round is all of it, and the task that trains one also counts its words.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.functions.vectors import vector_sum
-from linernotes.kernels.skip_gram import SkipGram, train_shard
+from linernotes.functions.ratings import NEGATIVE, POSITIVE
+from linernotes.functions.text import words
+from linernotes.kernels.skip_gram import SkipGram, train_model
+from linernotes.models.training_rounds import Schedule, train_in_rounds
+from linernotes.operators.gaps import SIDES, of_side
 from linernotes.operators.neighbours import nearest_neighbours
 from linernotes.operators.similarity import average_distances
 from linernotes.operators.vector_groups import group_sums
@@ -23,18 +26,9 @@ from linernotes.scaling.blocks import apply_to_blocks
 from linernotes.scaling.materialize import checkpointed
 from linernotes.scaling.skew import Lookup
 
-# Shards need about this much text to learn well. Once a model has enough shards to keep many cores
-# busy they grow instead, since longer runs learn more, up to a size that still fits a task.
-SHARD_CHARACTERS = 400_000
-_ENOUGH_SHARDS = 64
-_MAX_SHARD_GROWTH = 16
-
-# After about this many uses in one shard, a word has moved as far as it needs to.
-_USES_TO_SETTLE = 100
-
 
 def save_for_training(sentences: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Checkpoint ``columns`` and what training needs of worded sentences, which it reads twice."""
+    """Checkpoint ``columns`` and the ids and words of sentences, for training to reread."""
     return checkpointed(sentences.select(*columns, "review_id", "sentence_pos", "normalized"))
 
 
@@ -55,17 +49,32 @@ class WordModels:
         sentences: DataFrame,
         keys: Sequence[str] = (),
         how: SkipGram = SkipGram(),
-        shard_characters: int = SHARD_CHARACTERS,
+        schedule: Schedule = Schedule(),
+        seed: Column | None = None,
     ) -> "WordModels":
-        """Train on every one of the sentences, which come from ``save_for_training``."""
+        """Train on every one of the sentences, which come from ``save_for_training``.
+
+        A model depends only on its own sentences and seed, not on their order or partitioning.
+        ``seed`` may be an expression over the keys that gives each model another than ``how`` does.
+        """
+        text = sentences.select(
+            *keys,
+            F.xxhash64(F.lit(0), *keys).alias("model"),
+            (F.lit(how.seed) if seed is None else seed).alias("model_seed"),
+            "normalized",
+        )
+        sizes = text.groupBy("model").agg(F.sum(F.size(words("normalized"))).alias("n_tokens"))
+        large = Lookup.of(sizes.where(F.col("n_tokens") > schedule.first_round))
         learned = apply_to_blocks(
-            _in_shards(sentences, keys, shard_characters),
+            text if large.is_empty else large.join_onto(text, ["model"], "anti"),
             keys,
-            partial(train_shard, how=how),
-            "word string, n_uses bigint, start array<double>, move array<double>",
-            part="shard",
+            partial(train_model, how=how),
+            "word string, n_uses bigint, vector array<double>",
         )
-        return cls(checkpointed(_merge(learned, keys, how.dimensions)), tuple(keys), how.dimensions)
+        if not large.is_empty:
+            long_texts = large.join_onto(text, ["model"])
+            learned = learned.union(train_in_rounds(long_texts, keys, how, schedule))
+        return cls(checkpointed(learned), tuple(keys), how.dimensions)
 
     def sizes(self) -> DataFrame:
         """Each model's ``n_words``."""
@@ -107,35 +116,28 @@ def class_distances(
     return scored.select(*keys, "n_sentences", "n_words", "avg_distance")
 
 
-def _in_shards(sentences: DataFrame, keys: Sequence[str], shard_characters: int) -> DataFrame:
-    """Deal each model's sentences into shards, and give them a repeatable shuffled ``turn``."""
-    text = sentences.select(
-        *keys,
-        F.xxhash64(F.lit(0), *keys).alias("model"),
-        "normalized",
-        F.xxhash64("review_id", "sentence_pos", "normalized").alias("turn"),
-        # Separates even identical sentences, and is stable because they are read from a checkpoint.
-        F.monotonically_increasing_id().alias("row_no"),
-    )
-    needed = F.sum(F.length("normalized")) / shard_characters
-    n_shards = F.greatest(F.least(needed, F.lit(_ENOUGH_SHARDS)), needed / _MAX_SHARD_GROWTH)
-    sizes = text.groupBy("model").agg(F.ceil(n_shards).alias("n_shards"))
-    sized = Lookup.of(sizes.where(F.col("n_shards") > 1)).join_onto(text, ["model"], "left")
-    shard = F.pmod(F.xxhash64("row_no"), F.coalesce("n_shards", F.lit(1))).alias("shard")
-    return sized.select(*keys, shard, "turn", "normalized")
-
-
-def _merge(learned: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
-    """Add up the moves of a rare word, as one long run would, and average those of a common one."""
-    totals = learned.groupBy(*keys, "word").agg(
-        F.sum("n_uses").alias("n_uses"),
-        F.sum(F.least(F.col("n_uses") / _USES_TO_SETTLE, F.lit(1))).alias("times_settled"),
-        F.count("*").alias("n_shards"),
-        vector_sum("start", dimensions).alias("starts"),
-        vector_sum("move", dimensions).alias("moves"),
-    )
-    overshoot = F.greatest("times_settled", F.lit(1))
-    vector = F.zip_with(
-        "starts", "moves", lambda starts, moves: starts / F.col("n_shards") + moves / overshoot
+def seed_spread(
+    sentences: DataFrame, seeds: Sequence[int], how: SkipGram = SkipGram()
+) -> DataFrame:
+    """Train both classes of one product's sentences under each seed, and compare gap with noise.
+
+    One row per seed, with both classes' sizes and average distances, and their ``gap``: negative
+    minus positive. ``mean_gap`` and ``gap_stddev`` are over all seeds, and ``gap_to_noise`` is the
+    size of the one relative to the other. All these models train side by side.
+    """
+    each_seed = F.explode(F.lit(sorted(set(seeds))).cast("array<int>")).alias("seed")
+    keys = ["seed", "sentiment"]
+    seeded = save_for_training(sentences, ["sentiment"]).select("*", each_seed)
+    models = WordModels.fit(seeded, keys, how, seed=F.col("seed"))
+    every_seed = sentences.sparkSession.range(1, numPartitions=1).select(each_seed)
+    distances = models.average_distances(seeded, keys)
+    per_seed = distances.unionByName(every_seed, allowMissingColumns=True).groupBy("seed").agg(
+        *(F.zeroifnull(of_side(side, "n_sentences")).alias(f"n_{side}") for side in SIDES),
+        *(of_side(side, "avg_distance").alias(f"{side}_distance") for side in SIDES),
+        (of_side(NEGATIVE, "avg_distance") - of_side(POSITIVE, "avg_distance")).alias("gap"),
     )
-    return totals.select(*keys, "word", "n_uses", vector.alias("vector"))
+    # The sizes are the same under every seed, so this is one window of a few rows.
+    all_seeds = Window.partitionBy(*(f"n_{side}" for side in SIDES))
+    mean, deviation = F.avg("gap").over(all_seeds), F.stddev_samp("gap").over(all_seeds)
+    ratio = F.try_divide(F.abs(mean), deviation)
+    return per_seed.withColumns({"mean_gap": mean, "gap_stddev": deviation, "gap_to_noise": ratio})

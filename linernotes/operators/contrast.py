@@ -11,16 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.ratings import NEGATIVE, POSITIVE, is_valid_rating
+from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.functions.vectors import dot, rounded, vector_sum
-from linernotes.operators.encoders import (
-    SentenceEncoder,
-    class_layout,
-    class_sentences,
-    encode_in_place,
-)
-from linernotes.operators.similarity import average_distance, centers
+from linernotes.operators.class_reports import ClassTexts
+from linernotes.operators.classes import in_classes
+from linernotes.operators.encoders import SentenceEncoder
+from linernotes.operators.similarity import average_distance
 from linernotes.operators.vector_groups import VectorGroups, group_sums, with_unit
-from linernotes.scaling.materialize import cached, checkpointed
+from linernotes.scaling.materialize import checkpointed
+from linernotes.scaling.skew import spread
 from linernotes.schema import CLASS_KEYS, STAR_RATINGS
 
 
@@ -133,21 +132,21 @@ def distance_across_reviews(units: DataFrame, key: str, dimensions: int) -> Data
     )
 
 
-def compare_encoders(reviews: DataFrame, encoders: Mapping[str, SentenceEncoder]) -> DataFrame:
+def compare_encoders(
+    reviews: DataFrame, encoders: Mapping[str, SentenceEncoder], splitter: Splitter = STANDARD
+) -> DataFrame:
     """Per class of two or more sentences, ``<name>_distance`` and ``<name>_center`` by encoder.
 
     The centre is a sentence's text, or null if the encoder gives none of them a direction.
     """
-    layout = class_layout(reviews, max(encoder.dimensions for encoder in encoders.values()))
-    with cached(class_sentences(reviews)) as sentences:
-        sizes = sentences.groupBy(*CLASS_KEYS).agg(F.count("*").alias("n_sentences"))
-        compared = checkpointed(sizes.where(F.col("n_sentences") >= 2))
-        for name, encoder in encoders.items():
-            classes = encode_in_place(sentences, encoder).arranged(layout)
-            found = centers(classes).drop("n_sentences")
-            compared = compared.join(found, list(CLASS_KEYS), "left").select(
-                *compared.columns,
-                F.coalesce("avg_distance", F.lit(0.0)).alias(f"{name}_distance"),
-                F.col("sentence").alias(f"{name}_center"),
-            )
+    texts = ClassTexts.of(reviews, max(e.dimensions for e in encoders.values()), splitter)
+    lengths = splitter.measure(spread(in_classes(reviews))).groupBy(*CLASS_KEYS)
+    compared = lengths.agg(F.sum("n_sentences").alias("n_sentences")).where("n_sentences >= 2")
+    for name, encoder in encoders.items():
+        found = texts.center_report(encoder, k=0).drop("n_sentences")
+        compared = compared.join(found, list(CLASS_KEYS), "left").select(
+            *compared.columns,
+            F.coalesce("avg_distance", F.lit(0.0)).alias(f"{name}_distance"),
+            F.col("sentence").alias(f"{name}_center"),
+        )
     return compared

@@ -3,24 +3,27 @@
 Counts always come from the table before any filter, so no rule affects another.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.splitters import STANDARD, Splitter
-from linernotes.functions.text import MIN_SENTENCES, has_sentences, sentence_count
+from linernotes.functions.text import MIN_SENTENCES
 from linernotes.operators.activity import (
     ENTITY_COLUMNS,
     Activity,
     Thresholds,
-    entity_counts,
     has_both_ids,
     per_entity,
 )
 from linernotes.operators.profile import TOP_K, top_entities
 from linernotes.scaling.materialize import checkpointed
-from linernotes.scaling.skew import spread
+from linernotes.scaling.skew import Lookup, spread
+
+# Leaving out a few entities while reading the edges is cheaper than writing them again each time.
+_TURNS_PER_REWRITE = 3
 
 
 def curate(
@@ -30,26 +33,28 @@ def curate(
     splitter: Splitter = STANDARD,
 ) -> DataFrame:
     """The reviews that reach both thresholds and have at least ``min_sentences`` sentences."""
-    long_enough = reviews.where(splitter.has("review_body", min_sentences))
+    long_enough = splitter.long_enough(reviews, min_sentences)
     return Activity.of(reviews).keep_active(long_enough, thresholds)
 
 
-def curate_by_medians(reviews: DataFrame) -> tuple[DataFrame, Thresholds]:
+def curate_by_medians(
+    reviews: DataFrame, splitter: Splitter = STANDARD
+) -> tuple[DataFrame, Thresholds]:
     """Curate with the table's own median counts as thresholds, and return those too."""
     activity = Activity.of(reviews)
     medians = activity.medians()
-    return activity.keep_active(reviews.where(has_sentences("review_body")), medians), medians
+    return activity.keep_active(splitter.long_enough(reviews), medians), medians
 
 
-def median_lengths(reviews: DataFrame, key: str) -> DataFrame:
+def median_lengths(reviews: DataFrame, key: str, splitter: Splitter = STANDARD) -> DataFrame:
     """For each value of ``key``: its reviews, and their exact median length in sentences."""
-    length = sentence_count("review_body").alias("n_sentences")
-    return _median_of_histogram(spread(reviews).groupBy(key, length).count(), [key])
+    lengths = splitter.measure(spread(reviews))
+    return _median_of_histogram(lengths.groupBy(key, "n_sentences").count(), [key])
 
 
 def longest_reviews(reviews: DataFrame, k: int = TOP_K, splitter: Splitter = STANDARD) -> DataFrame:
     """The ``k`` customers and ``k`` products with the highest median review length."""
-    lengths = reviews.withColumn("n_sentences", splitter.count("review_body"))
+    lengths = splitter.measure(reviews)
     histogram = per_entity(lengths, F.count("*").alias("count"), by=["n_sentences"])
     return top_entities(_median_of_histogram(histogram, ENTITY_COLUMNS), "median_sentences", k)
 
@@ -62,24 +67,21 @@ def _median_of_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
-def funnel(reviews: DataFrame, activity: Activity, thresholds: Thresholds) -> DataFrame:
+def funnel(
+    reviews: DataFrame, activity: Activity, thresholds: Thresholds, splitter: Splitter = STANDARD
+) -> DataFrame:
     """Account for every review by the first curation rule that it fails; one row per outcome."""
     rules = {
         "no_customer": F.isnull("customer_id"),
         "inactive_customer": F.col("c_count") < thresholds.customer,
         "no_product": F.isnull("product_id"),
         "unpopular_product": F.col("p_count") < thresholds.product,
-        "no_body": ~F.col("has_body"),
-        "too_short": ~F.col("long_enough"),
+        "no_body": F.isnull("n_sentences"),
+        "too_short": F.col("n_sentences") < MIN_SENTENCES,
         "kept": F.lit(True),
     }
     # The bodies are judged first so that they stay out of the joins.
-    judged = reviews.select(
-        "customer_id",
-        "product_id",
-        F.isnotnull("review_body").alias("has_body"),
-        has_sentences("review_body").alias("long_enough"),
-    )
+    judged = splitter.measure(spread(reviews)).select("customer_id", "product_id", "n_sentences")
     step_no = F.coalesce(*(F.when(rule, no) for no, rule in enumerate(rules.values(), start=1)))
     outcomes = activity.attach(judged, "left").select(
         step_no.alias("step_no"), "customer_id", "product_id", F.lit(True).alias("is_review")
@@ -98,7 +100,9 @@ def funnel(reviews: DataFrame, activity: Activity, thresholds: Thresholds) -> Da
     )
 
 
-def threshold_sweep(reviews: DataFrame, candidates: Sequence[int]) -> DataFrame:
+def threshold_sweep(
+    reviews: DataFrame, candidates: Sequence[int], splitter: Splitter = STANDARD
+) -> DataFrame:
     """The reviews, customers and products that survive each pair of candidate thresholds.
 
     Each of them is tallied once, under the strictest pair that it survives, and those few tallies
@@ -113,7 +117,7 @@ def threshold_sweep(reviews: DataFrame, candidates: Sequence[int]) -> DataFrame:
     def up_to(level: str) -> Column:
         return F.explode(F.filter(F.lit(grid), lambda t: t <= F.col(level)))
 
-    long_enough = reviews.where(has_sentences("review_body")).select("customer_id", "product_id")
+    long_enough = splitter.long_enough(reviews).select("customer_id", "product_id")
     levelled = (
         Activity.of(reviews)
         .attach(long_enough)
@@ -147,16 +151,32 @@ def threshold_sweep(reviews: DataFrame, candidates: Sequence[int]) -> DataFrame:
 def activity_core(reviews: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The largest subset in which every customer and product still meets its threshold.
 
-    Dropping one entity's reviews can take another below its threshold, so this repeats until
-    nothing changes. The reviews are saved once; only the entity counts are rewritten.
-    The result has the final ``c_count`` and ``p_count``.
+    Dropping one entity's reviews can take another below its threshold, so customers and products
+    take turns until nothing changes. They work on a shrinking table with one weighted edge per
+    customer and product. After their first turns, only those that just lost an edge are counted
+    again. The result has the final ``c_count`` and ``p_count``.
     """
-    reviews = remaining = checkpointed(reviews.where(has_both_ids()))
-    activity = Activity.of(reviews)
-    while True:
-        dropped = activity.counts.where(~thresholds.reached())
-        if dropped.where(F.col("n_rows") > 0).isEmpty():
-            return activity.attach(remaining)
-        remaining = activity.without(reviews, dropped)
-        emptied = dropped.withColumn("n_rows", F.lit(0))
-        activity = Activity.of_counts(entity_counts(remaining).unionByName(emptied))
+    reviews = checkpointed(reviews.where(has_both_ids()))
+    needed = {"customer_id": thresholds.customer, "product_id": thresholds.product}
+    sizes = F.count("review_id").alias("weight"), F.count("*").alias("n_rows")
+    edges = checkpointed(reviews.groupBy(*needed).agg(*sizes))
+
+    def falling_short(some: DataFrame, key: str) -> Lookup:
+        totals = some.groupBy(key).agg(F.sum("weight").alias("total"))
+        return Lookup.of(totals.where(F.col("total") < needed[key]).select(key))
+
+    other, key = needed
+    edges = falling_short(edges, other).join_onto(edges, [other], "anti")
+    dropped = falling_short(edges, key)
+    for turn in itertools.count(1):
+        if dropped.is_empty:
+            break
+        touched = Lookup.of(dropped.join_onto(edges, [key], "semi").select(other).distinct())
+        edges = dropped.join_onto(edges, [key], "anti")
+        if turn % _TURNS_PER_REWRITE == 1 or not dropped.fits_broadcast:
+            edges = checkpointed(edges)
+        dropped = falling_short(touched.join_onto(edges, [other], "semi"), other)
+        key, other = other, key
+
+    totals = F.sum("weight").alias("review_count"), F.sum("n_rows").alias("n_rows")
+    return Activity.of_counts(per_entity(edges, *totals)).attach(reviews)

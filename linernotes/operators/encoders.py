@@ -25,9 +25,13 @@ _TYPICAL_SENTENCES_PER_REVIEW = 5
 
 
 class SentenceEncoder(Protocol):
-    """What the similarity reports need from an encoder."""
+    """What the similarity reports need from an encoder.
+
+    It ``keeps_order`` if encoding leaves every row in its partition and in its place there.
+    """
 
     dimensions: int
+    keeps_order: bool
 
     def encode(self, sentences: DataFrame) -> DataFrame:
         """Add ``unit``: a vector of length 1 for the raw ``sentence``, or null if it has none."""
@@ -43,6 +47,7 @@ class WordTableEncoder:
         """``words`` has a unique ``word`` and its ``vector``, whose length is the default size."""
         self._table = WordTable(words, dimensions=dimensions)
         self.dimensions = self._table.dimensions
+        self.keeps_order = self._table.sums_in_place
 
     def encode(self, sentences: DataFrame) -> DataFrame:
         """Add ``n_known`` and ``unit``."""
@@ -54,6 +59,7 @@ class HashedEncoder:
     """Word counts in buckets chosen by MD5. It needs no model, but only measures overlap."""
 
     dimensions: int = 64
+    keeps_order = True
 
     def encode(self, sentences: DataFrame) -> DataFrame:
         """Add ``unit``."""
@@ -91,6 +97,7 @@ class ModelEncoder:
     load: Callable[[], Callable[[list[str]], np.ndarray]]
     dimensions: int
     batch_size: int = 1024
+    keeps_order = True
 
     def encode(self, sentences: DataFrame) -> DataFrame:
         """Add ``unit``. It is null where the model's vector is zero or not finite."""
@@ -114,15 +121,22 @@ class ModelEncoder:
         return sentences.withColumn("unit", run_model("sentence"))
 
 
-def sentence_units(reviews: DataFrame, encoder: SentenceEncoder) -> DataFrame:
+def sentence_units(
+    reviews: DataFrame, encoder: SentenceEncoder, splitter: Splitter = STANDARD
+) -> DataFrame:
     """One row per sentence, with its ``unit`` vector; null where the encoder gives no direction."""
-    return encoder.encode(explode_sentences(reviews))
+    return encoder.encode(explode_sentences(reviews, splitter))
+
+
+def with_vectors(sentences: DataFrame, encoder: SentenceEncoder) -> DataFrame:
+    """Add each sentence's ``vector`` of length 1, or zeros if it has no direction."""
+    vector = F.coalesce("unit", zeros(encoder.dimensions))
+    return encoder.encode(sentences).withColumn("vector", vector).drop("unit")
 
 
-def embed(reviews: DataFrame, encoder: SentenceEncoder) -> DataFrame:
-    """One row per sentence, with its ``vector`` of length 1, or zeros if it has no direction."""
-    units = sentence_units(reviews, encoder)
-    return units.withColumn("vector", F.coalesce("unit", zeros(encoder.dimensions))).drop("unit")
+def embed(reviews: DataFrame, encoder: SentenceEncoder, splitter: Splitter = STANDARD) -> DataFrame:
+    """One row per sentence, with its ``vector``."""
+    return with_vectors(explode_sentences(reviews, splitter), encoder)
 
 
 def class_layout(reviews: DataFrame, dimensions: int) -> ShardLayout:
@@ -144,8 +158,11 @@ def encode_in_place(sentences: DataFrame, encoder: SentenceEncoder) -> VectorGro
 
 
 def encoded_classes(
-    reviews: DataFrame, encoder: SentenceEncoder, layout: ShardLayout | None = None
+    reviews: DataFrame,
+    encoder: SentenceEncoder,
+    layout: ShardLayout | None = None,
+    splitter: Splitter = STANDARD,
 ) -> VectorGroups:
     """The sentence vectors of every class among the reviews, however many there are."""
     layout = layout or class_layout(reviews, encoder.dimensions)
-    return encode_in_place(class_sentences(reviews), encoder).arranged(layout)
+    return encode_in_place(class_sentences(reviews, splitter), encoder).arranged(layout)

@@ -21,10 +21,15 @@ _SCALAR_METRICS = {
 }
 
 
-def top_entities(per_entity: DataFrame, score: str, k: int = TOP_K) -> DataFrame:
+def leading_entities(per_entity: DataFrame, score: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` customers and ``k`` products with the highest score; the smaller id wins a tie."""
     order = [F.desc(score), *ascending(*ENTITY_KEYS.values())]
-    ranked = top_per_group(per_entity, ["entity"], order, k)
+    return top_per_group(per_entity, ["entity"], order, k)
+
+
+def top_entities(per_entity: DataFrame, score: str, k: int = TOP_K) -> DataFrame:
+    """The same as a report of ``entity``, ``place``, ``entity_id`` and the score."""
+    ranked = leading_entities(per_entity, score, k)
     return ranked.select("entity", "place", entity_id().alias("entity_id"), score)
 
 
@@ -33,12 +38,15 @@ def profile(counts: DataFrame, k: int = TOP_K) -> DataFrame:
 
     ``counts`` are entity counts. They are read twice, so they should be stored or checkpointed.
     """
+    return profile_rows(counts.agg(*_summary_figures()), counts, k)
+
+
+def profile_rows(summary: DataFrame, counts: DataFrame, k: int = TOP_K) -> DataFrame:
+    """A profile from one row of totals and medians, and the counts of at least the leaders."""
     figures = (F.col(name).cast("double").alias(metric) for metric, name in _SCALAR_METRICS.items())
-    scalars = (
-        counts.agg(*_summary_figures())
-        .select(F.lit(1).alias("place"), F.lit(None).cast("string").alias("entity_id"), *figures)
-        .unpivot(["place", "entity_id"], None, "metric", "metric_value")
-    )
+    scalars = summary.select(
+        F.lit(1).alias("place"), F.lit(None).cast("string").alias("entity_id"), *figures
+    ).unpivot(["place", "entity_id"], None, "metric", "metric_value")
     in_list = F.format_string("top_%ss", "entity")
     as_maximum = F.when(F.col("place") == 1, F.format_string("max_per_%s", "entity"))
     leaders = top_entities(counts, "review_count", k).select(

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.keys import key_parts
@@ -13,9 +13,54 @@ from linernotes.scaling.skew import Lookup, spread
 
 def explode_sentences(reviews: DataFrame, splitter: Splitter = STANDARD) -> DataFrame:
     """Replace ``review_body`` by one row per sentence, with ``sentence_pos`` counted from 1."""
-    sentences = F.posexplode(splitter.sentences("review_body")).alias("sentence_pos", "sentence")
-    exploded = spread(reviews).select("*", sentences)
-    return exploded.withColumn("sentence_pos", F.col("sentence_pos") + 1).drop("review_body")
+    return number_sentences(splitter.cut(spread(reviews)).drop("review_body"))
+
+
+def number_sentences(cut: DataFrame) -> DataFrame:
+    """Replace the list ``sentences`` by one row for each ``sentence`` and its ``sentence_pos``."""
+    # Given a bare column, the optimizer would cut the text again just to test for an empty list.
+    listed = F.posexplode(F.coalesce("sentences", F.array())).alias("sentence_pos", "sentence")
+    exploded = cut.select("*", listed).drop("sentences")
+    return exploded.withColumn("sentence_pos", F.col("sentence_pos") + 1)
+
+
+def aligned_sentences(reviews: DataFrame, old: Splitter, new: Splitter) -> DataFrame:
+    """The sentences under a ``new`` splitter, and where each lay under an ``old`` one.
+
+    ``old_first_pos`` and ``old_last_pos`` are the old sentences of its first and its last word. It
+    ``is_unchanged`` if it is all of one old sentence.
+    """
+    others = reviews.drop("review_body").columns
+    sides = (_word_places(name).alias(name) for name in ("old", "new"))
+    cut = new.cut(old.cut(spread(reviews), "old"), "new").withColumn("words", F.arrays_zip(*sides))
+
+    def old_places(end: str) -> Column:
+        return F.filter("words", lambda word: word["new"][end])["old"].alias(end)
+
+    zipped = F.arrays_zip("new", old_places("opens"), old_places("closes")).alias("sentences")
+    first, last = F.col("sentence.opens"), F.col("sentence.closes")
+    return number_sentences(cut.select(*others, zipped)).select(
+        *others,
+        "sentence_pos",
+        F.col("sentence.new").alias("sentence"),
+        first["pos"].alias("old_first_pos"),
+        last["pos"].alias("old_last_pos"),
+        (first["opens"] & last["closes"] & (first["pos"] == last["pos"])).alias("is_unchanged"),
+    )
+
+
+def _word_places(sentences: str) -> Column:
+    """For every word: the ``pos`` of its sentence, and whether it ``opens`` and ``closes`` it."""
+
+    def of_sentence(size: Column, index: Column) -> Column:
+        def of_word(place: Column) -> Column:
+            ends = (place == 1).alias("opens"), (place == size).alias("closes")
+            return F.struct((index + 1).alias("pos"), *ends)
+
+        return F.transform(F.sequence(F.lit(1), size), of_word)
+
+    sizes = F.transform(sentences, lambda sentence: F.size(F.split(sentence, " ")))
+    return F.flatten(F.transform(sizes, of_sentence))
 
 
 def worded_sentences(reviews: DataFrame, splitter: Splitter = STANDARD) -> DataFrame:
@@ -26,16 +71,14 @@ def worded_sentences(reviews: DataFrame, splitter: Splitter = STANDARD) -> DataF
 
 def training_sentences(reviews: DataFrame, splitter: Splitter = STANDARD) -> DataFrame:
     """The worded sentences of reviews that have several sentences, wordless ones counted."""
-    return worded_sentences(reviews.where(splitter.has("review_body")), splitter)
+    return worded_sentences(splitter.long_enough(reviews), splitter)
 
 
 def sentence_totals(
     reviews: DataFrame, keys: Sequence[str], splitter: Splitter = STANDARD
 ) -> DataFrame:
     """Per group: its reviews with a body, their sentences, and their training sentences."""
-    cut = spread(reviews.where(F.col("review_body").isNotNull())).select(
-        *keys, splitter.sentences("review_body").alias("sentences")
-    )
+    cut = splitter.cut(spread(reviews.dropna(subset="review_body"))).select(*keys, "sentences")
     length = F.array_size("sentences")
     worded = F.array_size(F.filter("sentences", has_tokens))
     return cut.groupBy(*keys).agg(
@@ -48,11 +91,12 @@ def sentence_totals(
 def compare_splitters(reviews: DataFrame, splitters: Mapping[str, Splitter]) -> DataFrame:
     """Per splitter: all sentences, the reviews with several, and those it counts differently.
 
-    The last is relative to the first splitter. All are measured in one scan.
+    The last is relative to the first splitter.
     """
-    lengths = spread(reviews).select(
-        *(splitter.count("review_body").alias(name) for name, splitter in splitters.items())
-    )
+    lengths = spread(reviews.select("review_body"))
+    for name, splitter in splitters.items():
+        lengths = splitter.measure(lengths, name)
+    lengths = lengths.drop("review_body")
     figures = (
         F.struct(
             F.lit(name).alias("splitter"),
@@ -83,11 +127,14 @@ def vocabulary(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_sentence_text(keyed: DataFrame, reviews: DataFrame) -> DataFrame:
+def with_sentence_text(
+    keyed: DataFrame, reviews: DataFrame, splitter: Splitter = STANDARD
+) -> DataFrame:
     """Resolve ``sentence_key`` to ``review_id``, ``sentence_pos``, ``sentence`` and a ``status``.
 
     The status is "found", or says what is missing: "bad_key", "no_review" or "no_position". Where
-    reviews share an id, the smallest body stands for them all. ``keyed`` is read twice.
+    reviews share an id, the smallest body stands for them all. ``keyed`` is read twice, and its
+    keys must have been made with the same ``splitter``.
     """
     parsed = keyed.withColumns(key_parts(F.col("sentence_key")))
     wanted = Lookup.of(parsed.select("review_id").dropna().distinct())
@@ -95,7 +142,7 @@ def with_sentence_text(keyed: DataFrame, reviews: DataFrame) -> DataFrame:
     texts = (
         wanted.join_onto(bodies, ["review_id"], "semi")
         .groupBy("review_id")
-        .agg(STANDARD.sentences(F.min("review_body")).alias("sentences"))
+        .agg(F.min("review_body").alias("review_body"))
     )
     status = (
         F.when(F.isnull("review_id"), "bad_key")
@@ -104,7 +151,7 @@ def with_sentence_text(keyed: DataFrame, reviews: DataFrame) -> DataFrame:
         .otherwise("found")
     )
     return (
-        Lookup.of(texts)
+        Lookup.of(splitter.cut(texts).drop("review_body"))
         .join_onto(parsed, ["review_id"], "left")
         .withColumn("sentence", F.get("sentences", F.col("sentence_pos") - 1))
         .select(*parsed.columns, "sentence", status.alias("status"))

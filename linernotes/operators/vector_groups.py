@@ -25,12 +25,34 @@ VALUES_PER_TASK = 16_000_000
 # Roughly what a row of group values takes beside its vector: keys, counts, perhaps a sentence.
 _GROUP_OVERHEAD_BYTES = 256
 
+# What 64 bits of a bitmap take as a row of a broadcast table.
+_BUCKET_BYTES = 48
+
 
 def with_unit(rows: DataFrame, dimensions: int) -> DataFrame:
     """Replace ``vector`` by ``unit``: the same at length 1, or null if it has no direction."""
     return rows.withColumn("unit", unit_vector("vector", dimensions)).drop("vector")
 
 
+def once_per_id(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row for each id, where rows with one id are equal and few ids repeat.
+
+    The repeated ids are found from their column alone, and only rows that hash like one of them are
+    shuffled. Those hashes are kept in a bitmap that always fits a broadcast. The fuller it is, the
+    more rows are shuffled needlessly, but the result is the same.
+    """
+    n_buckets = max(BROADCAST_BYTES.get(rows.sparkSession) // _BUCKET_BYTES, 1)
+    hashed = F.xxhash64(id_column)
+    bucket = F.pmod(F.shiftright(hashed, 6), F.lit(n_buckets)).alias("_bucket")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    repeated = rows.groupBy(id_column).count().where(F.col("count") > 1)
+    bitmap = Lookup.of(repeated.groupBy(bucket).agg(F.bit_or(bit).alias("_bits")))
+    marked = bitmap.join_onto(rows.select("*", bucket), ["_bucket"], "left")
+    is_single = F.zeroifnull("_bits").bitwiseAND(bit) == 0
+    copies = marked.where(~is_single).select(rows.columns).dropDuplicates([id_column])
+    return marked.where(is_single).select(rows.columns).unionByName(copies)
+
+
 def group_sums(units: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
     """Per group: ``n_sentences``, ``n_usable`` and ``direction``, the sum of its unit vectors."""
     return units.groupBy(*keys).agg(

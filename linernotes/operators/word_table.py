@@ -1,6 +1,7 @@
 """Adding up the vectors of a text's words, from a table of any size."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 import numpy as np
@@ -13,15 +14,20 @@ from linernotes.functions.text import words
 from linernotes.functions.vectors import vector_sum, zeros
 from linernotes.kernels.arrow import split_words, to_lists, to_matrix, to_unit_lists
 from linernotes.operators.vector_groups import with_unit
-from linernotes.scaling.materialize import total_bytes
+from linernotes.scaling.materialize import checkpointed, total_bytes
 from linernotes.scaling.skew import Lookup
+from linernotes.settings import BROADCAST_BYTES
+
+# A generous allowance for what an entry takes beside its vector.
+_ENTRY_OVERHEAD_BYTES = 256
 
 
 class WordTable:
     """A ``vector`` for each ``word``, in one model or in one per combination of ``keys``.
 
     A table that is small enough is copied to the executors, and texts are summed where they lie.
-    A larger one is joined to the words of the distinct texts.
+    A larger one is joined to the words of the distinct texts: the most used words by a broadcast,
+    so that only the rare ones are shuffled.
     """
 
     def __init__(self, vectors: DataFrame, keys: Sequence[str] = (), dimensions: int | None = None):
@@ -35,15 +41,20 @@ class WordTable:
             raise ValueError(f"Word vectors need one length, but theirs range over {lengths}.")
         self._entries = Lookup(entries, n_bytes)
 
+    @property
+    def sums_in_place(self) -> bool:
+        """Whether the table is copied to the executors, so that no text has to move."""
+        return self._entries.fits_broadcast
+
     def with_sums(self, rows: DataFrame, normalized: Column) -> DataFrame:
         """Add ``n_known`` and ``vector``: the count and sum over the text's words in the table."""
-        if self._entries.fits_broadcast:
+        if self.sums_in_place:
             return self._sum_in_place(rows, normalized, "vector", to_lists)
         return self._sum_by_join(rows, normalized)
 
     def with_units(self, rows: DataFrame, normalized: Column) -> DataFrame:
         """Add ``n_known`` and ``unit``: that sum scaled to length 1, or null if it is zero."""
-        if self._entries.fits_broadcast:
+        if self.sums_in_place:
             return self._sum_in_place(rows, normalized, "unit", to_unit_lists)
         return with_unit(self._sum_by_join(rows, normalized), self.dimensions)
 
@@ -80,12 +91,12 @@ class WordTable:
         return summed.select(*rows.columns, "_sum.*")
 
     def _sum_by_join(self, rows: DataFrame, normalized: Column) -> DataFrame:
-        keyed = rows.withColumns({"_model": self._model, "_text": normalized}).withColumn(
-            "_digest", F.unhex(F.sha2(F.concat("_model", "_text"), 256))
-        )
-        texts = keyed.select("_digest", "_model", "_text").distinct()
+        digest = F.unhex(F.sha2(F.concat("_model", "_text"), 256))
+        named = rows.withColumns({"_model": self._model, "_text": normalized})
+        keyed = checkpointed(named.withColumn("_digest", digest))
+        texts = checkpointed(keyed.select("_digest", "_model", "_text").distinct())
         tokens = texts.select("_digest", "_model", F.explode(words("_text")).alias("word"))
-        found = self._entries.join_onto(tokens, ["_model", "word"])
+        found = self._with_vectors(tokens)
         sums = found.groupBy("_digest").agg(
             F.count("*").cast("int").alias("n_known"),
             vector_sum("vector", self.dimensions).alias("vector"),
@@ -96,6 +107,19 @@ class WordTable:
             F.coalesce("vector", zeros(self.dimensions)).alias("vector"),
         )
 
+    def _with_vectors(self, tokens: DataFrame) -> DataFrame:
+        """The tokens that the table knows, each with its ``vector``."""
+        entry = ["_model", "word"]
+        uses = checkpointed(tokens.groupBy(entry).agg(F.count("*").alias("n_rows")))
+        entry_bytes = 8 * self.dimensions + _ENTRY_OVERHEAD_BYTES
+        n_frequent = BROADCAST_BYTES.get(tokens.sparkSession) // entry_bytes
+        most_used = uses.orderBy(F.desc("n_rows"), *entry).limit(n_frequent)
+        frequent = Lookup.of(most_used.join(self._entries.rows, entry, "left"))
+        tried = frequent.join_onto(tokens, entry, "left")
+        rare = replace(self._entries, key_counts=frequent.join_onto(uses, entry, "anti"))
+        others = rare.join_onto(tried.where(F.isnull("n_rows")).drop("vector"), entry)
+        return tried.dropna(subset="vector").unionByName(others)
+
 
 def _find_tokens(
     models: pa.Array, texts: pa.Array, columns: dict[tuple[str, str], int]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.operators import curation, profile, sketches
 from linernotes.operators.activity import Activity, Thresholds, reviews_per
 from linernotes.sources.tables import read_reviews, read_table
@@ -79,23 +80,27 @@ def sql_over_review_views(
     return profile.query_reviews(read_reviews(spark, data_dir), statement)
 
 
-def median_sentences_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_sentences_per_customer(
+    spark: SparkSession, data_dir: str, splitter: Splitter = STANDARD
+) -> DataFrame:
     """Every customer's median review length in sentences, over curated reviews."""
-    curated = curation.curate(read_reviews(spark, data_dir), Thresholds())
-    return curation.median_lengths(curated, "customer_id")
+    curated = curation.curate(read_reviews(spark, data_dir), Thresholds(), splitter=splitter)
+    return curation.median_lengths(curated, "customer_id", splitter)
 
 
-def median_sentences_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_sentences_per_product(
+    spark: SparkSession, data_dir: str, splitter: Splitter = STANDARD
+) -> DataFrame:
     """Every product's median review length in sentences, over curated reviews."""
-    curated = curation.curate(read_reviews(spark, data_dir), Thresholds())
-    return curation.median_lengths(curated, "product_id")
+    curated = curation.curate(read_reviews(spark, data_dir), Thresholds(), splitter=splitter)
+    return curation.median_lengths(curated, "product_id", splitter)
 
 
-def curation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def curation_funnel(spark: SparkSession, data_dir: str, splitter: Splitter = STANDARD) -> DataFrame:
     """How many reviews each rule of curation by medians drops, and how many are kept."""
     reviews = read_reviews(spark, data_dir)
     activity = Activity.of(reviews)
-    return curation.funnel(reviews, activity, activity.medians())
+    return curation.funnel(reviews, activity, activity.medians(), splitter)
 
 
 def curation_threshold_sweep(

@@ -12,6 +12,6 @@ PLANS = {
 }
 
 
-def stores_results(name: str) -> bool:
-    """Whether the plan takes a ``folder``."""
-    return "folder" in inspect.signature(PLANS[name]).parameters
+def takes(name: str, parameter: str) -> bool:
+    """Whether the plan has such a parameter."""
+    return parameter in inspect.signature(PLANS[name]).parameters

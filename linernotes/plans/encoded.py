@@ -3,19 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.operators import contrast
 from linernotes.operators.activity import reviews_per
+from linernotes.operators.class_reports import ClassTexts
 from linernotes.operators.classes import in_classes, largest_products
+from linernotes.operators.curation import curate_by_medians
 from linernotes.operators.encoders import HashedEncoder, sentence_units
-from linernotes.operators.similarity import center_report
-from linernotes.plans.inputs import curated_classes, pretrained_encoder
+from linernotes.operators.gaps import gap_standard_errors
+from linernotes.plans.inputs import pretrained_encoder
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.tables import read_reviews
 
 
-def similarity_report_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_report_all_products(
+    spark: SparkSession, data_dir: str, splitter: Splitter = STANDARD
+) -> DataFrame:
     """The average distance, centre and ten neighbours of both classes of every curated product."""
-    return center_report(curated_classes(spark, data_dir, pretrained_encoder(spark, data_dir)))
+    reviews, encoder = read_reviews(spark, data_dir), pretrained_encoder(spark, data_dir)
+    curated, _ = curate_by_medians(reviews, splitter)
+    return ClassTexts.of(curated, encoder.dimensions, splitter, reviews).center_report(encoder)
+
+
+def class_gap_standard_errors(
+    spark: SparkSession, data_dir: str, splitter: Splitter = STANDARD
+) -> DataFrame:
+    """For every curated product, whether the gap between its classes' distances could be chance."""
+    curated, _ = curate_by_medians(read_reviews(spark, data_dir), splitter)
+    return gap_standard_errors(curated, pretrained_encoder(spark, data_dir), splitter)
 
 
 def top_products_class_contrast(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -7,6 +7,32 @@ CURATED_CLASS_UNITS = sql.encoded(sql.classed(sql.curated_by_medians("reviews"))
 ALL_PRODUCTS_REPORT = f"""
     SELECT * FROM {sql.center_report(CURATED_CLASS_UNITS, sql.CLASS, sql.SENTENCE)}"""
 
+_NUMBERED_REVIEWS = f"""(
+    SELECT *, row_number() OVER () AS review_no
+    FROM {sql.classed(sql.curated_by_medians("reviews"))})"""
+
+GAP_STANDARD_ERRORS = f"""
+    WITH units AS MATERIALIZED (SELECT * FROM {sql.encoded(_NUMBERED_REVIEWS)}),
+    per_review AS (
+        SELECT {sql.CLASS}, a.review_no, max(a.review_length) AS n, fsum({sql.DISTANCE}) AS to_all,
+               fsum({sql.DISTANCE}) FILTER (a.review_no = b.review_no) AS to_own
+        FROM units a JOIN units b USING ({sql.CLASS}) GROUP BY ALL),
+    left_out AS (
+        SELECT {sql.CLASS}, sum(n) OVER class AS size, sum(to_all) OVER class AS total,
+               (total - 2 * to_all + to_own) / nullif((size - n) * (size - n - 1), 0) AS without_it
+        FROM per_review WINDOW class AS (PARTITION BY {sql.CLASS})),
+    classes AS (
+        SELECT {sql.CLASS}, count(*) AS n, max(total / (size * (size - 1))) AS distance,
+               (count(*) - 1) * var_pop(without_it) AS variance
+        FROM left_out GROUP BY ALL HAVING count(*) >= 2)
+    SELECT product_id, p.n AS positive_reviews, q.n AS negative_reviews,
+           round(p.distance, 9) AS positive_distance, round(q.distance, 9) AS negative_distance,
+           round(q.distance - p.distance, 9) AS gap, round(sqrt(p.variance), 9) AS positive_error,
+           round(sqrt(q.variance), 9) AS negative_error,
+           round(sqrt(p.variance + q.variance), 9) AS gap_error
+    FROM classes p JOIN classes q USING (product_id)
+    WHERE p.sentiment = 'positive' AND q.sentiment = 'negative'"""
+
 TOP_PRODUCT_CONTRASTS = f"""
     WITH leaders AS MATERIALIZED (
         SELECT row_number() OVER (ORDER BY review_count DESC, product_id)::INT AS place, product_id

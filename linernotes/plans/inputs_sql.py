@@ -11,6 +11,12 @@ CLEAN_BODY = r"trim(regexp_replace(review_body, '[\x09-\x0d\x1c-\x1f\x85\p{Z}]+'
 SENTENCE_LIST = rf"""list_filter(
     string_split(regexp_replace({CLEAN_BODY}, '([.!?]["'')\]]*) ', '\1' || chr(31), 'g'), chr(31)),
     lambda s: s <> '')"""
+LIST_KEEPING_ABBREVIATIONS = rf"""list_filter(string_split(rtrim(array_to_string(
+    list_transform(string_split({CLEAN_BODY}, ' '), lambda w: w || CASE
+        WHEN regexp_matches(w, '[.!?]["'')\]]*$') AND NOT (strlen(w) = length(w) AND list_contains(
+            ['mr.', 'mrs.', 'ms.', 'dr.', 'st.', 'vol.', 'feat.', 'vs.', 'etc.', 'e.g.', 'i.e.'],
+            lower(w)))
+        THEN chr(31) ELSE ' ' END), ''), ' '), chr(31)), lambda s: s <> '')"""
 
 # DuckDB's lower() maps letter by letter, so the dotted capital I and final sigma come first.
 NORMALIZED = r"""lower(regexp_replace(
@@ -82,18 +88,20 @@ def with_counts(reviews: str) -> str:
         FROM {reviews})"""
 
 
-def curated(reviews: str, customer: str = "1", product: str = "2") -> str:
+def curated(
+    reviews: str, customer: str = "1", product: str = "2", pieces: str = SENTENCE_LIST
+) -> str:
     """The reviews that pass curation with two thresholds."""
     return f"""(
         SELECT {FIVE} FROM {with_counts(reviews)}
         WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
-          AND c_count >= {customer} AND p_count >= {product} AND len({SENTENCE_LIST}) >= 2)"""
+          AND c_count >= {customer} AND p_count >= {product} AND len({pieces}) >= 2)"""
 
 
-def curated_by_medians(reviews: str) -> str:
+def curated_by_medians(reviews: str, pieces: str = SENTENCE_LIST) -> str:
     """The reviews that pass curation with their own medians as thresholds."""
     return curated(
-        reviews, median_count(reviews, "customer_id"), median_count(reviews, "product_id")
+        reviews, median_count(reviews, "customer_id"), median_count(reviews, "product_id"), pieces
     )
 
 
@@ -141,10 +149,10 @@ def with_unit(rows: str, dimensions: int) -> str:
                 FROM {rows})))"""
 
 
-def encoded(reviews: str) -> str:
+def encoded(reviews: str, pieces: str = SENTENCE_LIST) -> str:
     """The sentences with ``n_known`` and the ``unit`` of their summed pretrained word vectors."""
     summed = f"""(
-        WITH cut AS MATERIALIZED (SELECT * FROM {sentences(reviews)}),
+        WITH cut AS MATERIALIZED (SELECT * FROM {sentences(reviews, pieces)}),
         used AS (SELECT *, unnest({TOKENS}) AS word FROM (SELECT DISTINCT sentence FROM cut)),
         parts AS (
             SELECT sentence, generate_subscripts(vector, 1) AS axis, unnest(vector)::DOUBLE AS part

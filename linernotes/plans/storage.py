@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.folders import scratch_folder
+from linernotes.functions.splitters import STANDARD, AbbreviationSplitter, Splitter
 from linernotes.jobs.loading import load_with_quarantine, publish_curated
 from linernotes.jobs.refresh import ClassDistances, CuratedTable
 from linernotes.jobs.review_store import ReviewStore
-from linernotes.jobs.vector_store import store_vectors
+from linernotes.jobs.vector_store import VectorStore
 from linernotes.operators import curation
 from linernotes.operators.activity import Thresholds
-from linernotes.operators.audits import LOADED, audit_curated_lines
-from linernotes.plans.inputs import pretrained_encoder
+from linernotes.operators.audits import LOADED, audit_curated_lines, audit_quoting
+from linernotes.plans.inputs import ABBREVIATIONS, pretrained_encoder
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.curated_tsv import parse_curated_lines
 from linernotes.sources.escaped_tsv import read_escaped_reviews, write_escaped_reviews
-from linernotes.sources.lines import read_lines
+from linernotes.sources.lines import read_headed_lines, read_lines
 from linernotes.sources.tables import read_reviews, read_table, table_path
 
 
@@ -35,6 +36,12 @@ def audit_curated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_curated_lines(parse_curated_lines(lines))
 
 
+def audit_raw_quoting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines whose quotes a reading with quoting on would remove or trip over."""
+    raw = table_path(data_dir, "review_lines")
+    return audit_quoting(read_headed_lines(spark, raw, numbered=True))
+
+
 def export_reviews_tsv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the reviews as tab-separated text without loss, and read them back from it."""
     folder = folder or scratch_folder(spark, "export")
@@ -42,56 +49,74 @@ def export_reviews_tsv(spark: SparkSession, data_dir: str, folder: str | None =
     return read_escaped_reviews(spark, folder)
 
 
-def curate_by_medians(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def curate_by_medians(
+    spark: SparkSession, data_dir: str, folder: str | None = None, splitter: Splitter = STANDARD
+) -> DataFrame:
     """Publish the reviews that pass curation with the table's own median counts as thresholds."""
     folder = folder or scratch_folder(spark, "curated")
-    published, _ = publish_curated(read_reviews(spark, data_dir), folder)
+    published, _ = publish_curated(read_reviews(spark, data_dir), folder, splitter)
     return published
 
 
 def merge_review_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A stored copy of the reviews, after the feed's additions, edits and removals."""
     store = _open_store(spark, data_dir, folder or scratch_folder(spark, "merge"))
-    store.merge(read_table(spark, data_dir, "review_feed"))
+    store.merge_once(read_table(spark, data_dir, "review_feed"))
     return store.read()
 
 
 def refresh_curated_reviews(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, splitter: Splitter = STANDARD
 ) -> DataFrame:
     """Bring a stored curated table up to date with the feed, and list what entered or left it."""
     folder = folder or scratch_folder(spark, "refresh")
     store = _open_store(spark, data_dir, folder)
-    curated = CuratedTable(store, f"{folder}/curated", Thresholds())
-    curated.refresh()
-    store.merge(read_table(spark, data_dir, "review_feed"))
-    curated.refresh()
-    return curated.changes(store.version)
+    version = store.merge_once(read_table(spark, data_dir, "review_feed"))
+    path = f"{folder}/curated-{splitter.fingerprint}"
+    curated = CuratedTable(store, path, Thresholds(), splitter)
+    curated.refresh(start=version - 1)
+    return curated.changes(version)
 
 
 def refresh_class_distances(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, splitter: Splitter = STANDARD
 ) -> DataFrame:
     """Each class's size and average distance before and after the feed, updated incrementally."""
     folder = folder or scratch_folder(spark, "refresh")
     store, encoder = _open_store(spark, data_dir, folder), pretrained_encoder(spark, data_dir)
-    distances = ClassDistances(store, f"{folder}/class-distances", encoder)
-    distances.refresh()
-    before = distances.read().toDF(*CLASS_KEYS, "n_before", "avg_before")
-    store.merge(read_table(spark, data_dir, "review_feed"))
-    distances.refresh()
-    after = distances.read().toDF(*CLASS_KEYS, "n_after", "avg_after")
+    version = store.merge_once(read_table(spark, data_dir, "review_feed"))
+    path = f"{folder}/class-distances-{splitter.fingerprint}"
+    distances = ClassDistances(store, path, encoder, splitter)
+    distances.refresh(start=version - 1)
+    before = distances.read(version - 1).toDF(*CLASS_KEYS, "n_before", "avg_before")
+    after = distances.read(version).toDF(*CLASS_KEYS, "n_after", "avg_after")
     both = before.join(after, list(CLASS_KEYS), "full").fillna(0, ["n_before", "n_after"])
     return both.select(*CLASS_KEYS, "n_before", "n_after", "avg_before", "avg_after")
 
 
 def store_sentence_vectors(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, splitter: Splitter = STANDARD
 ) -> DataFrame:
     """Encode the curated reviews into a stored table with one keyed vector per sentence."""
-    curated, _ = curation.curate_by_medians(read_reviews(spark, data_dir))
-    folder = folder or scratch_folder(spark, "sentence-vectors")
-    return store_vectors(curated, pretrained_encoder(spark, data_dir), folder)
+    curated, _ = curation.curate_by_medians(read_reviews(spark, data_dir), splitter)
+    store = VectorStore(spark, folder or scratch_folder(spark, "sentence-vectors"))
+    store.add(curated, pretrained_encoder(spark, data_dir), splitter)
+    return store.read()
+
+
+def migrate_sentence_store(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    splitter: Splitter = AbbreviationSplitter(ABBREVIATIONS),
+) -> DataFrame:
+    """Move the stored sentence vectors to another splitter, and map old positions to new keys."""
+    store = VectorStore(spark, folder or scratch_folder(spark, "sentence-vectors"))
+    if not store.is_migrated:
+        store_sentence_vectors(spark, data_dir, store.table.path, store.splitter)
+    curated, _ = curation.curate_by_medians(read_reviews(spark, data_dir), splitter)
+    store.migrate(curated, pretrained_encoder(spark, data_dir), splitter)
+    return store.with_text(curated)
 
 
 def _open_store(spark: SparkSession, data_dir: str, folder: str) -> ReviewStore:

@@ -54,12 +54,34 @@ CLASS_DISTANCES_BEFORE_AND_AFTER = f"""
     FROM {_class_distances("reviews")} AS earlier
     FULL JOIN {_class_distances(sql.MERGED_REVIEWS)} AS later USING ({sql.CLASS})"""
 
-_FIRST_PER_REVIEW_ID = f"""(
-    SELECT * FROM {sql.curated_by_medians("reviews")} WHERE review_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY review_id ORDER BY review_body, product_id, star_rating) = 1)"""
+
+def _first_per_review_id(pieces: str) -> str:
+    return f"""(
+        SELECT *, review_body AS body FROM {sql.curated_by_medians("reviews", pieces)}
+        WHERE review_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY review_id ORDER BY review_body, product_id, star_rating) = 1)"""
+
+
+def _stored_sentences(pieces: str) -> str:
+    """Each with the characters of its body that it covers, from ``low`` up to ``high``."""
+    return f"""(
+        SELECT review_id || ',' || sentence_pos AS sentence_key, product_id, star_rating,
+               coalesce(unit, repeat([0.0::DOUBLE], 32)) AS vector, {sql.SENTENCE}, body,
+               sum(length(sentence) + 1) OVER (
+                   PARTITION BY review_id ORDER BY sentence_pos) AS high,
+               high - length(sentence) - 1 AS low
+        FROM {sql.encoded(_first_per_review_id(pieces), pieces)})"""
+
 
 KEYED_SENTENCE_VECTORS = f"""
-    SELECT review_id || ',' || sentence_pos AS sentence_key, product_id, star_rating,
-           coalesce(unit, repeat([0.0::DOUBLE], 32)) AS vector
-    FROM {sql.encoded(_FIRST_PER_REVIEW_ID)}"""
+    SELECT sentence_key, product_id, star_rating, vector
+    FROM {_stored_sentences(sql.SENTENCE_LIST)}"""
+
+MIGRATED_SENTENCE_VECTORS = f"""
+    SELECT n.sentence_key, n.product_id, n.star_rating, n.vector, n.sentence,
+           min(o.sentence_pos) AS old_first_pos, max(o.sentence_pos) AS old_last_pos
+    FROM {_stored_sentences(sql.LIST_KEEPING_ABBREVIATIONS)} n
+    LEFT JOIN {_stored_sentences(sql.SENTENCE_LIST)} o
+        ON o.review_id = n.review_id AND o.body = n.body AND o.low < n.high AND n.low < o.high
+    GROUP BY ALL"""

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.folders import scratch_folder
+from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.similarity import centers
 from linernotes.plans.inputs import curated_classes, pretrained_encoder
 from linernotes.sources.tables import SENTENCE_VECTOR_DIMENSIONS, stream_table
+from linernotes.streaming.activity import RunningCuration, RunningProfile
 from linernotes.streaming.distances import DistanceToCenter, RunningClassDistance
-from linernotes.streaming.reviews import (
-    CurrentReviews,
-    DailySentiment,
-    RunningCuration,
-    RunningProfile,
-)
+from linernotes.streaming.reviews import CurrentReviews, DailySentiment
 
 
 def stream_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -27,9 +24,11 @@ def stream_curation(
     data_dir: str,
     folder: str | None = None,
     thresholds: Thresholds = Thresholds(),
+    splitter: Splitter = STANDARD,
 ) -> DataFrame:
     """The curated reviews, each released as soon as its customer and product have enough."""
-    job = RunningCuration(spark, folder or scratch_folder(spark, "running-curation"), thresholds)
+    folder = folder or scratch_folder(spark, "running-curation")
+    job = RunningCuration(spark, folder, thresholds, splitter)
     return job.catch_up(stream_table(spark, data_dir, "reviews"))
 
 

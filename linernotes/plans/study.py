@@ -1,12 +1,14 @@
 """The four stages and the whole study, run on the line tables of raw and curated files."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.folders import scratch_folder
 from linernotes.jobs import stages
 from linernotes.jobs.study import Study
+from linernotes.kernels.skip_gram import SkipGram
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.curation import curate, longest_reviews
 from linernotes.operators.encoders import SentenceEncoder
@@ -29,11 +31,12 @@ def curate_reviews(
     folder: str | None = None,
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """The lines that curation of the raw files writes. Its two rankings go to the log."""
+    """The lines that curation of the raw files writes. Its two rankings are saved beside them."""
     output = folder or scratch_folder(spark, "curated")
     longest = stages.curate_files(spark, table_path(data_dir, "review_lines"), output, thresholds)
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("Longest reviews: %s", longest.collect())
+    rankings = f"{output.rstrip('/')}-longest"
+    longest.write.parquet(rankings)
+    logger.info("The customers and products with the longest reviews are in %s", rankings)
     return read_lines(spark, output).select("line_text")
 
 
@@ -56,10 +59,22 @@ def sentence_similarity_report(
 
 
 def word2vec_similarity_report(
-    spark: SparkSession, data_dir: str, product_id: str | None = None
+    spark: SparkSession, data_dir: str, product_id: str | None = None, how: SkipGram = SkipGram()
 ) -> DataFrame:
     """The same average distance, under word vectors learned from each class's own sentences."""
-    return stages.word2vec_similarity(spark, table_path(data_dir, "curated_lines"), product_id)
+    curated = table_path(data_dir, "curated_lines")
+    return stages.word2vec_similarity(spark, curated, product_id, how=how)
+
+
+def word2vec_seed_spread(
+    spark: SparkSession,
+    data_dir: str,
+    product_id: str | None = None,
+    seeds: Sequence[int] = stages.SEEDS,
+) -> DataFrame:
+    """That report under several seeds, to tell the gap between the classes from training noise."""
+    curated = table_path(data_dir, "curated_lines")
+    return stages.word2vec_seed_spread(spark, curated, product_id, seeds)
 
 
 def review_study_end_to_end(

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.keys import sentence_key
-from linernotes.functions.splitters import STANDARD, AbbreviationSplitter
+from linernotes.functions.splitters import STANDARD, AbbreviationSplitter, Splitter
 from linernotes.functions.text import MIN_SENTENCES, normalize, sentence_count, words
 from linernotes.models.boundaries import BoundaryModel
 from linernotes.operators.classes import in_classes, of_requested_products
 from linernotes.operators.encoders import HashedEncoder, SentenceEncoder, embed
+from linernotes.operators.gaps import distinctive_words
 from linernotes.operators.sentences import (
     compare_splitters,
     explode_sentences,
@@ -19,14 +20,11 @@ from linernotes.operators.sentences import (
     vocabulary,
     with_sentence_text,
 )
-from linernotes.plans.inputs import pretrained_encoder
+from linernotes.plans.inputs import ABBREVIATIONS, pretrained_encoder
 from linernotes.scaling.skew import spread
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.tables import read_reviews, read_table
 
-# Abbreviations that are common in music reviews.
-ABBREVIATIONS = ("mr.", "mrs.", "ms.", "dr.", "st.", "vol.", "feat.", "vs.", "etc.", "e.g.", "i.e.")
-
 
 def select_product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positive and negative reviews of the products that analysts asked for."""
@@ -92,10 +90,12 @@ def tokenized_class_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentences.select(*CLASS_KEYS, "review_id", "sentence_pos", tokens)
 
 
-def lookup_sentence_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_sentence_text(
+    spark: SparkSession, data_dir: str, splitter: Splitter = STANDARD
+) -> DataFrame:
     """The text behind the key of every stored vector, or the reason why there is none."""
     keys = read_table(spark, data_dir, "sentence_vectors").select("sentence_key").distinct()
-    return with_sentence_text(keys, read_reviews(spark, data_dir))
+    return with_sentence_text(keys, read_reviews(spark, data_dir), splitter)
 
 
 def class_sentence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +112,22 @@ def sentiment_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(*counted.columns, "in_encoder")
 
 
+def class_distinctive_words(
+    spark: SparkSession, data_dir: str, k: int = 10, splitter: Splitter = STANDARD
+) -> DataFrame:
+    """For every product, the ``k`` words that most set its praise, and its complaints, apart."""
+    reviews = in_classes(read_reviews(spark, data_dir))
+    return distinctive_words(training_sentences(reviews, splitter), k)
+
+
 def embed_sentences(
-    spark: SparkSession, data_dir: str, encoder: SentenceEncoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    encoder: SentenceEncoder | None = None,
+    splitter: Splitter = STANDARD,
 ) -> DataFrame:
     """Every sentence as a unit vector, by default from the pretrained word vectors."""
-    return embed(_bodies(spark, data_dir), encoder or pretrained_encoder(spark, data_dir))
+    return embed(_bodies(spark, data_dir), encoder or pretrained_encoder(spark, data_dir), splitter)
 
 
 def embed_sentences_hashed(spark: SparkSession, data_dir: str, dimensions: int = 64) -> DataFrame:

@@ -10,15 +10,8 @@ KEYED_SENTENCES = f"""
     SELECT review_id, sentence_pos, review_id || ',' || sentence_pos AS sentence_key, sentence
     FROM {sql.sentences("reviews")}"""
 
-_PIECES_KEEPING_ABBREVIATIONS = rf"""list_filter(string_split(rtrim(array_to_string(
-    list_transform(string_split({sql.CLEAN_BODY}, ' '), lambda w: w || CASE
-        WHEN regexp_matches(w, '[.!?]["'')\]]*$') AND NOT (strlen(w) = length(w) AND list_contains(
-            ['mr.', 'mrs.', 'ms.', 'dr.', 'st.', 'vol.', 'feat.', 'vs.', 'etc.', 'e.g.', 'i.e.'],
-            lower(w)))
-        THEN chr(31) ELSE ' ' END), ''), ' '), chr(31)), lambda s: s <> '')"""
-
 SENTENCES_KEEPING_ABBREVIATIONS = f"""
-    SELECT {sql.SENTENCE} FROM {sql.sentences("reviews", _PIECES_KEEPING_ABBREVIATIONS)}"""
+    SELECT {sql.SENTENCE} FROM {sql.sentences("reviews", sql.LIST_KEEPING_ABBREVIATIONS)}"""
 
 SENTENCES_PER_REVIEW = f"""
     SELECT review_id, product_id, len({sql.SENTENCE_LIST})::INT AS n_sentences,
@@ -64,6 +57,29 @@ SENTIMENT_VOCABULARY = f"""
     FROM (SELECT id, {sql.CLASS}, unnest(tokens) AS word FROM numbered)
     GROUP BY sentiment, word"""
 
+DISTINCTIVE_WORDS = f"""
+    WITH numbered AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS id FROM ({TRAINING_SENTENCES})),
+    sizes AS (SELECT {sql.CLASS}, count(*) AS size FROM numbered GROUP BY ALL),
+    holding AS MATERIALIZED (
+        SELECT {sql.CLASS}, word, count(DISTINCT id) AS n
+        FROM (SELECT id, {sql.CLASS}, unnest(tokens) AS word FROM numbered) GROUP BY ALL),
+    cells AS (
+        SELECT {sql.CLASS}, word, n AS a, size - n AS c,
+               (sum(n) OVER (PARTITION BY product_id, word) - n)::BIGINT AS b,
+               total - size - b AS d, total
+        FROM holding JOIN (SELECT *, sum(size) OVER (PARTITION BY product_id) AS total FROM sizes)
+        USING ({sql.CLASS})),
+    scored AS (
+        SELECT *, round(2 * list_sum(list_transform(
+            [[a, a + b, a + c], [b, a + b, b + d], [c, c + d, a + c], [d, c + d, b + d]],
+            lambda x: if(x[1] > 0, x[1] * ln(x[1] * total / (x[2] * x[3])), 0))), 6) AS score
+        FROM cells WHERE a * (b + d) > b * (a + c))
+    SELECT {sql.CLASS},
+           row_number() OVER (PARTITION BY {sql.CLASS} ORDER BY score DESC, word)::INT AS place,
+           word, a AS n_own, b AS n_other, score
+    FROM scored QUALIFY place <= 10"""
+
 PRETRAINED_SENTENCE_VECTORS = f"""
     SELECT {sql.SENTENCE}, n_known, coalesce(unit, repeat([0.0::DOUBLE], 32)) AS vector
     FROM {sql.encoded("reviews")}"""

@@ -13,7 +13,13 @@ from linernotes.operators.matches import center_matches
 from linernotes.operators.neighbours import nearest_neighbours
 from linernotes.operators.sentences import with_sentence_text
 from linernotes.operators.themes import MIN_PICK_DISTANCE, ThemeFinder
-from linernotes.operators.vector_groups import VectorGroups, stored_classes
+from linernotes.operators.vector_groups import (
+    VectorGroups,
+    group_sums,
+    once_per_id,
+    stored_classes,
+    with_unit,
+)
 from linernotes.scaling.skew import spread
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.tables import EMBEDDING_DIMENSIONS, read_reviews, read_table
@@ -40,7 +46,9 @@ def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the sentences of every class are: their exact mean distance over all pairs."""
-    return similarity.average_distances(_classes(spark, data_dir).sums())
+    distinct = once_per_id(spread(in_classes(_vectors(spark, data_dir))), "sentence_key")
+    units = with_unit(distinct, DIMENSIONS)
+    return similarity.average_distances(group_sums(units, CLASS_KEYS, DIMENSIONS))
 
 
 def sentence_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +97,7 @@ def sentence_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean distance between every two star ratings, to test where the classes should be cut."""
-    distinct = _vectors(spark, data_dir).dropDuplicates(["sentence_key"])
+    distinct = once_per_id(spread(_vectors(spark, data_dir)), "sentence_key")
     return contrast.rating_distances(distinct, DIMENSIONS)
 
 

@@ -18,11 +18,6 @@ _UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
     # Small batches of long vectors stay in the processor's cache.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    # The streaming jobs remember every id, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.functions.vectors import unit_distance
 from linernotes.operators.changes import ADD, EDIT
 from linernotes.operators.classes import in_classes
@@ -51,9 +52,16 @@ class DistanceToCenter(StreamJob):
     The distance is null if the class has no centre or the sentence no direction.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, encoder: SentenceEncoder):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        encoder: SentenceEncoder,
+        splitter: Splitter = STANDARD,
+    ):
         super().__init__(spark, folder)
         self.encoder = encoder
+        self.splitter = splitter
         self.centers = self._table(
             "centers", "product_id string, sentiment string, center array<double>"
         )
@@ -73,7 +81,7 @@ class DistanceToCenter(StreamJob):
         return first_deliveries(bodies, "change_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        units = sentence_units(batch, self.encoder)
+        units = sentence_units(batch, self.encoder, self.splitter)
         paired = Lookup.of_stored(self.centers.read()).join_onto(units, CLASS_KEYS, "left")
         distance = unit_distance("unit", "center")
         self.scores.update(paired.withColumn("distance", distance), batch_id)

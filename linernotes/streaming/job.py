@@ -11,6 +11,14 @@ from linernotes.kernels.arrow import first_of_each
 from linernotes.scaling.materialize import cached
 from linernotes.sources.stored import StoredTable
 
+# The jobs remember every id, so their state belongs on disk unless the session says otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie together in one shared folder.
@@ -39,6 +47,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as "1 minute", or else until no input is left."""
+        for key, value in _STATE_SETTINGS.items():
+            if self.spark.conf.get(key, None) is None:
+                self.spark.conf.set(key, value)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         checkpoint = f"{self.folder}/checkpoint"

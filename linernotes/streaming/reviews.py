@@ -1,21 +1,11 @@
-"""Streaming jobs over review files, review rows and the change feed."""
+"""Streaming jobs over review files and the change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.ratings import NEGATIVE, POSITIVE, sentiment
-from linernotes.functions.text import has_sentences
 from linernotes.jobs.review_store import ReviewStore
-from linernotes.operators.activity import (
-    COUNTS_SCHEMA,
-    ENTITY_COLUMNS,
-    Activity,
-    Thresholds,
-    entity_counts,
-)
 from linernotes.operators.changes import ADD
-from linernotes.operators.profile import PROFILE_SCHEMA, profile
-from linernotes.scaling.materialize import cached
 from linernotes.schema import REVIEW_SCHEMA
 from linernotes.sources.lines import with_headers
 from linernotes.sources.raw_tsv import parse_raw_lines
@@ -25,89 +15,18 @@ from linernotes.streaming.job import StreamJob, first_deliveries
 class FileIngestion(StreamJob):
     """Appends the reviews of raw files, read by ``stream_lines``, to a typed table."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, quoted: bool = False):
         super().__init__(spark, folder)
+        self.quoted = quoted
         self.reviews = self._table("reviews", f"file_name string, {REVIEW_SCHEMA}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.reviews.update(parse_raw_lines(with_headers(batch)), batch_id)
+        self.reviews.update(parse_raw_lines(with_headers(batch), self.quoted), batch_id)
 
     def read(self) -> DataFrame:
         return self.reviews.read()
 
 
-class RunningProfile(StreamJob):
-    """Publishes the exact profile of all reviews so far after every batch.
-
-    Spark's state holds a count per customer and product, and emits only those that changed.
-    """
-
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.counts = self._table("counts", COUNTS_SCHEMA, ENTITY_COLUMNS)
-        self.profile = self._table("profile", PROFILE_SCHEMA)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return entity_counts(stream)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.update(batch, batch_id)
-        self.profile.replace(profile(self.counts.read()), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.profile.read()
-
-
-class RunningCuration(StreamJob):
-    """Curates reviews as they arrive, holding each back until its counts reach the thresholds.
-
-    Counts only rise, so each customer and product records the batch in which it got there. A held
-    review is released in the batch in which the later of its two did, and so exactly once. Other
-    thresholds need another folder.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds):
-        super().__init__(spark, folder)
-        self.thresholds = thresholds
-        self.counts = self._table("counts", f"{COUNTS_SCHEMA}, reached_in bigint", ENTITY_COLUMNS)
-        self.held = self._table("held", REVIEW_SCHEMA)
-        self.curated = self._table("curated", REVIEW_SCHEMA)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.update(self._new_counts(batch, batch_id), batch_id)
-        arrived = batch.where(has_sentences("review_body")).to(self.held.schema)
-        waiting = arrived.withColumn("is_new", F.lit(True)).unionByName(
-            self.held.read(before=batch_id).withColumn("is_new", F.lit(False))
-        )
-        since = ("active_since", "popular_since")
-        dated = Activity(self.counts.read()).attach(waiting, value="reached_in", names=since)
-        qualifies = F.isnotnull(since[0]) & F.isnotnull(since[1])
-        with cached(dated.where(F.col("is_new") | (F.greatest(*since) == batch_id))) as due:
-            self.curated.update(due.where(qualifies), batch_id)
-            self.held.update(due.where(F.col("is_new") & ~qualifies), batch_id)
-
-    def _new_counts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The running totals of the customers and products in this batch."""
-        added, stored = entity_counts(batch), self.counts.read(before=batch_id)
-        same_entity = [stored[name].eqNullSafe(added[name]) for name in ENTITY_COLUMNS]
-        totals = (
-            added.unionByName(stored.join(added, same_entity, "semi"), allowMissingColumns=True)
-            .groupBy(*ENTITY_COLUMNS)
-            .agg(
-                F.sum("review_count").alias("review_count"),
-                F.sum("n_rows").alias("n_rows"),
-                F.min("reached_in").alias("reached_in"),
-            )
-        )
-        reached_now = F.when(self.thresholds.reached(), batch_id)
-        return totals.withColumn("reached_in", F.coalesce("reached_in", reached_now))
-
-    def read(self) -> DataFrame:
-        return self.curated.read()
-
-
 class CurrentReviews(StreamJob):
     """Merges the change feed into a review store. No change is too late to count."""
 

@@ -1,19 +1,11 @@
-"""The neural similarity report, run on a stand-in for the network that a user would supply.
-
-No pretrained sentence encoder is available offline. So a small ONNX network is assembled here:
-the vectors of ``encoder_words`` as its embedding layer, then a fixed random dense layer to 512
-values. It exercises the real tokenizer, runtime and report, but it is not a trained encoder.
-"""
+"""A made-up ONNX network for the tests: an embedding layer, then a fixed random dense layer."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from linernotes.folders import create_file, scratch_folder
-from linernotes.kernels.arrow import to_matrix
-from linernotes.models.neural import MODEL_FILE, TOKENIZER_FILE, onnx_encoder
-from linernotes.plans.study import sentence_similarity_report
-from linernotes.scaling.skew import Lookup
-from linernotes.sources.tables import ENCODER_WORD_DIMENSIONS, read_table
+from linernotes.models.neural import MODEL_FILE, TOKENIZER_FILE
 
 DIMENSIONS = 512
 _FLOAT, _INT64 = 1, 7
@@ -24,7 +16,7 @@ def _varint(number: int) -> bytes:
 
 
 def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
-    """A protocol buffer from (field number, value) pairs; the ``onnx`` package is not installed."""
+    """A protocol buffer from (field number, value) pairs."""
     encoded = b""
     for number, value in fields:
         if isinstance(value, int):
@@ -68,8 +60,6 @@ def dense_weights(inputs: int) -> np.ndarray:
 
 def write_network(spark: SparkSession, words: list[str], vectors: np.ndarray) -> str:
     """Write the network and a tokenizer for its words to a new shared folder, and return that."""
-    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
-
     vocabulary = {word: index for index, word in enumerate(["[UNK]", *words])}
     tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="[UNK]"))
     tokenizer.normalizer = normalizers.Lowercase()
@@ -81,15 +71,3 @@ def write_network(spark: SparkSession, words: list[str], vectors: np.ndarray) ->
     create_file(spark, f"{folder}/{MODEL_FILE}", network)
     create_file(spark, f"{folder}/{TOKENIZER_FILE}", tokenizer.to_str().encode())
     return folder
-
-
-def neural_encoder_similarity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stage 3 report on ``curated_lines``, with 512-value vectors from the ONNX encoder."""
-    words = read_table(spark, sf_dir, "encoder_words")
-    if not Lookup.of_stored(words).fits_broadcast:
-        raise ValueError("The word table is too large to become the layer of a stand-in network.")
-    table = words.toArrow()
-    vectors = to_matrix(table["vector"], ENCODER_WORD_DIMENSIONS)
-    folder = write_network(spark, table["word"].to_pylist(), vectors)
-    encoder = onnx_encoder(spark, folder, DIMENSIONS)
-    return sentence_similarity_report(spark, sf_dir, encoder=encoder)

@@ -43,6 +43,8 @@ def report(spark, tmp_path_factory):
         ["study", "in"],
         ["run", "in", "no_such_plan"],
         ["run", "in", "curation_funnel", "--keep-in", "out"],
+        ["run", "in", "reviews_per_product", "--abbreviations", "dr."],
+        ["seed-spread", "in", "P", "--seeds", "many"],
     ],
 )
 def test_wrong_arguments_give_a_usage_message(argv, capsys):
@@ -103,5 +105,24 @@ def test_running_a_plan_by_name(report, empty_dir):
 
 def test_a_plan_resumes_from_the_folder_it_is_kept_in(report, awkward_dir, tmp_path):
     argv = ("run", awkward_dir, "refresh_curated_reviews", "--keep-in", tmp_path)
-    assert not report(*argv).isEmpty()
-    assert report(*argv).isEmpty()
+    deltas = report(*argv).collect()
+    assert deltas
+    assert_rows(report(*argv), deltas)
+
+
+def test_stage_four_takes_seeds_and_a_vector_size(raw, report, tmp_path):
+    curated = tmp_path / "curated"
+    report("curate", raw, curated)
+    (row,) = report("seed-spread", curated, "A", "--seeds", 7, "--vector-size", 3).collect()
+    once = report("word2vec", curated, "A", "--seed", 7, "--vector-size", 3)
+    expected = [("positive", row.positive_distance), ("negative", row.negative_distance)]
+    assert_rows(once.select("sentiment", "avg_distance"), expected)
+
+
+def test_quoting_is_an_option_that_can_be_audited_first(report, tmp_path):
+    raw = tmp_path / "quoted.tsv"
+    raw.write_text('review_id\treview_body\nR1\t"A\tB"\nR2\tPlain\n')
+    assert_rows(report("audit-quoting", raw).select("line_no", "status"), [(2, "well_formed")])
+    statement = "SELECT min(review_body) AS body FROM {reviews}"
+    assert_rows(report("sql", raw, statement), [('"A',)])
+    assert_rows(report("sql", raw, statement, "--quoted"), [("A\tB",)])

@@ -1,17 +1,25 @@
 """Reading and writing real text files. The damaged lines here are made up for the tests."""
 
 import gzip
+import itertools
+import zlib
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from linernotes.jobs.stages import curate_files
+from linernotes.operators.activity import Thresholds
+from linernotes.operators.audits import audit_quoting
+from linernotes.plans import inputs_sql as sql
+from linernotes.plans.storage import audit_raw_quoting
 from linernotes.schema import REVIEW_SCHEMA
 from linernotes.sources.curated_tsv import read_curated_reviews, write_curated_reviews
 from linernotes.sources.escaped_tsv import read_escaped_reviews, write_escaped_reviews
 from linernotes.sources.lines import read_headed_lines
 from linernotes.sources.raw_tsv import read_raw_reviews
+from linernotes.sources.tables import table_path
 from tests.awkward import ODD_BODIES
-from tests.support import assert_rows, configured, frame
+from tests.support import assert_rows, configured, frame, measured, physical_plan, run_sql, tuples
 
 HEADER = "customer_id\treview_id\tproduct_id\tstar_rating\treview_body"
 
@@ -54,6 +62,80 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, either_
         assert_rows(headed, [(name, *rest) for name, _, *rest in expected])
 
 
+def test_a_file_of_many_splits_is_read_once(spark, tmp_path):
+    lines = [HEADER, *(f"{n}\tR{n}\tP\t5\tOne. Two." for n in range(5000))]
+    (tmp_path / "a.tsv").write_text("\n".join(lines), encoding="utf-8-sig")
+    small_splits = {"spark.sql.files.maxPartitionBytes": "9000"}
+    with configured(spark, small_splits), measured(spark) as totals:
+        reviews = read_raw_reviews(spark, str(tmp_path)).collect()
+    assert sorted(row.customer_id for row in reviews) == list(range(5000))
+    assert 5000 < totals["records_read"] < 5050
+
+
+def test_headers_are_found_in_files_that_only_spark_can_read(spark, tmp_path):
+    (tmp_path / "a.deflate").write_bytes(zlib.compress(b"review_id\nR1\n"))
+    assert_rows(read_raw_reviews(spark, str(tmp_path)), [(None, "R1", None, None, None)])
+
+
+def test_a_lone_carriage_return_survives_scan_and_curation(spark, tmp_path):
+    rows = [(1, "R1", "P", 5, "One\rline. Two."), (1, "R2", "P", 5, "One. Ends in it.\r")]
+    lines = [HEADER, *("\t".join(map(str, row)) for row in rows)]
+    (tmp_path / "raw.tsv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    raw, curated = str(tmp_path / "raw.tsv"), str(tmp_path / "curated")
+    assert_rows(read_raw_reviews(spark, raw), rows)
+    curate_files(spark, raw, curated, Thresholds())
+    assert_rows(read_curated_reviews(spark, curated), rows)
+
+
+def _read_with_quoting(line):
+    """The status and fields of a line, from one character after another."""
+    fields, status, position = [], None, 0
+    while position <= len(line):
+        if line[position : position + 1] != '"':
+            fields.append(line[position:].partition("\t")[0])
+            position += len(fields[-1]) + 1
+            continue
+        field, position = "", position + 1
+        while position < len(line) and line[position] != '"':
+            position += line[position : position + 2] in ('\\"', "\\\\")
+            field, position = field + line[position], position + 1
+        if line[position + 1 : position + 2] not in ("", "\t"):
+            return "stray_quote", []
+        fields.append(field)
+        status = "unclosed" if position == len(line) else "well_formed"
+        position += 2
+    return status, fields
+
+
+def test_every_short_line_is_audited_as_a_reader_with_quoting_sees_it(spark, tmp_path):
+    lines = ["".join(parts) for n in range(7) for parts in itertools.product('"\\\ta', repeat=n)]
+    lines += ['"\x85\\\u2028"\t"a"\x85', '"' + "long \\\\ " * 20_000 + '"']
+    header = '"review_id"\t"not\tused"\treview_body'
+    (tmp_path / "a.tsv").write_text("\n".join([header, *lines, header]), encoding="utf-8")
+    expected = []
+    for line_no, line in enumerate(lines, start=2):
+        status, fields = _read_with_quoting(line)
+        review_id, _, body = (field or None for field in [*fields, "", "", ""][:3])
+        if status:
+            expected.append(("a.tsv", line_no, status, None, review_id, None, None, body))
+    assert_rows(audit_quoting(read_headed_lines(spark, str(tmp_path), numbered=True)), expected)
+
+
+def test_the_quoting_audit_of_line_tables(spark, any_dir):
+    statement = f"""
+        SELECT file_name, line_no, line_text
+        FROM review_lines SEMI JOIN {sql.RAW_LINES} USING (file_name, line_no)"""
+    lines = tuples(run_sql(any_dir, statement))
+    statuses = [(*origin, _read_with_quoting(line)[0]) for *origin, line in lines]
+    audited = audit_raw_quoting(spark, any_dir).select("file_name", "line_no", "status")
+    assert_rows(audited, [row for row in statuses if row[2]])
+
+
+def test_one_product_is_picked_before_curated_lines_are_cut(spark, sample_dir):
+    reviews = read_curated_reviews(spark, table_path(sample_dir, "curated_lines"), "PX1")
+    assert "Contains(line_text" in physical_plan(reviews).partition("Generate")[2]
+
+
 def test_curated_files_are_read_by_position(spark, tmp_path):
     (tmp_path / "part").write_text("1\tR1\t007\tNone\tCut\tshort\n\n\t\nNone\tNone\tP\t5.0\n")
     expected = [(1, "R1", "007", None, "Cut"), (None, None, "P", None, None)]

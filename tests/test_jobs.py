@@ -1,24 +1,29 @@
 """Batch jobs under reruns, stops and changes that arrive in pieces."""
 
 from collections import Counter
+from contextlib import suppress
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from linernotes.functions.splitters import STANDARD, AbbreviationSplitter
 from linernotes.jobs import stages
 from linernotes.jobs.loading import load_with_quarantine, publish_curated
 from linernotes.jobs.refresh import ClassDistances, CuratedTable
 from linernotes.jobs.review_store import ReviewStore
 from linernotes.jobs.study import Study
-from linernotes.jobs.vector_store import store_vectors
+from linernotes.jobs.vector_store import VectorStore
+from linernotes.models.boundaries import MODEL_SCHEMA, BoundaryModel
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.curation import curate_by_medians
+from linernotes.operators.sentences import with_sentence_text
 from linernotes.plans import inputs_sql as sql
-from linernotes.plans import storage_sql, study_sql
+from linernotes.plans import storage, storage_sql, study, study_sql
 from linernotes.plans.inputs import pretrained_encoder
+from linernotes.schema import REVIEW_SCHEMA
 from linernotes.sources.tables import read_reviews, read_table, table_path
-from tests.support import Stop, assert_matches_sql, assert_rows, stop_at_commit
+from tests.support import Stop, assert_matches_sql, assert_rows, frame, stop_at_commit
 
 
 class CountingEncoder:
@@ -73,15 +78,85 @@ def test_publishing_again_replaces_the_table(spark, awkward_dir, tmp_path):
     assert_matches_sql(published, awkward_dir, storage_sql.CURATED_BY_MEDIANS)
 
 
+def test_curation_always_reports_its_rankings(spark, awkward_dir, tmp_path):
+    study.curate_reviews(spark, awkward_dir, str(tmp_path / "out"))
+    rankings = spark.read.parquet(str(tmp_path / "out-longest"))
+    assert_matches_sql(rankings, awkward_dir, study_sql.LONGEST_REVIEW_RANKINGS)
+
+
 def test_a_stopped_encoding_does_not_repeat_finished_parts(spark, awkward_dir, encoder, tmp_path):
     curated, _ = curate_by_medians(read_reviews(spark, awkward_dir))
+    store = VectorStore(spark, str(tmp_path))
     with stop_at_commit(nth=3), pytest.raises(Stop):
-        store_vectors(curated, encoder, str(tmp_path), reviews_per_commit=40)
+        store.add(curated, encoder, reviews_per_commit=40)
     lost = encoder.calls[-1]
     for _ in range(2):
-        stored = store_vectors(curated, encoder, str(tmp_path))
-        assert_matches_sql(stored, awkward_dir, storage_sql.KEYED_SENTENCE_VECTORS)
-    assert sum(encoder.calls) == stored.count() + lost
+        store.add(curated, encoder)
+        assert_matches_sql(store.read(), awkward_dir, storage_sql.KEYED_SENTENCE_VECTORS)
+    assert sum(encoder.calls) == store.read().count() + lost
+
+
+@pytest.mark.parametrize("is_trained", [False, True])
+def test_a_migration_is_all_or_nothing_and_encodes_only_what_changed(
+    spark, encoder, tmp_path, is_trained
+):
+    # Made-up reviews. Of the two that share an id, the first becomes too short.
+    bodies = [("A", "Love it. Dr. Vel sings. Up."), ("B", "Dr. Ko."), ("B", "Great. Mix.")]
+    reviews = frame(spark, [(1, name, "P", 5, body) for name, body in bodies], REVIEW_SCHEMA)
+    trained = BoundaryModel(frame(spark, [("dr", True, False)], MODEL_SCHEMA))
+    splitter = trained if is_trained else AbbreviationSplitter(["dr."])
+    curated, store = splitter.long_enough(reviews), VectorStore(spark, str(tmp_path))
+    store.add(reviews, encoder)
+    before = store.read().collect()
+    with stop_at_commit(f"{tmp_path}/_commits"), pytest.raises(Stop):
+        store.migrate(curated, encoder, splitter)
+    assert store.splitter == STANDARD
+    assert_rows(store.read(), before)
+
+    for _ in range(2):
+        store.migrate(curated, encoder, splitter)
+    assert encoder.calls == [6, 3, 3]
+    resolved = VectorStore(spark, str(tmp_path)).with_text(curated)
+    assert_rows(
+        resolved.drop("product_id", "star_rating", "vector"),
+        [
+            ("A,1", "Love it.", 1, 1),
+            ("A,2", "Dr. Vel sings.", 2, 3),
+            ("A,3", "Up.", 4, 4),
+            ("B,1", "Great.", None, None),
+            ("B,2", "Mix.", None, None),
+        ],
+    )
+    looked_up = with_sentence_text(store.read(), curated, store.splitter)
+    texts = ["sentence_key", "sentence"]
+    assert_rows(looked_up[texts], resolved[texts].collect())
+    with pytest.raises(FileExistsError):
+        store.add(reviews, encoder)
+
+
+@pytest.mark.parametrize(
+    ("plan", "statement"),
+    [
+        (storage.refresh_curated_reviews, storage_sql.CURATION_DELTAS),
+        (storage.refresh_class_distances, storage_sql.CLASS_DISTANCES_BEFORE_AND_AFTER),
+        (storage.migrate_sentence_store, storage_sql.MIGRATED_SENTENCE_VECTORS),
+    ],
+    ids=["curated", "distances", "migration"],
+)
+def test_a_stop_at_every_commit_and_a_rerun_change_no_row(
+    spark, awkward_dir, tmp_path, plan, statement
+):
+    result = None
+    for n_stops in range(6):
+        # Each run gets one commit further than the one before it.
+        with stop_at_commit(nth=2 if n_stops else 1), suppress(Stop):
+            result = plan(spark, awkward_dir, str(tmp_path))
+            break
+    assert result is not None and n_stops >= 3
+    assert_matches_sql(result, awkward_dir, statement)
+    commits = set(tmp_path.rglob("_commits/*"))
+    assert_matches_sql(plan(spark, awkward_dir, str(tmp_path)), awkward_dir, statement)
+    assert set(tmp_path.rglob("_commits/*")) == commits
 
 
 def test_derived_tables_follow_a_feed_that_comes_in_pieces(spark, awkward_dir, encoder, tmp_path):

@@ -1,14 +1,20 @@
-"""The ONNX encoder's batching and pooling, with a counting network in place of the runtime."""
+"""The ONNX encoder's batching and pooling, and its report on a made-up network."""
 
+import re
 from types import SimpleNamespace
 
 import numpy as np
+import onnxruntime
+import pyarrow.parquet as pq
 import pytest
+import tokenizers
 
-from linernotes.models.neural import load_model
-
-onnxruntime = pytest.importorskip("onnxruntime")
-tokenizers = pytest.importorskip("tokenizers")
+from linernotes.models.neural import load_model, onnx_encoder
+from linernotes.plans import inputs_sql as sql
+from linernotes.plans.study import sentence_similarity_report
+from linernotes.sources.tables import table_path
+from tests import stand_in_network as network
+from tests.support import frame, run_sql, tuples
 
 VOCABULARY = {"[START]": 0, "loud": 1, "soft": 2}
 MAX_TOKENS = 5
@@ -39,3 +45,38 @@ def test_every_token_is_seen_once_and_padding_never(monkeypatch):
     encode = load_model(b"", tokenizer.to_str().encode(), len(VOCABULARY), MAX_TOKENS)
     vectors = encode(["soft", "loud " * 9 + "soft"] * 50)
     assert np.allclose(vectors, [np.array([1, 0, 1]) / 2, np.array([3, 9, 1]) / 13] * 50)
+
+
+def _unit(sentence, word_vectors):
+    tokens = re.findall(r"\w+|[^\w\s]+", sentence.lower())
+    known = np.array([word_vectors[token] for token in tokens if token in word_vectors])
+    if not len(known):
+        return np.zeros(network.DIMENSIONS)
+    total = np.tanh(known @ network.dense_weights(known.shape[1])).sum(axis=0)
+    return total / np.linalg.norm(total)
+
+
+def test_long_sentences_are_encoded_whole(spark):
+    word_vectors = dict(zip(["loud", "soft", "end"], np.eye(3)))
+    folder = network.write_network(spark, list(word_vectors), np.eye(3))
+    sentences = ["Loud.", "loud soft " * 100 + "end " * 35, "unknown", " "]
+    rows = frame(spark, [(sentence,) for sentence in sentences], "sentence string").coalesce(1)
+    for row in onnx_encoder(spark, folder, max_tokens=16).encode(rows).collect():
+        assert np.allclose(row.unit or 0, _unit(row.sentence, word_vectors), atol=1e-6)
+
+
+def test_the_report_agrees_with_all_pairs(spark, sample_dir):
+    word_vectors = dict(tuples(pq.read_table(table_path(sample_dir, "encoder_words"))))
+    folder = network.write_network(spark, list(word_vectors), np.array([*word_vectors.values()]))
+    encoder = onnx_encoder(spark, folder, network.DIMENSIONS)
+    report = sorted(sentence_similarity_report(spark, sample_dir, encoder=encoder).collect())
+    classes = sql.sentences(sql.top_product_classes(sql.CURATED_FILE_REVIEWS))
+    statement = f"SELECT sentiment, list(sentence) FROM {classes} GROUP BY sentiment"
+    for sentiment, sentences in tuples(run_sql(sample_dir, statement)):
+        units = np.array([_unit(sentence, word_vectors) for sentence in sentences])
+        units = units[units.any(axis=1)]
+        distances, n = 1 - units @ units.T, len(sentences)
+        rows = [row for row in report if row.sentiment == sentiment]
+        assert rows[0].avg_distance == pytest.approx(distances.sum() / n / (n - 1), abs=1e-5)
+        nearest = np.sort(distances[distances.sum(axis=1).argmin()])[:11]
+        assert [row.distance for row in rows] == pytest.approx(nearest, abs=1e-5)

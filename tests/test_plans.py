@@ -41,6 +41,7 @@ STATEMENTS = {
     storage.refresh_curated_reviews: storage_sql.CURATION_DELTAS,
     storage.refresh_class_distances: storage_sql.CLASS_DISTANCES_BEFORE_AND_AFTER,
     storage.store_sentence_vectors: storage_sql.KEYED_SENTENCE_VECTORS,
+    storage.migrate_sentence_store: storage_sql.MIGRATED_SENTENCE_VECTORS,
     activity.reviews_per_customer: activity_sql.REVIEWS_PER_CUSTOMER,
     activity.reviews_per_product: activity_sql.REVIEWS_PER_PRODUCT,
     activity.reviews_with_activity_counts: activity_sql.REVIEWS_WITH_COUNTS,
@@ -61,6 +62,7 @@ STATEMENTS = {
     text.lookup_sentence_text: text_sql.SENTENCE_TEXT_BY_KEY,
     text.class_sentence_counts: text_sql.CLASS_SENTENCE_COUNTS,
     text.sentiment_vocabulary: text_sql.SENTIMENT_VOCABULARY,
+    text.class_distinctive_words: text_sql.DISTINCTIVE_WORDS,
     text.embed_sentences: text_sql.PRETRAINED_SENTENCE_VECTORS,
     text.embed_sentences_hashed: text_sql.HASHED_SENTENCE_VECTORS,
     vectors.audit_sentence_vectors: vectors_sql.VECTOR_STATUSES,
@@ -77,6 +79,7 @@ STATEMENTS = {
     vectors.diverse_class_summary: vectors_sql.DIVERSE_PICKS,
     encoded.similarity_report_all_products: encoded_sql.ALL_PRODUCTS_REPORT,
     encoded.top_products_class_contrast: encoded_sql.TOP_PRODUCT_CONTRASTS,
+    encoded.class_gap_standard_errors: encoded_sql.GAP_STANDARD_ERRORS,
     encoded.encoder_comparison: encoded_sql.ENCODER_COMPARISON,
     encoded.customer_self_similarity: encoded_sql.CUSTOMER_SELF_SIMILARITY,
     streams.stream_profile: streams_sql.REVIEW_PROFILE,

@@ -4,14 +4,25 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from linernotes.operators.class_reports import ClassTexts
+from linernotes.operators.encoders import HashedEncoder
 from linernotes.operators.similarity import with_centrality
-from linernotes.operators.vector_groups import VectorGroups
-from linernotes.plans import activity, text, vectors
+from linernotes.operators.vector_groups import VectorGroups, once_per_id
+from linernotes.plans import activity, encoded, encoded_sql, text, text_sql, vectors
+from linernotes.plans.inputs import pretrained_encoder
 from linernotes.scaling.materialize import cached
 from linernotes.scaling.ranking import first_per_group, number_per_group, top_per_group
 from linernotes.scaling.skew import Lookup, ShardLayout
-from linernotes.settings import BROADCAST_BYTES
-from tests.support import assert_rows, configured, frame, physical_plan
+from linernotes.settings import BLOCK_VECTORS, BROADCAST_BYTES
+from linernotes.sources.tables import read_reviews
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    frame,
+    measured,
+    physical_plan,
+)
 
 N_ROWS = 60_000
 
@@ -97,3 +108,37 @@ def test_counting_reads_no_bodies(spark, sample_dir):
 def test_text_rules_and_class_averages_stay_in_the_jvm(spark, sample_dir, plan):
     shape = physical_plan(plan(spark, sample_dir))
     assert not any(word in shape for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+
+
+@pytest.mark.parametrize("limit", ["67108864", "960"])
+def test_dropping_copies_shuffles_little_but_the_copies(spark, limit):
+    key = F.when(F.col("id") % 100 == 0, F.col("id") + 1).otherwise(F.col("id"))
+    vector = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda i: F.sin(i * F.col("key")))
+    rows = spark.range(5000).select(key.alias("key")).withColumn("vector", vector)
+    with configured(spark, {BROADCAST_BYTES.key: limit}), measured(spark) as totals:
+        keys = once_per_id(rows, "key").toArrow()["key"].to_pylist()
+    assert sorted(keys) == [n for n in range(5000) if n % 100]
+    assert totals["bytes_shuffled"] < 5000 * 200 * 8 / 10
+
+
+def test_class_reports_shuffle_text_but_no_vectors(spark, sample_dir):
+    encoder = HashedEncoder()
+    report = ClassTexts.of(read_reviews(spark, sample_dir), 64).center_report(encoder)
+    after_encoding, encoding, _ = physical_plan(report).partition("ArrowEvalPython")
+    assert encoding and "Exchange" not in after_encoding
+
+
+def test_a_class_too_large_for_one_task_gets_the_same_report(spark, awkward_dir):
+    limits = {BLOCK_VECTORS.key: "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with configured(spark, limits):
+        assert ClassTexts.of(read_reviews(spark, awkward_dir), 32).large is not None
+        report = encoded.similarity_report_all_products(spark, awkward_dir)
+        assert_matches_sql(report, awkward_dir, encoded_sql.ALL_PRODUCTS_REPORT)
+
+
+def test_broadcasting_only_the_frequent_words_gives_the_same_vectors(spark, awkward_dir):
+    with configured(spark, {BROADCAST_BYTES.key: "3000"}):
+        assert not pretrained_encoder(spark, awkward_dir).keeps_order
+        embedded = text.embed_sentences(spark, awkward_dir)
+    assert "regexp_replace" not in physical_plan(embedded)
+    assert_matches_sql(embedded, awkward_dir, text_sql.PRETRAINED_SENTENCE_VECTORS)

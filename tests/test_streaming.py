@@ -12,16 +12,11 @@ from linernotes.plans import streams_sql, vectors_sql
 from linernotes.plans.inputs import curated_classes, pretrained_encoder
 from linernotes.sources.lines import stream_lines
 from linernotes.sources.tables import stream_table
+from linernotes.streaming.activity import RunningCuration, RunningProfile
 from linernotes.streaming.distances import DistanceToCenter, RunningClassDistance
-from linernotes.streaming.reviews import (
-    CurrentReviews,
-    DailySentiment,
-    FileIngestion,
-    RunningCuration,
-    RunningProfile,
-)
+from linernotes.streaming.reviews import CurrentReviews, DailySentiment, FileIngestion
 from tests import awkward
-from tests.support import assert_matches_sql, stop_at_commit
+from tests.support import assert_matches_sql, assert_rows, configured, measured, stop_at_commit
 
 
 def _replay_with_a_crash(job, table, landing, failing_table):
@@ -67,6 +62,37 @@ def test_result_equals_the_batch_answer(
     assert_matches_sql(result, awkward_dir, statement)
 
 
+@pytest.mark.parametrize("is_curation", [True, False], ids=["curation", "profile"])
+def test_a_small_batch_costs_little_after_a_long_history(spark, tmp_path, is_curation):
+    """Every product has one review at first. Each later batch brings the second for one of them."""
+    n_products, n_batches = 30_000, 20 if is_curation else 3
+    history = [(n, f"R{n}", f"P{n}", 5, "One. Two.", None) for n in range(n_products)]
+    seconds = [(n, f"S{n}", f"P{n}", 1, "Three. Four.", None) for n in range(n_batches - 1)]
+    landing, folder = tmp_path / "reviews.parquet", str(tmp_path / "job")
+    landing.mkdir()
+    curation = RunningCuration(spark, folder, Thresholds())
+    job = curation if is_curation else RunningProfile(spark, folder)
+    stream = stream_table(spark, str(tmp_path), "reviews", files_per_batch=1)
+    *earlier, last = [history, *([row] for row in seconds)]
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for number, rows in enumerate(earlier):
+            awkward.write_table(landing / f"{number:02d}.parquet", "reviews", rows)
+        job.catch_up(stream)
+        awkward.write_table(landing / "last.parquet", "reviews", last)
+        with measured(spark) as totals:
+            result = job.catch_up(stream)
+    assert 0 < totals["records_read"] < n_products / 20
+
+    if is_curation:
+        assert_rows(result, [row[:5] for row in history[: len(seconds)] + seconds])
+        assert job.held.read().count() == n_products - len(seconds)
+        assert job.held.table.read().where("review_id = 'R0'").isEmpty()
+    else:
+        figures = {row.metric: row.metric_value for row in result.where("place = 1").collect()}
+        assert (figures["reviews"], figures["products"]) == (n_products + 2, n_products)
+        assert (figures["median_per_product"], figures["max_per_product"]) == (1, 2)
+
+
 def test_distances_are_to_the_centers_that_were_stored_first(spark, awkward_dir, tmp_path):
     encoder = pretrained_encoder(spark, awkward_dir)
     job = DistanceToCenter(spark, str(tmp_path / "job"), encoder)

@@ -1,5 +1,6 @@
 """The sentiment classifier and the trained sentence splitter, on held-out text."""
 
+import itertools
 import random
 from datetime import date
 
@@ -9,7 +10,7 @@ import pytest
 from linernotes.functions.splitters import STANDARD, AbbreviationSplitter
 from linernotes.models.boundaries import BoundaryModel
 from linernotes.models.classifier import classify_unclassed
-from linernotes.operators.sentences import compare_splitters, explode_sentences
+from linernotes.operators.sentences import aligned_sentences, compare_splitters, explode_sentences
 from linernotes.plans import inputs_sql as sql
 from linernotes.plans import learned, text
 from linernotes.sources.tables import read_table
@@ -76,13 +77,35 @@ def test_the_splitter_recovers_held_out_sentences(spark, tmp_path):
     def bodies(reviews):
         return frame(spark, enumerate(map(" ".join, reviews)), "id int, review_body string")
 
-    BoundaryModel.fit(bodies(training)).save(spark, str(tmp_path / "model"))
+    BoundaryModel.fit(bodies(training)).save(str(tmp_path / "model"))
     model = BoundaryModel.load(spark, str(tmp_path / "model"))
-    assert {"dr", "e.g", "etc", "vol"} <= set(model.abbreviations)
+    abbreviations = {row.word for row in model.words.where("is_abbreviation").collect()}
+    assert {"dr", "e.g", "etc", "vol"} <= abbreviations
     expected = [(n, pos, s) for n, review in enumerate(held_out) for pos, s in enumerate(review, 1)]
     assert_rows(explode_sentences(bodies(held_out), model), expected)
 
 
+def test_the_rarest_of_thousands_of_starters_still_starts_a_sentence(spark, either_scale):
+    rng = random.Random(1)
+    words = ["".join(letters) for letters in itertools.product("bdfgklmn", repeat=4)]
+    texts = [" ".join(_made_up_sentences(rng, 5)) for _ in range(300)]
+    texts += [f"It has {word} and {word} too" for word in words] + ["It has zzzz too"]
+    model = BoundaryModel.fit(frame(spark, enumerate(texts), "id int, review_body string"))
+    assert model.words.where("is_starter").count() > len(words)
+    held_out = [(0, "A mix etc. Zzzz is next."), (1, "A mix etc. Unseen is next.")]
+    sentences = explode_sentences(frame(spark, held_out, "id int, review_body string"), model)
+    assert_rows(sentences, [(0, 1, "A mix etc."), (0, 2, "Zzzz is next."), (1, 1, held_out[1][1])])
+
+
+def test_sentences_are_aligned_whether_the_new_splitter_joins_or_cuts_them(spark):
+    reviews = frame(spark, [("A dr.  B vol. C! D.",), (None,)], "review_body string")
+    old, new = AbbreviationSplitter(["vol."]), AbbreviationSplitter(["dr."])
+    assert_rows(
+        aligned_sentences(reviews, old, new),
+        [(1, "A dr. B vol.", 1, 2, False), (2, "C!", 2, 2, False), (3, "D.", 3, 3, True)],
+    )
+
+
 def test_the_splitter_keeps_all_text(spark, any_dir):
     sentences = text.split_sentences_trained_model(spark, any_dir)
     statement = f"""

@@ -1,15 +1,23 @@
 """Word2Vec: what must hold whatever the training gives, and that the training does learn."""
 
+import heapq
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from linernotes.jobs.shared_models import WORD_VECTOR_SCHEMA, shared_model_report
-from linernotes.kernels.skip_gram import SkipGram, context_pairs, huffman_paths, train
+from linernotes.kernels.huffman import HuffmanTree
+from linernotes.kernels.skip_gram import SkipGram, context_pairs, train_model
+from linernotes.models.training_rounds import Schedule
 from linernotes.models.word2vec import WordModels, class_distances, save_for_training
 from linernotes.operators.classes import in_classes
 from linernotes.operators.sentences import training_sentences
@@ -17,7 +25,7 @@ from linernotes.plans import inputs_sql as sql
 from linernotes.plans import learned, study
 from linernotes.sources.stored import StoredTable
 from linernotes.sources.tables import read_reviews
-from tests.support import assert_rows, frame, run_sql, tuples
+from tests.support import LARGE_SCALE, assert_rows, configured, frame, run_sql, tuples
 
 TOP_PRODUCT = sql.top_product_classes("reviews")
 REQUESTED = sql.classed("(SELECT * FROM reviews SEMI JOIN product_requests USING (product_id))")
@@ -41,36 +49,83 @@ def _average_distance(vectors):
 
 def test_contexts_stay_inside_their_sentence_and_window():
     sentence_of = np.repeat(np.arange(4), [1, 30, 2, 9])
-    contexts, targets = context_pairs(sentence_of, SkipGram())
+    contexts, targets = context_pairs(sentence_of, 5, np.random.default_rng(0))
     assert (sentence_of[contexts] == sentence_of[targets]).all()
     assert set(abs(contexts - targets)) == {1, 2, 3, 4, 5}
     assert set(targets) == set(range(1, 42))
 
 
-def test_frequent_words_get_the_short_paths():
-    _, turns = huffman_paths(np.array([8, 4, 2, 1, 1]))
-    assert np.count_nonzero(turns, axis=1).tolist() == [1, 2, 3, 4, 4]
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 6) | st.integers(1, 10**6), min_size=1, max_size=60))
+def test_paths_form_a_prefix_code_of_the_least_total_length(uses):
+    tree = HuffmanTree.of(*np.unique(uses, return_counts=True))
+    paths = tree.paths(np.arange(len(uses))).to_pylist()
+    heap, least = sorted(uses), 0
+    while len(heap) > 1:
+        merged = heapq.heappop(heap) + heapq.heappop(heap)
+        heapq.heappush(heap, merged)
+        least += merged
+    assert sum(n * len(path) for n, path in zip(sorted(uses), paths)) == least
+    codes = sorted("".join(str(step % 2) for step in reversed(path)) for path in paths)
+    assert not any(longer.startswith(shorter) for shorter, longer in pairwise(codes))
 
 
-@pytest.mark.parametrize(("n_words", "length"), [(1, 1), (1, 5), (2, 2), (3, 3), (4, 50)])
-def test_repetitive_text_does_not_diverge(n_words, length):
-    positions = np.arange(100_000)
-    start = np.random.default_rng(0).uniform(-0.05, 0.05, (n_words, 10))
-    assert abs(train(start, positions % n_words, positions // length, SkipGram())).max() < 20
+@pytest.mark.parametrize("sentence", ["a", "a a a a a", "a b", "a b c", "a b c d " * 12])
+def test_repetitive_text_does_not_diverge(sentence):
+    copies = 100_000 // len(sentence.split())
+    text = pa.table({"model_seed": [0] * copies, "normalized": [sentence] * copies})
+    assert np.abs(train_model(text, SkipGram())["vector"].to_pylist()).max() < 20
 
 
-@pytest.mark.parametrize("shard_characters", [10**9, 60_000])
-def test_words_of_one_topic_end_up_nearest(spark, shard_characters):
+def _sentences(spark, texts):
+    rows = [("R", 1, text) for text in texts]
+    return frame(spark, rows, "review_id string, sentence_pos int, normalized string")
+
+
+@pytest.mark.parametrize("schedule", [Schedule(), Schedule(20_000, shards=2, shard_tokens=8000)])
+def test_words_of_one_topic_end_up_nearest(spark, schedule):
     rng = random.Random(0)
     texts = [" ".join(f"{topic}{rng.randrange(12)}" for _ in range(8)) for topic in "abcd" * 2500]
-    rows = [(str(n), 1, text) for n, text in enumerate(texts)]
-    schema = "review_id string, sentence_pos int, normalized string"
-    sentences = save_for_training(frame(spark, rows, schema))
-    words = WordModels.fit(sentences, shard_characters=shard_characters).similar_words().collect()
+    words = WordModels.fit(_sentences(spark, texts), schedule=schedule).similar_words().collect()
     assert {row.word: row.n_uses for row in words} == Counter(" ".join(texts).split())
     assert all(other[0] == row.word[0] for row in words for other in row.neighbours)
 
 
+def test_a_model_of_several_rounds_depends_on_neither_partitioning_nor_plan(spark):
+    rng = random.Random(1)
+    texts = [" ".join(rng.choices("abcdefghijkl", k=5)) for _ in range(200)] + ["a copy"] * 100
+
+    def fitted(sentences):
+        return sorted(WordModels.fit(sentences, schedule=Schedule(700, shards=3)).vectors.collect())
+
+    plain = fitted(_sentences(spark, texts))
+    with configured(spark, LARGE_SCALE):
+        other = fitted(_sentences(spark, texts[::-1]).repartition(7))
+    assert np.allclose([row.vector for row in plain], [row.vector for row in other], atol=1e-6)
+
+
+def test_the_number_of_shards_hardly_moves_the_average_distance(spark, sample_dir):
+    sentences = training_sentences(in_classes(read_reviews(spark, sample_dir)))
+    positive = save_for_training(sentences.where("sentiment = 'positive'"), ["sentiment"])
+    models = (WordModels.fit(positive, schedule=Schedule(shards=n)) for n in (1, 64))
+    one, many = (m.average_distances(positive, ["sentiment"]).first().avg_distance for m in models)
+    assert one != many and many == pytest.approx(one, abs=0.025)
+
+
+def test_the_classes_of_stage_four_are_as_tight_as_under_mllib(spark, sample_dir):
+    classes = _tokens_by_class(sample_dir, sql.top_product_classes(sql.CURATED_FILE_REVIEWS))
+    ours = study.word2vec_seed_spread(spark, sample_dir, seeds=range(1, 11)).toPandas()
+    for (_, sentiment), texts in classes.items():
+        theirs = []
+        for seed in ours.seed:
+            shuffled = random.Random(seed).sample(sorted(texts), len(texts))
+            rows = frame(spark, [(tokens,) for tokens in shuffled], "t array<string>").coalesce(1)
+            trainer = Word2Vec(vectorSize=10, minCount=0, seed=seed, inputCol="t", outputCol="v")
+            vectors = trainer.fit(rows).transform(rows).select(vector_to_array("v")).toArrow()
+            theirs.append(_average_distance(vectors[0].to_pylist()))
+        assert ours[f"{sentiment}_distance"].mean() == pytest.approx(np.mean(theirs), abs=0.05)
+
+
 def test_the_average_distance_is_close_to_that_under_mllib(spark, sample_dir):
     sentences = training_sentences(in_classes(read_reviews(spark, sample_dir)))
     negative = sentences.where("sentiment = 'negative'").withColumn(
@@ -83,6 +138,26 @@ def test_the_average_distance_is_close_to_that_under_mllib(spark, sample_dir):
     assert ours == pytest.approx(theirs, abs=0.1)
 
 
+def test_each_seed_of_the_spread_equals_stage_four_under_that_seed(spark, awkward_dir):
+    rows = study.word2vec_seed_spread(spark, awkward_dir, seeds=[3, -1, 8, 3]).toPandas()
+    rows = rows.set_index("seed")
+    assert sorted(rows.index) == [-1, 3, 8] and rows.positive_distance.is_unique
+    reports = study.word2vec_similarity_report(spark, awkward_dir, how=SkipGram(seed=8))
+    for report in reports.collect():
+        assert rows[f"n_{report.sentiment}"][8] == report.n_sentences
+        assert rows[f"{report.sentiment}_distance"][8] == pytest.approx(report.avg_distance)
+    gaps = rows.negative_distance - rows.positive_distance
+    summary = [gaps.mean(), gaps.std(), abs(gaps.mean()) / gaps.std()]
+    assert np.allclose(rows.gap, gaps)
+    assert np.allclose(rows[["mean_gap", "gap_stddev", "gap_to_noise"]], summary)
+
+
+def test_the_spread_of_an_unknown_product_and_of_none(spark, empty_dir):
+    unknown = study.word2vec_seed_spread(spark, empty_dir, "P", seeds=[1])
+    assert_rows(unknown, [("P", 1, 0, 0, *[None] * 6)])
+    assert_rows(study.word2vec_seed_spread(spark, empty_dir), [])
+
+
 def test_sentence_vectors_are_means_of_the_fitted_words(spark, any_dir):
     classes = _tokens_by_class(any_dir, TOP_PRODUCT)
     fitted = learned.word2vec_fit(spark, any_dir).collect()
