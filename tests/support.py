@@ -4,6 +4,7 @@ import itertools
 import math
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -15,7 +16,6 @@ from pyspark.sql.types import StructType
 from linernotes import folders
 from linernotes.plans import inputs_sql
 from linernotes.settings import BLOCK_VECTORS, BROADCAST_BYTES, MIN_SHARD_ROWS
-from linernotes.sources.tables import SCHEMAS, table_path
 
 # Size limits so low that tiny inputs take the paths meant for huge ones.
 LARGE_SCALE = {
@@ -71,8 +71,8 @@ def frame(spark, rows, schema):
 def run_sql(data_dir, statement):
     """The Arrow result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
