@@ -83,7 +83,8 @@ def format_conversations(
     ``part``, made by different tasks. Laid end to end they are the whole conversation.
 
     A null role or text is empty, and a text of any length stays whole. Rows without a turn number
-    come last, ties go by role and then text, and a repeated row is a turn each time.
+    come last, ties go by role and then text, and a repeated row is a turn each time. Rows without a
+    ``conv_id`` and other columns are ignored, and an empty table gives no records.
     """
     rows = turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("bigint"),

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from linernotes.scaling.blocks import task_count
 from linernotes.scaling.skew import Lookup
 
 _TILE = ("cell", "member_part", "probe_part")
@@ -24,9 +25,7 @@ def meet_in_tiles(
     A cell with too many rows on either side is cut by ``id`` into a grid of tiles, which go to
     different tasks. No row is left out. Either block of a call may be empty.
     """
-    spark = members.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(configured, spark.sparkContext.defaultParallelism)
+    n_tasks = task_count(members.sparkSession)
     sides = members.select("cell", F.lit(True).alias("is_member")).union(
         probes.select("cell", F.lit(False))
     )

@@ -37,7 +37,7 @@ class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
     Texts are cut where no token can span the cut, and the library sees only words that are new to
-    this encoder. On prose that is about ten times as fast as encoding every text.
+    this encoder. On prose that is several times as fast as encoding every text.
     """
 
     def __init__(self, definition: str):

@@ -58,7 +58,8 @@ class GraphIndex:
 
         A vector is not usable if it is null or zero, holds a null or non-finite value, or has
         another length than most. Rows with one id count once, with the least of their vectors. Ids
-        are dealt to the shards by hash, and equal vectors in a shard share a node.
+        are dealt to the shards by hash, and equal vectors in a shard share a node. Rows without an
+        id and other columns are ignored, and an empty table gives an index that finds nothing.
         """
         dimensions, n_rows = common_length(vectors)
         n_shards = max(settings.min_shards, math.ceil(n_rows / settings.shard_rows))

@@ -34,7 +34,8 @@ def keep_bitmaps(
     bitmap's runs of kept lines as ``(first, length)``, counted from 0.
 
     A null or empty text is one empty line, and texts of any length are read whole. Rows with one id
-    count as one document, and each distinct text among them gets a bitmap.
+    count as one document, and each distinct text among them gets a bitmap. Rows without an id and
+    other columns are ignored, and an empty table gives no rows.
     """
     texts = spread(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
     hashed = checkpointed(texts.select("doc_id", _text_hash(), _line_hashes(min_chars)))

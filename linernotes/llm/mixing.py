@@ -32,8 +32,10 @@ def pfair_schedule(
 
     ``in_mixture`` is true up to the first slot whose queue has run dry. Later documents are the
     surplus of their sources, and keep their slots. A queue of weight zero gets null slots, and one
-    without documents leaves its weight to the others. Equal deadlines go to the queue that is named
-    first. Rows with one id are one document, of their least source. The text is never read.
+    without documents leaves its weight to the others. A null source joins the mixture's pool. Equal
+    deadlines go to the queue that is named first. Rows with one id are one document, of their least
+    source. Rows without an id and other columns, the text among them, are ignored, and an empty
+    table gives no rows.
     """
     named = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
     draw = F.xxhash64("doc_id", F.lit(seed)).alias("draw")

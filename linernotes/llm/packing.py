@@ -105,7 +105,8 @@ def pack(
     longer pieces, and meets the mixture over that many windows.
 
     Queues are shuffled by ``seed``. A null or empty text is ``end_id`` alone, a long text spans
-    windows, a null source joins the mixture's pool, and a repeated row is packed each time.
+    windows, a null source joins the mixture's pool, and a repeated row is packed each time. Rows
+    without an id and other columns are ignored, and an empty table gives no rows.
     """
     encoded = checkpointed(_encode(docs, tokenizer, end_id))
     order = {"draw": F.xxhash64("doc_id", F.lit(seed)), "content": F.xxhash64("ids")}
@@ -126,14 +127,19 @@ def pack(
 
 
 def sequences(pieces: DataFrame, pad_id: int, window: int = 1024) -> DataFrame:
-    """The windows for a trainer: ``sequence_id``, ``piece_lengths`` and the padded ``ids``."""
+    """The windows for a trainer: ``sequence_id``, ``piece_lengths`` and the ``ids``.
+
+    A short window is padded, unless its length is a power of two and so can be batched as it is.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     listed = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda head, tail: F.concat(head, tail))
+    length = F.aggregate("pieces.length", F.lit(0), lambda total, n: total + n.cast("int"))
+    padded_length = F.when(F.bit_count(length) == 1, length).otherwise(window)
     return listed.select(
         "sequence_id",
         F.col("pieces.length").alias("piece_lengths"),
-        F.rpad(ids, 4 * window, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        F.rpad(ids, 4 * padded_length, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
     )
 
 

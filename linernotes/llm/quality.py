@@ -110,7 +110,8 @@ def document_views(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The content view is made from the whole ``text``, with null as empty. The metadata view is made
     from ``source``, ``lang`` and ``n_chars``, with null as a value of its own. ``labels`` has
     ``(doc_id, quality)``, where 1 is good and 0 is bad. Other values are ignored, and a document
-    with conflicting labels or a null id is unlabelled. Repeated rows each get a row.
+    with conflicting labels or a null id is unlabelled. Repeated rows each get a row, other columns
+    are ignored, and an empty table gives no rows.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     agreed = known.agg(F.avg("quality").alias("label")).where(F.col("label").isin(0, 1))

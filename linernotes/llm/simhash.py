@@ -43,7 +43,7 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
     """The signed 64-bit SimHash of UTF-8 text: each bit by majority of its shingles' XXH64.
 
     Words are split at ASCII white space, with A-Z in lower case. Fewer words than a shingle form
-    one shingle, and none give zero.
+    one shingle, and none give zero. A bit with as many votes for it as against is 0.
     """
     words = text.lower().split()
     shifted = (words[skipped:] for skipped in range(min(shingle_words, len(words))))
@@ -61,7 +61,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the least id that links lead to. Texts of any length are read whole. A null
     or blank text has the fingerprint zero, and links like any other. Rows with one id are one
-    document, with the least of their fingerprints.
+    document, with the least of their fingerprints. Rows without an id and other columns are
+    ignored, and an empty table gives no rows.
     """
 
     def hash_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,7 +48,8 @@ def write_tokens(
     """Write the ids of every ``(doc_id, text)``, each followed by ``end_id``, by ascending id.
 
     Returns the manifest. A null or empty text is ``end_id`` alone. A long text spans frames, but
-    never files. Rows with one id are all written, in the order of their texts.
+    never files. Rows with one id are all written, in the order of their texts. Rows without an id
+    and other columns are ignored, and an empty table gives a manifest without files.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_or_empty("text"))
     texts = texts.where(F.col("id").isNotNull())

@@ -125,6 +125,7 @@ def near_duplicate_vectors(
 
     A vector links with nothing if it is null or zero, holds a null or non-finite value, or has
     another length than most. Rows with one id count once, with one usable vector picked by hash.
+    Rows without an id and other columns are ignored, and an empty table gives no rows.
     """
     dimensions, _ = common_length(vectors)
     content = F.when(is_usable(dimensions), wide_hash(F.col("embedding")))

@@ -54,7 +54,8 @@ def write_warc(
     bytes, and a record of any size stays whole. ``date`` is the time of the crawl.
 
     Null html is an empty payload, and a null or empty URL becomes ``urn:page:<id>``. Characters
-    that a header cannot hold are percent-encoded. Rows with one id each get a record.
+    that a header cannot hold are percent-encoded. Rows with one id each get a record. Rows without
+    an id and other columns are ignored, and an empty table gives a manifest without files.
     """
     texts = pages.select(F.col("page_id").cast("bigint").alias("id"), "url", text_or_empty("html"))
     texts = texts.where(F.col("id").isNotNull()).withColumn("html_hash", F.xxhash64("html"))

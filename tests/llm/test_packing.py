@@ -11,7 +11,7 @@ from linernotes.llm.common.mixture import Mixture
 from linernotes.llm.packing import FRACTION_BITS, Rounds, pack, sequences
 from linernotes.llm.plans import BYTE_TOKENIZER
 from tests.llm.made_up import ODD_TEXTS, document_rows, library_ids, named, packed, prose, table
-from tests.support import assert_rows, configured
+from tests.support import assert_rows, configured, frame
 
 WINDOW = 128
 
@@ -108,5 +108,12 @@ def test_a_chosen_mixture_holds_until_a_queue_is_dry_however_rows_are_laid_out(
         assert_rows(pack(docs.repartition(5), byte_tokenizer, 0, WINDOW, mixture), pieces)
 
 
+def test_a_window_whose_length_is_a_power_of_two_is_not_padded(spark):
+    rows = [(0, 0, 3, packed([1, 2, 3])), (1, 1, 3, packed([5, 6, 7])), (1, 0, 1, packed([4]))]
+    pieces = frame(spark, rows, "sequence_id bigint, offset bigint, length bigint, ids binary")
+    expected = [(0, [3], packed([1, 2, 3, 9, 9, 9])), (1, [1, 3], packed([4, 5, 6, 7]))]
+    assert_rows(sequences(pieces, pad_id=9, window=6), expected)
+
+
 def test_an_empty_table_has_no_pieces(spark, byte_tokenizer):
     assert_rows(pack(table(spark, "documents", []), byte_tokenizer, 0), [])
