@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the corpus's tables. All but the
 last return documents. A stage's result is written as Parquet and read again by the next, so the
 loss of an executor never costs more than a part of one stage.
+
+Every stage reads texts whole, drops columns other than those of documents, and passes an empty
+table on as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +59,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into the pieces of windows that each have the mixed corpus's proportions.
 
-    A null text is packed as an empty one, a repeated row each time, and a row without an id never.
+    Both stages shuffle by the same seed, so each source keeps the order of the mixing. A null text
+    is packed as an empty one, a repeated row each time, and a row without an id never.
     """
     return plans.packed_pieces(docs)
 
