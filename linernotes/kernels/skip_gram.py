@@ -94,7 +94,7 @@ def train_shard(sentences: pa.Table, items: pa.Table, how: SkipGram) -> pa.Table
 
     start = to_matrix(items["vector"], how.dimensions).astype(np.float32)
     vectors = start.copy()
-    stiffness = _MERGE_CAUTION * train(
+    stiffness = train(
         *np.split(vectors, [len(words)]),
         pa.ListArray.from_arrays(paths.offsets, steps),
         *(text[positions] for positions in context_pairs(sentence_of, how.window, rng)),
