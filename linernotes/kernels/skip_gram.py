@@ -18,6 +18,10 @@ _MIN_RATE_SHARE = 0.0001
 
 _MAX_PAIRS_PER_STEP = 1024
 
+# Within a step, the next one repairs an overshoot. Nothing does so soon after a merge, in which all
+# words and nodes correct the same errors at once, so there the damping is this much stronger.
+_MERGE_CAUTION = 16
+
 
 @dataclass(frozen=True)
 class SkipGram:
@@ -94,7 +98,7 @@ def train_shard(sentences: pa.Table, items: pa.Table, how: SkipGram) -> pa.Table
 
     start = to_matrix(items["vector"], how.dimensions).astype(np.float32)
     vectors = start.copy()
-    stiffness = train(
+    stiffness = _MERGE_CAUTION * train(
         *np.split(vectors, [len(words)]),
         pa.ListArray.from_arrays(paths.offsets, steps),
         *(text[positions] for positions in context_pairs(sentence_of, how.window, rng)),
@@ -144,8 +148,8 @@ def train(
         np.add.at(gradient.ravel(), cells, (turns[predicted] - guesses) * (step_rate / 2))
 
         # A wrong guess must cross the sigmoid's steepest part, so that is the slope that counts.
-        # It counts twice, because a word and a node both correct the error.
-        slopes = (1 - np.maximum(guesses * turns[predicted], 0) ** 2) * (step_rate / 2)
+        # The curvature is spread over several directions, and about half lies along the update.
+        slopes = (1 - np.maximum(guesses * turns[predicted], 0) ** 2) * (step_rate / 8)
         of_words = np.bincount(word_of, slopes * (outputs**2).sum(axis=1)[node_of], len(words))
         of_nodes = np.bincount(node_of, slopes * (inputs**2).sum(axis=1)[word_of])
         word_vectors[words] = inputs + gradient @ outputs * damping(of_words)[:, None]

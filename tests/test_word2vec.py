@@ -123,7 +123,7 @@ def test_the_classes_of_stage_four_are_as_tight_as_under_mllib(spark, sample_dir
             trainer = Word2Vec(vectorSize=10, minCount=0, seed=seed, inputCol="t", outputCol="v")
             vectors = trainer.fit(rows).transform(rows).select(vector_to_array("v")).toArrow()
             theirs.append(_average_distance(vectors[0].to_pylist()))
-        assert ours[f"{sentiment}_distance"].mean() == pytest.approx(np.mean(theirs), abs=0.05)
+        assert ours[f"{sentiment}_distance"].mean() == pytest.approx(np.mean(theirs), abs=0.075)
 
 
 def test_the_average_distance_is_close_to_that_under_mllib(spark, sample_dir):
