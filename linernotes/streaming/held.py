@@ -11,9 +11,12 @@ from linernotes.sources.stored import StoredTable
 
 _BUCKETS = 1 << 20
 
-# A longer list of buckets would skip too little to be worth giving to the scan.
+# A filter on more buckets than this costs the scan more than it saves.
 _MAX_LISTED_BUCKETS = 1000
 
+# Of an IN list that is longer than this, Parquet uses only the least and the greatest value.
+_BUCKETS_PER_TEST = 10
+
 # Short pages let the scan skip by their least and greatest bucket.
 _WRITE_OPTIONS = {"parquet.page.row.count.limit": "100"}
 
@@ -75,7 +78,9 @@ class HeldReviews:
         if not buckets:
             return rows.limit(0)
         if len(buckets) <= _MAX_LISTED_BUCKETS:
-            rows = rows.where(f"bucket IN ({', '.join(map(str, buckets))})")
+            starts = range(0, len(buckets), _BUCKETS_PER_TEST)
+            lists = (", ".join(map(str, buckets[n : n + _BUCKETS_PER_TEST])) for n in starts)
+            rows = rows.where(" OR ".join(f"bucket IN ({listed})" for listed in lists))
         return _live(Lookup.of_stored(entities).join_onto(rows, ["awaited"], "semi"))
 
 

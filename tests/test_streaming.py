@@ -64,16 +64,16 @@ def test_result_equals_the_batch_answer(
 
 @pytest.mark.parametrize("is_curation", [True, False], ids=["curation", "profile"])
 def test_a_small_batch_costs_little_after_a_long_history(spark, tmp_path, is_curation):
-    """Every product has one review at first. Each later batch brings the second for one of them."""
+    """Every product has one review at first. Later batches bring the second for a few of them."""
     n_products, n_batches = 30_000, 20 if is_curation else 3
     history = [(n, f"R{n}", f"P{n}", 5, "One. Two.", None) for n in range(n_products)]
-    seconds = [(n, f"S{n}", f"P{n}", 1, "Three. Four.", None) for n in range(n_batches - 1)]
+    seconds = [(n, f"S{n}", f"P{n}", 1, "Three. Four.", None) for n in range(n_batches + 13)]
     landing, folder = tmp_path / "reviews.parquet", str(tmp_path / "job")
     landing.mkdir()
     curation = RunningCuration(spark, folder, Thresholds())
     job = curation if is_curation else RunningProfile(spark, folder)
     stream = stream_table(spark, str(tmp_path), "reviews", files_per_batch=1)
-    *earlier, last = [history, *([row] for row in seconds)]
+    earlier, last = [history, *([row] for row in seconds[:-15])], seconds[-15:]
     with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
         for number, rows in enumerate(earlier):
             awkward.write_table(landing / f"{number:02d}.parquet", "reviews", rows)
@@ -81,7 +81,7 @@ def test_a_small_batch_costs_little_after_a_long_history(spark, tmp_path, is_cur
         awkward.write_table(landing / "last.parquet", "reviews", last)
         with measured(spark) as totals:
             result = job.catch_up(stream)
-    assert 0 < totals["records_read"] < n_products / 20
+    assert 0 < totals["records_read"] < n_products / 4
 
     if is_curation:
         assert_rows(result, [row[:5] for row in history[: len(seconds)] + seconds])
@@ -89,7 +89,7 @@ def test_a_small_batch_costs_little_after_a_long_history(spark, tmp_path, is_cur
         assert job.held.table.read().where("review_id = 'R0'").isEmpty()
     else:
         figures = {row.metric: row.metric_value for row in result.where("place = 1").collect()}
-        assert (figures["reviews"], figures["products"]) == (n_products + 2, n_products)
+        assert (figures["reviews"], figures["products"]) == (n_products + len(seconds), n_products)
         assert (figures["median_per_product"], figures["max_per_product"]) == (1, 2)
 
 
