@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.llm.common.batches import offsets_of, spans, to_bytes
+from linernotes.llm.common.batches import BATCH_BYTES, offsets_of, spans, to_bytes
 from linernotes.llm.common.columns import text_or_empty
 from linernotes.llm.common.prefix_sums import with_offsets
 from linernotes.llm.common.tokens import SharedTokenizer
@@ -25,7 +25,6 @@ from linernotes.scaling.skew import Lookup
 
 _ORDER = ["unnumbered", "turn", "role", "text"]
 _TURN_OVERHEAD_BYTES = 16
-_BATCH_BYTES = 4 * 1024 * 1024
 
 _RECORDS = (
     "conv_id bigint, part bigint, n_turns int, input_ids array<int>, loss_mask array<boolean>"
@@ -205,7 +204,7 @@ def _assemble(rows: DataFrame, tokenizer: SharedTokenizer, template: ChatTemplat
 
     def splice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for span in spans(batch["n_bytes"].to_numpy(), _BATCH_BYTES):
+            for span in spans(batch["n_bytes"].to_numpy(), BATCH_BYTES):
                 yield _splice(batch[span], tokenizer, template)
 
     return parts.mapInArrow(splice, _RECORDS)

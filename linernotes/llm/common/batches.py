@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -41,6 +41,8 @@ def bounded_batches(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for span in spans(sizes, limit):
             yield batch[span]
+        # Python workers outlive their task, and Arrow would hold on to the most they ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def to_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -74,12 +74,12 @@ class QualityModel:
 
     def log_odds(self, view: str) -> Column:
         """One view's calibrated log-odds, from the column of that name."""
-        coefficients = self.coefficients[view]
-
-        def margins(values: pa.Array) -> pa.Array:
-            return pa.array(_design(view, values) @ coefficients)
-
-        return F.arrow_udf(margins, "double")(view)
+        *weights, intercept = (f"{value!r}d" for value in self.coefficients[view].tolist())
+        if view == "content":
+            terms = (f"content[{place}] * {weight}" for place, weight in enumerate(weights))
+        else:
+            terms = (f"array({', '.join(weights)})[metadata[{fact}]]" for fact in range(_N_FACTS))
+        return F.expr(" + ".join([intercept, *terms]))
 
     def score(self, views: DataFrame) -> DataFrame:
         """Replace the views by ``content_score``, ``metadata_score``, ``score`` and ``keep``.
@@ -189,8 +189,9 @@ def _content() -> Column:
         features = [content_features(text.as_py()) for text in texts]
         return to_lists(np.array(features, np.float32).reshape(-1, _CONTENT_WIDTH))
 
-    text = text_or_empty("text").cast("binary")
-    return F.arrow_udf(describe, "array<float>")(text).alias("content")
+    # The mark keeps the optimizer from copying the call into every expression that uses a feature.
+    described = F.arrow_udf(describe, "array<float>").asNondeterministic()
+    return described(text_or_empty("text").cast("binary")).alias("content")
 
 
 def _metadata() -> Column:
@@ -229,8 +230,7 @@ def _pseudo_labels(
         return F.when(odds <= low, 2 * number).when(odds >= high, 2 * number + 1)
 
     lessons = F.array(*(lesson(number, view) for number, view in enumerate(VIEWS)))
-    listed = unlabelled.withColumn("lessons", lessons).withColumn("lesson", F.explode("lessons"))
-    confident = listed.where(F.isnotnull("lesson"))
+    confident = unlabelled.withColumn("lesson", F.explode(lessons)).where(F.isnotnull("lesson"))
     counts = dict(confident.groupBy("lesson").count().collect())
     n_alike = F.get(long_array(counts.get(kind, 0) for kind in range(2 * len(VIEWS))), "lesson")
     # Each round takes the next stretch of one fixed order, so that it brings new documents.

@@ -8,7 +8,7 @@ import pytest
 from linernotes.llm import quality
 from linernotes.llm.tables import read_table
 from tests.llm.made_up import ODD_TEXTS, document_rows, prose, table
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def _corpus():
@@ -60,6 +60,7 @@ def test_odd_rows_and_odd_labels(spark):
 
     accepted = model.accepted(rows)
     assert accepted.columns == rows.columns
+    assert physical_plan(accepted).count("ArrowEvalPython") == 1
     assert_rows(accepted.select("doc_id"), [(row.doc_id,) for row in scored if row.keep])
 
 
