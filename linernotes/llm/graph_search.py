@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from linernotes.kernels.arrow import to_lists, to_matrix, unit_rows
 from linernotes.llm.common.batches import chunks, expand, offsets_of
 from linernotes.llm.common.embeddings import common_length, is_usable
+from linernotes.scaling.blocks import by_block
 from linernotes.scaling.materialize import checkpointed
 from linernotes.scaling.ranking import top_per_group
 
@@ -71,7 +72,7 @@ class GraphIndex:
         return cls(checkpointed(nodes), n_shards, dimensions)
 
     def search(
-        self, queries: DataFrame, k: int, recall: float = 0.95, block_rows: int = 16_384
+        self, queries: DataFrame, k: int, recall: float = 0.95, block_rows: int = 65_536
     ) -> DataFrame:
         """About the ``k`` best rows for each usable query: ``(query_id, rank, vec_id, score)``.
 
@@ -83,18 +84,11 @@ class GraphIndex:
         """
         asking = queries.where(is_usable(self.dimensions)).select(*_columns())
         n_blocks = max(math.ceil(asking.count() / block_rows), 1)
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(self.n_shards * n_blocks, 64 * cores)
-        visit = (F.col("block").cast("bigint") * self.n_shards + F.col("shard")).alias("visit")
-        nodes, visitors = (
-            rows.select("*", visit).repartition(n_tasks, "visit").groupBy("visit")
-            for rows in (
-                self.nodes.select("*", _each(n_blocks, "block")),
-                asking.select("*", _dealt(n_blocks, "block"), _each(self.n_shards, "shard")),
-            )
-        )
+        nodes = self.nodes.select("*", _each(n_blocks, "block"))
+        visitors = asking.select("*", _dealt(n_blocks, "block"), _each(self.n_shards, "shard"))
+        shards, blocks = (by_block(rows, ["block"], part="shard") for rows in (nodes, visitors))
         dimensions = self.dimensions
-        found = nodes.cogroup(visitors).applyInArrow(
+        found = shards.cogroup(blocks).applyInArrow(
             lambda shard, block: _search_shard(shard, block, dimensions, k, recall),
             "query_id bigint, vec_id bigint, score double",
         )
@@ -270,11 +264,13 @@ def _beam_width(
     """The narrowest of a series of beams with which trial queries reach the recall."""
     trials = targets[:: math.ceil(len(targets) / _TRIAL_QUERIES)]
     k = min(k, len(points))
-    truth = (trials @ points.T).argpartition(-k, axis=1)[:, -k:]
+    scores = trials @ points.T
+    is_right = scores >= np.partition(scores, -k, axis=1)[:, [-k]]
     width = 2 * k
     while width < len(points):
         beam, _ = beam_search(points, edges, trials, width)
-        if (truth[:, :, None] == beam[:, None]).any(axis=2).mean() >= recall:
+        n_right = np.take_along_axis(is_right, beam, axis=1).sum(axis=1)
+        if np.minimum(n_right, k).mean() >= recall * k:
             return width
         width += width // 2
     return len(points)
