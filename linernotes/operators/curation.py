@@ -17,14 +17,18 @@ from linernotes.operators.activity import (
     Thresholds,
     has_both_ids,
     per_entity,
+    reviews_per,
 )
 from linernotes.operators.profile import TOP_K, top_entities
 from linernotes.scaling.materialize import checkpointed
 from linernotes.scaling.skew import Lookup, spread
 
-# Leaving out a few entities while reading the edges is cheaper than writing them again each time.
+# Leaving out a few entities while reading the rows is cheaper than writing them again each time.
 _TURNS_PER_REWRITE = 3
 
+# Most cores are found within this many turns, which then count everything that is left.
+_FULL_TURNS = 6
+
 
 def curate(
     reviews: DataFrame,
@@ -152,31 +156,20 @@ def activity_core(reviews: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The largest subset in which every customer and product still meets its threshold.
 
     Dropping one entity's reviews can take another below its threshold, so customers and products
-    take turns until nothing changes. They work on a shrinking table with one weighted edge per
-    customer and product. After their first turns, only those that just lost an edge are counted
-    again. The result has the final ``c_count`` and ``p_count``.
+    take turns on a shrinking table until nothing changes. A turn counts one kind and stores only
+    the ids that go. Later turns drop few, and count only those that have just lost a review. The
+    result has the final ``c_count`` and ``p_count``.
     """
-    reviews = checkpointed(reviews.where(has_both_ids()))
     needed = {"customer_id": thresholds.customer, "product_id": thresholds.product}
-    sizes = F.count("review_id").alias("weight"), F.count("*").alias("n_rows")
-    edges = checkpointed(reviews.groupBy(*needed).agg(*sizes))
-
-    def falling_short(some: DataFrame, key: str) -> Lookup:
-        totals = some.groupBy(key).agg(F.sum("weight").alias("total"))
-        return Lookup.of(totals.where(F.col("total") < needed[key]).select(key))
-
-    other, key = needed
-    edges = falling_short(edges, other).join_onto(edges, [other], "anti")
-    dropped = falling_short(edges, key)
-    for turn in itertools.count(1):
-        if dropped.is_empty:
-            break
-        touched = Lookup.of(dropped.join_onto(edges, [key], "semi").select(other).distinct())
-        edges = dropped.join_onto(edges, [key], "anti")
-        if turn % _TURNS_PER_REWRITE == 1 or not dropped.fits_broadcast:
-            edges = checkpointed(edges)
-        dropped = falling_short(touched.join_onto(edges, [other], "semi"), other)
-        key, other = other, key
-
-    totals = F.sum("weight").alias("review_count"), F.sum("n_rows").alias("n_rows")
-    return Activity.of_counts(per_entity(edges, *totals)).attach(reviews)
+    remaining = at_risk = checkpointed(reviews.where(has_both_ids()))
+    for turn, (key, other) in enumerate(itertools.cycle(itertools.permutations(needed)), start=1):
+        short = reviews_per(at_risk, key).where(F.col("review_count") < needed[key])
+        dropped = Lookup.of(short.select(key))
+        if dropped.is_empty and turn > 1:
+            return Activity.of(remaining).attach(remaining.select(reviews.columns))
+        lost, remaining = (dropped.join_onto(remaining, [key], how) for how in ("semi", "anti"))
+        if turn % _TURNS_PER_REWRITE == 0 or not dropped.fits_broadcast:
+            remaining = checkpointed(remaining)
+        at_risk = remaining
+        if turn >= _FULL_TURNS:
+            at_risk = Lookup.of(lost.select(other).distinct()).join_onto(remaining, [other], "semi")

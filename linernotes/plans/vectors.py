@@ -46,7 +46,7 @@ def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the sentences of every class are: their exact mean distance over all pairs."""
-    distinct = once_per_id(spread(in_classes(_vectors(spark, data_dir))), "sentence_key")
+    distinct = once_per_id(in_classes(_vectors(spark, data_dir)), "sentence_key")
     units = with_unit(distinct, DIMENSIONS)
     return similarity.average_distances(group_sums(units, CLASS_KEYS, DIMENSIONS))
 
@@ -97,7 +97,7 @@ def sentence_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean distance between every two star ratings, to test where the classes should be cut."""
-    distinct = once_per_id(spread(_vectors(spark, data_dir)), "sentence_key")
+    distinct = once_per_id(_vectors(spark, data_dir), "sentence_key")
     return contrast.rating_distances(distinct, DIMENSIONS)
 
 
