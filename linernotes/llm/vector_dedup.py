@@ -177,9 +177,11 @@ def _search(
     starts = offsets_of([sizes.get(number, 0) for number in range(n_lists)])
     cells = long_array(starts[:-1] // settings.cell_rows)
     probed = F.array_distinct(F.transform("probes", lambda number: F.get(cells, number)))
+    in_cell = F.filter("probes", lambda number: F.get(cells, number) == F.col("cell"))
+    queries = coded.withColumn("cell", F.explode(probed))
     return meet_in_tiles(
         coded.withColumn("cell", F.get(cells, home)),
-        coded.drop("codes", "bar").withColumn("cell", F.explode(probed)),
+        queries.select("cell", "id", "n", "embedding", home.alias("home"), in_cell.alias("lists")),
         lambda members, queries: _link_tile(quantiser, members, queries),
         schema,
         max_members=2 * settings.cell_rows,
@@ -210,18 +212,20 @@ def _pairs(
     sides = members, queries
     held, sought = (to_matrix(side["embedding"], dimensions) for side in sides)
     held_ids, sought_ids = (side["id"].to_numpy() for side in sides)
-    held_probes, sought_probes = (to_matrix(side["probes"], quantiser.n_probes) for side in sides)
+    held_probes = to_matrix(members["probes"], quantiser.n_probes)
+    homes, asked = queries["home"].to_numpy(), queries["lists"].combine_chunks()
+    asked_lists, asked_by = asked.flatten().to_numpy(), asked.value_parent_indices().to_numpy()
     codes = to_bytes(members["codes"].combine_chunks())[0].reshape(len(held), -1)
     bars = members["bar"].to_numpy()
     for number in np.unique(held_probes[:, 0]):
         inside = np.flatnonzero(held_probes[:, 0] == number)
         probes_list = np.zeros((len(inside), n_lists), bool)
         np.put_along_axis(probes_list, held_probes[inside], True, axis=1)
-        askers = np.flatnonzero(sought_probes == number) // quantiser.n_probes
+        askers = asked_by[asked_lists == number]
         for asking in chunks(askers, _STEP // max(len(inside), codes.shape[1] * _CODEWORDS)):
             exact = sought[asking].astype(np.float64)
             estimates = quantiser.estimates(number, codes[inside], unit_rows(exact))
-            mutual = probes_list[:, sought_probes[asking, 0]]
+            mutual = probes_list[:, homes[asking]]
             reports = ~mutual | (sought_ids[asking] < held_ids[inside, None])
             promising = reports & (estimates >= bars[inside, None])
             rows, columns = (np.flatnonzero(promising.any(axis=axis)) for axis in (1, 0))
