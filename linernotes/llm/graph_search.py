@@ -113,16 +113,15 @@ def beam_search(
     active, trail = np.arange(len(targets)), []
     proposed = np.tile(np.arange(n_entries), (len(targets), 1))
     while len(active):
-        # Marking a node with its column lets only one of its repeats in this step through.
-        cells, columns = (active[:, None], proposed), np.arange(1, proposed.shape[1] + 1)
-        is_new = marks[cells] == 0
-        marks[cells] = columns
-        is_new &= marks[cells] == columns
-        products = points.take(proposed * is_new, axis=0) @ targets[active, :, None]
-        new_costs = np.where(is_new, -products[..., 0], np.inf)
+        rows, nodes = _unmarked(marks, active, proposed)
+        found = -np.einsum("ij,ij->i", points.take(nodes, 0), targets.take(active[rows], 0))
+        better = np.flatnonzero(found < costs[active].max(axis=1)[rows])
+        n_better = np.bincount(rows[better], minlength=len(active))
+        entrants = np.full((len(active), n_better.max()), NO_NODE)
+        new_costs, cells = np.full(entrants.shape, np.inf, np.float32), expand(n_better)
+        entrants[cells], new_costs[cells] = nodes[better], found[better]
 
         best = np.hstack([costs[active], new_costs]).argpartition(width - 1, axis=1)[:, :width]
-        entrants = np.where(is_new, proposed, NO_NODE)
         for held, added in ((beam, entrants), (costs, new_costs), (waiting, new_costs)):
             held[active] = np.take_along_axis(np.hstack([held[active], added]), best, axis=1)
 
@@ -138,6 +137,19 @@ def beam_search(
     return beam, np.hstack(trail)
 
 
+def _unmarked(
+    marks: np.ndarray, active: np.ndarray, proposed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row and node of each proposal that its search has not met before, which is now marked."""
+    flat, cells = marks.ravel(), (active[:, None] * marks.shape[1] + proposed).ravel()
+    new = np.flatnonzero(flat.take(cells) == 0)
+    rows, columns = np.divmod(new, proposed.shape[1])
+    # Marking a node with its column lets only one of its repeats in this step through.
+    flat[cells[new]] = columns + 1
+    once = flat.take(cells[new]) == columns + 1
+    return rows[once], proposed.take(new[once])
+
+
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, proposals: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
