@@ -54,17 +54,21 @@ def train_in_rounds(
     sentences = partitioned(_dealt(text, schedule), "round")
     used = sentences.select(*keys, "model_seed", *_SHARD, F.explode(words("normalized")))
     uses = checkpointed(used.groupBy(used.columns).count().withColumnRenamed("col", "word"))
-    vocabulary = Lookup.of(_vocabulary(uses, keys, how))
+    sizes = F.sum("count").alias("n_tokens"), F.count("*").alias("n_words")
+    rounds = sorted(uses.groupBy("round").agg(*sizes).collect())
+    n_blocks = sum(size.n_words for size in rounds) / _WORDS_PER_BLOCK
+    vocabulary = Lookup.of(_vocabulary(uses, keys, how, n_blocks))
     needs = partitioned(_needs(uses, vocabulary), "round")
 
     named = vocabulary.rows.withColumn("is_node", F.lit(False))
     vectors = named.select(*_ITEM, "vector")
-    for round_no in range(uses.agg(F.max("round")).first()[0] + 1):
+    for round_no, n_tokens, _ in rounds:
         # There are fewer nodes than words, and no vector takes more room than a vocabulary row.
         current, is_due = Lookup(vectors, 2 * vocabulary.n_bytes), F.col("round") == round_no
         sent = current.join_onto(needs.where(is_due), _ITEM, "left")
         sent = sent.withColumn("vector", F.coalesce("vector", zeros(how.dimensions)))
-        texts, items = (by_block(rows, ["model"], "shard") for rows in (sentences[is_due], sent))
+        sides, min_tasks = (sentences[is_due], sent), n_tokens / schedule.shard_tokens
+        texts, items = (by_block(rows, ["model"], "shard", min_tasks) for rows in sides)
         pulls = texts.cogroup(items).applyInArrow(
             lambda shard, needed: train_shard(shard, needed, how),
             "model bigint, is_node boolean, item bigint, stiffness double, pull array<double>",
@@ -100,10 +104,11 @@ def _dealt(text: DataFrame, schedule: Schedule) -> DataFrame:
     )
 
 
-def _vocabulary(uses: DataFrame, keys: Sequence[str], how: SkipGram) -> DataFrame:
+def _vocabulary(uses: DataFrame, keys: Sequence[str], how: SkipGram, min_tasks: float) -> DataFrame:
     """Every word with its number ``item``, its ``path`` in the tree and its starting ``vector``."""
     totals = uses.groupBy(*keys, "model", "model_seed", "word").agg(F.sum("count").alias("n_uses"))
-    ranked = number_per_group(totals, ["model"], ["n_uses", "word"], task_count(uses.sparkSession))
+    n_tasks = task_count(uses.sparkSession, min_tasks)
+    ranked = number_per_group(totals, ["model"], ["n_uses", "word"], n_tasks)
     numbered = ranked.select(*totals.columns, (F.col("place") - 1).alias("item"))
     numbered = checkpointed(numbered.withColumn("block", F.floor(F.col("item") / _WORDS_PER_BLOCK)))
 
@@ -120,12 +125,13 @@ def _vocabulary(uses: DataFrame, keys: Sequence[str], how: SkipGram) -> DataFram
 
     tree_schema = "n_words bigint, starts array<bigint>, places array<bigint>"
     histograms = numbered.groupBy("model", "n_uses").count()
-    trees = apply_to_blocks(histograms, ["model"], grow, tree_schema)
+    trees = apply_to_blocks(histograms, ["model"], grow, tree_schema, min_tasks=n_tasks)
     blocks = F.sequence(F.lit(0), F.floor((F.col("n_words") - 1) / _WORDS_PER_BLOCK))
-    copied = by_block(trees.withColumn("block", F.explode(blocks)), ["model"], "block")
+    copied = by_block(trees.withColumn("block", F.explode(blocks)), ["model"], "block", n_tasks)
     columns = numbered.columns
     schema = f"{numbered.schema.toNullable().toDDL()}, path array<bigint>, vector array<double>"
-    return by_block(numbered, ["model"], "block").cogroup(copied).applyInArrow(describe, schema)
+    word_blocks = by_block(numbered, ["model"], "block", n_tasks)
+    return word_blocks.cogroup(copied).applyInArrow(describe, schema)
 
 
 def _needs(uses: DataFrame, vocabulary: Lookup) -> DataFrame:

@@ -24,7 +24,7 @@ from linernotes.operators.vector_groups import group_sums
 from linernotes.operators.word_table import WordTable
 from linernotes.scaling.blocks import apply_to_blocks
 from linernotes.scaling.materialize import checkpointed
-from linernotes.scaling.skew import Lookup
+from linernotes.scaling.skew import oversized
 
 
 def save_for_training(sentences: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -64,12 +64,13 @@ class WordModels:
             "normalized",
         )
         sizes = text.groupBy("model").agg(F.sum(F.size(words("normalized"))).alias("n_tokens"))
-        large = Lookup.of(sizes.where(F.col("n_tokens") > schedule.first_round))
+        large, n_tokens = oversized(sizes, F.col("n_tokens"), schedule.first_round)
         learned = apply_to_blocks(
             text if large.is_empty else large.join_onto(text, ["model"], "anti"),
             keys,
             partial(train_model, how=how),
             "word string, n_uses bigint, vector array<double>",
+            min_tasks=n_tokens / schedule.shard_tokens,
         )
         if not large.is_empty:
             long_texts = large.join_onto(text, ["model"])

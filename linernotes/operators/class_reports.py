@@ -14,12 +14,13 @@ from linernotes.operators.encoders import SentenceEncoder, encoded_classes
 from linernotes.operators.sentences import number_sentences
 from linernotes.operators.similarity import N_NEIGHBOURS, center_report
 from linernotes.scaling.blocks import task_count
-from linernotes.scaling.skew import Lookup, spread
+from linernotes.scaling.skew import oversized, spread
 from linernotes.schema import CLASS_KEYS, SENTENCE_IDS
 from linernotes.settings import BLOCK_VECTORS
 
 # With the default block, a task finishes a class of up to 4 MB of text in 32 dimensions.
 _TEXT_BYTES_PER_BLOCK_VALUE = 32_768
+_TEXT_BYTES_PER_TASK = 128 * 1024 * 1024
 
 _REPORT = (
     "product_id string, sentiment string, place int, n_sentences bigint, avg_distance double, "
@@ -38,6 +39,7 @@ class ClassTexts:
     small: DataFrame
     large: DataFrame | None
     splitter: Splitter
+    n_tasks: int
 
     @classmethod
     def of(
@@ -51,11 +53,12 @@ class ClassTexts:
         limit = BLOCK_VECTORS.get(reviews.sparkSession) * _TEXT_BYTES_PER_BLOCK_VALUE // dimensions
         classes = in_classes(reviews if superset is None else superset).groupBy(*CLASS_KEYS)
         sizes = classes.agg(F.sum(F.octet_length("review_body")).alias("n_bytes"))
-        large = Lookup.of(sizes.where(F.col("n_bytes") > limit).drop("n_bytes"))
+        large, n_bytes = oversized(sizes, F.col("n_bytes"), limit)
+        n_tasks = task_count(reviews.sparkSession, n_bytes / _TEXT_BYTES_PER_TASK)
         if large.is_empty:
-            return cls(reviews, None, splitter)
+            return cls(reviews, None, splitter, n_tasks)
         sides = (large.join_onto(in_classes(reviews), CLASS_KEYS, how) for how in ("anti", "semi"))
-        return cls(*sides, splitter)
+        return cls(*sides, splitter, n_tasks)
 
     def center_report(self, encoder: SentenceEncoder, k: int = N_NEIGHBOURS) -> DataFrame:
         """The rows of ``similarity.center_report`` for all classes."""
@@ -76,6 +79,6 @@ class ClassTexts:
 
         bodies = in_classes(self.small).select(*CLASS_KEYS, "review_id", "review_body")
         cut = self.splitter.cut(spread(bodies)).drop("review_body")
-        by_class = cut.repartition(task_count(cut.sparkSession), *CLASS_KEYS)
+        by_class = cut.repartition(self.n_tasks, *CLASS_KEYS)
         sentences = number_sentences(by_class.sortWithinPartitions(*CLASS_KEYS))
         return encoder.encode(sentences).mapInArrow(report, _REPORT)

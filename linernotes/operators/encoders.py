@@ -16,8 +16,9 @@ from linernotes.functions.vectors import zeros
 from linernotes.kernels.arrow import split_words, to_lists, to_unit_lists
 from linernotes.operators.classes import in_classes
 from linernotes.operators.sentences import explode_sentences
-from linernotes.operators.vector_groups import VALUES_PER_TASK, VectorGroups
+from linernotes.operators.vector_groups import VectorGroups
 from linernotes.operators.word_table import WordTable
+from linernotes.scaling.blocks import VALUES_PER_TASK
 from linernotes.scaling.skew import ShardLayout
 from linernotes.schema import CLASS_KEYS, SENTENCE_IDS
 

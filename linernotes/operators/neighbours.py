@@ -20,10 +20,10 @@ from linernotes.functions.keys import uniform_hash
 from linernotes.functions.vectors import rounded
 from linernotes.kernels.cells import choose_children, fit_children, nearest_members
 from linernotes.kernels.kmeans import SAME_DIRECTION
-from linernotes.scaling.blocks import apply_to_blocks, by_block
+from linernotes.scaling.blocks import VALUES_PER_TASK, apply_to_blocks, by_block
 from linernotes.scaling.materialize import checkpointed
 from linernotes.scaling.ranking import top_per_group
-from linernotes.scaling.skew import Lookup
+from linernotes.scaling.skew import Lookup, oversized
 from linernotes.settings import BLOCK_VECTORS
 
 _PILOTS_PER_GROUP = 300
@@ -64,12 +64,13 @@ class _Level:
 
     cells: Lookup
     centroids: DataFrame
+    min_tasks: float
 
     def descend(self, rows: DataFrame, dimensions: int) -> DataFrame:
         """Rows of these cells, routed to the children that are nearest or within their reach."""
         with_lots = rows.withColumn("lot", F.xxhash64("id", "cell"))
         route = partial(choose_children, dimensions=dimensions)
-        return _meet(with_lots, self.centroids, route, rows.schema)
+        return _meet(with_lots, self.centroids, route, rows.schema, self.min_tasks)
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,7 @@ class _CellTree:
     levels: tuple[_Level, ...]
     dimensions: int
     k: int
+    min_tasks: float
 
     @classmethod
     def grow(cls, points: DataFrame, dimensions: int, k: int) -> "_CellTree":
@@ -88,9 +90,11 @@ class _CellTree:
         unplaced = checkpointed(_at_root(points, reach=F.lit(0.0)))
         members, levels = unplaced.limit(0), []
         while True:
-            crowded = Lookup.of(unplaced.groupBy("cell").count().where(F.col("count") > block))
+            crowded, n_rows = oversized(unplaced.groupBy("cell").count(), F.col("count"), block)
+            min_tasks = n_rows * dimensions / VALUES_PER_TASK
             if crowded.is_empty:
-                return cls(members.unionByName(unplaced), tuple(levels), dimensions, k)
+                at_root = levels[0].min_tasks if levels else min_tasks
+                return cls(members.unionByName(unplaced), tuple(levels), dimensions, k, at_root)
             members = members.unionByName(crowded.join_onto(unplaced, ["cell"], "anti"))
             inside = crowded.join_onto(unplaced, ["cell"])
             centroids = apply_to_blocks(
@@ -98,15 +102,20 @@ class _CellTree:
                 ["cell"],
                 partial(fit_children, block=block, dimensions=dimensions, k=k),
                 "child bigint, vector array<double>",
+                min_tasks=min_tasks,
             )
-            levels.append(_Level(crowded, checkpointed(centroids)))
+            levels.append(_Level(crowded, checkpointed(centroids), min_tasks))
             unplaced = checkpointed(levels[-1].descend(inside.drop("count"), dimensions))
 
     def search(self, recall: float) -> DataFrame:
         """Every member's ``k`` nearest, as rows of root, id, place, neighbour and distance."""
         nearest = self._nearest
         at_home = apply_to_blocks(
-            self.members, ["cell"], lambda cell: nearest(cell, cell), self._result_schema
+            self.members,
+            ["cell"],
+            lambda cell: nearest(cell, cell),
+            self._result_schema,
+            min_tasks=self.min_tasks,
         ).drop("cell")
         if not self.levels:
             return at_home
@@ -160,7 +169,7 @@ class _CellTree:
             moving = level.cells.join_onto(travellers, ["cell"], "semi")
             moved = level.descend(moving, self.dimensions).where(F.col("cell") != F.col("home"))
             travellers = checkpointed(arrived.unionByName(moved))
-        away = _meet(travellers, self.members, self._nearest, self._result_schema)
+        away = _meet(travellers, self.members, self._nearest, self._result_schema, self.min_tasks)
         order = [rounded(F.col("distance")), "gap", "neighbour"]
         return top_per_group(at_home.unionByName(away), _VECTOR_KEY, order, self.k)
 
@@ -174,6 +183,7 @@ def _meet(
     residents: DataFrame,
     compute: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
+    min_tasks: float,
 ) -> DataFrame:
     """Call ``compute`` on the rows of each cell, a block at a time, with that cell's residents."""
     n_chunks = F.ceil(F.count("*") / BLOCK_VECTORS.get(rows.sparkSession)).alias("n_chunks")
@@ -181,7 +191,7 @@ def _meet(
 
     def chunked(side: DataFrame, chunk: Column) -> GroupedData:
         numbered = cells.join_onto(side, ["cell"]).withColumn("chunk", chunk)
-        return by_block(numbered, ["cell"], part="chunk")
+        return by_block(numbered, ["cell"], "chunk", min_tasks)
 
     dealt = chunked(rows, F.pmod(F.xxhash64("id"), "n_chunks"))
     copied = chunked(residents, F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))

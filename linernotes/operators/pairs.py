@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.vectors import is_finite, is_usable
 from linernotes.kernels.arrow import rounded_distances, to_matrix, to_unit_matrix, unit_rows
-from linernotes.scaling.blocks import apply_to_blocks
+from linernotes.scaling.blocks import VALUES_PER_TASK, apply_to_blocks
 from linernotes.scaling.materialize import checkpointed
 from linernotes.scaling.skew import Lookup
 
@@ -54,6 +54,7 @@ def distance_matrix(
         partial(_mirrored_tiles, dimensions=dimensions),
         f"key_a {id_type}, key_b {id_type}, cosine_distance double, unit_distance double",
         part="high",
+        min_tasks=tiled.count() * dimensions / VALUES_PER_TASK,
     ).drop("low")
 
 
@@ -105,6 +106,7 @@ def distance_quantiles(
         partial(_summarize_band, dimensions=dimensions),
         "distance double, n_pairs bigint, n_vectors bigint",
         part="band",
+        min_tasks=points.count() * dimensions / VALUES_PER_TASK,
     )
     histogram = summaries.groupBy(*keys, "distance").agg(
         F.sum("n_pairs").alias("n_pairs"), F.sum("n_vectors").alias("n_vectors")

@@ -17,10 +17,10 @@ from linernotes.functions.vectors import dot, rounded, unit_distance
 from linernotes.kernels.medoids import picks_of_block, themes_of_block
 from linernotes.operators.similarity import with_centrality
 from linernotes.operators.vector_groups import VectorGroups
-from linernotes.scaling.blocks import apply_to_blocks
+from linernotes.scaling.blocks import VALUES_PER_TASK, apply_to_blocks
 from linernotes.scaling.materialize import cached, checkpointed
 from linernotes.scaling.ranking import first_per_group
-from linernotes.scaling.skew import Lookup
+from linernotes.scaling.skew import oversized
 from linernotes.settings import BLOCK_VECTORS
 
 # Sentences nearer to each other than this are taken to say the same thing.
@@ -73,9 +73,10 @@ class ThemeFinder:
         rows = vectors.select(*self.keys, F.col(self.id_column).alias("id"), "vector")
         schema = schema.format(id=rows.schema["id"].dataType.simpleString())
         block = BLOCK_VECTORS.get(rows.sparkSession)
-        large = Lookup.of(rows.groupBy(*self.keys).count().where(F.col("count") > block))
+        large, n_rows = oversized(rows.groupBy(*self.keys).count(), F.col("count"), block)
         small = rows if large.is_empty else large.join_onto(rows, self.keys, "anti")
-        result = apply_to_blocks(small, self.keys, of_block, schema)
+        min_tasks = n_rows * self.dimensions / VALUES_PER_TASK
+        result = apply_to_blocks(small, self.keys, of_block, schema, min_tasks=min_tasks)
         if not large.is_empty:
             rest = large.join_onto(rows, self.keys, "semi")
             groups = VectorGroups.of_distinct(rest, self.keys, ["id"], self.dimensions)

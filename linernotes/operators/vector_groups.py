@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.vectors import unit_vector, vector_sum
 from linernotes.operators.classes import in_classes
+from linernotes.scaling.blocks import VALUES_PER_TASK
 from linernotes.scaling.materialize import cached, checkpointed
 from linernotes.scaling.skew import Lookup, ShardLayout
 from linernotes.schema import CLASS_KEYS
@@ -19,9 +20,6 @@ CLASS_SUMS_SCHEMA = (
     "n_sentences bigint, n_usable bigint, direction array<double>"
 )
 
-# About 128 MB of vectors.
-VALUES_PER_TASK = 16_000_000
-
 # Roughly what a row of group values takes beside its vector: keys, counts, perhaps a sentence.
 _GROUP_OVERHEAD_BYTES = 256
 

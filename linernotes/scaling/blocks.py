@@ -1,5 +1,6 @@
 """Running NumPy code on blocks of rows whose size the caller has bounded."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -7,6 +8,11 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linernotes.scaling.skew import MAX_PARTITIONS
+
+# About 128 MB of vectors.
+VALUES_PER_TASK = 16_000_000
+
 
 def apply_to_blocks(
     rows: DataFrame,
@@ -14,6 +20,7 @@ def apply_to_blocks(
     compute: Callable[[pa.Table], pa.Table],
     schema: str,
     part: str | None = None,
+    min_tasks: float = 0,
 ) -> DataFrame:
     """Call ``compute`` on each group of ``by_block``, and put the keys before its ``schema``."""
     names = list(keys)
@@ -25,16 +32,18 @@ def apply_to_blocks(
         return result
 
     fields = [*(rows.schema[name] for name in names), *StructType.fromDDL(schema)]
-    return by_block(rows, names, part).applyInArrow(with_keys, StructType(fields))
+    return by_block(rows, names, part, min_tasks).applyInArrow(with_keys, StructType(fields))
 
 
-def by_block(rows: DataFrame, keys: Sequence[str], part: str | None = None) -> GroupedData:
+def by_block(
+    rows: DataFrame, keys: Sequence[str], part: str | None = None, min_tasks: float = 0
+) -> GroupedData:
     """The rows grouped by key and, for keys that were cut up, by a ``part`` numbered from 0.
 
-    A key's parts are dealt to consecutive tasks. The number of tasks is fixed, since Spark would
-    otherwise merge them by their bytes, which says little about the work on a matrix.
+    A key's parts are dealt to consecutive tasks. The caller measures how many tasks the data
+    fills, since Spark would merge them by their bytes, which say little about the work on a matrix.
     """
-    n_tasks = task_count(rows.sparkSession)
+    n_tasks = task_count(rows.sparkSession, min_tasks)
     parts = [part] if part else []
     turn = sum(map(F.col, parts), F.hash(F.lit(0), *keys).cast("bigint"))
     dealt = rows.withColumn("_task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
@@ -43,7 +52,8 @@ def by_block(rows: DataFrame, keys: Sequence[str], part: str | None = None) -> G
     return renamed.repartitionById(n_tasks, "_task").groupBy("_task", *keys, *parts)
 
 
-def task_count(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, but at least one for each core."""
+def task_count(spark: SparkSession, min_tasks: float = 0) -> int:
+    """As many tasks as the data fills, but at least one per core and per shuffle partition."""
+    filled = min(math.ceil(min_tasks), MAX_PARTITIONS)
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(filled, configured, spark.sparkContext.defaultParallelism)

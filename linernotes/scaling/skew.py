@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from linernotes.scaling.materialize import checkpointed, total_bytes
 from linernotes.settings import BROADCAST_BYTES, MIN_SHARD_ROWS
 
-# A key with less than this share of the rows stays in one piece. So at most 10,000 keys are split,
-# which bounds the list of them that every task is given.
-_MIN_SPLIT_SHARE = 0.0001
+# Beyond this, tasks grow instead: tracking the shuffle blocks would cost more than spilling does.
+MAX_PARTITIONS = 100_000
+
+# A key with less than this share of the rows is smaller than an average partition, and stays in one
+# piece. That bounds the list of split keys that every task is given.
+_MIN_SPLIT_SHARE = 1 / MAX_PARTITIONS
 
 # Keys are placed by hash, so their shards must be much smaller than a partition to even out.
 _SHARDS_PER_PARTITION = 16
 
-# Beyond this, tasks grow instead: tracking the shuffle blocks would cost more than spilling does.
-_MAX_PARTITIONS = 100_000
-
 # Spark's smallest file split. With less than this for each core, some cores get nothing to read.
 _SPREAD_BYTES_PER_CORE = 4 * 1024 * 1024
 
@@ -68,7 +68,7 @@ class ShardLayout:
             .first()
         )
         cores = spark.sparkContext.defaultParallelism
-        waves = math.ceil(min(total / rows_per_task, _MAX_PARTITIONS) / cores)
+        waves = math.ceil(min(total / rows_per_task, MAX_PARTITIONS) / cores)
         partitions = cores * max(waves, 1)
         shard_rows = max(min_rows, total / (partitions * _SHARDS_PER_PARTITION))
         n_shards = F.least(_shard_counts(key_hash, dict(heavy), shard_rows), F.lit(partitions))
@@ -156,6 +156,14 @@ class Lookup:
         return layout.join(scattered, self.rows, how).drop("_salt")
 
 
+def oversized(sizes: DataFrame, size: Column, limit: int) -> tuple[Lookup, int]:
+    """Of a table with a row per key: the rows whose size exceeds the limit, and the total size."""
+    stored = checkpointed(sizes)
+    total, largest = stored.agg(F.sum(size), F.max(size)).first()
+    large = stored.where(size > limit)
+    return Lookup.of(large) if (largest or 0) > limit else Lookup(large.limit(0), 0), total or 0
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input too small to be read in many splits, ahead of heavy work.
 

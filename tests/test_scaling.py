@@ -4,15 +4,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from linernotes.operators import class_reports, neighbours
 from linernotes.operators.class_reports import ClassTexts
 from linernotes.operators.encoders import HashedEncoder
 from linernotes.operators.similarity import with_centrality
 from linernotes.operators.vector_groups import VectorGroups, once_per_id
 from linernotes.plans import activity, encoded, encoded_sql, text, text_sql, vectors
 from linernotes.plans.inputs import pretrained_encoder
+from linernotes.scaling.blocks import task_count
 from linernotes.scaling.materialize import cached
 from linernotes.scaling.ranking import first_per_group, number_per_group, top_per_group
-from linernotes.scaling.skew import Lookup, ShardLayout
+from linernotes.scaling.skew import MAX_PARTITIONS, Lookup, ShardLayout, oversized
 from linernotes.settings import BLOCK_VECTORS, BROADCAST_BYTES
 from linernotes.sources.tables import read_reviews
 from tests.support import (
@@ -66,6 +68,33 @@ def test_a_lookup_is_measured_by_its_values(spark):
     assert 18_000 < Lookup.of_stored(wide).n_bytes < 19_000
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(10, [(-1, N_ROWS // 3)]), (N_ROWS // 3, [])])
+def test_oversized_keys_are_found_together_with_the_total(skewed, limit, expected):
+    large, total = oversized(skewed.groupBy("key").count(), F.col("count"), limit)
+    assert total == N_ROWS and large.is_empty == (not expected)
+    assert_rows(large.rows, expected)
+
+
+def test_the_number_of_tasks_lies_between_the_cores_and_the_largest_shuffle(spark):
+    assert task_count(spark, 0.1) >= spark.sparkContext.defaultParallelism
+    assert [task_count(spark, n) for n in (999.5, 1e9)] == [1000, MAX_PARTITIONS]
+
+
+def test_class_reports_take_as_many_tasks_as_their_text_fills(spark, monkeypatch):
+    monkeypatch.setattr(class_reports, "_TEXT_BYTES_PER_TASK", 10)
+    schema = "product_id string, star_rating int, review_body string"
+    reviews = frame(spark, [("P", 5, "x" * 4000), ("Q", 1, "x" * 1000)], schema)
+    assert ClassTexts.of(reviews, 32).n_tasks == 500
+
+
+def test_neighbour_search_takes_as_many_tasks_as_its_vectors_fill(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "VALUES_PER_TASK", 20)
+    n_tasks = task_count(spark) + 3
+    rows = spark.range(10 * n_tasks).withColumn("vector", F.array(F.sin("id"), F.cos("id")))
+    found = neighbours.nearest_neighbours(rows, [], "id", 2, k=1)
+    assert found.rdd.getNumPartitions() == n_tasks
+
+
 def test_numbering_by_ranges_equals_one_window(skewed):
     rows, order = skewed.where("id < 5000"), [F.hash("id") % 100, F.col("id")]
     place = F.row_number().over(Window.partitionBy("key").orderBy(*order))
