@@ -11,7 +11,7 @@ from linernotes.functions.vectors import unit_vector, vector_sum
 from linernotes.operators.classes import in_classes
 from linernotes.scaling.blocks import VALUES_PER_TASK
 from linernotes.scaling.materialize import cached, checkpointed
-from linernotes.scaling.skew import Lookup, ShardLayout
+from linernotes.scaling.skew import Lookup, ShardLayout, leaves_cores_idle
 from linernotes.schema import CLASS_KEYS
 from linernotes.settings import BROADCAST_BYTES
 
@@ -147,6 +147,18 @@ def stored_classes(vectors: DataFrame, dimensions: int) -> VectorGroups:
     return VectorGroups.of_distinct(classed, CLASS_KEYS, ["sentence_key"], dimensions)
 
 
+def stored_class_sums(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """The ``group_sums`` of ``stored_classes``, for a caller that needs no second pass.
+
+    A table that occupies all cores is summed where it lies. A smaller one takes a shuffle to reach
+    them, which then also drops the copies.
+    """
+    if leaves_cores_idle(vectors):
+        return stored_classes(vectors, dimensions).sums()
+    distinct = once_per_id(in_classes(vectors), "sentence_key")
+    return group_sums(with_unit(distinct, dimensions), CLASS_KEYS, dimensions)
+
+
 def _thin_mass_copies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Reduce each id that is repeated often enough to swamp a task to one row, on the map side."""
     copies = ShardLayout.measure(rows, ids)

@@ -15,10 +15,9 @@ from linernotes.operators.sentences import with_sentence_text
 from linernotes.operators.themes import MIN_PICK_DISTANCE, ThemeFinder
 from linernotes.operators.vector_groups import (
     VectorGroups,
-    group_sums,
     once_per_id,
+    stored_class_sums,
     stored_classes,
-    with_unit,
 )
 from linernotes.scaling.skew import spread
 from linernotes.schema import CLASS_KEYS
@@ -46,9 +45,7 @@ def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the sentences of every class are: their exact mean distance over all pairs."""
-    distinct = once_per_id(in_classes(_vectors(spark, data_dir)), "sentence_key")
-    units = with_unit(distinct, DIMENSIONS)
-    return similarity.average_distances(group_sums(units, CLASS_KEYS, DIMENSIONS))
+    return similarity.average_distances(stored_class_sums(_vectors(spark, data_dir), DIMENSIONS))
 
 
 def sentence_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +94,7 @@ def sentence_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean distance between every two star ratings, to test where the classes should be cut."""
-    distinct = once_per_id(_vectors(spark, data_dir), "sentence_key")
+    distinct = once_per_id(spread(_vectors(spark, data_dir)), "sentence_key")
     return contrast.rating_distances(distinct, DIMENSIONS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.scaling.materialize import checkpointed, total_bytes
-from linernotes.settings import BROADCAST_BYTES, MIN_SHARD_ROWS
+from linernotes.settings import BROADCAST_BYTES, MIN_SHARD_ROWS, SPREAD_BYTES
 
 # Beyond this, tasks grow instead: tracking the shuffle blocks would cost more than spilling does.
 MAX_PARTITIONS = 100_000
@@ -21,9 +21,6 @@ _MIN_SPLIT_SHARE = 1 / MAX_PARTITIONS
 # Keys are placed by hash, so their shards must be much smaller than a partition to even out.
 _SHARDS_PER_PARTITION = 16
 
-# Spark's smallest file split. With less than this for each core, some cores get nothing to read.
-_SPREAD_BYTES_PER_CORE = 4 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class ShardLayout:
@@ -169,8 +166,14 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Anything larger is returned as it is, so this never shuffles more than a few megabytes per core.
     """
-    if rows.isStreaming:
+    if rows.isStreaming or not leaves_cores_idle(rows):
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether the optimizer expects too few bytes for every core to get a split of them."""
+    spark = rows.sparkSession
+    # PySpark can print this estimate, but has no call that returns it.
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * _SPREAD_BYTES_PER_CORE else rows
+    return estimated_bytes < spark.sparkContext.defaultParallelism * SPREAD_BYTES.get(spark)

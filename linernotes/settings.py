@@ -23,5 +23,8 @@ BROADCAST_BYTES = Setting("spark.linernotes.broadcastBytes", 64 * 1024 * 1024)
 # A key with no more rows than this is never worth splitting over several tasks.
 MIN_SHARD_ROWS = Setting("spark.linernotes.minShardRows", 1024)
 
+# Spark's smallest file split. An input with less than this for each core is shuffled to all cores.
+SPREAD_BYTES = Setting("spark.linernotes.spreadBytes", 4 * 1024 * 1024)
+
 # The most vectors that a task multiplies as one matrix. Larger sets are worked on in pieces.
 BLOCK_VECTORS = Setting("spark.linernotes.blockVectors", 4096)

@@ -9,13 +9,13 @@ from linernotes.operators.class_reports import ClassTexts
 from linernotes.operators.encoders import HashedEncoder
 from linernotes.operators.similarity import with_centrality
 from linernotes.operators.vector_groups import VectorGroups, once_per_id
-from linernotes.plans import activity, encoded, encoded_sql, text, text_sql, vectors
+from linernotes.plans import activity, encoded, encoded_sql, text, text_sql, vectors, vectors_sql
 from linernotes.plans.inputs import pretrained_encoder
 from linernotes.scaling.blocks import task_count
 from linernotes.scaling.materialize import cached
 from linernotes.scaling.ranking import first_per_group, number_per_group, top_per_group
 from linernotes.scaling.skew import MAX_PARTITIONS, Lookup, ShardLayout, oversized
-from linernotes.settings import BLOCK_VECTORS, BROADCAST_BYTES
+from linernotes.settings import BLOCK_VECTORS, BROADCAST_BYTES, SPREAD_BYTES
 from linernotes.sources.tables import read_reviews
 from tests.support import (
     assert_matches_sql,
@@ -150,6 +150,13 @@ def test_dropping_copies_shuffles_little_but_the_copies(spark, limit):
     assert totals["bytes_shuffled"] < 5000 * 200 * 8 / 10
 
 
+def test_a_table_that_occupies_all_cores_is_summed_where_it_lies(spark, any_dir):
+    with configured(spark, {SPREAD_BYTES.key: "0"}):
+        averages = vectors.class_avg_distance(spark, any_dir)
+    assert "REPARTITION" not in physical_plan(averages)
+    assert_matches_sql(averages, any_dir, vectors_sql.CLASS_AVERAGE_DISTANCES)
+
+
 def test_class_reports_shuffle_text_but_no_vectors(spark, sample_dir):
     encoder = HashedEncoder()
     report = ClassTexts.of(read_reviews(spark, sample_dir), 64).center_report(encoder)
