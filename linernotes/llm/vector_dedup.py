@@ -2,8 +2,9 @@
 
 As in Jégou et al., "Product Quantization for Nearest Neighbor Search" (2011), a vector is filed
 under its nearest coarse centroid, and what remains of it is coded as one byte per subspace. Each
-vector then probes its nearest lists, estimates its product with their members from lookup tables,
-and checks the promising ones by their exact cosine.
+vector then probes every list whose centroid is nearly as close as its own, estimates its product
+with their members from lookup tables, and checks the promising ones by their exact cosine. So a
+vector deep inside its list probes few others, and one in a crowd of near copies all that hold it.
 
 The estimate never loses a pair, because its cut-off allows for each member's own coding error. A
 pair is missed only if neither vector probes the other's list.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.kernels.arrow import to_lists, to_matrix, to_unit_matrix, unit_rows
+from linernotes.kernels.arrow import to_matrix, to_unit_matrix, unit_rows
 from linernotes.llm.common.batches import chunks, offsets_of, to_binary, to_bytes
 from linernotes.llm.common.columns import long_array, uniform_draw, wide_hash
 from linernotes.llm.common.components import connected_components, merge_roots
@@ -38,6 +39,8 @@ _ESTIMATE_SLACK = 1e-4
 # The most values of a matrix that is worked on at once.
 _STEP = 1 << 20
 
+_CODED = "home int, probes array<int>, codes binary, bar float"
+
 
 @dataclass(frozen=True)
 class QuantiserSettings:
@@ -57,31 +60,38 @@ class QuantiserSettings:
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Coarse centroids, and ``codebooks[subspace, code]`` for the residuals."""
+    """Coarse centroids, and ``codebooks[subspace, code]`` for the residuals.
+
+    A vector probes its two nearest lists, and all whose ``_gaps`` are within ``margin`` of its own.
+    """
 
     centroids: np.ndarray
     codebooks: np.ndarray
-    n_probes: int
+    margin: float
     min_cosine: float
 
     @classmethod
     def fit(
         cls, units: np.ndarray, n_lists: int, min_cosine: float, settings: QuantiserSettings
     ) -> "Quantiser":
-        """Fit both levels by k-means on sampled unit vectors, and choose the number of probes."""
+        """Fit both levels by k-means on sampled unit vectors, and choose the margin on others.
+
+        Vectors lie closer to centroids that were fitted on them, and so would need too few probes.
+        """
         rng = np.random.default_rng(settings.seed)
         units = rng.permutation(units).astype(np.float32)
-        centroids = _kmeans(units, n_lists)
-        some = units[: _CODEWORDS * _ROWS_PER_CENTROID]
+        n_aside = min(_TRIAL_PAIRS, len(units) // 2)
+        trials, fitted = units[: max(n_aside, 1)], units[n_aside:]
+        centroids = _kmeans(fitted, n_lists)
+        some = fitted[: _CODEWORDS * _ROWS_PER_CENTROID]
         residuals = some - centroids[_nearest(some, centroids)]
         parts = _subspaces(residuals, settings.subspace_dimensions)
         codebooks = np.stack([_kmeans(part, _CODEWORDS) for part in parts])
-        trials = units[-_TRIAL_PAIRS:]
-        n_probes = _enough_probes(trials, centroids, min_cosine, settings.recall, rng)
-        return cls(centroids, codebooks, n_probes, min_cosine)
+        margin = _enough_margin(trials, centroids, min_cosine, settings.recall, rng)
+        return cls(centroids, codebooks, margin, min_cosine)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the lists that each vector ``probes``, its own first, its ``codes`` and its ``bar``.
+        """Add each vector's ``home`` list, all that it ``probes``, its ``codes`` and its ``bar``.
 
         ``bar`` is the least product that a unit vector can have with the coded vector and still
         link with the real one: their angle is at most the link's plus that of the coding error.
@@ -90,8 +100,8 @@ class Quantiser:
         n_subspaces, _, width = self.codebooks.shape
         for rows in (part for batch in batches for part in chunks(batch, _STEP // n_lists)):
             units = to_unit_matrix(rows["embedding"], dimensions)
-            probes = _gaps(units, self.centroids).argsort(axis=1)[:, : self.n_probes]
-            homes = self.centroids[probes[:, 0]]
+            home, probes = self._lists(units)
+            homes = self.centroids[home]
             parts = _subspaces((units - homes).astype(np.float32), width)
             codes = np.column_stack(list(map(_nearest, parts, self.codebooks))).astype(np.uint8)
             residuals = self.codebooks[np.arange(n_subspaces), codes].reshape(len(units), -1)
@@ -100,7 +110,7 @@ class Quantiser:
             widest = np.minimum(error + math.acos(self.min_cosine), math.pi)
             bars = np.linalg.norm(coded, axis=1) * np.cos(widest) - _ESTIMATE_SLACK
             packed = to_binary(codes.ravel(), np.arange(len(codes) + 1) * n_subspaces)
-            rows = rows.append_column("probes", to_lists(probes.astype(np.int32)))
+            rows = rows.append_column("home", home).append_column("probes", probes)
             yield rows.append_column("codes", packed).append_column("bar", bars.astype(np.float32))
 
     def estimates(self, number: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
@@ -112,6 +122,15 @@ class Quantiser:
             products += table[column]
         return products
 
+    def _lists(self, units: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """The list that each vector is filed under, and those that it probes."""
+        gaps = _gaps(units, self.centroids)
+        two_least = np.partition(gaps, min(len(self.centroids) - 1, 1), axis=1)[:, :2]
+        is_probed = gaps <= np.maximum(two_least[:, :1] + self.margin, two_least[:, -1:])
+        offsets, numbers = offsets_of(is_probed.sum(axis=1)), np.nonzero(is_probed)[1]
+        probes = pa.ListArray.from_arrays(offsets.astype(np.int32), numbers.astype(np.int32))
+        return gaps.argmin(axis=1).astype(np.int32), probes
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, min_cosine: float = 0.9, settings: QuantiserSettings = QuantiserSettings()
@@ -162,7 +181,7 @@ def _search(
     n_rows = distinct.count()
     if not n_rows:
         return distinct.sparkSession.createDataFrame([], schema)
-    wanted = _ROWS_PER_CENTROID * max(math.isqrt(n_rows), _CODEWORDS)
+    wanted = _ROWS_PER_CENTROID * max(math.isqrt(n_rows), _CODEWORDS) + _TRIAL_PAIRS
     n_sampled = max(min(wanted, settings.sample_values // dimensions), _ROWS_PER_CENTROID)
     draw = uniform_draw("id", F.lit(settings.seed))
     sample = distinct.where(draw < 2 * n_sampled / n_rows).orderBy(draw).limit(n_sampled)
@@ -170,18 +189,17 @@ def _search(
     n_lists = min(math.isqrt(n_rows), n_sampled // _ROWS_PER_CENTROID)
     quantiser = Quantiser.fit(units, n_lists, min_cosine, settings)
 
-    fields = f"{distinct.schema.toNullable().toDDL()}, probes array<int>, codes binary, bar float"
+    fields = f"{distinct.schema.toNullable().toDDL()}, {_CODED}"
     coded = checkpointed(distinct.mapInArrow(quantiser.encode, fields))
-    home = F.col("probes")[0]
-    sizes = dict(coded.groupBy(home).count().collect())
+    sizes = dict(coded.groupBy("home").count().collect())
     starts = offsets_of([sizes.get(number, 0) for number in range(n_lists)])
     cells = long_array(starts[:-1] // settings.cell_rows)
     probed = F.array_distinct(F.transform("probes", lambda number: F.get(cells, number)))
     in_cell = F.filter("probes", lambda number: F.get(cells, number) == F.col("cell"))
     queries = coded.withColumn("cell", F.explode(probed))
     return meet_in_tiles(
-        coded.withColumn("cell", F.get(cells, home)),
-        queries.select("cell", "id", "n", "embedding", home.alias("home"), in_cell.alias("lists")),
+        coded.withColumn("cell", F.get(cells, "home")),
+        queries.select("cell", "id", "n", "embedding", "home", in_cell.alias("probes")),
         lambda members, queries: _link_tile(quantiser, members, queries),
         schema,
         max_members=2 * settings.cell_rows,
@@ -212,15 +230,15 @@ def _pairs(
     sides = members, queries
     held, sought = (to_matrix(side["embedding"], dimensions) for side in sides)
     held_ids, sought_ids = (side["id"].to_numpy() for side in sides)
-    held_probes = to_matrix(members["probes"], quantiser.n_probes)
-    homes, asked = queries["home"].to_numpy(), queries["lists"].combine_chunks()
-    asked_lists, asked_by = asked.flatten().to_numpy(), asked.value_parent_indices().to_numpy()
+    held_homes, homes = (side["home"].to_numpy() for side in sides)
+    held_probes, probes = (side["probes"].combine_chunks() for side in sides)
+    asked_by, asked_lists = _entries(probes)
     codes = to_bytes(members["codes"].combine_chunks())[0].reshape(len(held), -1)
     bars = members["bar"].to_numpy()
-    for number in np.unique(held_probes[:, 0]):
-        inside = np.flatnonzero(held_probes[:, 0] == number)
+    for number in np.unique(held_homes):
+        inside = np.flatnonzero(held_homes == number)
         probes_list = np.zeros((len(inside), n_lists), bool)
-        np.put_along_axis(probes_list, held_probes[inside], True, axis=1)
+        probes_list[_entries(held_probes.take(inside))] = True
         askers = asked_by[asked_lists == number]
         for asking in chunks(askers, _STEP // max(len(inside), codes.shape[1] * _CODEWORDS)):
             exact = sought[asking].astype(np.float64)
@@ -235,6 +253,11 @@ def _pairs(
             yield inside[rows[row]], asking[columns[column]]
 
 
+def _entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every entry."""
+    return lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
@@ -265,14 +288,14 @@ def _kmeans(shuffled: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
-def _enough_probes(
+def _enough_margin(
     units: np.ndarray,
     centroids: np.ndarray,
     min_cosine: float,
     recall: float,
     rng: np.random.Generator,
-) -> int:
-    """The probes that find ``recall`` of trial pairs at exactly the least cosine that links.
+) -> float:
+    """The margin that finds ``recall`` of trial pairs at exactly the least cosine that links.
 
     A vector's partner is made by turning it towards another one, so that they differ the way the
     data does.
@@ -282,9 +305,8 @@ def _enough_probes(
     partners = min_cosine * units + math.sqrt(1 - min_cosine**2) * sideways
     own, other = _gaps(units, centroids), _gaps(partners, centroids)
 
-    def probes_to_reach(asking: np.ndarray, filed: np.ndarray) -> np.ndarray:
-        home = filed.argmin(axis=1, keepdims=True)
-        return (asking <= np.take_along_axis(asking, home, axis=1)).sum(axis=1)
+    def margin_to_reach(asking: np.ndarray, filed: np.ndarray) -> np.ndarray:
+        return asking[np.arange(len(asking)), filed.argmin(axis=1)] - asking.min(axis=1)
 
-    needed = np.minimum(probes_to_reach(own, other), probes_to_reach(other, own))
-    return min(int(np.quantile(needed, recall, method="higher")) + 1, len(centroids))
+    needed = np.minimum(margin_to_reach(own, other), margin_to_reach(other, own))
+    return float(np.quantile(needed, recall, method="higher"))

@@ -25,6 +25,33 @@ def _turned(rng, units, cosine):
     return cosine * units + np.sqrt(1 - cosine**2) * sideways
 
 
+def _meet(quantiser, units):
+    """For every two vectors, whether one probes the list of the other."""
+    batches = quantiser.encode([pa.record_batch({"embedding": to_lists(units)})])
+    coded = pa.Table.from_batches(batches)
+    probed = np.zeros((len(units), len(quantiser.centroids)), bool)
+    for row, numbers in zip(probed, coded["probes"].to_pylist()):
+        row[numbers] = True
+    finds = probed[:, coded["home"].to_numpy()]
+    return finds | finds.T
+
+
+def test_probes_reach_their_recall_for_vectors_outside_the_sample():
+    rng = np.random.default_rng(3)
+    sample, others = np.split(unit_rows(rng.standard_normal((12_000, 64))), [9000])
+    quantiser = Quantiser.fit(sample, 220, 0.9, QuantiserSettings(recall=0.99))
+    meet = _meet(quantiser, np.vstack([others, _turned(rng, others, 0.9)]))
+    assert meet.diagonal(len(others)).mean() >= 0.98 and meet.mean() < 0.1
+
+
+def test_a_crowd_of_near_copies_that_fills_many_lists_loses_no_link():
+    rng = np.random.default_rng(4)
+    units = unit_rows(rng.standard_normal((6000, 64)))
+    units[:2000] = _turned(rng, units[[0] * 2000], 0.99)
+    quantiser = Quantiser.fit(units, 120, 0.9, QuantiserSettings())
+    assert _meet(quantiser, units[:2000]).all()
+
+
 def test_table_lookups_pass_every_link_and_few_other_pairs():
     rng = np.random.default_rng(0)
     units = unit_rows(rng.standard_normal((3000, 60)))
