@@ -3,13 +3,14 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linernotes.scaling.blocks import task_count
-from linernotes.scaling.skew import Lookup
+from linernotes.scaling.skew import oversized
 
 _TILE = ("cell", "member_part", "probe_part")
+_TILES_PER_TASK = 4
 
 
 def meet_in_tiles(
@@ -23,9 +24,9 @@ def meet_in_tiles(
     """Call ``compare`` on blocks of both sides, so that rows of one ``cell`` meet exactly once.
 
     A cell with too many rows on either side is cut by ``id`` into a grid of tiles, which go to
-    different tasks. No row is left out. Either block of a call may be empty.
+    different tasks. No row is left out, and the more tiles there are, the more tasks. Either block
+    of a call may be empty.
     """
-    n_tasks = task_count(members.sparkSession)
     sides = members.select("cell", F.lit(True).alias("is_member")).union(
         probes.select("cell", F.lit(False))
     )
@@ -33,17 +34,21 @@ def meet_in_tiles(
         F.ceil(F.count_if("is_member") / max_members).alias("member_parts"),
         F.ceil(F.count_if(~F.col("is_member")) / max_probes).alias("probe_parts"),
     )
-    crowded = Lookup.of(grids.where(F.greatest("member_parts", "probe_parts") > 1))
+    crowded, n_tiles = oversized(grids, _n_parts("member_part") * _n_parts("probe_part"), 1)
+    n_tasks = task_count(members.sparkSession, n_tiles / _TILES_PER_TASK)
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        n_own, n_other = (F.greatest(f"{part}s", F.lit(1)) for part in (own, other))
         dealt = crowded.join_onto(rows, ["cell"], "left").select(
             *rows.columns,
-            F.pmod(F.xxhash64("id"), n_own).alias(own),
-            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
+            F.pmod(F.xxhash64("id"), _n_parts(own)).alias(own),
+            F.explode(F.sequence(F.lit(0), _n_parts(other) - 1)).alias(other),
         )
         return dealt.toDF(*dealt.columns).repartition(n_tasks, *_TILE).groupBy(*_TILE)
 
     member_tiles = tiled(members, "member_part", "probe_part")
     probe_tiles = tiled(probes, "probe_part", "member_part")
     return member_tiles.cogroup(probe_tiles).applyInArrow(compare, schema)
+
+
+def _n_parts(part: str) -> Column:
+    return F.greatest(f"{part}s", F.lit(1))

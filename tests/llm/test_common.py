@@ -92,6 +92,12 @@ def test_a_crowded_cell_is_cut_into_tiles_in_which_all_rows_meet_once(spark):
     assert all(n_members < 150 and n_probes < 75 for n_members, n_probes in tiles)
 
 
+def test_the_number_of_tasks_follows_the_number_of_tiles(spark):
+    rows = spark.range(4000).select("id", (F.col("id") % 1000).alias("cell"))
+    met = meet_in_tiles(rows, rows, lambda members, _: members.select(["id"]), "id bigint", 2, 2)
+    assert met.rdd.getNumPartitions() == 1000
+
+
 def test_rare_and_null_sources_are_pooled_until_the_pool_is_large_enough(spark):
     sizes = [("big", 800), ("mid", 150), ("small", 46), ("rare", 3), (None, 1)]
     rows = frame(spark, sizes, "source string, size int")
