@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.kernels.arrow import to_lists, to_matrix, unit_rows
@@ -71,6 +71,18 @@ class GraphIndex:
         nodes = shards.applyInArrow(lambda shard: _index(shard, dimensions, settings), schema)
         return cls(checkpointed(nodes), n_shards, dimensions)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "GraphIndex":
+        """An index that ``save`` has written."""
+        nodes = spark.read.parquet(path)
+        last = nodes.select("shard", F.array_size("embedding")).orderBy(F.desc("shard")).first()
+        last_shard, dimensions = last or (0, 0)
+        return cls(nodes, last_shard + 1, dimensions)
+
+    def save(self, path: str) -> None:
+        """Write the graphs to a new Parquet folder, so that later jobs need not build them."""
+        self.nodes.write.parquet(path)
+
     def search(
         self, queries: DataFrame, k: int, recall: float = 0.95, block_rows: int = 65_536
     ) -> DataFrame:
@@ -79,14 +91,17 @@ class GraphIndex:
         ``score`` is the exact inner product in double precision, and ties go to the smaller id. A
         query never finds its own id, and gets all other rows if there are no more than ``k``.
 
-        Queries visit the shards in blocks of about ``block_rows``. Each visit widens its beam until
-        a few of its queries reach ``recall`` against an exact search of the shard.
+        Queries visit the shards in blocks of about ``block_rows``. Each visit is a task, and widens
+        its beam until a few of its queries reach ``recall`` against an exact search of the shard.
         """
         asking = queries.where(is_usable(self.dimensions)).select(*_columns())
         n_blocks = max(math.ceil(asking.count() / block_rows), 1)
         nodes = self.nodes.select("*", _each(n_blocks, "block"))
         visitors = asking.select("*", _dealt(n_blocks, "block"), _each(self.n_shards, "shard"))
-        shards, blocks = (by_block(rows, ["block"], part="shard") for rows in (nodes, visitors))
+        n_visits = n_blocks * self.n_shards
+        visit = F.col("block").cast("bigint") * self.n_shards + F.col("shard")
+        sides = (rows.withColumn("visit", visit) for rows in (nodes, visitors))
+        shards, blocks = (by_block(rows, [], "visit", min_tasks=n_visits) for rows in sides)
         dimensions = self.dimensions
         found = shards.cogroup(blocks).applyInArrow(
             lambda shard, block: _search_shard(shard, block, dimensions, k, recall),

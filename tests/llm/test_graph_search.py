@@ -68,6 +68,16 @@ def test_odd_rows_ties_and_fewer_candidates_than_wanted(spark):
         assert_rows(index.search(rows, k), _exact(vectors, vectors, k))
 
 
+@pytest.mark.parametrize("n_rows", [0, 40])
+def test_a_saved_index_answers_new_queries(spark, tmp_path, n_rows):
+    matrix = np.random.default_rng(3).standard_normal((n_rows + 1, 6)).astype(np.float32)
+    *indexed, query = enumerate(matrix.tolist())
+    GraphIndex.build(table(spark, "embeddings", indexed)).save(str(tmp_path / "index"))
+    index = GraphIndex.load(spark, str(tmp_path / "index"))
+    found = index.search(table(spark, "embeddings", [query]), 5)
+    assert_rows(found, _exact(dict([*indexed, query]), [n_rows], 5))
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     rows = table(spark, "embeddings", [])
     assert_rows(GraphIndex.build(rows).search(rows, 20), [])
