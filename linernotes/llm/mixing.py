@@ -21,29 +21,38 @@ from linernotes.scaling.materialize import checkpointed
 
 
 def pfair_schedule(
-    docs: DataFrame, mixture: Mixture, block_docs: int = 4, resolution: int = 2400, seed: int = 0
+    docs: DataFrame,
+    mixture: Mixture,
+    block_size: int = 4,
+    resolution: int = 2400,
+    seed: int = 0,
+    size: str | None = None,
 ) -> DataFrame:
     """The place of every ``(doc_id, source)`` in the interleaved corpus.
 
-    Each queue of the mixture is shuffled by ``seed`` and cut into blocks of ``block_docs``
+    Each queue of the mixture is shuffled by ``seed`` and cut into blocks of ``block_size``
     documents. Weights are rounded down to whole slots out of ``resolution``, but not to zero.
     Returns ``doc_id``, ``source``, ``target_share``, ``block``, its ``release``, ``deadline`` and
     ``slot``, and the document's ``position``, which orders the corpus.
 
+    If ``size`` names a column, such as a number of tokens, then blocks, weights and positions are
+    in its unit instead. A size that is null or below 1 counts as 1. A document stays whole in the
+    block where it begins, so its source can run ahead by as much as it reaches beyond that block.
+
     ``in_mixture`` is true up to the first slot whose queue has run dry. Later documents are the
     surplus of their sources, and keep their slots. A queue of weight zero gets null slots, and one
     without documents leaves its weight to the others. A null source joins the mixture's pool. Equal
     deadlines go to the queue that is named first. Rows with one id are one document, of their least
-    source. Rows without an id and other columns, the text among them, are ignored, and an empty
-    table gives no rows.
+    source and largest size. Rows without an id and other columns, the text among them, are ignored,
+    and an empty table gives no rows.
     """
     named = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
     draw = F.xxhash64("doc_id", F.lit(seed)).alias("draw")
-    queued = checkpointed(
-        named.agg(F.min("source").alias("source")).select("*", mixture.queue(), draw)
-    )
-    counted = dict(queued.groupBy("queue").count().collect())
-    n_blocks = [-(-counted.get(queue, 0) // block_docs) for queue in range(len(mixture.weights))]
+    units = F.greatest(F.max(size).cast("bigint"), F.lit(1)) if size else F.lit(1)
+    sized = named.agg(F.min("source").alias("source"), units.alias("units"))
+    queued = checkpointed(sized.select("*", mixture.queue(), draw))
+    counted = dict(queued.groupBy("queue").sum("units").collect())
+    n_blocks = [-(-counted.get(queue, 0) // block_size) for queue in range(len(mixture.weights))]
     quotas = _quotas([w if n else 0 for w, n in zip(mixture.weights, n_blocks)], resolution)
     period = _period(docs.sparkSession, quotas)
 
@@ -53,8 +62,8 @@ def pfair_schedule(
     missing = period.withColumn("block", F.get(long_array(n_blocks), "queue"))
     first_dry_slot = missing.where(block % quota == F.col("turn")).agg(F.min(slot)).scalar()
 
-    numbered = with_offsets(queued.withColumn("one", F.lit(1)), "queue", ["draw", "doc_id"], "one")
-    blocks = numbered.withColumn("block", _floor_div(F.col("offset"), F.lit(block_docs)))
+    numbered = with_offsets(queued, "queue", ["draw", "doc_id"], "units")
+    blocks = numbered.withColumn("block", _floor_div(F.col("offset"), F.lit(block_size)))
     turns = blocks.withColumn("turn", block % quota)
     return turns.join(F.broadcast(period), ["queue", "turn"], "left").select(
         "doc_id",
@@ -64,7 +73,7 @@ def pfair_schedule(
         _release(block, quota, length).alias("release"),
         _deadline(block, quota, length).alias("deadline"),
         slot.alias("slot"),
-        (slot * block_docs + F.col("offset") % block_docs).alias("position"),
+        (slot * block_size + F.col("offset") % block_size).alias("position"),
         F.coalesce(slot < first_dry_slot, F.lit(False)).alias("in_mixture"),
     )
 

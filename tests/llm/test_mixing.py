@@ -50,6 +50,19 @@ def test_the_schedule_is_earliest_deadline_first_and_never_a_block_off(spark, we
         assert all(abs(served[name] - share * (slot + 1)) < 1 for name, share in shares.items())
 
 
+def test_weights_hold_by_size_where_sources_have_documents_of_different_lengths(spark):
+    texts = ["x" * (5 + n % 7) if n % 10 else "x" * (60 + n % 41) for n in range(600)] + [None, ""]
+    rows = document_rows(texts, ["long"] + ["short"] * 9)
+    docs, mixture = table(spark, "documents", rows), Mixture({"long": 1, "short": 3})
+    mixed = pfair_schedule(docs, mixture, 50, size="n_chars").where("in_mixture").collect()
+    assert len({row.position for row in mixed}) == len(mixed)
+    sizes, served = {row[0]: row[4] or 1 for row in rows}, Counter()
+    for row in sorted(mixed, key=lambda row: row.position):
+        served[row.source] += sizes[row.doc_id]
+        assert abs(served["long"] - served.total() / 4) < 50 + 100
+    assert served["short"] == sum(sizes[row[0]] for row in named(rows) if row[3] == "short")
+
+
 def test_pooled_absent_and_weightless_sources_and_repeated_rows(spark):
     rows = document_rows(ODD_TEXTS * 2, ["a", "a", "a", "a", None, "unnamed", "muted", "muted"])
     docs = table(spark, "documents", rows * 2)
