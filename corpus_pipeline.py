@@ -2,18 +2,23 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the corpus's tables. All but the
 last return documents. A stage's result is written as Parquet and read again by the next, so the
-loss of an executor never costs more than a part of one stage.
+loss of an executor never costs more than a part of one stage, and a stopped run can be resumed.
 
 Every stage reads texts whole, drops columns other than those of documents, and passes an empty
 table on as an empty one.
 """
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.folders import scratch_folder
-from linernotes.llm import line_dedup, mixing, plans, quality, simhash
+from linernotes.folders import full_uri, scratch_folder
+from linernotes.llm import line_dedup, mixing, packing, plans, quality, simhash
 from linernotes.llm.tables import read_table
+from linernotes.session import build_session
+from linernotes.sources.commits import commit, list_commits
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -77,12 +82,34 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the packed pieces.
 
-    Their results go to ``folder``, by default a new one in ``spark.checkpoint.dir``.
+    Each stage commits its result to ``folder``, by default a new one in ``spark.checkpoint.dir``. A
+    run on a folder that has commits continues after the last, and ignores what a stopped stage left
+    behind. It takes the corpus to be unchanged, and refuses a folder that was begun for another.
     """
     folder = folder or scratch_folder(spark, "corpus")
+    corpus = hashlib.sha256(full_uri(spark, sf_dir).encode()).hexdigest()[:16]
+    finished = {done.kind: done for done in list_commits(spark, folder)}
+    if any(done.label != corpus for done in finished.values()):
+        raise FileExistsError(f"{folder} holds the stages of another corpus.")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    for number, (name, stage) in enumerate(STAGES):
+        if name not in finished:
+            write = stage(spark, docs, sf_dir).write.parquet
+            finished[name] = commit(spark, folder, number, name, write, corpus)
+        docs = spark.read.parquet(finished[name].path)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline under ``spark-submit``, and write the windows for a trainer."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training windows.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the windows")
+    parser.add_argument("--work-folder", help="where stages commit; name it again to resume")
+    args = parser.parse_args(arguments)
+    pieces = run(build_session("corpus-pipeline"), args.corpus, args.work_folder)
+    packing.sequences(pieces, pad_id=0).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
