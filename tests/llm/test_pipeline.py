@@ -7,20 +7,23 @@ import pytest
 
 import corpus_pipeline
 from linernotes.llm.plans import BYTE_TOKENIZER
+from linernotes.sources.commits import list_commits
 from linernotes.sources.tables import table_path
 from tests.llm.made_up import library_ids, packed, prose, table
+from tests.support import Stop, assert_rows, stop_at_commit
 
 N_CLEAN = 240
 NOTICE = "All rights reserved."
 
 
 def _run(spark, folder, docs, labels):
-    """The rows that each stage wrote."""
+    """The rows that each stage wrote, and then the windows."""
     for name, rows in (("documents", docs), ("labels", labels)):
         table(spark, name, rows).write.parquet(table_path(str(folder), name))
-    corpus_pipeline.run(spark, str(folder), str(folder / "out"))
-    names = (name for name, _ in corpus_pipeline.STAGES)
-    return {name: spark.read.parquet(str(folder / "out" / name)).collect() for name in names}
+    work, output = str(folder / "work"), str(folder / "windows")
+    corpus_pipeline.main([str(folder), output, "--work-folder", work])
+    paths = {done.kind: done.path for done in list_commits(spark, work)} | {"windows": output}
+    return {name: spark.read.parquet(path).collect() for name, path in paths.items()}
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +41,8 @@ def written(spark, tmp_path_factory):
 
 
 def test_all_but_the_last_stage_return_documents(written):
-    for rows in list(written.values())[:-1]:
-        assert list(rows[0].asDict()) == corpus_pipeline.DOCUMENT_COLUMNS
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        assert list(written[name][0].asDict()) == corpus_pipeline.DOCUMENT_COLUMNS
 
 
 def test_junk_goes_and_clean_documents_stay(written):
@@ -73,5 +76,34 @@ def test_exactly_the_mixed_documents_are_packed(written):
     assert contents == {r.doc_id: packed([*library_ids(BYTE_TOKENIZER, r.text), 0]) for r in mixed}
 
 
+def test_the_windows_hold_every_packed_token(written):
+    n_tokens = sum(piece.length for piece in written["packing"])
+    assert sum(sum(window.piece_lengths) for window in written["windows"]) == n_tokens
+    assert len(written["windows"]) == -(-n_tokens // 1024)
+
+
+def test_a_stopped_run_resumes_but_not_for_another_corpus(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def appending(name):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.selectExpr(f"text || '{name}' AS text")
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [appending(name) for name in "abc"])
+    corpus, work = str(tmp_path), str(tmp_path / "work")
+    docs = table(spark, "documents", [(1, ">", None, None, 1)])
+    docs.write.parquet(table_path(corpus, "documents"))
+    with pytest.raises(Stop), stop_at_commit(nth=2):
+        corpus_pipeline.run(spark, corpus, work)
+    for _ in range(2):
+        assert_rows(corpus_pipeline.run(spark, corpus, work), [(">abc",)])
+    assert calls == list("abbc")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, f"{corpus}/other", work)
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert not any(_run(spark, tmp_path, [], []).values())
