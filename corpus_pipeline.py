@@ -55,8 +55,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources to weights that damp the largest, and leave out their surplus.
 
-    Null sources are pooled with the rare ones, repeated rows travel together, and rows without an
-    id go. Texts pass unchanged.
+    Sources at or below the mean size stay whole. Null is a source of its own, repeated rows travel
+    together, and rows without an id go. Texts pass unchanged.
     """
     return mixing.mixed_documents(docs.select(DOCUMENT_COLUMNS), plans.tempered_schedule(docs))
 

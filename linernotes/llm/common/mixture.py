@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def source_key() -> Column:
+    """A text that tells every ``source`` apart, in their order, and is never null."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Relative weights of the named sources, each of which forms a queue.

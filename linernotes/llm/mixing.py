@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.llm.common.columns import long_array
-from linernotes.llm.common.mixture import Mixture
+from linernotes.llm.common.mixture import Mixture, source_key
+from linernotes.llm.common.pfair import Period, ceil_div, floor_div
 from linernotes.llm.common.prefix_sums import with_offsets
 from linernotes.scaling.materialize import checkpointed
+from linernotes.scaling.skew import Lookup
 
 
 def pfair_schedule(
@@ -46,36 +48,56 @@ def pfair_schedule(
     source and largest size. Rows without an id and other columns, the text among them, are ignored,
     and an empty table gives no rows.
     """
-    named = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
-    draw = F.xxhash64("doc_id", F.lit(seed)).alias("draw")
-    units = F.greatest(F.max(size).cast("bigint"), F.lit(1)) if size else F.lit(1)
-    sized = named.agg(F.min("source").alias("source"), units.alias("units"))
-    queued = checkpointed(sized.select("*", mixture.queue(), draw))
+    queued = checkpointed(_documents(docs, size).select("*", mixture.queue()))
     counted = dict(queued.groupBy("queue").sum("units").collect())
     n_blocks = [-(-counted.get(queue, 0) // block_size) for queue in range(len(mixture.weights))]
     quotas = _quotas([w if n else 0 for w, n in zip(mixture.weights, n_blocks)], resolution)
-    period = _period(docs.sparkSession, quotas)
-
-    length, block = sum(quotas), F.col("block")
-    quota = F.nullifzero(F.get(long_array(quotas), "queue"))
-    slot = _floor_div(block, quota) * length + F.col("phase")
-    missing = period.withColumn("block", F.get(long_array(n_blocks), "queue"))
-    first_dry_slot = missing.where(block % quota == F.col("turn")).agg(F.min(slot)).scalar()
-
-    numbered = with_offsets(queued, "queue", ["draw", "doc_id"], "units")
-    blocks = numbered.withColumn("block", _floor_div(F.col("offset"), F.lit(block_size)))
-    turns = blocks.withColumn("turn", block % quota)
-    return turns.join(F.broadcast(period), ["queue", "turn"], "left").select(
-        "doc_id",
-        "source",
-        F.zeroifnull(quota / max(length, 1)).alias("target_share"),
-        "block",
-        _release(block, quota, length).alias("release"),
-        _deadline(block, quota, length).alias("deadline"),
-        slot.alias("slot"),
-        (slot * block_size + F.col("offset") % block_size).alias("position"),
-        F.coalesce(slot < first_dry_slot, F.lit(False)).alias("in_mixture"),
+    served = [queue for queue, quota in enumerate(quotas) if quota]
+    period = Period([quotas[queue] for queue in served], [1] * len(served))
+    tier = F.col("id").cast("int")
+    queues = docs.sparkSession.range(len(served), numPartitions=1).select(
+        F.get(long_array(served), tier).alias("queue"),
+        F.get(long_array(n_blocks[queue] for queue in served), tier).alias("n_blocks"),
+        tier.alias("tier"),
+        F.lit(0).alias("member"),
+    )
+    return _schedule(queued, queues, period, period.length, block_size, seed)
+
+
+def tempered_schedule(
+    docs: DataFrame,
+    exponent: float = 0.5,
+    block_size: int = 4,
+    seed: int = 0,
+    size: str | None = None,
+) -> DataFrame:
+    """Like ``pfair_schedule``, with a queue for every source and weights that damp the largest.
+
+    A source's weight is its size, or at ``x`` times the mean size ``x**exponent`` times the mean,
+    in whole blocks rounded up. No queue runs dry before all have had that many blocks, so a source
+    at or below the mean stays whole. Null is a source like any other. Equal deadlines go to the
+    larger weight, and then by name. The sources stay in a table, however many they are.
+    """
+    if not 0 <= exponent <= 1:
+        raise ValueError("The exponent must lie between 0 and 1.")
+    queued = checkpointed(_documents(docs, size).withColumn("queue", source_key()))
+    sizes = checkpointed(queued.groupBy("queue").agg(F.sum("units").alias("units")))
+    units, mean = F.col("units"), sizes.agg(F.avg("units")).first()[0] or 1
+    kept = F.when(units <= mean, units).otherwise(F.ceil(mean * (units / mean) ** exponent))
+    weighted = sizes.select(
+        "queue",
+        ceil_div(units, block_size).alias("n_blocks"),
+        ceil_div(F.least(kept, units), block_size).alias("quota"),
+        F.lit(1).alias("one"),
+    )
+    # Different quotas that add up to n blocks are fewer than the square root of 2n.
+    tiers = sorted(weighted.groupBy("quota").count().collect(), reverse=True)
+    period = Period([quota for quota, _ in tiers], [n for _, n in tiers])
+    tier = F.array_position(long_array(period.quotas), F.col("quota")) - 1
+    queues = with_offsets(weighted, "quota", ["queue"], "one").select(
+        "queue", "n_blocks", tier.cast("int").alias("tier"), F.col("offset").alias("member")
     )
+    return _schedule(queued, queues, period, period.length, block_size, seed)
 
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -91,45 +113,41 @@ def _quotas(weights: Sequence[float], resolution: int) -> list[int]:
     return [max(int(round(resolution * w / total, 6)), 1) if w else 0 for w in weights]
 
 
-def _floor_div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
-def _release(block: Column, quota: Column, length: int) -> Column:
-    return _floor_div(block * length, quota)
-
-
-def _deadline(block: Column, quota: Column, length: int) -> Column:
-    return _floor_div((block + 1) * length + quota - 1, quota)
-
-
-def _period(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """Earliest deadline first over one period: its slot ``phase`` is a ``turn`` of a ``queue``."""
-    length = sum(quotas)
-
-    def fill_slot(state: Column, phase: Column) -> Column:
-        def claim(turn: Column, queue: Column) -> Column:
-            quota = F.get(long_array(quotas), queue)
-            due = F.when(_release(turn, quota, length) <= phase, _deadline(turn, quota, length))
-            return F.when(quota > 0, due)
-
-        def award(deadlines: Column) -> Column:
-            winner = (F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int")
-            return F.struct(winner.alias("queue"), F.get(state["turns"], winner).alias("turn"))
-
-        def advance(taken: Column) -> Column:
-            turns = F.transform(state["turns"], lambda n, q: n + (q == taken["queue"]).cast("int"))
-            slots = F.concat(state["slots"], F.array(taken))
-            return F.struct(turns.alias("turns"), slots.alias("slots"))
+def _documents(docs: DataFrame, size: str | None) -> DataFrame:
+    """One row for each ``doc_id``, with its ``source`` and its size in ``units``."""
+    named = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+    units = F.greatest(F.max(size).cast("bigint"), F.lit(1)) if size else F.lit(1)
+    return named.agg(F.min("source").alias("source"), units.alias("units"))
 
-        # Passing a value through an array of one computes it once, however often it is used.
-        claims = F.array(F.transform(state["turns"], claim))
-        return F.transform(F.transform(claims, award), advance)[0]
 
-    start = F.struct(
-        long_array(0 for _ in quotas).alias("turns"),
-        F.array().cast("array<struct<queue: int, turn: bigint>>").alias("slots"),
+def _schedule(
+    queued: DataFrame, queues: DataFrame, period: Period, n_slots: int, block_size: int, seed: int
+) -> DataFrame:
+    """Place the documents. A weighted queue has ``n_blocks``, and is ``member`` of a ``tier``."""
+    block, tier, slot = F.col("block"), F.col("tier"), F.col("slot")
+    quota, slots = period.quota(tier), period.slots(queued.sparkSession, n_slots)
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        # Blocks without weight match no slot. They keep their number, to spread over the tasks.
+        turn = F.coalesce(block % quota * period.n_members(tier) + F.col("member"), block)
+        phased = blocks.withColumn("turn", turn).join(slots, ["tier", "turn"], "left")
+        return phased.withColumn("slot", floor_div(block, quota) * period.length + F.col("phase"))
+
+    weighted = Lookup.of(queues)
+    missing = with_slots(weighted.rows.withColumnRenamed("n_blocks", "block"))
+    first_dry_slot = missing.agg(F.min(slot)).scalar()
+
+    drawn = queued.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    numbered = with_offsets(drawn, "queue", ["draw", "doc_id"], "units")
+    blocks = numbered.withColumn("block", floor_div(F.col("offset"), block_size))
+    return with_slots(weighted.join_onto(blocks, ["queue"], "left")).select(
+        "doc_id",
+        "source",
+        F.zeroifnull(quota / max(period.length, 1)).alias("target_share"),
+        "block",
+        period.release(block, tier).alias("release"),
+        period.deadline(block, tier).alias("deadline"),
+        "slot",
+        (slot * block_size + F.col("offset") % block_size).alias("position"),
+        F.coalesce(slot < first_dry_slot, F.lit(False)).alias("in_mixture"),
     )
-    slots = F.aggregate(long_array(range(length)), start, fill_slot)["slots"]
-    listed = spark.range(0, 1, numPartitions=1).select(F.posexplode(slots).alias("phase", "slot"))
-    return checkpointed(listed.select("phase", "slot.*"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from linernotes.folders import scratch_folder
 from linernotes.llm import chat, line_dedup, mixing, packing, quality, simhash, token_files, warc
-from linernotes.llm.common.mixture import Mixture
 from linernotes.llm.common.tokens import SharedTokenizer, tokenizer_file
 from linernotes.llm.graph_search import GraphIndex
 from linernotes.llm.tables import read_table
@@ -80,7 +79,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 def tempered_schedule(docs: DataFrame) -> DataFrame:
     """Interleave the sources, with those above the mean size weighted by their square root."""
-    return mixing.pfair_schedule(docs, Mixture.measure(docs, F.lit(1)).tempered(0.5))
+    return mixing.tempered_schedule(docs, exponent=0.5)
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:

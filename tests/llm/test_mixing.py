@@ -8,6 +8,7 @@ import pytest
 
 from linernotes.llm.common.mixture import Mixture
 from linernotes.llm.mixing import mixed_documents, pfair_schedule
+from linernotes.llm.plans import tempered_schedule
 from tests.llm.made_up import ODD_TEXTS, document_rows, named, table
 from tests.support import assert_rows, physical_plan
 
@@ -80,3 +81,40 @@ def test_pooled_absent_and_weightless_sources_and_repeated_rows(spark):
 
 def test_an_empty_table_has_an_empty_schedule(spark):
     assert_rows(pfair_schedule(table(spark, "documents", []), Mixture({"a": 1})), [])
+    assert_rows(tempered_schedule(table(spark, "documents", [])), [])
+
+
+def _rows_of(sizes):
+    sources = [source for source, n in sizes.items() for _ in range(n)]
+    return document_rows(["Text."] * len(sources), sources)
+
+
+def test_a_hundred_equal_sources_lose_nothing(spark):
+    sizes = {f"s{n:02d}": 10 for n in range(100)}
+    placed = tempered_schedule(table(spark, "documents", _rows_of(sizes))).collect()
+    assert Counter(row.source for row in placed if row.in_mixture) == sizes
+    assert {row.target_share for row in placed} == {0.01}
+
+
+def test_a_long_tail_stays_whole_and_on_schedule_beside_a_hot_source(spark, either_scale):
+    sizes = {"hot": 6000, None: 3} | {f"mid{n}": 70 + 37 * n for n in range(20)}
+    sizes |= {f"tail{n}": 1 + n % 50 for n in range(300)}
+    rows = _rows_of(sizes)
+    repeats = [row for row in rows if row[3] == "tail20"] * 2
+    schedule = tempered_schedule(table(spark, "documents", rows + repeats))
+    assert "Python" not in physical_plan(schedule)
+    placed = schedule.collect()
+    assert len({row.position for row in placed}) == len(placed) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in placed)
+
+    mean = sum(sizes.values()) / len(sizes)
+    quotas = {name: math.ceil(min(n, math.sqrt(n * mean)) / 4) for name, n in sizes.items()}
+    kept = Counter(row.source for row in placed if row.in_mixture)
+    assert all(kept[name] == n for name, n in sizes.items() if n <= mean)
+    assert all(kept[name] >= min(n, 4 * quotas[name]) for name, n in sizes.items())
+
+    in_order = sorted(sizes, key=lambda name: (-quotas[name], name or ""))
+    shares = {name: Fraction(quotas[name], sum(quotas.values())) for name in in_order}
+    n_blocks = {name: math.ceil(n / 4) for name, n in sizes.items()}
+    slots = sorted({(r.slot, (r.source, r.release, r.deadline)) for r in placed if r.in_mixture})
+    assert slots == list(enumerate(_earliest_deadline_first(shares, n_blocks)))
