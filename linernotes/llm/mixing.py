@@ -9,9 +9,11 @@ The schedule repeats after as many slots as the weights' common denominator. So
 out, and every block looks up its slot in it. Everything runs in the JVM.
 """
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.common.columns import long_array
@@ -21,19 +23,23 @@ from linernotes.llm.common.prefix_sums import with_offsets
 from linernotes.scaling.materialize import checkpointed
 from linernotes.scaling.skew import Lookup
 
+# The length of a period must fit in 64 bits.
+_MAX_PERIOD = 10**18
+
 
 def pfair_schedule(
     docs: DataFrame,
     mixture: Mixture,
     block_size: int = 4,
-    resolution: int = 2400,
+    resolution: int | None = None,
     seed: int = 0,
     size: str | None = None,
 ) -> DataFrame:
     """The place of every ``(doc_id, source)`` in the interleaved corpus.
 
     Each queue of the mixture is shuffled by ``seed`` and cut into blocks of ``block_size``
-    documents. Weights are rounded down to whole slots out of ``resolution``, but not to zero.
+    documents. The weights hold as given, to 18 decimals of their sum. Only if a ``resolution`` is
+    asked for are they rounded down to whole slots out of that many, but not to zero.
     Returns ``doc_id``, ``source``, ``target_share``, ``block``, its ``release``, ``deadline`` and
     ``slot``, and the document's ``position``, which orders the corpus.
 
@@ -61,7 +67,10 @@ def pfair_schedule(
         tier.alias("tier"),
         F.lit(0).alias("member"),
     )
-    return _schedule(queued, queues, period, period.length, block_size, seed)
+    # A period can be far longer than the corpus, which needs it only until every queue is dry.
+    dry_by = (-(-(n_blocks[queue] + 1) * period.length // quotas[queue]) for queue in served)
+    n_slots = min(max(dry_by, default=0), period.length)
+    return _schedule(queued, queues, period, n_slots, block_size, seed)
 
 
 def tempered_schedule(
@@ -107,10 +116,13 @@ def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     return rows.join(places, "doc_id").orderBy("position").select("doc.*")
 
 
-def _quotas(weights: Sequence[float], resolution: int) -> list[int]:
-    """Each queue's slots in one period."""
-    total = sum(weights)
-    return [max(int(round(resolution * w / total, 6)), 1) if w else 0 for w in weights]
+def _quotas(weights: Sequence[float], resolution: int | None) -> list[int]:
+    """Each queue's slots in one period. A weight is read as the decimal that it prints as."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    total = sum(exact) or 1
+    shares = [weight / total for weight in exact]
+    length = resolution or min(math.lcm(*(share.denominator for share in shares)), _MAX_PERIOD)
+    return [max(int(round(length * share, 6)), 1) if share else 0 for share in shares]
 
 
 def _documents(docs: DataFrame, size: str | None) -> DataFrame:

@@ -118,3 +118,20 @@ def test_a_long_tail_stays_whole_and_on_schedule_beside_a_hot_source(spark, eith
     n_blocks = {name: math.ceil(n / 4) for name, n in sizes.items()}
     slots = sorted({(r.slot, (r.source, r.release, r.deadline)) for r in placed if r.in_mixture})
     assert slots == list(enumerate(_earliest_deadline_first(shares, n_blocks)))
+
+
+@pytest.mark.parametrize("weights", [(100_000, 1600, 1690, 7), (math.pi, 0.1 / 3, 0.05, 1e-5)])
+def test_weights_are_met_without_rounding(spark, weights):
+    sizes = {"a": 4000, "b": 90, "c": 90, "d": 1}
+    mixture = Mixture(dict(zip(sizes, weights)))
+    placed = pfair_schedule(table(spark, "documents", _rows_of(sizes)), mixture, 1).collect()
+    assert all(row.release <= row.slot < row.deadline for row in placed)
+
+    exact = {source: Fraction(str(weight)) for source, weight in mixture.named.items()}
+    shares = {source: weight / sum(exact.values()) for source, weight in exact.items()}
+    assert {row.source: row.target_share for row in placed} == pytest.approx(shares, rel=1e-9)
+    served = Counter()
+    for slot, source in sorted((row.slot, row.source) for row in placed if row.in_mixture):
+        served[source] += 1
+        assert all(abs(served[name] - share * (slot + 1)) < 1 for name, share in shares.items())
+    assert served["a"] == sizes["a"]
