@@ -29,17 +29,18 @@ class Mixture:
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, size: Column, max_sources: int = 64, min_share: float = 0.005
+        cls, rows: DataFrame, size: Column, max_sources: int | None = None, min_share: float = 0.0
     ) -> "Mixture":
         """The proportions that the rows have now, by the total ``size`` of each ``source``.
 
-        The largest sources are named, and the smallest are pooled until no queue holds less than
-        ``min_share``. So a corpus may have any number of sources.
+        Every source but null is named. On request, only the largest ``max_sources`` are, or the
+        smallest are pooled until no queue holds less than ``min_share``.
         """
         sizes = rows.groupBy("source").agg(F.sum(size).alias("size"))
         total = sizes.agg(F.sum("size")).first()[0] or 0
         large = sizes.where(F.col("source").isNotNull() & (F.col("size") >= total * min_share))
-        named = dict(large.orderBy(F.desc("size"), "source").take(max_sources))
+        ranked = large.orderBy(F.desc("size"), "source")
+        named = dict(ranked.collect() if max_sources is None else ranked.take(max_sources))
         if named and 0 < total - sum(named.values()) < total * min_share:
             named.popitem()
         return cls(named, total - sum(named.values()))

@@ -7,6 +7,9 @@ needs padding.
 
 What a queue has earned by any round has a closed form. Every task therefore knows the exact
 deficits at its own documents, and the result is that of a single pass over the whole corpus.
+
+Sources that earn less than a token per round can be any number, so they stay in a table. Together
+they have the last turn of a round, and a second round-robin deals it out to them token by token.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,17 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.common.batches import bounded_batches, expand, offsets_of, to_binary, to_bytes
-from linernotes.llm.common.mixture import Mixture
+from linernotes.llm.common.columns import uniform_draw
+from linernotes.llm.common.mixture import Mixture, source_key
 from linernotes.llm.common.prefix_sums import with_offsets
 from linernotes.llm.common.tokens import SharedTokenizer, id_type
 from linernotes.scaling.materialize import checkpointed
-from linernotes.scaling.skew import spread
+from linernotes.scaling.skew import MAX_PARTITIONS, spread
 
 # Earnings are fixed-point numbers, exact in 64 bits for up to 10**14 tokens.
 FRACTION_BITS = 16
 
 _CUT_BYTES = 2 * 1024 * 1024
 
+_RARE_TOKENS_PER_TASK = 1_000_000
+
 _PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -49,14 +55,20 @@ class Rounds:
     quanta: np.ndarray
 
     @classmethod
-    def plan(cls, totals: Sequence[int], weights: Sequence[float], round_tokens: int) -> "Rounds":
+    def plan(
+        cls,
+        totals: Sequence[int],
+        weights: Sequence[float],
+        round_tokens: int,
+        min_quantum: float = 1,
+    ) -> "Rounds":
         """Share out rounds of ``round_tokens`` until queues of these sizes are all empty."""
         totals = np.array(totals, np.int64)
         phases, first_round, earned = [], 0, np.zeros_like(totals)
         while (waiting := (owed := (totals << FRACTION_BITS) - earned) > 0).any():
             shares = np.where(waiting, weights, 0.0)
             shares = shares if shares.any() else np.where(waiting, totals, 0.0)
-            tokens = np.maximum(round_tokens * shares / shares.sum(), shares > 0)
+            tokens = np.maximum(round_tokens * shares / shares.sum(), (shares > 0) * min_quantum)
             quanta = np.rint(tokens * (1 << FRACTION_BITS)).astype(np.int64)
             phases.append((first_round, earned, quanta))
             n_rounds = (-(-owed[quanta > 0] // quanta[quanta > 0])).min()
@@ -100,30 +112,30 @@ def pack(
     little-endian 32-bit integers. Every token lies in exactly one piece.
 
     The default mixture is the corpus's own token proportions, the only ones that all windows can
-    have. Under another, a queue that runs dry leaves its share to the rest, a queue with any weight
-    earns at least a token per round, and one with none comes last. A larger ``round_windows`` gives
-    longer pieces, and meets the mixture over that many windows.
+    have. Every source, null among them, then has a quantum and a deficit of its own, however small.
+    Under a given mixture, the sources that it does not name share its last queue, a queue that runs
+    dry leaves its share to the rest, a queue with any weight earns at least a token per round, and
+    one with none comes last. A larger ``round_windows`` gives longer pieces, and meets the mixture
+    over that many windows.
 
     Queues are shuffled by ``seed``. A null or empty text is ``end_id`` alone, a long text spans
-    windows, a null source joins the mixture's pool, and a repeated row is packed each time. Rows
-    without an id and other columns are ignored, and an empty table gives no rows.
+    windows, and a repeated row is packed each time. Rows without an id and other columns are
+    ignored, and an empty table gives no rows.
     """
     encoded = checkpointed(_encode(docs, tokenizer, end_id))
     order = {"draw": F.xxhash64("doc_id", F.lit(seed)), "content": F.xxhash64("ids")}
     sizes = checkpointed(encoded.withColumns(order).drop("ids"))
-    mixture = mixture or Mixture.measure(sizes, F.col("doc_tokens"))
-    queued = sizes.select("row", "doc_tokens", *order, mixture.queue())
-    counted = dict(queued.groupBy("queue").sum("doc_tokens").collect())
-    totals = [counted.get(queue, 0) for queue in range(len(mixture.weights))]
-    rounds = Rounds.plan(totals, mixture.weights, window * round_windows)
+    if mixture is None:
+        rounds, places = _by_own_shares(sizes, list(order), window * round_windows, seed)
+    else:
+        rounds, places = _by_mixture(sizes, list(order), window * round_windows, mixture)
     stored_type = id_type(tokenizer.n_ids)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "ids", _CUT_BYTES):
             yield _pieces(batch, stored_type, rounds, window)
 
-    places = with_offsets(queued, "queue", list(order), "doc_tokens")
-    return encoded.join(places.select("row", "queue", "offset"), "row").mapInArrow(cut, _PIECES)
+    return encoded.join(places, "row").mapInArrow(cut, _PIECES)
 
 
 def sequences(pieces: DataFrame, pad_id: int, window: int = 1024) -> DataFrame:
@@ -156,33 +168,92 @@ def _encode(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int) -> DataFra
     return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
+def _by_mixture(
+    sizes: DataFrame, order: Sequence[str], round_tokens: int, mixture: Mixture
+) -> tuple[Rounds, DataFrame]:
+    """The rounds, and each ``row``'s ``queue`` and ``offset`` there."""
+    queued = sizes.select("row", "doc_tokens", *order, mixture.queue())
+    counted = dict(queued.groupBy("queue").sum("doc_tokens").collect())
+    totals = [counted.get(queue, 0) for queue in range(len(mixture.weights))]
+    places = with_offsets(queued, "queue", order, "doc_tokens").select("row", "queue", "offset")
+    return Rounds.plan(totals, mixture.weights, round_tokens), places
+
+
+def _by_own_shares(
+    sizes: DataFrame, order: Sequence[str], round_tokens: int, seed: int
+) -> tuple[Rounds, DataFrame]:
+    """The same for the corpus's own proportions, with the ``spots`` of rare sources' tokens."""
+    keyed = sizes.select("row", "doc_tokens", *order, source_key().alias("source"))
+    totals = checkpointed(keyed.groupBy("source").agg(F.sum("doc_tokens").alias("total")))
+    n_tokens = totals.agg(F.sum("total")).first()[0] or 0
+    is_rare = F.col("total") < -(-n_tokens // round_tokens)
+    common = dict(totals.where(~is_rare).orderBy(F.desc("total"), "source").collect())
+    mixture = Mixture(common, rest=n_tokens - sum(common.values()))
+    rounds = Rounds.plan(mixture.weights, mixture.weights, round_tokens, 2**-FRACTION_BITS)
+
+    numbered = with_offsets(keyed, "source", order, "doc_tokens")
+    places = numbered.select("row", mixture.queue(), "offset")
+    if mixture.rest:
+        rare = numbered.join(totals.where(is_rare), "source")
+        places = places.join(_spots(rare, mixture.rest, seed), "row", "left")
+    return rounds, places
+
+
+def _spots(rare: DataFrame, n_tokens: int, seed: int) -> DataFrame:
+    """For each ``row``, the ``spots`` of its tokens among those of all rare sources.
+
+    A source earns in proportion to its ``total``, and a token is due once it is earned. Each source
+    starts with a drawn deficit, or all those of one size would come due in the same round.
+    """
+    n_tasks = min(n_tokens // _RARE_TOKENS_PER_TASK + 1, MAX_PARTITIONS)
+    numbers = F.explode(F.sequence(F.col("offset") + 1, F.col("offset") + F.col("doc_tokens")))
+    tokens = rare.repartition(n_tasks, "row").select("row", "source", "total", numbers.alias("nth"))
+    due = (F.col("nth") - uniform_draw("source", F.lit(seed))) / F.col("total")
+    timed = tokens.select("row", "source", due.alias("due"), F.lit(1).alias("one"))
+    dealt = with_offsets(timed, "one", ["due", "source"], "one")
+    return dealt.groupBy("row").agg(F.sort_array(F.collect_list("offset")).alias("spots"))
+
+
+def _runs(docs: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Tokens that are adjacent in a queue: their document, start in it, offset and number."""
+    offsets, sizes = docs["offset"].to_numpy(), docs["doc_tokens"].to_numpy()
+    if "spots" not in docs.schema.names:
+        return np.arange(len(docs)), np.zeros_like(sizes), offsets, sizes
+    is_rare = np.asarray(docs["spots"].is_valid())
+    doc, starts = expand(np.where(is_rare, sizes, 1))
+    heads = offsets[doc]
+    heads[is_rare[doc]] = docs["spots"].flatten().to_numpy()
+    return doc, starts, heads, np.where(is_rare, 1, sizes)[doc]
+
+
 def _pieces(
     docs: pa.RecordBatch, stored_type: np.dtype, rounds: Rounds, window: int
 ) -> pa.RecordBatch:
     """Cut documents where their queue's turn ends, and again where a window is full."""
-    queues, heads, sizes = (docs[name].to_numpy() for name in ("queue", "offset", "doc_tokens"))
+    doc, starts, heads, sizes = _runs(docs)
+    queues = docs["queue"].to_numpy()[doc]
     first_round = rounds.round_of(queues, heads)
-    doc, nth_turn = expand(rounds.round_of(queues, heads + sizes - 1) - first_round + 1)
-    before, after, position = rounds.turns(queues[doc], first_round[doc] + nth_turn)
+    run, nth_turn = expand(rounds.round_of(queues, heads + sizes - 1) - first_round + 1)
+    before, after, position = rounds.turns(queues[run], first_round[run] + nth_turn)
 
-    # Where the document would begin in the stream, had all of it been sent in this turn.
-    origin = position - before + heads[doc]
+    # Where the run would begin in the stream, had all of it been sent in this turn.
+    origin = position - before + heads[run]
     begin = np.maximum(position, origin)
-    end = np.minimum(position + after - before, origin + sizes[doc])
+    end = np.minimum(position + after - before, origin + sizes[run])
 
     turn, nth_window = expand((end - 1) // window - begin // window + 1)
     sequence = begin[turn] // window + nth_window
     begin = np.maximum(begin[turn], sequence * window)
     length = np.minimum(end[turn], (sequence + 1) * window) - begin
-    owner = doc[turn]
+    owner = doc[run[turn]]
     ids = to_bytes(docs["ids"])[0].view(stored_type).astype("<u4")
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"].take(owner),
             "source": docs["source"].take(owner),
-            "start": begin - origin[turn],
+            "start": begin - origin[turn] + starts[run[turn]],
             "length": length,
-            "doc_tokens": sizes[owner],
+            "doc_tokens": docs["doc_tokens"].take(owner),
             "sequence_id": sequence,
             "offset": begin - sequence * window,
             "ids": to_binary(ids, offsets_of(length)),

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -117,3 +118,30 @@ def test_a_window_whose_length_is_a_power_of_two_is_not_padded(spark):
 
 def test_an_empty_table_has_no_pieces(spark, byte_tokenizer):
     assert_rows(pack(table(spark, "documents", []), byte_tokenizer, 0), [])
+
+
+@pytest.mark.parametrize(
+    "sources",
+    [
+        [f"s{n}" for n in range(100)],
+        ["hot"] * 150 + [None] * 20 + [f"s{n}" for n in range(300)] + ["s0", "s1"],
+        ["hot"] * 400 + ["rare"],
+    ],
+    ids=["equal", "long_tail", "one_rare"],
+)
+def test_every_source_keeps_to_its_share_however_many_or_small(spark, byte_tokenizer, sources):
+    text = prose(random.Random(0), 8)
+    rows, ids = document_rows([text] * len(sources), sources), library_ids(BYTE_TOKENIZER, text)
+    pieces = pack(table(spark, "documents", rows), byte_tokenizer, 0, WINDOW).collect()
+    shares = {source: n / len(sources) for source, n in Counter(sources).items()}
+    contents, sent = defaultdict(bytes), Counter()
+    for window in _windows(pieces):
+        for piece in window:
+            assert 4 * piece.start == len(contents[piece.doc_id])
+            assert piece.doc_tokens == len(ids) + 1
+            contents[piece.doc_id] += piece.ids
+            sent[piece.source] += piece.length
+        n_sent = sent.total()
+        # The first queue fills in for the deficits of the other two, each up to a token.
+        assert max(abs(sent[source] - share * n_sent) for source, share in shares.items()) <= 2
+    assert contents == {row[0]: packed([*ids, 0]) for row in named(rows)}
