@@ -1,28 +1,49 @@
-"""Encoding reviews once, into a stored table of keyed sentence vectors."""
+"""Encoding reviews once, into a stored table of keyed sentence vectors.
+
+Vectors take several times the room of their text, so each is written once and then stays where it
+is. The table is bucketed by review, and text is shuffled to the buckets. A migration writes the
+vectors of the sentences that changed, and for the others only their new positions.
+"""
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linernotes.functions.keys import sentence_key
 from linernotes.functions.splitters import STANDARD, Splitter
+from linernotes.kernels.arrow import first_of_each
 from linernotes.models.saved_splitters import load_splitter, save_splitter
 from linernotes.operators.encoders import SentenceEncoder, with_vectors
-from linernotes.operators.sentences import aligned_sentences, explode_sentences
-from linernotes.scaling.materialize import checkpointed, partitioned
+from linernotes.operators.sentences import aligned_sentences, number_sentences
+from linernotes.scaling.blocks import VALUES_PER_TASK, task_count
+from linernotes.scaling.materialize import partitioned
 from linernotes.scaling.ranking import first_per_group
-from linernotes.sources.commits import list_commits
-from linernotes.sources.stored import SNAPSHOT, StoredTable
+from linernotes.sources.buckets import read_buckets, write_buckets
+from linernotes.sources.commits import Commit, commit, list_commits
+from linernotes.sources.stored import DELTA, SNAPSHOT, no_rows
 
 REVIEWS_PER_COMMIT = 200_000_000
 
+_MIGRATION = "migration"
+_SHORT_SENTENCE_BYTES = 32
+
 _COLUMNS = ["sentence_key", "product_id", "star_rating", "vector"]
 _OLD_POSITIONS = ["old_first_pos", "old_last_pos"]
 _SCHEMA = (
     "sentence_key string, product_id string, star_rating int, vector array<double>, "
     "review_id string, body_hash bigint, old_first_pos int, old_last_pos int"
 )
+_REVIEW = ["review_id", "body_hash", "product_id", "star_rating"]
+_MOVES_SCHEMA = (
+    "review_id string, body_hash bigint, product_id string, star_rating int, "
+    "new_positions array<int>, changed array<struct<"
+    "sentence_pos: int, sentence: string, old_first_pos: int, old_last_pos: int>>"
+)
 _PREFERENCE = ("review_body", "product_id", "star_rating")
 
 
@@ -30,36 +51,38 @@ class VectorStore:
     """Sentence vectors by key, and the splitter that gives the keys their meaning.
 
     Every commit names its splitter, and a change of splitter is a single commit, so a reader never
-    sees the keys of two. Reviews without an id are skipped. Of those that share one, the first by
-    body, product and rating is used, which keeps the keys unique.
+    sees the keys of two. That commit builds on the earlier ones, which must be kept. Reviews
+    without an id are skipped. Of those that share one, the first by body, product and rating is
+    used, which keeps the keys unique.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = StoredTable(spark, path, _SCHEMA)
+        self.path = path
         self._splitters = f"{path}/splitters"
 
     @property
     def splitter(self) -> Splitter:
         """The splitter of the stored keys."""
-        commits = list_commits(self.spark, self.table.path)
-        fingerprint = (commits and commits[-1].label) or STANDARD.fingerprint
-        return load_splitter(self.spark, fingerprint, self._splitters)
+        return self._splitter_of(self._commits())
 
     @property
     def is_migrated(self) -> bool:
         """Whether a ``migrate`` has ever finished."""
-        return any(commit.kind == SNAPSHOT for commit in list_commits(self.spark, self.table.path))
+        return any(done.kind != DELTA for done in self._commits())
 
     def read(self) -> DataFrame:
         """Each sentence's ``sentence_key``, ``product_id``, ``star_rating`` and ``vector``."""
-        return self.table.read().select(_COLUMNS)
+        return self._rows(self._commits()).select(_COLUMNS)
 
     def with_text(self, reviews: DataFrame) -> DataFrame:
         """The same with the ``sentence`` itself, and its positions before the last migration."""
-        texts = _keyed(explode_sentences(_chosen(reviews), self.splitter))
-        joined = self.table.read().join(texts["sentence_key", "sentence"], "sentence_key", "left")
-        return joined.select(*_COLUMNS, "sentence", *_OLD_POSITIONS)
+        commits = self._commits()
+        bodies = _chosen(reviews, _n_buckets(*commits) or task_count(self.spark))
+        texts = self._splitter_of(commits).cut(bodies).select("review_id", "sentences")
+        joined = self._rows(commits).join(texts.hint("merge"), "review_id", "left")
+        sentence = F.get("sentences", F.col("sentence_pos") - 1).alias("sentence")
+        return joined.select(*_COLUMNS, sentence, *_OLD_POSITIONS)
 
     def add(
         self,
@@ -73,44 +96,102 @@ class VectorStore:
         Work is committed in parts of whole reviews, so a run that is stopped loses at most one
         part.
         """
-        if self.table.exists and self.splitter.fingerprint != splitter.fingerprint:
-            raise FileExistsError(f"{self.table.path} holds the keys of another splitter.")
+        commits = self._commits()
+        if commits and self.splitter.fingerprint != splitter.fingerprint:
+            raise FileExistsError(f"{self.path} holds the keys of another splitter.")
         save_splitter(self.spark, splitter, self._splitters)
-        stored_ids = self.table.read().select("review_id").distinct()
-        pending = reviews.dropna(subset="review_id").join(stored_ids, "review_id", "anti")
-        no_past = dict.fromkeys(_OLD_POSITIONS, F.lit(None))
-        for part in _in_parts(_chosen(pending), math.ceil(pending.count() / reviews_per_commit)):
-            encoded = with_vectors(_keyed(explode_sentences(part, splitter)), encoder)
-            self.table.update(encoded.withColumns(no_past), label=splitter.fingerprint)
+        pending = reviews.dropna(subset="review_id").join(self._known(commits), "review_id", "anti")
+        n_reviews, n_buckets = _measured(pending, encoder.dimensions)
+        n_buckets = max(n_buckets, _n_buckets(*commits))
+        for part in _in_parts(pending, math.ceil(n_reviews / reviews_per_commit)):
+            sentences = number_sentences(splitter.cut(_chosen(part, n_buckets)).drop("review_body"))
+            write = partial(_write_vectors, sentences, encoder, n_buckets)
+            self._commit(DELTA, write, splitter, n_buckets)
 
     def migrate(self, reviews: DataFrame, encoder: SentenceEncoder, splitter: Splitter) -> None:
         """Replace the table by these reviews as another splitter cuts them, unless that is done.
 
         A sentence that the table already has, from the same body, keeps its vector.
         """
-        former = self.splitter
+        commits, former = self._commits(), self.splitter
         if self.is_migrated and former.fingerprint == splitter.fingerprint:
             return
         save_splitter(self.spark, splitter, self._splitters)
-        stored, body = self.table.read(), ["review_id", "body_hash"]
-        known = stored.select(*body, F.lit(True).alias("is_known")).distinct()
-        bodies = _chosen(reviews).join(known, body, "left")
-        of_known_body = {name: F.when(F.col("is_known"), F.col(name)) for name in _OLD_POSITIONS}
-        old_key = sentence_key(F.col("review_id"), F.col("old_first_pos"))
-        sentences = checkpointed(
-            _keyed(aligned_sentences(bodies, former, splitter))
-            .withColumns(of_known_body)
-            .withColumn("old_key", F.when(F.col("is_unchanged"), old_key))
-        )
-        old_vectors = stored.select(F.col("sentence_key").alias("old_key"), "vector")
-        kept = sentences.join(old_vectors, "old_key")
-        encoded = with_vectors(sentences.where(F.isnull("old_key")), encoder)
-        self.table.replace(kept.union(encoded[kept.columns]), label=splitter.fingerprint)
-
-
-def _chosen(reviews: DataFrame) -> DataFrame:
+        n_buckets = _n_buckets(*commits) or _measured(reviews, encoder.dimensions)[1]
+        known = self._known(commits).hint("merge")
+        bodies = _chosen(reviews, n_buckets).join(known, "review_id", "left")
+        is_known = F.col("stored_hash") == F.col("body_hash")
+        of_known_body = {name: F.when(is_known, F.col(name)) for name in _OLD_POSITIONS}
+        sentences = aligned_sentences(bodies, former, splitter).withColumns(of_known_body)
+
+        def write(path: str) -> None:
+            write_buckets(_moves(sentences, n_buckets), f"{path}/moves", "review_id", n_buckets)
+            moves = self._scan(f"{path}/moves", _MOVES_SCHEMA, n_buckets)
+            changed = moves.select(*_REVIEW, F.inline("changed"))
+            _write_vectors(changed, encoder, n_buckets, f"{path}/vectors")
+
+        self._commit(_MIGRATION, write, splitter, n_buckets)
+
+    def _commits(self) -> list[Commit]:
+        return list_commits(self.spark, self.path)
+
+    def _commit(
+        self, kind: str, write: Callable[[str], None], splitter: Splitter, n_buckets: int
+    ) -> None:
+        version = max((done.version + 1 for done in self._commits()), default=0)
+        commit(self.spark, self.path, version, kind, write, f"{splitter.fingerprint}-{n_buckets}")
+
+    def _splitter_of(self, commits: list[Commit]) -> Splitter:
+        fingerprint = (commits and commits[-1].label.partition("-")[0]) or STANDARD.fingerprint
+        return load_splitter(self.spark, fingerprint, self._splitters)
+
+    def _rows(self, commits: list[Commit]) -> DataFrame:
+        """The table after these commits, with each key's ``sentence_pos``."""
+        position = F.substring_index("sentence_key", ",", -1).cast("int").alias("sentence_pos")
+        rows = no_rows(self.spark, StructType.fromDDL(_SCHEMA)).select("*", position)
+        for done in commits:
+            path, n_buckets = done.path, _n_buckets(done)
+            if done.kind == _MIGRATION:
+                rows = _moved(rows, self._scan(f"{path}/moves", _MOVES_SCHEMA, n_buckets))
+                path = f"{path}/vectors"
+            written = self._scan(path, _SCHEMA, n_buckets).select("*", position)
+            rows = written if done.kind == SNAPSHOT else rows.unionByName(written)
+        return rows
+
+    def _known(self, commits: list[Commit]) -> DataFrame:
+        """Each stored ``review_id``, with the ``stored_hash`` of the body that was used."""
+        firsts = self._rows(commits).where(F.col("sentence_pos") == 1)
+        return firsts.select("review_id", F.col("body_hash").alias("stored_hash"))
+
+    def _scan(self, path: str, schema: str, n_buckets: int) -> DataFrame:
+        if not n_buckets:
+            return self.spark.read.schema(schema).parquet(path)
+        return read_buckets(self.spark, path, schema, "review_id", n_buckets)
+
+
+def _n_buckets(*commits: Commit) -> int:
+    """The most buckets that any of the commits has; 0 if they were written without."""
+    return max((int(done.label.partition("-")[2] or 0) for done in commits), default=0)
+
+
+def _measured(reviews: DataFrame, dimensions: int) -> tuple[int, int]:
+    """The number of reviews, and of buckets that leave a task no more vectors than it can sort."""
+    n_reviews, n_bytes = reviews.agg(F.count("*"), F.sum(F.octet_length("review_body"))).first()
+    n_values = (n_bytes or 0) / _SHORT_SENTENCE_BYTES * dimensions
+    return n_reviews, task_count(reviews.sparkSession, n_values / VALUES_PER_TASK)
+
+
+def _chosen(reviews: DataFrame, n_buckets: int) -> DataFrame:
+    """The row that stands for each id, in its bucket. Repeats are thinned before that shuffle."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranked = batch.sort_by([(name, "ascending") for name in batch.schema.names])
+            yield ranked.take(first_of_each(ranked["review_id"]))
+
     named = reviews.where(F.col("review_id").isNotNull()).select("review_id", *_PREFERENCE)
-    chosen = first_per_group(named, ["review_id"], _PREFERENCE)
+    bucketed = named.mapInArrow(thin, named.schema).repartition(n_buckets, "review_id")
+    chosen = first_per_group(bucketed, ["review_id"], _PREFERENCE)
     return chosen.withColumn("body_hash", F.xxhash64("review_body"))
 
 
@@ -119,10 +200,54 @@ def _keyed(sentences: DataFrame) -> DataFrame:
     return sentences.withColumn("sentence_key", key)
 
 
+def _write_vectors(
+    sentences: DataFrame, encoder: SentenceEncoder, n_buckets: int, path: str
+) -> None:
+    # Spark leaves this shuffle out if the sentences are still in their buckets.
+    encoded = with_vectors(_keyed(sentences.repartition(n_buckets, "review_id")), encoder)
+    rows = encoded.to(StructType.fromDDL(_SCHEMA))
+    if not getattr(encoder, "keeps_order", False):
+        rows = rows.repartition(n_buckets, "review_id")
+    write_buckets(rows, path, "review_id", n_buckets)
+
+
+def _moves(aligned: DataFrame, n_buckets: int) -> DataFrame:
+    """Per review, its ``changed`` sentences and the ``new_positions`` of the stored ones.
+
+    The latter are listed by old position, with null for a sentence that is no more.
+    """
+    is_kept = F.col("is_unchanged") & F.col("old_first_pos").isNotNull()
+    kept = F.when(is_kept, F.struct(F.col("old_first_pos").alias("old"), "sentence_pos"))
+    changed = F.when(~is_kept, F.struct("sentence_pos", "sentence", *_OLD_POSITIONS))
+    listed = aligned.repartition(n_buckets, "review_id").groupBy(_REVIEW).agg(
+        F.sort_array(F.collect_list(kept)).alias("kept"), F.collect_list(changed).alias("changed")
+    )
+
+    def after_gap(sentence: Column, index: Column) -> Column:
+        n_gone = sentence["old"] - F.coalesce(F.get("kept", index - 1)["old"], F.lit(0)) - 1
+        gap = F.array_repeat(F.lit(None).cast("int"), n_gone)
+        return F.concat(gap, F.array(sentence["sentence_pos"]))
+
+    new_positions = F.flatten(F.transform("kept", after_gap)).alias("new_positions")
+    return listed.select(*_REVIEW, new_positions, "changed").to(StructType.fromDDL(_MOVES_SCHEMA))
+
+
+def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """The rows that a migration kept, under their new keys."""
+    past = (F.col("sentence_pos").alias(name) for name in _OLD_POSITIONS)
+    stored = rows.select(F.col("review_id").alias("stored_id"), "vector", *past)
+    joined = stored.join(moves.hint("merge"), F.col("stored_id") == F.col("review_id"))
+    new_position = F.get("new_positions", F.col("old_first_pos") - 1)
+    # Naming the id afresh lets a union with these rows keep their buckets.
+    placed = joined.withColumns({"review_id": F.col("stored_id"), "sentence_pos": new_position})
+    return _keyed(placed.where(F.col("sentence_pos").isNotNull())).select(rows.columns)
+
+
 def _in_parts(reviews: DataFrame, n_parts: int) -> list[DataFrame]:
     """The reviews divided by id, and laid out once so that each part reads only its own."""
     if n_parts <= 1:
         return [reviews] * n_parts
-    parted = reviews.withColumn("part", F.pmod(F.xxhash64("review_id"), F.lit(n_parts)))
+    part_no = F.pmod(F.xxhash64("review_id"), F.lit(n_parts)).alias("part")
+    parted = reviews.select("review_id", *_PREFERENCE, part_no)
     stored = partitioned(parted.hint("rebalance", "part"), "part")
     return [stored.where(F.col("part") == part).drop("part") for part in range(n_parts)]

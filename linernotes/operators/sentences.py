@@ -32,7 +32,7 @@ def aligned_sentences(reviews: DataFrame, old: Splitter, new: Splitter) -> DataF
     """
     others = reviews.drop("review_body").columns
     sides = (_word_places(name).alias(name) for name in ("old", "new"))
-    cut = new.cut(old.cut(spread(reviews), "old"), "new").withColumn("words", F.arrays_zip(*sides))
+    cut = new.cut(old.cut(reviews, "old"), "new").withColumn("words", F.arrays_zip(*sides))
 
     def old_places(end: str) -> Column:
         return F.filter("words", lambda word: word["new"][end])["old"].alias(end)

@@ -113,7 +113,7 @@ def migrate_sentence_store(
     """Move the stored sentence vectors to another splitter, and map old positions to new keys."""
     store = VectorStore(spark, folder or scratch_folder(spark, "sentence-vectors"))
     if not store.is_migrated:
-        store_sentence_vectors(spark, data_dir, store.table.path, store.splitter)
+        store_sentence_vectors(spark, data_dir, store.path, store.splitter)
     curated, _ = curation.curate_by_medians(read_reviews(spark, data_dir), splitter)
     store.migrate(curated, pretrained_encoder(spark, data_dir), splitter)
     return store.with_text(curated)

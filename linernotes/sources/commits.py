@@ -18,7 +18,7 @@ _MARKERS = "_commits"
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. Its ``label`` is any letters and digits that the writer gave it."""
+    """One finished write. Its ``label`` is any letters, digits and dashes from the writer."""
 
     version: int
     kind: str

@@ -114,6 +114,11 @@ class StoredTable:
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(c.path for c in commits))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).where(F.lit(False))

@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import suppress
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,13 +18,25 @@ from linernotes.jobs.vector_store import VectorStore
 from linernotes.models.boundaries import MODEL_SCHEMA, BoundaryModel
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.curation import curate_by_medians
+from linernotes.operators.encoders import HashedEncoder, ModelEncoder, embed
 from linernotes.operators.sentences import with_sentence_text
 from linernotes.plans import inputs_sql as sql
 from linernotes.plans import storage, storage_sql, study, study_sql
 from linernotes.plans.inputs import pretrained_encoder
+from linernotes.scaling.blocks import task_count
 from linernotes.schema import REVIEW_SCHEMA
+from linernotes.sources.buckets import read_buckets, write_buckets
+from linernotes.sources.commits import commit
 from linernotes.sources.tables import read_reviews, read_table, table_path
-from tests.support import Stop, assert_matches_sql, assert_rows, frame, stop_at_commit
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    frame,
+    measured,
+    stop_at_commit,
+)
 
 
 class CountingEncoder:
@@ -134,6 +147,67 @@ def test_a_migration_is_all_or_nothing_and_encodes_only_what_changed(
         store.add(reviews, encoder)
 
 
+def test_a_migration_neither_shuffles_nor_rewrites_the_vectors_that_it_keeps(spark, tmp_path):
+    # Made-up reviews, and an encoder whose random vectors do not compress.
+    bodies = ["Dr. Vel sings. " * (n % 10 == 0) + "One. Two. Three." for n in range(1000)]
+    reviews = frame(spark, [(1, f"R{n}", "P", 5, b) for n, b in enumerate(bodies)], REVIEW_SCHEMA)
+    encoder = ModelEncoder(lambda: lambda texts: np.random.rand(len(texts), 256), 256)
+    store = VectorStore(spark, str(tmp_path))
+
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        store.add(reviews, encoder, reviews_per_commit=500)
+        at_first = stored_bytes()
+        with measured(spark) as totals:
+            store.migrate(reviews, encoder, AbbreviationSplitter(["dr."]))
+            assert store.with_text(reviews).toArrow().num_rows == 3100
+    assert totals["bytes_shuffled"] < at_first / 10
+    assert stored_bytes() < 1.2 * at_first
+
+
+@pytest.mark.parametrize("is_bucketed", [True, False])
+def test_a_store_can_be_migrated_added_to_and_migrated_back(spark, tmp_path, is_bucketed):
+    # Made-up reviews.
+    bodies = {"A,1": "Dr. Vel sings. Up. Down.", "B": "Ask Dr. Ko. Now.", "C": "Gone. Soon."}
+    reviews = frame(spark, [(1, k, "P", 5, body) for k, body in bodies.items()], REVIEW_SCHEMA)
+    first, last = (reviews.where(F.col("review_id") != name) for name in "BC")
+    store, encoder = VectorStore(spark, str(tmp_path / "it's 100% new")), HashedEncoder()
+    key = F.concat_ws(",", "review_id", "sentence_pos").alias("sentence_key")
+    if is_bucketed:
+        for name in ("A,1", "C"):
+            store.add(first.where(F.col("review_id") == name), encoder)
+    else:
+        rows = embed(first.withColumn("body_hash", F.xxhash64("review_body")), encoder)
+        commit(spark, store.path, 0, "delta", rows.select("*", key).write.parquet, "standard")
+    assert store.with_text(first).count() == 6
+    store.migrate(first, encoder, AbbreviationSplitter(["dr."]))
+    with configured(spark, {"spark.sql.shuffle.partitions": str(task_count(spark) + 1)}):
+        store.add(last, encoder, store.splitter)
+    store.migrate(last, encoder, STANDARD)
+
+    resolved = store.with_text(last)
+    expected = embed(last, encoder).select(key, "sentence", "vector")
+    assert_rows(resolved[expected.columns], expected.collect())
+    old = {"A,1,1": 1, "A,1,2": 1, "A,1,3": 2, "A,1,4": 3, "B,1": 1, "B,2": 1, "B,3": 2}
+    assert_rows(
+        resolved["sentence_key", "old_first_pos", "old_last_pos"],
+        [(name, position, position) for name, position in old.items()],
+    )
+
+
+def test_a_union_of_bucketed_folders_can_be_joined(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in "ab"]
+    for start, folder in enumerate(folders):
+        write_buckets(spark.range(start, 40, 2), folder, "id", 3)
+    even, odd = (read_buckets(spark, folder, "id bigint", "id", 3) for folder in folders)
+    others = spark.range(40).repartition(3, "id").withColumn("twice", F.col("id") * 2)
+    joined = even.union(odd).join(others.hint("merge"), "id", "left")
+    assert_rows(joined, [(n, 2 * n) for n in range(40)])
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 @pytest.mark.parametrize(
     ("plan", "statement"),
     [
