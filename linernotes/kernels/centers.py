@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from linernotes.functions.vectors import DECIMALS
-from linernotes.kernels.arrow import to_matrix
+from linernotes.kernels.arrow import to_lists, to_matrix
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
@@ -25,7 +25,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
 def center_rows(
     rows: pa.Table, keys: Sequence[str], ids: Sequence[str], dimensions: int, k: int
 ) -> pa.Table:
-    """For consecutive groups of rows with a ``unit``: the centre at place 0, and ``k`` nearest."""
+    """For consecutive groups of rows with a ``unit``: the centre at place 0, and ``k`` nearest.
+
+    Each has its ``distance`` to the centre, and its ``total_distance`` to the rest of its group.
+    """
     group = _opens_group(rows, keys).cumsum()
     sizes = np.bincount(group)
     units = to_matrix(rows["unit"], dimensions)
@@ -38,7 +41,8 @@ def center_rows(
     sums = np.add.reduceat(units, starts)
     others = np.maximum(n_rows - 1, 1)
     averages = _rounded((n_usable**2.0 - np.vecdot(sums, sums)) / (n_rows * others))
-    means = _rounded((n_usable[group] - np.vecdot(units, sums[group])) / others[group])
+    totals = n_usable[group] - np.vecdot(units, sums[group])
+    means = _rounded(totals / others[group])
     centers = np.lexsort((tie_rank, means, group))[starts][group]
     distances = _rounded(1 - np.vecdot(units, units[centers]))
 
@@ -54,6 +58,8 @@ def center_rows(
             "avg_distance": pa.array(averages[group[shown]], mask=size < 2),
             **{name: usable[name].take(shown) for name in ids},
             "distance": distances[shown],
+            "total_distance": totals[shown],
+            "unit": to_lists(units[shown]),
         }
     )
 

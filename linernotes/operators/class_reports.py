@@ -6,13 +6,15 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.kernels.centers import center_rows, whole_groups
 from linernotes.operators.classes import in_classes
-from linernotes.operators.encoders import SentenceEncoder, encoded_classes
+from linernotes.operators.encoders import SentenceEncoder, encode_in_place, encoded_classes
 from linernotes.operators.sentences import number_sentences
 from linernotes.operators.similarity import N_NEIGHBOURS, center_report
+from linernotes.operators.vector_groups import GatheredGroups, VectorGroups
 from linernotes.scaling.blocks import task_count
 from linernotes.scaling.skew import oversized, spread
 from linernotes.schema import CLASS_KEYS, SENTENCE_IDS
@@ -69,16 +71,26 @@ class ClassTexts:
         report = self._within_tasks(encoder, k) if encoder.keeps_order else across_tasks(self.small)
         return report if self.large is None else report.union(across_tasks(self.large))
 
+    def encoded(self, encoder: SentenceEncoder) -> GatheredGroups:
+        """The sentence vectors of all classes, by an encoder that ``keeps_order``."""
+        small = self._gathered(encoder)
+        if self.large is None:
+            return GatheredGroups(small, None)
+        return GatheredGroups(small, encoded_classes(self.large, encoder, splitter=self.splitter))
+
     def _within_tasks(self, encoder: SentenceEncoder, k: int) -> DataFrame:
-        dimensions = encoder.dimensions
+        dimensions, columns = encoder.dimensions, StructType.fromDDL(_REPORT).names
 
         def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for classes in whole_groups(batches, CLASS_KEYS):
                 rows = center_rows(classes, CLASS_KEYS, SENTENCE_IDS, dimensions, k)
-                yield from rows.to_batches()
+                yield from rows.select(columns).to_batches()
+
+        return self._gathered(encoder).rows.mapInArrow(report, _REPORT)
 
+    def _gathered(self, encoder: SentenceEncoder) -> VectorGroups:
         bodies = in_classes(self.small).select(*CLASS_KEYS, "review_id", "review_body")
         cut = self.splitter.cut(spread(bodies)).drop("review_body")
         by_class = cut.repartition(self.n_tasks, *CLASS_KEYS)
         sentences = number_sentences(by_class.sortWithinPartitions(*CLASS_KEYS))
-        return encoder.encode(sentences).mapInArrow(report, _REPORT)
+        return encode_in_place(sentences, encoder)

@@ -9,13 +9,16 @@ product is linear, so every sum over pairs follows from S without forming a pair
 A row without a direction is at distance 0 from everything: it counts in N, but is never ranked.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linernotes.functions.vectors import dot, rounded, unit_distance
-from linernotes.operators.vector_groups import VectorGroups
+from linernotes.kernels.centers import center_rows, whole_groups
+from linernotes.operators.vector_groups import GatheredGroups, VectorGroups
 from linernotes.scaling.materialize import checkpointed
 from linernotes.scaling.ranking import (
     ascending,
@@ -26,6 +29,8 @@ from linernotes.scaling.ranking import (
 
 N_NEIGHBOURS = 10
 
+_CENTER = "unit array<double>, n_sentences bigint, avg_distance double, total_distance double"
+
 
 def average_distance() -> Column:
     """The mean distance over all pairs, from a row of group sums; null for fewer than two rows."""
@@ -59,8 +64,23 @@ def _centers(groups: VectorGroups) -> DataFrame:
     return first_per_group(with_centrality(groups), groups.keys, ["mean_distance", *groups.ids])
 
 
-def centers(groups: VectorGroups) -> DataFrame:
+def _centers_within_tasks(groups: VectorGroups) -> DataFrame:
+    keys, ids, dimensions = groups.keys, groups.ids, groups.dimensions
+    schema = StructType([*groups.rows.select(*keys, *ids).schema, *StructType.fromDDL(_CENTER)])
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, keys):
+            yield from center_rows(rows, keys, ids, dimensions, 0).select(schema.names).to_batches()
+
+    found = groups.rows.mapInArrow(find, schema)
+    return found.withColumn("mean_distance", rounded(_mean_distance()))
+
+
+def centers(groups: VectorGroups | GatheredGroups) -> DataFrame:
     """Each group's most central row: the one with the least mean distance to the others."""
+    if isinstance(groups, GatheredGroups):
+        found = _centers_within_tasks(groups.small)
+        return found if groups.large is None else found.unionByName(centers(groups.large))
     with groups.cached():
         return checkpointed(_centers(groups))
 

@@ -141,6 +141,17 @@ class VectorGroups:
         return self.layout.join(usable, per_group)
 
 
+@dataclass(frozen=True)
+class GatheredGroups:
+    """Vector groups of which the ``small`` ones each lie in one task, with their rows consecutive.
+
+    A task can finish those by itself. The ``large`` ones, if there are any, lie in many.
+    """
+
+    small: VectorGroups
+    large: VectorGroups | None
+
+
 def stored_classes(vectors: DataFrame, dimensions: int) -> VectorGroups:
     """Rated sentence vectors by product and sentiment, each ``sentence_key`` once."""
     classed = in_classes(vectors).select(*CLASS_KEYS, "sentence_key", "vector")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from linernotes.operators.class_reports import ClassTexts
 from linernotes.operators.curation import curate_by_medians
 from linernotes.operators.encoders import (
     SentenceEncoder,
@@ -9,7 +10,7 @@ from linernotes.operators.encoders import (
     class_layout,
     encoded_classes,
 )
-from linernotes.operators.vector_groups import VectorGroups
+from linernotes.operators.vector_groups import GatheredGroups, VectorGroups
 from linernotes.sources.tables import ENCODER_WORD_DIMENSIONS, read_reviews, read_table
 
 # Abbreviations that are common in music reviews.
@@ -21,9 +22,13 @@ def pretrained_encoder(spark: SparkSession, data_dir: str) -> WordTableEncoder:
     return WordTableEncoder(read_table(spark, data_dir, "encoder_words"), ENCODER_WORD_DIMENSIONS)
 
 
-def curated_classes(spark: SparkSession, data_dir: str, encoder: SentenceEncoder) -> VectorGroups:
+def curated_classes(
+    spark: SparkSession, data_dir: str, encoder: SentenceEncoder
+) -> GatheredGroups | VectorGroups:
     """The sentence vectors of every class, over the reviews curated by their median counts."""
     reviews = read_reviews(spark, data_dir)
     curated, _ = curate_by_medians(reviews)
+    if encoder.keeps_order:
+        return ClassTexts.of(curated, encoder.dimensions, superset=reviews).encoded(encoder)
     # Measured before curation, the layout needs neither the bodies nor the joins.
     return encoded_classes(curated, encoder, class_layout(reviews, encoder.dimensions))

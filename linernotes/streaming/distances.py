@@ -7,7 +7,8 @@ from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.functions.vectors import unit_distance
 from linernotes.operators.changes import ADD, EDIT
 from linernotes.operators.classes import in_classes
-from linernotes.operators.encoders import SentenceEncoder, sentence_units
+from linernotes.operators.encoders import SentenceEncoder
+from linernotes.operators.sentences import explode_sentences
 from linernotes.operators.similarity import average_distance
 from linernotes.operators.vector_groups import (
     CLASS_SUMS_SCHEMA,
@@ -81,8 +82,13 @@ class DistanceToCenter(StreamJob):
         return first_deliveries(bodies, "change_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        units = sentence_units(batch, self.encoder, self.splitter)
-        paired = Lookup.of_stored(self.centers.read()).join_onto(units, CLASS_KEYS, "left")
+        sentences = explode_sentences(batch, self.splitter)
+        centers = Lookup.of_stored(self.centers.read())
+        if self.encoder.keeps_order:
+            # If the centres are too many to broadcast, text goes to them instead of vectors.
+            paired = self.encoder.encode(centers.join_onto(sentences, CLASS_KEYS, "left"))
+        else:
+            paired = centers.join_onto(self.encoder.encode(sentences), CLASS_KEYS, "left")
         distance = unit_distance("unit", "center")
         self.scores.update(paired.withColumn("distance", distance), batch_id)
 

@@ -2,16 +2,21 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from linernotes.operators.activity import Thresholds
+from linernotes.operators.classes import in_classes
+from linernotes.operators.curation import curate_by_medians
+from linernotes.operators.encoders import ModelEncoder, encoded_classes
 from linernotes.operators.similarity import centers
 from linernotes.plans import inputs_sql as sql
 from linernotes.plans import streams_sql, vectors_sql
 from linernotes.plans.inputs import curated_classes, pretrained_encoder
+from linernotes.settings import BLOCK_VECTORS, BROADCAST_BYTES
 from linernotes.sources.lines import stream_lines
-from linernotes.sources.tables import stream_table
+from linernotes.sources.tables import read_reviews, stream_table
 from linernotes.streaming.activity import RunningCuration, RunningProfile
 from linernotes.streaming.distances import DistanceToCenter, RunningClassDistance
 from linernotes.streaming.reviews import CurrentReviews, DailySentiment, FileIngestion
@@ -103,6 +108,32 @@ def test_distances_are_to_the_centers_that_were_stored_first(spark, awkward_dir,
     assert_matches_sql(result, awkward_dir, streams_sql.DISTANCES_TO_CENTER)
 
 
+@pytest.mark.parametrize("block", ["1", "4096"], ids=["some_large", "all_small"])
+def test_gathered_classes_have_the_same_centers(spark, awkward_dir, block):
+    encoder = pretrained_encoder(spark, awkward_dir)
+    curated, _ = curate_by_medians(read_reviews(spark, awkward_dir))
+    expected = centers(encoded_classes(curated, encoder))
+    limits = {BLOCK_VECTORS.key: block, "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with configured(spark, limits):
+        classes = curated_classes(spark, awkward_dir, encoder)
+        assert (classes.large is None) == (block != "1")
+        assert_rows(centers(classes), expected.collect())
+
+
+def test_no_sentence_vector_is_shuffled_however_many_classes_there_are(spark, tmp_path):
+    # Made-up reviews, and an encoder whose random vectors do not compress.
+    reviews = [(n, f"R{n}", f"P{n % 20}", 5, "Fine. " * 20, None) for n in range(200)]
+    awkward.write_table(tmp_path / "reviews.parquet", "reviews", reviews)
+    encoder = ModelEncoder(lambda: lambda texts: np.random.rand(len(texts), 64), 64)
+    job = DistanceToCenter(spark, str(tmp_path / "job"), encoder)
+    batch = in_classes(read_reviews(spark, str(tmp_path)))
+    with configured(spark, {BROADCAST_BYTES.key: "1000"}), measured(spark) as totals:
+        job.fix_centers(centers(curated_classes(spark, str(tmp_path), encoder)))
+        job.process(batch.withColumnRenamed("customer_id", "change_id"), 0)
+    assert job.read().dropna().count() == 4000
+    assert totals["bytes_shuffled"] < 4000 * 64 * 8 / 4
+
+
 def test_each_file_is_ingested_once(spark, awkward_dir, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
