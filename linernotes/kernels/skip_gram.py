@@ -18,6 +18,9 @@ _MIN_RATE_SHARE = 0.0001
 
 _MAX_PAIRS_PER_STEP = 1024
 
+# Finding pairs takes several times the memory of keeping them, so it is done piece by piece.
+_TOKENS_PER_PIECE = 16_384
+
 # Within a step, the next one repairs an overshoot. Nothing does so soon after a merge, in which all
 # words and nodes correct the same errors at once, so there the damping is this much stronger.
 _MERGE_CAUTION = 16
@@ -76,7 +79,7 @@ def train_model(sentences: pa.Table, how: SkipGram) -> pa.Table:
     vectors = np.zeros((2 * len(words), how.dimensions), np.float32)
     word_vectors, node_vectors = np.split(vectors, 2)
     word_vectors[:] = starting_vectors(words, how)
-    pairs = (text[positions] for positions in context_pairs(sentence_of, how.window, rng))
+    pairs = context_pairs(sentence_of, how.window, rng, text)
     train(word_vectors, node_vectors, paths, *pairs, how.rate, Stretch(len(text)))
     return pa.table({"word": words, "n_uses": uses, "vector": to_lists(word_vectors.astype(float))})
 
@@ -101,7 +104,7 @@ def train_shard(sentences: pa.Table, items: pa.Table, how: SkipGram) -> pa.Table
     stiffness = _MERGE_CAUTION * train(
         *np.split(vectors, [len(words)]),
         pa.ListArray.from_arrays(paths.offsets, steps),
-        *(text[positions] for positions in context_pairs(sentence_of, how.window, rng)),
+        *context_pairs(sentence_of, how.window, rng, text),
         how.rate,
         Stretch(facts["n_tokens"], facts["begin"], facts["end"]),
     )
@@ -160,16 +163,31 @@ def train(
 
 
 def context_pairs(
-    sentence_of: np.ndarray, window: int, rng: np.random.Generator
+    sentence_of: np.ndarray, window: int, rng: np.random.Generator, text: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of every context and its target: in one sentence, within a random reach."""
+    """Every context and its target: in one sentence, within a random reach.
+
+    They are given as their word numbers in ``text``, or without one as their positions.
+    """
+    text = np.arange(len(sentence_of)) if text is None else text
     offsets = np.arange(-window, window + 1)
     reach = rng.integers(1, window + 1, (len(sentence_of), 1))
     padded = np.pad(sentence_of, window, constant_values=-1)
     around = np.lib.stride_tricks.sliding_window_view(padded, len(offsets))
-    paired = (around == sentence_of[:, None]) & (abs(offsets) <= reach) & (offsets != 0)
-    targets, slots = np.nonzero(paired)
-    return targets + offsets[slots], targets
+
+    def paired(first: int) -> np.ndarray:
+        piece = slice(first, first + _TOKENS_PER_PIECE)
+        in_reach = (abs(offsets) <= reach[piece]) & (offsets != 0)
+        return in_reach & (around[piece] == sentence_of[piece, None])
+
+    firsts = range(0, len(text), _TOKENS_PER_PIECE)
+    bounds = np.cumsum([0, *(np.count_nonzero(paired(first)) for first in firsts)])
+    contexts, targets = np.empty((2, bounds[-1]), text.dtype)
+    for first, begin, end in zip(firsts, bounds, bounds[1:]):
+        places, slots = np.nonzero(paired(first))
+        contexts[begin:end] = text[first + places + offsets[slots]]
+        targets[begin:end] = text[first + places]
+    return contexts, targets
 
 
 def _shuffled(

@@ -2,6 +2,7 @@
 
 import heapq
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -15,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from linernotes.jobs.shared_models import WORD_VECTOR_SCHEMA, shared_model_report
+from linernotes.kernels import skip_gram
 from linernotes.kernels.huffman import HuffmanTree
 from linernotes.kernels.skip_gram import SkipGram, context_pairs, train_model
 from linernotes.models.training_rounds import Schedule
@@ -55,6 +57,26 @@ def test_contexts_stay_inside_their_sentence_and_window():
     assert set(targets) == set(range(1, 42))
 
 
+def test_training_takes_little_more_memory_than_its_word_pairs():
+    text = pa.table({"model_seed": [0] * 20_000, "normalized": ["a b c d e f g h i j"] * 20_000})
+    tracemalloc.start()
+    try:
+        train_model(text, SkipGram())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / 200_000 < 100
+
+
+def test_pairs_do_not_depend_on_the_pieces_that_they_are_found_in(monkeypatch):
+    sentence_of = np.repeat(np.arange(4), [1, 30, 2, 9])
+    text = np.arange(42, dtype=np.int32) % 11
+    whole = context_pairs(sentence_of, 5, np.random.default_rng(0))
+    monkeypatch.setattr(skip_gram, "_TOKENS_PER_PIECE", 4)
+    pieced = context_pairs(sentence_of, 5, np.random.default_rng(0), text)
+    assert np.array_equal(pieced, text[np.array(whole)])
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 6) | st.integers(1, 10**6), min_size=1, max_size=60))
 def test_paths_form_a_prefix_code_of_the_least_total_length(uses):
