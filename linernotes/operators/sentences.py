@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from linernotes.functions.keys import key_parts
 from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.functions.text import MIN_SENTENCES, has_tokens, normalize
-from linernotes.scaling.skew import Lookup, spread
+from linernotes.operators.word_counts import count_per_product
+from linernotes.scaling.skew import Lookup, ShardLayout, spread
 
 
 def explode_sentences(reviews: DataFrame, splitter: Splitter = STANDARD) -> DataFrame:
@@ -109,17 +110,23 @@ def compare_splitters(reviews: DataFrame, splitters: Mapping[str, Splitter]) ->
     return lengths.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
-def vocabulary(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and word: its uses, and the sentences and products that it occurs in."""
-    uses = sentences.withColumn("tokens", F.sort_array(F.split("normalized", " "))).select(
-        *keys, "product_id", "tokens", F.posexplode_outer("tokens").alias("index", "word")
-    )
+def vocabulary(
+    sentences: DataFrame, keys: Sequence[str], layout: ShardLayout | None = None
+) -> DataFrame:
+    """Per group and word: its uses, and the sentences and products that it occurs in.
+
+    Passing the ``product_layout`` of their reviews saves a pass over the sentences.
+    """
+
+    def uses(rows: DataFrame) -> DataFrame:
+        listed = rows.withColumn("tokens", F.sort_array(F.split("normalized", " ")))
+        exploded = listed.select("*", F.posexplode_outer("tokens").alias("index", "word"))
+        return exploded.where(F.col("word") != "")
+
     first_in_sentence = ~F.col("word").eqNullSafe(F.get("tokens", F.col("index") - 1))
-    per_product = (
-        uses.where(F.col("word") != "")
-        .groupBy(*keys, "word", "product_id")
-        .agg(F.count("*").alias("n_uses"), F.count_if(first_in_sentence).alias("n_sentences"))
-    )
+    counts = {"n_uses": F.count("*"), "n_sentences": F.count_if(first_in_sentence)}
+    texts = sentences.select(*keys, "product_id", "normalized")
+    per_product = count_per_product(texts, uses, [*keys, "word"], counts, layout)
     return per_product.groupBy(*keys, "word").agg(
         F.sum("n_uses").alias("n_uses"),
         F.sum("n_sentences").alias("n_sentences"),

@@ -20,6 +20,7 @@ from linernotes.operators.sentences import (
     vocabulary,
     with_sentence_text,
 )
+from linernotes.operators.word_counts import product_layout
 from linernotes.plans.inputs import ABBREVIATIONS, pretrained_encoder
 from linernotes.scaling.skew import spread
 from linernotes.schema import CLASS_KEYS
@@ -105,9 +106,9 @@ def class_sentence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of positive and of negative reviews, and which the pretrained encoder knows."""
-    sentences = training_sentences(in_classes(read_reviews(spark, data_dir)))
+    reviews = in_classes(read_reviews(spark, data_dir))
     known = read_table(spark, data_dir, "encoder_words").withColumn("in_encoder", F.lit(True))
-    counted = vocabulary(sentences, ["sentiment"])
+    counted = vocabulary(training_sentences(reviews), ["sentiment"], product_layout(reviews))
     marked = counted.join(known, "word", "left").fillna({"in_encoder": False})
     return marked.select(*counted.columns, "in_encoder")
 
