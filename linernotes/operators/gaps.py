@@ -9,9 +9,10 @@ from linernotes.functions.text import words
 from linernotes.functions.vectors import dot, rounded, vector_sum
 from linernotes.operators.classes import in_classes
 from linernotes.operators.encoders import SentenceEncoder, sentence_units
+from linernotes.operators.word_counts import count_per_product
 from linernotes.scaling.materialize import checkpointed
 from linernotes.scaling.ranking import top_per_group
-from linernotes.scaling.skew import Lookup
+from linernotes.scaling.skew import Lookup, ShardLayout
 from linernotes.schema import CLASS_KEYS
 
 SIDES = (POSITIVE, NEGATIVE)
@@ -97,18 +98,25 @@ def _review_sums(reviews: DataFrame, encoder: SentenceEncoder, splitter: Splitte
     )
 
 
-def distinctive_words(sentences: DataFrame, k: int = 10) -> DataFrame:
+def distinctive_words(
+    sentences: DataFrame, k: int = 10, layout: ShardLayout | None = None
+) -> DataFrame:
     """For products with worded sentences in both classes, the ``k`` words that most mark each.
 
     A word belongs to the class in which a larger share of the sentences hold it: ``n_own`` of them,
     and ``n_other`` in the other class. Its ``score`` is the log-likelihood ratio of that split.
+    Passing the ``product_layout`` of their reviews saves a pass over the sentences.
     """
     # Every sentence also holds the empty word, so the same aggregation counts the sentences.
     held = F.array_append(F.array_distinct(words("normalized")), "")
     counts = checkpointed(
-        sentences.select(*CLASS_KEYS, F.explode(held).alias("word"))
-        .groupBy("product_id", "word")
-        .agg(*(F.count_if(F.col("sentiment") == side).alias(side) for side in SIDES))
+        count_per_product(
+            sentences.select(*CLASS_KEYS, "normalized"),
+            lambda rows: rows.withColumn("word", F.explode(held)),
+            ["word"],
+            {side: F.count_if(F.col("sentiment") == side) for side in SIDES},
+            layout,
+        )
     )
     sizes = counts.where((F.col("word") == "") & (F.least(*SIDES) > 0)).drop("word")
     totals = Lookup.of(sizes.withColumnsRenamed({side: f"all_{side}" for side in SIDES}))

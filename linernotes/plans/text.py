@@ -118,7 +118,7 @@ def class_distinctive_words(
 ) -> DataFrame:
     """For every product, the ``k`` words that most set its praise, and its complaints, apart."""
     reviews = in_classes(read_reviews(spark, data_dir))
-    return distinctive_words(training_sentences(reviews, splitter), k)
+    return distinctive_words(training_sentences(reviews, splitter), k, product_layout(reviews))
 
 
 def embed_sentences(

@@ -49,3 +49,8 @@ def _most_pairs_in_a_task(spark, monkeypatch, plan, data_dir):
 def test_no_task_counts_much_of_the_vocabulary(spark, monkeypatch, wordy_dir):
     most = _most_pairs_in_a_task(spark, monkeypatch, text.sentiment_vocabulary, wordy_dir)
     assert most < N_WORDS / 10
+
+
+def test_no_task_counts_many_of_the_words_to_be_scored(spark, monkeypatch, wordy_dir):
+    most = _most_pairs_in_a_task(spark, monkeypatch, text.class_distinctive_words, wordy_dir)
+    assert most < N_WORDS / 5
