@@ -2,7 +2,7 @@
 
 Vectors take several times the room of their text, so each is written once and then stays where it
 is. The table is bucketed by review, and text is shuffled to the buckets. A migration writes the
-vectors of the sentences that changed, and for the others only their new positions.
+vectors of the sentences that changed, the new positions of the others, and the text as it cut it.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linernotes.folders import exists
 from linernotes.functions.keys import sentence_key
 from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.kernels.arrow import first_of_each
@@ -32,6 +33,9 @@ REVIEWS_PER_COMMIT = 200_000_000
 _MIGRATION = "migration"
 _SHORT_SENTENCE_BYTES = 32
 
+# Vectors are partitioned by this, so that the first sentences serve as a list of the reviews.
+_IS_FIRST = "is_first"
+
 _COLUMNS = ["sentence_key", "product_id", "star_rating", "vector"]
 _OLD_POSITIONS = ["old_first_pos", "old_last_pos"]
 _SCHEMA = (
@@ -41,7 +45,7 @@ _SCHEMA = (
 _REVIEW = ["review_id", "body_hash", "product_id", "star_rating"]
 _MOVES_SCHEMA = (
     "review_id string, body_hash bigint, product_id string, star_rating int, "
-    "new_positions array<int>, changed array<struct<"
+    "sentences array<string>, new_positions array<int>, changed array<struct<"
     "sentence_pos: int, sentence: string, old_first_pos: int, old_last_pos: int>>"
 )
 _PREFERENCE = ("review_body", "product_id", "star_rating")
@@ -75,14 +79,20 @@ class VectorStore:
         """Each sentence's ``sentence_key``, ``product_id``, ``star_rating`` and ``vector``."""
         return self._rows(self._commits()).select(_COLUMNS)
 
-    def with_text(self, reviews: DataFrame) -> DataFrame:
-        """The same with the ``sentence`` itself, and its positions before the last migration."""
+    def with_text(self, reviews: DataFrame | None) -> DataFrame:
+        """The same with the ``sentence`` itself, and its positions before the last migration.
+
+        Keys are resolved in the reviews as the table's splitter cuts them. None stands for those
+        of the last migration, which saved that cut.
+        """
         commits = self._commits()
-        bodies = _chosen(reviews, _n_buckets(*commits) or task_count(self.spark))
-        texts = self._splitter_of(commits).cut(bodies).select("review_id", "sentences")
-        joined = self._rows(commits).join(texts.hint("merge"), "review_id", "left")
+        rows = self._rows(commits)
+        if reviews is not None:
+            bodies = _chosen(reviews, _n_buckets(*commits) or task_count(self.spark))
+            texts = self._splitter_of(commits).cut(bodies).select("review_id", "sentences")
+            rows = rows.drop("sentences").join(texts.hint("merge"), "review_id", "left")
         sentence = F.get("sentences", F.col("sentence_pos") - 1).alias("sentence")
-        return joined.select(*_COLUMNS, sentence, *_OLD_POSITIONS)
+        return rows.select(*_COLUMNS, sentence, *_OLD_POSITIONS)
 
     def add(
         self,
@@ -108,14 +118,15 @@ class VectorStore:
             write = partial(_write_vectors, sentences, encoder, n_buckets)
             self._commit(DELTA, write, splitter, n_buckets)
 
-    def migrate(self, reviews: DataFrame, encoder: SentenceEncoder, splitter: Splitter) -> None:
+    def migrate(self, reviews: DataFrame, encoder: SentenceEncoder, splitter: Splitter) -> bool:
         """Replace the table by these reviews as another splitter cuts them, unless that is done.
 
-        A sentence that the table already has, from the same body, keeps its vector.
+        A sentence that the table already has, from the same body, keeps its vector. Returns
+        whether this call replaced the table.
         """
         commits, former = self._commits(), self.splitter
         if self.is_migrated and former.fingerprint == splitter.fingerprint:
-            return
+            return False
         save_splitter(self.spark, splitter, self._splitters)
         n_buckets = _n_buckets(*commits) or _measured(reviews, encoder.dimensions)[1]
         known = self._known(commits).hint("merge")
@@ -131,6 +142,7 @@ class VectorStore:
             _write_vectors(changed, encoder, n_buckets, f"{path}/vectors")
 
         self._commit(_MIGRATION, write, splitter, n_buckets)
+        return True
 
     def _commits(self) -> list[Commit]:
         return list_commits(self.spark, self.path)
@@ -146,22 +158,38 @@ class VectorStore:
         return load_splitter(self.spark, fingerprint, self._splitters)
 
     def _rows(self, commits: list[Commit]) -> DataFrame:
-        """The table after these commits, with each key's ``sentence_pos``."""
-        position = F.substring_index("sentence_key", ",", -1).cast("int").alias("sentence_pos")
-        rows = no_rows(self.spark, StructType.fromDDL(_SCHEMA)).select("*", position)
+        """The table after these commits, with each key's ``sentence_pos``.
+
+        Rows that a migration wrote or kept also have the ``sentences`` of their review.
+        """
+        columns = ["*", _position(), F.lit(None).cast("array<string>").alias("sentences")]
+        rows = no_rows(self.spark, StructType.fromDDL(_SCHEMA)).select(columns)
         for done in commits:
             path, n_buckets = done.path, _n_buckets(done)
             if done.kind == _MIGRATION:
-                rows = _moved(rows, self._scan(f"{path}/moves", _MOVES_SCHEMA, n_buckets))
-                path = f"{path}/vectors"
-            written = self._scan(path, _SCHEMA, n_buckets).select("*", position)
-            rows = written if done.kind == SNAPSHOT else rows.unionByName(written)
+                written = self._scan(f"{path}/vectors", _SCHEMA, n_buckets).select(columns)
+                rows = _moved(rows, written, self._scan(f"{path}/moves", _MOVES_SCHEMA, n_buckets))
+            else:
+                written = self._scan(path, _SCHEMA, n_buckets).select(columns)
+                rows = written if done.kind == SNAPSHOT else rows.unionByName(written)
         return rows
 
     def _known(self, commits: list[Commit]) -> DataFrame:
         """Each stored ``review_id``, with the ``stored_hash`` of the body that was used."""
-        firsts = self._rows(commits).where(F.col("sentence_pos") == 1)
-        return firsts.select("review_id", F.col("body_hash").alias("stored_hash"))
+        columns = ["review_id", F.col("body_hash").alias("stored_hash")]
+        known = no_rows(self.spark, StructType.fromDDL(_SCHEMA)).select(columns)
+        for done in commits:
+            listed = self._reviews_of(done).select(columns)
+            known = known.unionByName(listed) if done.kind == DELTA else listed
+        return known
+
+    def _reviews_of(self, done: Commit) -> DataFrame:
+        """One row for each review of a commit."""
+        if done.kind == _MIGRATION:
+            return self._scan(f"{done.path}/moves", _MOVES_SCHEMA, _n_buckets(done))
+        firsts = f"{done.path}/{_IS_FIRST}=true"
+        path = firsts if exists(self.spark, firsts) else done.path
+        return self._scan(path, _SCHEMA, _n_buckets(done)).where(_position() == 1)
 
     def _scan(self, path: str, schema: str, n_buckets: int) -> DataFrame:
         if not n_buckets:
@@ -195,6 +223,10 @@ def _chosen(reviews: DataFrame, n_buckets: int) -> DataFrame:
     return chosen.withColumn("body_hash", F.xxhash64("review_body"))
 
 
+def _position() -> Column:
+    return F.substring_index("sentence_key", ",", -1).cast("int").alias("sentence_pos")
+
+
 def _keyed(sentences: DataFrame) -> DataFrame:
     key = sentence_key(F.col("review_id"), F.col("sentence_pos"))
     return sentences.withColumn("sentence_key", key)
@@ -208,11 +240,12 @@ def _write_vectors(
     rows = encoded.to(StructType.fromDDL(_SCHEMA))
     if not getattr(encoder, "keeps_order", False):
         rows = rows.repartition(n_buckets, "review_id")
-    write_buckets(rows, path, "review_id", n_buckets)
+    rows = rows.withColumn(_IS_FIRST, _position() == 1)
+    write_buckets(rows, path, "review_id", n_buckets, _IS_FIRST)
 
 
 def _moves(aligned: DataFrame, n_buckets: int) -> DataFrame:
-    """Per review, its ``changed`` sentences and the ``new_positions`` of the stored ones.
+    """Per review: its ``sentences``, the ``changed`` ones and the ``new_positions`` of stored ones.
 
     The latter are listed by old position, with null for a sentence that is no more.
     """
@@ -220,7 +253,9 @@ def _moves(aligned: DataFrame, n_buckets: int) -> DataFrame:
     kept = F.when(is_kept, F.struct(F.col("old_first_pos").alias("old"), "sentence_pos"))
     changed = F.when(~is_kept, F.struct("sentence_pos", "sentence", *_OLD_POSITIONS))
     listed = aligned.repartition(n_buckets, "review_id").groupBy(_REVIEW).agg(
-        F.sort_array(F.collect_list(kept)).alias("kept"), F.collect_list(changed).alias("changed")
+        F.sort_array(F.collect_list(F.struct("sentence_pos", "sentence"))).alias("numbered"),
+        F.sort_array(F.collect_list(kept)).alias("kept"),
+        F.collect_list(changed).alias("changed"),
     )
 
     def after_gap(sentence: Column, index: Column) -> Column:
@@ -229,15 +264,21 @@ def _moves(aligned: DataFrame, n_buckets: int) -> DataFrame:
         return F.concat(gap, F.array(sentence["sentence_pos"]))
 
     new_positions = F.flatten(F.transform("kept", after_gap)).alias("new_positions")
-    return listed.select(*_REVIEW, new_positions, "changed").to(StructType.fromDDL(_MOVES_SCHEMA))
+    sentences = F.col("numbered.sentence").alias("sentences")
+    moves = listed.select(*_REVIEW, sentences, new_positions, "changed")
+    return moves.to(StructType.fromDDL(_MOVES_SCHEMA))
 
 
-def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
-    """The rows that a migration kept, under their new keys."""
+def _moved(rows: DataFrame, written: DataFrame, moves: DataFrame) -> DataFrame:
+    """The rows that a migration kept, under their new keys, and those that it has ``written``."""
+    stored_id = F.col("review_id").alias("stored_id")
     past = (F.col("sentence_pos").alias(name) for name in _OLD_POSITIONS)
-    stored = rows.select(F.col("review_id").alias("stored_id"), "vector", *past)
+    stored = rows.select(stored_id, "vector", *past).unionByName(
+        written.select(stored_id, "vector", *_OLD_POSITIONS, "sentence_pos"),
+        allowMissingColumns=True,
+    )
     joined = stored.join(moves.hint("merge"), F.col("stored_id") == F.col("review_id"))
-    new_position = F.get("new_positions", F.col("old_first_pos") - 1)
+    new_position = F.coalesce("sentence_pos", F.get("new_positions", F.col("old_first_pos") - 1))
     # Naming the id afresh lets a union with these rows keep their buckets.
     placed = joined.withColumns({"review_id": F.col("stored_id"), "sentence_pos": new_position})
     return _keyed(placed.where(F.col("sentence_pos").isNotNull())).select(rows.columns)

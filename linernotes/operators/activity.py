@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +90,10 @@ class Activity:
 
     def medians(self) -> Thresholds:
         """The median counts as thresholds; 0 if there are no reviews."""
+        return self._medians
+
+    @cached_property
+    def _medians(self) -> Thresholds:
         medians = self.counts.agg(*map(median_count, ENTITY_KEYS)).first()
         return Thresholds(*(median or 0.0 for median in medians))
 

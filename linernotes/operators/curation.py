@@ -42,10 +42,13 @@ def curate(
 
 
 def curate_by_medians(
-    reviews: DataFrame, splitter: Splitter = STANDARD
+    reviews: DataFrame, splitter: Splitter = STANDARD, activity: Activity | None = None
 ) -> tuple[DataFrame, Thresholds]:
-    """Curate with the table's own median counts as thresholds, and return those too."""
-    activity = Activity.of(reviews)
+    """Curate with the table's own median counts as thresholds, and return those too.
+
+    The ``activity`` of the reviews is the same under every splitter. Passing it saves counting.
+    """
+    activity = activity or Activity.of(reviews)
     medians = activity.medians()
     return activity.keep_active(splitter.long_enough(reviews), medians), medians
 

@@ -10,8 +10,9 @@ from linernotes.jobs.refresh import ClassDistances, CuratedTable
 from linernotes.jobs.review_store import ReviewStore
 from linernotes.jobs.vector_store import VectorStore
 from linernotes.operators import curation
-from linernotes.operators.activity import Thresholds
+from linernotes.operators.activity import Activity, Thresholds
 from linernotes.operators.audits import LOADED, audit_curated_lines, audit_quoting
+from linernotes.operators.encoders import SentenceEncoder
 from linernotes.plans.inputs import ABBREVIATIONS, pretrained_encoder
 from linernotes.schema import CLASS_KEYS
 from linernotes.sources.curated_tsv import parse_curated_lines
@@ -95,12 +96,17 @@ def refresh_class_distances(
 
 
 def store_sentence_vectors(
-    spark: SparkSession, data_dir: str, folder: str | None = None, splitter: Splitter = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    splitter: Splitter = STANDARD,
+    encoder: SentenceEncoder | None = None,
+    activity: Activity | None = None,
 ) -> DataFrame:
     """Encode the curated reviews into a stored table with one keyed vector per sentence."""
-    curated, _ = curation.curate_by_medians(read_reviews(spark, data_dir), splitter)
+    curated, _ = curation.curate_by_medians(read_reviews(spark, data_dir), splitter, activity)
     store = VectorStore(spark, folder or scratch_folder(spark, "sentence-vectors"))
-    store.add(curated, pretrained_encoder(spark, data_dir), splitter)
+    store.add(curated, encoder or pretrained_encoder(spark, data_dir), splitter)
     return store.read()
 
 
@@ -112,11 +118,13 @@ def migrate_sentence_store(
 ) -> DataFrame:
     """Move the stored sentence vectors to another splitter, and map old positions to new keys."""
     store = VectorStore(spark, folder or scratch_folder(spark, "sentence-vectors"))
+    reviews, encoder = read_reviews(spark, data_dir), pretrained_encoder(spark, data_dir)
+    activity = Activity.of(reviews)
     if not store.is_migrated:
-        store_sentence_vectors(spark, data_dir, store.path, store.splitter)
-    curated, _ = curation.curate_by_medians(read_reviews(spark, data_dir), splitter)
-    store.migrate(curated, pretrained_encoder(spark, data_dir), splitter)
-    return store.with_text(curated)
+        store_sentence_vectors(spark, data_dir, store.path, store.splitter, encoder, activity)
+    curated, _ = curation.curate_by_medians(reviews, splitter, activity)
+    is_just_cut = store.migrate(curated, encoder, splitter)
+    return store.with_text(None if is_just_cut else curated)
 
 
 def _open_store(spark: SparkSession, data_dir: str, folder: str) -> ReviewStore:

@@ -25,24 +25,30 @@ _COMPRESSION = {
 }
 
 
-def write_buckets(rows: DataFrame, path: str, key: str, n_buckets: int) -> None:
-    """Fill a new folder. Rows that are already partitioned this way give one file per bucket."""
+def write_buckets(
+    rows: DataFrame, path: str, key: str, n_buckets: int, partition_by: str | None = None
+) -> None:
+    """Fill a new folder. Rows that are already partitioned this way give one file per bucket.
+
+    With ``partition_by``, each value of that column gets such files in a subfolder of its own.
+    """
     location = qualified_path(rows.sparkSession, path)
     writer = rows.withColumnRenamed(key, _KEY).write.bucketBy(n_buckets, _KEY)
     with _table_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=location, **_COMPRESSION)
+        writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=location, **_COMPRESSION)
 
 
 def read_buckets(
     spark: SparkSession, path: str, schema: str, key: str, n_buckets: int
 ) -> DataFrame:
-    """A folder that ``write_buckets`` filled with the same key and number of buckets."""
+    """A folder or subfolder from ``write_buckets`` with the same key and number of buckets."""
     location = qualified_path(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     fields = StructType.fromDDL(schema)
     stored = [StructField(_KEY, field.dataType) if field.name == key else field for field in fields]
     with _table_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({StructType(stored).toDDL()}) USING parquet "
+            "OPTIONS (recursiveFileLookup true) "
             f"CLUSTERED BY ({_KEY}) INTO {n_buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name).withColumnRenamed(_KEY, key)

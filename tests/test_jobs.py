@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import suppress
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -28,6 +29,7 @@ from linernotes.schema import REVIEW_SCHEMA
 from linernotes.sources.buckets import read_buckets, write_buckets
 from linernotes.sources.commits import commit
 from linernotes.sources.tables import read_reviews, read_table, table_path
+from tests import awkward
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -167,6 +169,47 @@ def test_a_migration_neither_shuffles_nor_rewrites_the_vectors_that_it_keeps(spa
     assert stored_bytes() < 1.2 * at_first
 
 
+def test_a_migration_reads_the_reviews_four_times_and_the_stored_vectors_once(spark, tmp_path):
+    # Made-up reviews.
+    n_reviews, n_sentences = 200, 200 * 20
+    reviews = [(n, f"R{n}", "P", 5, "Fine. " * 20, None) for n in range(n_reviews)]
+    tables = {"reviews": reviews, "encoder_words": [("fine", [1.0] * 32)]}
+    data_dir = awkward.write_tables(tmp_path, tables)
+    with measured(spark) as totals:
+        migrated = storage.migrate_sentence_store(spark, data_dir, str(tmp_path / "store"))
+        assert migrated.toArrow().num_rows == n_sentences
+    # The store's list of reviews is read once, and its moves twice.
+    assert totals["records_read"] < (4 + 1 + 2) * n_reviews + n_sentences + 20
+
+
+def test_the_text_that_a_migration_saves_is_that_of_its_reviews(spark, tmp_path, either_scale):
+    # Made-up reviews: odd bodies, a repeated row, a shared id, and one without an id.
+    bodies = [(f"R,{n}", body) for n, body in enumerate(awkward.ODD_BODIES)]
+    bodies += [("A", "Dr. Vel. Up."), ("A", "Dr. Vel. Up."), ("A", None), (None, "No. Id.")]
+    reviews = frame(spark, [(1, name, None, None, body) for name, body in bodies], REVIEW_SCHEMA)
+    store, encoder = VectorStore(spark, str(tmp_path)), HashedEncoder()
+    splitter = AbbreviationSplitter(["dr."])
+    store.add(reviews.where(F.col("review_id") != "R,7"), encoder)
+    assert [store.migrate(reviews, encoder, splitter) for _ in range(2)] == [True, False]
+    expected = store.with_text(reviews).collect()
+    assert expected and all(row.sentence for row in expected)
+    assert_rows(store.with_text(None), expected)
+
+
+def test_reviews_are_known_from_a_commit_that_is_not_partitioned(spark, tmp_path):
+    # Made-up reviews.
+    reviews = frame(spark, [(1, name, "P", 5, "Up. Down.") for name in "AB"], REVIEW_SCHEMA)
+    store, encoder = VectorStore(spark, str(tmp_path)), CountingEncoder(HashedEncoder())
+    first = reviews.where("review_id = 'A'").withColumn("body_hash", F.xxhash64("review_body"))
+    key = F.concat_ws(",", "review_id", "sentence_pos")
+    rows = embed(first, HashedEncoder()).withColumn("sentence_key", key)
+    write = partial(write_buckets, rows, key="review_id", n_buckets=3)
+    commit(spark, store.path, 0, "delta", write, "standard-3")
+    store.add(reviews, encoder)
+    assert encoder.calls == [2]
+    assert_rows(store.read().select("sentence_key"), [("A,1",), ("A,2",), ("B,1",), ("B,2",)])
+
+
 @pytest.mark.parametrize("is_bucketed", [True, False])
 def test_a_store_can_be_migrated_added_to_and_migrated_back(spark, tmp_path, is_bucketed):
     # Made-up reviews.
