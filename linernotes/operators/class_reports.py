@@ -11,7 +11,12 @@ from pyspark.sql.types import StructType
 from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.kernels.centers import center_rows, whole_groups
 from linernotes.operators.classes import in_classes
-from linernotes.operators.encoders import SentenceEncoder, encode_in_place, encoded_classes
+from linernotes.operators.encoders import (
+    SentenceEncoder,
+    class_layout,
+    encode_in_place,
+    encoded_classes,
+)
 from linernotes.operators.sentences import number_sentences
 from linernotes.operators.similarity import N_NEIGHBOURS, center_report
 from linernotes.operators.vector_groups import GatheredGroups, VectorGroups
@@ -36,12 +41,14 @@ class ClassTexts:
 
     The ``small`` classes are shuffled as text, and the task that encodes one also reports on it.
     The ``large`` ones, which are few, are encoded where they lie and summed over all tasks.
+    ``large_sizes`` has the ``n_rows`` that were measured for each of those.
     """
 
     small: DataFrame
     large: DataFrame | None
     splitter: Splitter
     n_tasks: int
+    large_sizes: DataFrame | None = None
 
     @classmethod
     def of(
@@ -54,29 +61,36 @@ class ClassTexts:
         """Measure the classes, or those of a ``superset`` that is cheaper to read."""
         limit = BLOCK_VECTORS.get(reviews.sparkSession) * _TEXT_BYTES_PER_BLOCK_VALUE // dimensions
         classes = in_classes(reviews if superset is None else superset).groupBy(*CLASS_KEYS)
-        sizes = classes.agg(F.sum(F.octet_length("review_body")).alias("n_bytes"))
+        sizes = classes.agg(
+            F.count("*").alias("n_rows"), F.sum(F.octet_length("review_body")).alias("n_bytes")
+        )
         large, n_bytes = oversized(sizes, F.col("n_bytes"), limit)
         n_tasks = task_count(reviews.sparkSession, n_bytes / _TEXT_BYTES_PER_TASK)
         if large.is_empty:
             return cls(reviews, None, splitter, n_tasks)
         sides = (large.join_onto(in_classes(reviews), CLASS_KEYS, how) for how in ("anti", "semi"))
-        return cls(*sides, splitter, n_tasks)
+        return cls(*sides, splitter, n_tasks, large.rows)
 
     def center_report(self, encoder: SentenceEncoder, k: int = N_NEIGHBOURS) -> DataFrame:
         """The rows of ``similarity.center_report`` for all classes."""
-
-        def across_tasks(reviews: DataFrame) -> DataFrame:
-            return center_report(encoded_classes(reviews, encoder, splitter=self.splitter), k)
-
-        report = self._within_tasks(encoder, k) if encoder.keeps_order else across_tasks(self.small)
-        return report if self.large is None else report.union(across_tasks(self.large))
+        if encoder.keeps_order:
+            report = self._within_tasks(encoder, k)
+        else:
+            report = center_report(encoded_classes(self.small, encoder, splitter=self.splitter), k)
+        if self.large is None:
+            return report
+        return report.union(center_report(self._encoded_large(encoder), k))
 
     def encoded(self, encoder: SentenceEncoder) -> GatheredGroups:
         """The sentence vectors of all classes, by an encoder that ``keeps_order``."""
         small = self._gathered(encoder)
         if self.large is None:
             return GatheredGroups(small, None)
-        return GatheredGroups(small, encoded_classes(self.large, encoder, splitter=self.splitter))
+        return GatheredGroups(small, self._encoded_large(encoder))
+
+    def _encoded_large(self, encoder: SentenceEncoder) -> VectorGroups:
+        layout = class_layout(self.large, encoder.dimensions, self.large_sizes)
+        return encoded_classes(self.large, encoder, layout, self.splitter)
 
     def _within_tasks(self, encoder: SentenceEncoder, k: int) -> DataFrame:
         dimensions, columns = encoder.dimensions, StructType.fromDDL(_REPORT).names

@@ -140,10 +140,17 @@ def embed(reviews: DataFrame, encoder: SentenceEncoder, splitter: Splitter = STA
     return with_vectors(explode_sentences(reviews, splitter), encoder)
 
 
-def class_layout(reviews: DataFrame, dimensions: int) -> ShardLayout:
-    """Shards for the sentence vectors of these reviews, or of some, found without encoding."""
+def class_layout(
+    reviews: DataFrame, dimensions: int, counts: DataFrame | None = None
+) -> ShardLayout:
+    """Shards for the sentence vectors of these reviews, or of some, found without encoding.
+
+    If the ``n_rows`` of each class are already known, passing them as ``counts`` saves a scan.
+    """
     reviews_per_task = VALUES_PER_TASK // (dimensions * _TYPICAL_SENTENCES_PER_REVIEW)
-    return ShardLayout.measure(in_classes(reviews), CLASS_KEYS, reviews_per_task)
+    if counts is None:
+        return ShardLayout.measure(in_classes(reviews), CLASS_KEYS, reviews_per_task)
+    return ShardLayout.measure(counts, CLASS_KEYS, reviews_per_task, weight="n_rows")
 
 
 def class_sentences(reviews: DataFrame, splitter: Splitter = STANDARD) -> DataFrame:

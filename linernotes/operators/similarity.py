@@ -80,7 +80,9 @@ def centers(groups: VectorGroups | GatheredGroups) -> DataFrame:
     """Each group's most central row: the one with the least mean distance to the others."""
     if isinstance(groups, GatheredGroups):
         found = _centers_within_tasks(groups.small)
-        return found if groups.large is None else found.unionByName(centers(groups.large))
+        if groups.large is None:
+            return found
+        return found.unionByName(centers(groups.large).select(found.columns))
     with groups.cached():
         return checkpointed(_centers(groups))
 

@@ -71,6 +71,7 @@ class DistanceToCenter(StreamJob):
             "change_id bigint, sentence_pos int, product_id string, sentiment string, "
             "sentence string, distance double",
         )
+        self._measured_centers: Lookup | None = None
 
     def fix_centers(self, centers: DataFrame) -> None:
         """Store each class's central ``unit`` vector, unless an earlier run already has."""
@@ -83,7 +84,7 @@ class DistanceToCenter(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sentences = explode_sentences(batch, self.splitter)
-        centers = Lookup.of_stored(self.centers.read())
+        centers = self._fixed_centers()
         if self.encoder.keeps_order:
             # If the centres are too many to broadcast, text goes to them instead of vectors.
             paired = self.encoder.encode(centers.join_onto(sentences, CLASS_KEYS, "left"))
@@ -94,3 +95,9 @@ class DistanceToCenter(StreamJob):
 
     def read(self) -> DataFrame:
         return self.scores.read()
+
+    def _fixed_centers(self) -> Lookup:
+        """Once there are centres they never change, so one measurement serves all batches."""
+        if self._measured_centers is None or self._measured_centers.is_empty:
+            self._measured_centers = Lookup.of_stored(self.centers.read())
+        return self._measured_centers

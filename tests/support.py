@@ -147,5 +147,8 @@ def measured(spark):
     yield totals
     context.listenerBus().waitUntilEmpty()
     for stage_id in range(first, context.dagScheduler().nextStageId()):
+        # In a long session Spark forgets stages, starting with those that it skipped.
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id) is None:
+            continue
         stage = context.statusStore().lastStageAttempt(stage_id)
         totals.update(records_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())

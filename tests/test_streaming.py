@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from linernotes.operators.activity import Thresholds
 from linernotes.operators.classes import in_classes
 from linernotes.operators.curation import curate_by_medians
-from linernotes.operators.encoders import ModelEncoder, encoded_classes
+from linernotes.operators.encoders import HashedEncoder, ModelEncoder, encoded_classes
 from linernotes.operators.similarity import centers
 from linernotes.plans import inputs_sql as sql
 from linernotes.plans import streams_sql, vectors_sql
@@ -21,7 +21,14 @@ from linernotes.streaming.activity import RunningCuration, RunningProfile
 from linernotes.streaming.distances import DistanceToCenter, RunningClassDistance
 from linernotes.streaming.reviews import CurrentReviews, DailySentiment, FileIngestion
 from tests import awkward
-from tests.support import assert_matches_sql, assert_rows, configured, measured, stop_at_commit
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    frame,
+    measured,
+    stop_at_commit,
+)
 
 
 def _replay_with_a_crash(job, table, landing, failing_table):
@@ -120,6 +127,42 @@ def test_gathered_classes_have_the_same_centers(spark, awkward_dir, block):
         assert_rows(centers(classes), expected.collect())
 
 
+def test_large_classes_are_not_counted_a_second_time(spark, tmp_path):
+    # Made-up reviews, half of them of one product.
+    reviews = [(n, f"R{n}", f"P{n % 2 * n}", 5, "Fine. Dull.", None) for n in range(400)]
+    awkward.write_table(tmp_path / "reviews.parquet", "reviews", reviews)
+    with configured(spark, {BLOCK_VECTORS.key: "1"}), measured(spark) as totals:
+        classes = curated_classes(spark, str(tmp_path), HashedEncoder())
+        assert classes.large is not None and centers(classes).count() == 201
+    # One scan each for the activity, the class sizes, the large classes and the small ones.
+    assert 0 < totals["records_read"] < 4.5 * len(reviews)
+
+
+def test_shards_sized_before_curation_give_the_same_centers(spark, awkward_dir, large_scale):
+    curated, _ = curate_by_medians(read_reviews(spark, awkward_dir))
+    expected = centers(encoded_classes(curated, HashedEncoder())).drop("_shard")
+    with configured(spark, {BLOCK_VECTORS.key: "1"}):
+        classes = curated_classes(spark, awkward_dir, HashedEncoder())
+        assert classes.large.layout.splits_keys
+        assert_rows(centers(classes), expected.collect())
+
+
+def test_centers_are_measured_once_as_soon_as_there_are_any(spark, tmp_path):
+    n_centers = 500
+    job = DistanceToCenter(spark, str(tmp_path), HashedEncoder(1))
+    # A made-up change.
+    schema = "change_id bigint, product_id string, sentiment string, review_body string"
+    batch = frame(spark, [(1, "P1", "positive", "Fine.")], schema)
+    job.process(batch, 0)
+    found = [(f"P{n}", "positive", [1.0]) for n in range(n_centers)]
+    job.fix_centers(frame(spark, found, "product_id string, sentiment string, unit array<double>"))
+    job.process(batch, 1)
+    with measured(spark) as totals:
+        job.process(batch, 2)
+    assert 0 < totals["records_read"] < 2 * n_centers
+    assert_rows(job.read().select("distance"), [(None,), (0.0,), (0.0,)])
+
+
 def test_no_sentence_vector_is_shuffled_however_many_classes_there_are(spark, tmp_path):
     # Made-up reviews, and an encoder whose random vectors do not compress.
     reviews = [(n, f"R{n}", f"P{n % 20}", 5, "Fine. " * 20, None) for n in range(200)]
