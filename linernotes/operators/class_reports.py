encoder_comparison: share the scans of the reviews between encoders

Symptom: Comparing two encoders scanned the reviews seven times, and each further encoder would add two scans.
Evidence: On 506,750 reviews, sentence counts took a scan of their own. Each encoder then scanned everything to count and to pick out the large classes, and ranked their 231,164 sentences for neighbours that nobody asked for.
Fix: Sentences are counted in the pass that sizes the classes, the large classes are picked out and saved once for all encoders, and a report without neighbours ranks only the centres.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1284 -> 1138 s, shuffle 0.96 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 14.02 -> 7.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5420 -> 5007 s, shuffle 5.76 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 77.34 -> 40.49 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1427 -> 1246 s, shuffle 0.81 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 25.75 -> 13.09 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -1,10 +1,10 @@
 """The centre report of every class straight from review text, without shuffling its vectors."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from linernotes.operators.sentences import number_sentences
 from linernotes.operators.similarity import N_NEIGHBOURS, center_report
 from linernotes.operators.vector_groups import GatheredGroups, VectorGroups
 from linernotes.scaling.blocks import task_count
+from linernotes.scaling.materialize import checkpointed
 from linernotes.scaling.skew import oversized, spread
 from linernotes.schema import CLASS_KEYS, SENTENCE_IDS
 from linernotes.settings import BLOCK_VECTORS
@@ -35,6 +36,13 @@ _REPORT = (
 )
 
 
+def class_sizes(reviews: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per class: its ``n_rows``, the ``n_bytes`` of their text, and any further aggregates."""
+    n_rows = F.count("*").alias("n_rows")
+    n_bytes = F.sum(F.octet_length("review_body")).alias("n_bytes")
+    return in_classes(reviews).groupBy(*CLASS_KEYS).agg(n_rows, n_bytes, *aggregates)
+
+
 @dataclass(frozen=True)
 class ClassTexts:
     """The reviews of all classes, divided by whether one task can hold a class's vectors.
@@ -57,13 +65,15 @@ class ClassTexts:
         dimensions: int,
         splitter: Splitter = STANDARD,
         superset: DataFrame | None = None,
+        sizes: DataFrame | None = None,
     ) -> "ClassTexts":
-        """Measure the classes, or those of a ``superset`` that is cheaper to read."""
+        """Measure the classes, or those of a ``superset`` that is cheaper to read.
+
+        If the ``class_sizes`` are already known, passing them as ``sizes`` saves a scan.
+        """
         limit = BLOCK_VECTORS.get(reviews.sparkSession) * _TEXT_BYTES_PER_BLOCK_VALUE // dimensions
-        classes = in_classes(reviews if superset is None else superset).groupBy(*CLASS_KEYS)
-        sizes = classes.agg(
-            F.count("*").alias("n_rows"), F.sum(F.octet_length("review_body")).alias("n_bytes")
-        )
+        if sizes is None:
+            sizes = class_sizes(reviews if superset is None else superset)
         large, n_bytes = oversized(sizes, F.col("n_bytes"), limit)
         n_tasks = task_count(reviews.sparkSession, n_bytes / _TEXT_BYTES_PER_TASK)
         if large.is_empty:
@@ -71,6 +81,13 @@ class ClassTexts:
         sides = (large.join_onto(in_classes(reviews), CLASS_KEYS, how) for how in ("anti", "semi"))
         return cls(*sides, splitter, n_tasks, large.rows)
 
+    def with_large_saved(self) -> "ClassTexts":
+        """The same, with the large classes picked out of the reviews once for several encoders."""
+        if self.large is None:
+            return self
+        needed = self.large.select("product_id", "star_rating", "review_id", "review_body")
+        return replace(self, large=checkpointed(needed))
+
     def center_report(self, encoder: SentenceEncoder, k: int = N_NEIGHBOURS) -> DataFrame:
         """The rows of ``similarity.center_report`` for all classes."""
         if encoder.keeps_order:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.ratings import NEGATIVE, POSITIVE, is_valid_rating
 from linernotes.functions.splitters import STANDARD, Splitter
 from linernotes.functions.vectors import dot, rounded, vector_sum
-from linernotes.operators.class_reports import ClassTexts
+from linernotes.operators.class_reports import ClassTexts, class_sizes
 from linernotes.operators.classes import in_classes
 from linernotes.operators.encoders import SentenceEncoder
 from linernotes.operators.similarity import average_distance
@@ -139,9 +139,11 @@ def compare_encoders(
 
     The centre is a sentence's text, or null if the encoder gives none of them a direction.
     """
-    texts = ClassTexts.of(reviews, max(e.dimensions for e in encoders.values()), splitter)
-    lengths = splitter.measure(spread(in_classes(reviews))).groupBy(*CLASS_KEYS)
-    compared = lengths.agg(F.sum("n_sentences").alias("n_sentences")).where("n_sentences >= 2")
+    lengths = splitter.measure(spread(in_classes(reviews)))
+    sizes = checkpointed(class_sizes(lengths, F.sum("n_sentences").alias("n_sentences")))
+    dimensions = max(encoder.dimensions for encoder in encoders.values())
+    texts = ClassTexts.of(reviews, dimensions, splitter, sizes=sizes).with_large_saved()
+    compared = sizes.select(*CLASS_KEYS, "n_sentences").where("n_sentences >= 2")
     for name, encoder in encoders.items():
         found = texts.center_report(encoder, k=0).drop("n_sentences")
         compared = compared.join(found, list(CLASS_KEYS), "left").select(

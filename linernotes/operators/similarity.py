@@ -113,14 +113,11 @@ def center_report(
     shown = ["n_sentences", "avg_distance", *groups.ids, *carry]
     nearest_first = ascending("distance", *groups.ids)
     with groups.cached():
-        heads = _centers(groups).select(
-            *keys,
-            "n_sentences",
-            "avg_distance",
-            identity.alias("center"),
-            F.col("unit").alias("center_unit"),
-        )
-        scored = groups.join(heads).select(
+        found = _centers(groups).withColumns({"center": identity, "center_unit": F.col("unit")})
+        heads = found.select(*keys, "n_sentences", "avg_distance", "center", "center_unit")
+        # Without neighbours only a centre can take a place, which saves a pass over the rows.
+        candidates = groups.join(heads) if k else found
+        scored = candidates.select(
             *keys,
             *shown,
             (identity == F.col("center")).alias("is_center"),

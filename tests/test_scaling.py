@@ -17,6 +17,7 @@ from linernotes.scaling.ranking import first_per_group, number_per_group, top_pe
 from linernotes.scaling.skew import MAX_PARTITIONS, Lookup, ShardLayout, oversized
 from linernotes.settings import BLOCK_VECTORS, BROADCAST_BYTES, SPREAD_BYTES
 from linernotes.sources.tables import read_reviews
+from tests import awkward
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -172,6 +173,38 @@ def test_a_class_too_large_for_one_task_gets_the_same_report(spark, awkward_dir)
         assert_matches_sql(report, awkward_dir, encoded_sql.ALL_PRODUCTS_REPORT)
 
 
+def test_encoders_share_the_scans_of_the_reviews(spark, tmp_path):
+    # Made-up reviews, half of them of one product.
+    reviews = [(n, f"R{n}", f"P{n % 2 * n}", 5, "Fine. Dull.", None) for n in range(400)]
+    tables = {"reviews": reviews, "encoder_words": [("fine", [1.0] * 32)]}
+    data_dir = awkward.write_tables(tmp_path, tables)
+    with configured(spark, {BLOCK_VECTORS.key: "1"}), measured(spark) as totals:
+        assert encoded.encoder_comparison(spark, data_dir).toArrow().num_rows == 201
+    # One scan each for the class sizes, the large classes and the small ones.
+    assert 0 < totals["records_read"] < 3.5 * len(reviews)
+
+
+@pytest.mark.parametrize("block", ["0", "4096"], ids=["all_large", "all_small"])
+def test_encoders_are_compared_on_classes_without_a_center(spark, tmp_path, block):
+    # Made-up reviews: wordless, of unknown words, repeated, too short, and with null values.
+    bodies = [("MUTE", "??? !!!"), ("ODD", "Zzz. Zzz!"), ("TWICE", "Fine."), ("TWICE", "Fine.")]
+    bodies += [("ONE", "Fine."), ("ONE", None), ("ONE", " "), ("NULL", None), (None, "Fine. Fine.")]
+    reviews = [(None, None, product, 5, body, None) for product, body in bodies]
+    tables = {"reviews": reviews, "encoder_words": [("fine", [1.0] * 32)]}
+    with configured(spark, {BLOCK_VECTORS.key: block}):
+        compared = encoded.encoder_comparison(spark, awkward.write_tables(tmp_path, tables))
+    same_center = {"MUTE": None, "ODD": None, "TWICE": True}
+    assert_rows(compared, [(p, "positive", 2, 0.0, 0.0, same) for p, same in same_center.items()])
+
+
+@pytest.mark.parametrize("limit", ["67108864", "3000"], ids=["words_copied", "words_joined"])
+def test_a_class_too_large_for_one_task_gets_the_same_comparison(spark, awkward_dir, limit):
+    limits = {BLOCK_VECTORS.key: "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with configured(spark, limits | {BROADCAST_BYTES.key: limit}):
+        compared = encoded.encoder_comparison(spark, awkward_dir)
+        assert_matches_sql(compared, awkward_dir, encoded_sql.ENCODER_COMPARISON)
+
+
 def test_broadcasting_only_the_frequent_words_gives_the_same_vectors(spark, awkward_dir):
     with configured(spark, {BROADCAST_BYTES.key: "3000"}):
         assert not pretrained_encoder(spark, awkward_dir).keeps_order
